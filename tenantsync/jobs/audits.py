@@ -12,7 +12,7 @@ from tenantsync.operators import cursors, quality, reconcile
 from tenantsync.operators.joins import union_all
 from tenantsync.operators.merge import daily_merge_outcomes
 from tenantsync.operators.physicians import record_problems
-from tenantsync.sources.mapping import Assignment, assign_tables, enabled_lines
+from tenantsync.sources.mapping import assign_tables, enabled_lines
 
 KEY_CANDIDATES = {
     "physician": (["id"], [TENANT, "id"], [TENANT, "ehr_id"]),
@@ -84,7 +84,8 @@ def cursor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test candidate merge keys against the data, since the catalog names none."""
     tables = zip(KEY_CANDIDATES, Clinic(spark, data_dir).open(*KEY_CANDIDATES), strict=True)
-    return stack_reports("source_table", {name: quality.check_keys(rows, KEY_CANDIDATES[name]) for name, rows in tables})
+    reports = {name: quality.check_keys(rows, KEY_CANDIDATES[name]) for name, rows in tables}
+    return stack_reports("source_table", reports)
 
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +138,8 @@ def unmapped_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenants' tables that have rows but that the mapping never lands or never consolidates."""
     clinic = Clinic(spark, data_dir)
     mapping, *_ = clinic.open("table_mapping", "source_columns", *SCHEMA_OF)
-    tables = clinic.catalog()
-    assigned = {assignment.table: assignment for assignment in assign_tables(enabled_lines(mapping, DATABASE), tables)}
-    return union_all(
-        quality.mapping_gaps(clinic.rows(table.name), assigned.get(table, Assignment(table, ()))).select(
-            F.lit(table.schema).alias("source_schema"), F.lit(table.name).alias("source_table"), "*"
-        )
-        for table in tables
-    )
+    assignments = assign_tables(enabled_lines(mapping, DATABASE), clinic.catalog())
+    return union_all(quality.mapping_gaps(clinic.rows(work.table.name), work) for work in assignments)
 
 
 def physician_facility_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def refresh_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, mapping = clinic.open("landed_procedure_code", "table_mapping")
     table = clinic.table("landed_procedure_code")
     naming_lines = [line for line in enabled_lines(mapping, DATABASE) if line.table == table.name]
-    assignment = next(iter(assign_tables(naming_lines, [table])), Assignment(table, ()))
+    [assignment] = assign_tables(naming_lines, [table])
     consolidated = clinic.new_warehouse().consolidated(assignment.target or DEFAULT_TARGET, table)
     consolidated.refresh(landed, assignment.consolidated_tenants)
     return consolidated.read_as_text()

@@ -20,6 +20,7 @@ from tenantsync.warehouse import BatchId
 PAUSED_TENANTS = {"brelwick"}
 LOOKBACK = timedelta(hours=72)
 CATCH_UP_ROUNDS = 8
+ROUNDS_PER_READ = 4
 
 
 def sync_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def lookback_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog of observations in eight bounded rounds, and report each tenant's rounds."""
     clinic = Clinic(spark, data_dir)
-    warehouse = clinic.new_warehouse(marks=True)
-    rounds = catch_up(warehouse, clinic.table("observation"), clinic.rows("observation"), CATCH_UP_ROUNDS)
+    warehouse, table = clinic.new_warehouse(marks=True), clinic.table("observation")
+    rounds = catch_up(warehouse, table, clinic.rows("observation"), CATCH_UP_ROUNDS, ROUNDS_PER_READ)
     entries = [
         (load.tenant, number, load.old_mark, load.new_mark, load.rows_extracted)
         for number, loads in enumerate(rounds, start=1)

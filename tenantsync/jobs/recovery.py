@@ -84,7 +84,8 @@ def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, table = clinic.new_warehouse(), clinic.table("observation")
     landing = warehouse.landing(table)
     week = F.trunc(F.col("committed_at").cast("date"), "week")
-    landing.publish(landing.write(landing_rows(clinic.rows("observation"), table), split_by=week))
+    weekly = landing_rows(clinic.rows("observation"), table).withColumn("week", week)
+    landing.publish(landing.write(weekly, split_by="week"))
     maintenance.compact(warehouse, table)
     month = F.coalesce(month_text(F.col("created_at")), F.lit("none")).alias("created_month")
     months = landing.read().groupBy(TENANT, month)

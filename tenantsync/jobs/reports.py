@@ -61,7 +61,11 @@ def encounter_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
             TENANT, "id AS patient_id", "full_name AS patient_name", "dob"
         ),
         "physician_id": join_dimension(physicians, facilities, FACILITY_LINK, "left").selectExpr(
-            TENANT, "id AS physician_id", "npi AS physician_npi", "last_name AS physician_last_name", "code AS facility_code"
+            TENANT,
+            "id AS physician_id",
+            "npi AS physician_npi",
+            "last_name AS physician_last_name",
+            "code AS facility_code",
         ),
     }
     wide = newest_versions(versions.drop("created_at"), table.row_key, table.version_order())
@@ -76,8 +80,9 @@ def encounter_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods in which each encounter kept its patient, physician, status and amount."""
     clinic = Clinic(spark, data_dir)
+    periods = history.validity_periods(clinic.rows("encounter"), clinic.table("encounter"), TRACKED_ENCOUNTER_COLUMNS)
     stored = clinic.new_warehouse().derived("encounter_history")
-    stored.overwrite(history.validity_periods(clinic.rows("encounter"), clinic.table("encounter"), TRACKED_ENCOUNTER_COLUMNS))
+    stored.overwrite(periods)
     return stored.read()
 
 

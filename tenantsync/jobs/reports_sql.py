@@ -75,8 +75,11 @@ RETYPE_LANDED = """
     FROM landed_patient
 """
 
-METRICS_UNNEST = """
-    WITH parsed AS (SELECT tenant, id, try_cast(metrics AS JSON) AS document FROM landed_patient),
+# DuckDB's parser forgives a trailing comma, so that is looked for separately, outside of strings.
+METRICS_UNNEST = r"""
+    WITH parsed AS (
+        SELECT tenant, id, try_cast(metrics AS JSON) AS document FROM landed_patient
+        WHERE NOT regexp_matches(regexp_replace(metrics, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]')),
     arrays AS (
         SELECT tenant, id, json_extract(document, '$[*]') AS items FROM parsed WHERE json_type(document) = 'ARRAY'),
     usable AS (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantsync import TENANT
 from tenantsync.operators.joins import join_by_key, union_all
-from tenantsync.runtime import materialize_counting
+from tenantsync.runtime import materialize_measuring
 
 
 def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -31,7 +31,7 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         F.expr("if(_known, 1L, 0L) AS depth"),
         F.when(F.isnull("_known"), own_row).alias("root"),
     )
-    latest, unresolved = materialize_counting(start, "hierarchy", "root IS NULL")
+    latest, unresolved = materialize_measuring(start, "hierarchy", "count_if(root IS NULL)")
     resolved, before = [], None
     while unresolved and unresolved != before:
         ancestors = union_all([*resolved, latest]).selectExpr(
@@ -42,7 +42,7 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         )
         resolved.append(latest.where("root IS NOT NULL"))
         before = unresolved
-        latest, unresolved = materialize_counting(jumped, "hierarchy", "root IS NULL")
+        latest, unresolved = materialize_measuring(jumped, "hierarchy", "count_if(root IS NULL)")
     depth = "CAST(if(root IS NULL, NULL, depth) AS INT) AS depth"
     return union_all([*resolved, latest]).selectExpr(TENANT, key, "root", depth)
 
@@ -55,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014). Both are an aggregate and a join, so no task gathers a node's neighbours and edges never multiply.
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, moved = materialize_counting(edges.distinct(), "components", "true")
+    edges, moved = materialize_measuring(edges.distinct(), "components", "count(*)")
     while moved:
         least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
         large_star = join_by_key(edges, least, ["low"]).selectExpr(
@@ -66,5 +66,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
         )
         distinct = small_star.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = materialize_counting(distinct, "components", "moved")
+        edges, moved = materialize_measuring(distinct, "components", "count_if(moved)")
     return edges.selectExpr("high AS node", "low AS component")

@@ -12,110 +12,111 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
+from tenantsync.functions.text import string_sql
 from tenantsync.operators.joins import join_by_key
 from tenantsync.operators.physicians import PHYSICIAN_KEY
 from tenantsync.runtime import control_frame, materialize
 
 INTERCEPT = "intercept"
 
-
-def _one_typo(name: str) -> str:
-    """The name, and the name less each letter. Names one typo apart have one of these in common."""
-    without_letter = f"overlay({name}, '', at, 1)"
-    return f"transform(sequence(1, length({name}) + 1), at -> string(xxhash64({without_letter})))"
-
-
-# Each kind of clue, as SQL for an array of texts. Concatenation gives null where a part is missing.
+# Each kind of clue as SQL for two texts: one that must agree exactly, and one that may have a typo.
+# A record lacks a kind if either is null.
 _CLUES = {
-    "local_id": f"array({TENANT} || ' ' || ehr_id)",
-    "whole_name": "array(last || ' ' || first || ' ' || left(middle, 1))",
-    "last_first": "array(if(last < first, last || ' ' || first, first || ' ' || last))",
-    "last_initial": "array(last || ' ' || initial)",
-    "last_middle": "array(last || ' ' || left(middle, 1))",
-    "last": "array(last)",
-    "first_middle": "array(if(length(middle) > 1, first || ' ' || middle, NULL))",
-    "near_last_first": "transform(near_last, near -> near || ' ' || first)",
-    "near_last_initial": "transform(near_last, near -> near || ' ' || initial)",
-    "last_near_first": f"transform({_one_typo('first')}, near -> last || ' ' || near)",
+    "local_id": (f"{TENANT} || ' ' || ehr_id", "''"),
+    "whole_name": ("last || ' ' || first || ' ' || middle_initial", "''"),
+    "last_first": ("if(last < first, last || ' ' || first, first || ' ' || last)", "''"),
+    "last_initial": ("last || ' ' || first_initial", "''"),
+    "last_middle": ("last || ' ' || middle_initial", "''"),
+    "last": ("last", "''"),
+    "first_middle": ("first || ' ' || middle", "''"),
+    "near_last_first": ("first", "last"),
+    "near_last_initial": ("first_initial", "last"),
+    "last_near_first": ("last", "first"),
 }
 FEATURES = [*(f"{sign}_{kind}" for sign in ("for", "against") for kind in _CLUES), "typicality"]
 
+_WORD = string_sql(r"[\p{L}\p{M}\p{N}']+")
 _HELD_OUT_SHARE = 0.3
 _REGULARIZATION = 0.003
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 15
 
 
 def name_clues(records: DataFrame, *carried: str) -> DataFrame:
-    """One row per record and clue, with the clue's ``kind`` and a bit for each of the record's ``kinds``."""
-
-    def first_word(column: str) -> Column:
-        letters = F.regexp_extract(F.lower(column), r"[\p{L}\p{M}\p{N}']+", 0)
-        return F.nullif(letters, F.lit(""))
-
-    named = records.select(
-        *PHYSICIAN_KEY,
-        *carried,
-        F.expr("nullif(ehr_id, '') AS ehr_id"),
-        *(first_word(f"{part}_name").alias(part) for part in ("last", "first", "middle")),
-    ).withColumns(
-        {
-            "initial": F.expr("left(first, 1)"),
-            "first": F.expr("if(length(first) > 1, first, NULL)"),
-            "near_last": F.expr(_one_typo("last")),
-        }
+    """One row per record and ``clue``, with the clue's ``kind`` and a bit for each of the record's ``kinds``.
+
+    Names count by their first word, whatever its case. A text that may have a typo gives a clue for itself
+    and for itself less each letter, since texts one typo apart have one of those in common.
+    """
+    kept = [*PHYSICIAN_KEY, *carried]
+    parts = ", ".join(f"regexp_substr(lower({part}_name), {_WORD}) AS {part}" for part in ("last", "first", "middle"))
+    # Inlining a one-element array keeps Spark from repeating the pattern match wherever a part is used.
+    named = records.selectExpr(*kept, "ehr_id", f"inline(array(struct({parts})))").selectExpr(
+        *kept,
+        "nullif(ehr_id, '') AS ehr_id",
+        "last",
+        *(f"if(length({part}) > 1, {part}, NULL) AS {part}" for part in ("first", "middle")),
+        *(f"left({part}, 1) AS {part}_initial" for part in ("first", "middle")),
+    )
+    numbered = list(enumerate(_CLUES.values()))
+    kinds = " + ".join(f"if(isnull({exact}) OR isnull({loose}), 0, {1 << n})" for n, (exact, loose) in numbered)
+    texts = ", ".join(f"struct({n} AS kind, {exact} AS exact, {loose} AS loose)" for n, (exact, loose) in numbered)
+    return (
+        named.selectExpr("*", f"{kinds} AS kinds")
+        .selectExpr(*kept, "kinds", f"inline(array({texts}))")
+        .where("exact IS NOT NULL")
+        .selectExpr("*", "explode(sequence(1, length(loose) + 1)) AS dropped")
+        .where("dropped = 1 OR substr(loose, dropped, 1) <> substr(loose, dropped - 1, 1)")
+        .selectExpr(*kept, "kinds", "kind", "xxhash64(kind, exact, overlay(loose, '', dropped, 1)) AS clue")
     )
-    by_kind = ", ".join(f"array_distinct(array_compact(coalesce({texts}, array())))" for texts in _CLUES.values())
-    listed = named.selectExpr(*PHYSICIAN_KEY, *carried, f"array({by_kind}) AS by_kind")
-    kinds = " + ".join(f"if(size(by_kind[{kind}]) > 0, {1 << kind}, 0)" for kind in range(len(_CLUES)))
-    exploded = listed.selectExpr(*PHYSICIAN_KEY, *carried, f"{kinds} AS kinds", "by_kind")
-    exploded = exploded.select("*", F.posexplode("by_kind").alias("kind", "texts"))
-    exploded = exploded.withColumn("text", F.explode("texts"))
-    return exploded.select(*PHYSICIAN_KEY, *carried, "kinds", "kind", F.xxhash64("kind", "text").alias("clue"))
 
 
-def index_clues(known_clues: DataFrame) -> DataFrame:
-    """For each clue of labelled records, the ``npi`` it points to.
+def index_clues(known: DataFrame) -> DataFrame:
+    """For each clue of labelled records, the ``candidate`` npi that it points to.
 
     ``share`` is that person's part of the records with the clue. ``typicality`` is the part of the person's
     records that have it, which is low when the clue only comes from a record with someone else's number.
     """
-    support = known_clues.groupBy("clue", "npi").agg(F.count("*").alias("support"))
-    persons = known_clues.groupBy("npi").agg(F.count_distinct(*PHYSICIAN_KEY).alias("records"))
-    leaders = join_by_key(support, persons, ["npi"], "inner").groupBy("clue")
-    leaders = leaders.agg(
-        F.expr("max(struct(support, support / records AS typicality, npi)) AS leader"),
+    persons = known.groupBy("npi").agg(F.count("*").alias("records"))
+    clues = name_clues(join_by_key(known, persons, ["npi"], "inner"), "npi", "records")
+    support = clues.groupBy("clue", "npi", "records").agg(F.count("*").alias("support"))
+    leaders = support.groupBy("clue").agg(
+        F.expr("max(struct(support, support / records AS typicality, npi AS candidate)) AS leader"),
         F.expr("sum(support) AS total"),
     )
-    return leaders.selectExpr("clue", "leader.npi AS candidate", "leader.support / total AS share", "leader.typicality")
+    return leaders.selectExpr("clue", "leader.candidate", "leader.support / total AS share", "leader.typicality")
 
 
-def gather_evidence(clues: DataFrame, index: DataFrame, *carried: str) -> DataFrame:
+def gather_evidence(records: DataFrame, index: DataFrame, *carried: str) -> DataFrame:
     """One row per record and candidate with the FEATURES.
 
     A kind of clue speaks ``for`` the candidate it points to, and ``against`` the others if the record has it.
     """
-    hits = clues.join(index, "clue").groupBy(*PHYSICIAN_KEY, *carried, "kinds", "candidate")
-    in_favour = [f"max(if(kind = {n}, share, 0)) AS for_{kind}" for n, kind in enumerate(_CLUES)]
-    against = [f"double(getbit(kinds, {n}) = 1 AND for_{kind} = 0) AS against_{kind}" for n, kind in enumerate(_CLUES)]
-    evidence = hits.agg(*map(F.expr, in_favour), F.max("typicality").alias("typicality"))
-    return evidence.selectExpr("*", *against)
+    hits = join_by_key(name_clues(records, *carried), index, ["clue"], "inner")
+    kinds = list(enumerate(_CLUES))
+    evidence = hits.groupBy(*PHYSICIAN_KEY, *carried, "kinds", "candidate").agg(
+        *(F.expr(f"max(if(kind = {n}, share, 0)) AS for_{kind}") for n, kind in kinds),
+        F.max("typicality").alias("typicality"),
+    )
+    return evidence.selectExpr(
+        "*", *(f"double(getbit(kinds, {n}) = 1 AND for_{kind} = 0) AS against_{kind}" for n, kind in kinds)
+    )
 
 
-def learn_weights(known_clues: DataFrame) -> dict[str, float]:
+def learn_weights(known: DataFrame) -> dict[str, float]:
     """Fit the weights by holding out some labelled records and looking them up among the others."""
     held_out = F.xxhash64(*PHYSICIAN_KEY) / 2.0**64 + 0.5 < _HELD_OUT_SHARE
-    evidence = gather_evidence(known_clues.where(held_out), index_clues(known_clues.where(~held_out)), "npi")
-    examples = evidence.select(F.array(*FEATURES).alias("values"), F.expr("double(candidate = npi) AS label"))
+    evidence = gather_evidence(known.where(held_out), index_clues(known.where(~held_out)), "npi")
+    examples = evidence.selectExpr(f"array({', '.join(FEATURES)}) AS evidence", "double(candidate = npi) AS label")
     # One plain match and one plain mismatch keep the fit defined when there are next to no examples.
-    prior = [([float(name.startswith("against") != match) for name in FEATURES], float(match)) for match in (0, 1)]
-    examples = examples.unionByName(control_frame(examples.sparkSession, prior, "values array<double>, label double"))
-    weighted = materialize(examples.groupBy("values", "label").count(), "match-examples")
+    plain = [([float(name.startswith("against") != match) for name in FEATURES], float(match)) for match in (0, 1)]
+    examples = examples.unionByName(control_frame(known.sparkSession, plain, "evidence array<double>, label double"))
+    weighted = materialize(examples.groupBy("evidence", "label").count(), "match-examples")
     learner = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS)
-    model = learner.fit(weighted.withColumn("features", array_to_vector("values")))
+    model = learner.fit(weighted.withColumn("features", array_to_vector("evidence")))
     fitted = zip([INTERCEPT, *FEATURES], [model.intercept, *model.coefficients], strict=True)
     return {name: round(float(weight), 4) for name, weight in fitted}
 
@@ -125,8 +126,8 @@ def suggest_numbers(
 ) -> DataFrame:
     """For every record, the best candidate as ``suggested_npi`` and its ``score``; nulls if none is good."""
     margin = " + ".join([f"{weights[INTERCEPT]}D", *(f"{weights[name]}D * {name}" for name in FEATURES)])
-    scored = gather_evidence(name_clues(records), index).withColumn("score", F.expr(f"1 / (1 + exp(-({margin})))"))
-    best = scored.where(F.col("score") >= min_score).groupBy(*PHYSICIAN_KEY)
-    best = best.agg(F.expr("max(struct(score, candidate AS suggested_npi)) AS best"))
+    scored = gather_evidence(records, index).withColumn("score", F.expr(f"1 / (1 + exp(-({margin})))"))
+    good = scored.where(F.col("score") >= min_score).groupBy(*PHYSICIAN_KEY)
+    best = good.agg(F.expr("max(struct(score, candidate AS suggested_npi)) AS best"))
     suggested = records.select(*PHYSICIAN_KEY).join(best, list(PHYSICIAN_KEY), "left")
     return suggested.select(*PHYSICIAN_KEY, "best.suggested_npi", "best.score")

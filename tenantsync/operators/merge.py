@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
+from tenantsync.functions.text import identifier_sql
 from tenantsync.operators.joins import join_by_key
 
 ACTION = "action"
@@ -25,21 +26,21 @@ def newest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     values = [name for name in rows.columns if name not in keys]
     newest = rows.groupBy(*keys).agg(F.max(F.struct(_rank(order).alias("_rank"), *values)).alias("_newest"))
-    return newest.select(*(name if name in keys else f"_newest.{name}" for name in rows.columns))
+    return newest.selectExpr(*(("" if name in keys else "_newest.") + identifier_sql(name) for name in rows.columns))
 
 
 def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Merge changes into a table.
+    """Merge changes, whose keys aren't null, into a table.
 
     The newest change of a key replaces all its current rows, unless one of them is newer; a tie goes to the
-    change. Other rows pass untouched, repeats included. Of the current rows, only keys and ordering columns
-    take part in deciding the winners.
+    change. Other rows pass untouched, repeats included. The table is only joined to subsets of the changes,
+    so it isn't shuffled at all when Spark finds the changes small enough to broadcast.
     """
-    contested = join_by_key(current, changes.select(*keys).distinct(), keys, "left_semi")
-    standing = contested.groupBy(*keys).agg(F.max(_rank(order)).alias("_standing"))
-    challengers = join_by_key(newest_versions(changes, keys, order), standing, keys)
-    winners = challengers.where(F.isnull("_standing") | (_rank(order) >= F.col("_standing"))).drop("_standing")
-    return join_by_key(current, winners.select(*keys), keys, "left_anti").unionByName(winners)
+    challengers = changes.groupBy(*keys).agg(F.max(_rank(order)).alias("_challenger"))
+    defended = join_by_key(current, challengers, keys, "inner").where(_rank(order) > F.col("_challenger"))
+    won = challengers.join(defended.select(*keys).distinct(), list(keys), "left_anti").select(*keys)
+    winners = join_by_key(newest_versions(changes, keys, order), won, keys, "left_semi")
+    return join_by_key(current, won, keys, "left_anti").unionByName(winners)
 
 
 def compare_by_key(earlier: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:

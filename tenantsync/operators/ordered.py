@@ -12,16 +12,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from types import MappingProxyType
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantsync.operators.joins import join_by_key
+from tenantsync.runtime import materialize_measuring
 
-MIN_SLICE_ROWS = 100_000
+PLAIN_WINDOW_ROWS = 250_000
+MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 200_000
+_SLICES_PER_CORE = 16
 _SAMPLES_PER_SLICE = 32
+_FEWEST_CUTS = 4
 
 _SLICE = "_slice"
 _NOTHING: Mapping[str, Column] = MappingProxyType({})
@@ -44,20 +47,18 @@ class Ordering:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
         """Choose cuts from ``rows``. They also suit any rows that are derived from these."""
         spark, total = rows.sparkSession, rows.count()
-        fair_share = total // (2 * spark.sparkContext.defaultParallelism)
-        slice_rows = max(min(fair_share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, total // MAX_SLICES)
-        if total <= 2 * slice_rows:
+        if total <= PLAIN_WINDOW_ROWS:
             return cls(keys, order)
+        even_share = total // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+        slice_rows = max(min(even_share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, total // MAX_SLICES)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, F.struct(*order).alias("_position")).sample(step / slice_rows, seed=1)
         numbered = sample.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-        cuts = numbered.where(f"_n % {step} = 0").groupBy(*keys)
-        cuts = cuts.agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
-        fixed = cuts.toArrow()
-        if not fixed.num_rows:
-            return cls(keys, order)
-        most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-        return cls(keys, order, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+        groups = numbered.where(f"_n % {step} = 0").groupBy(*keys)
+        cuts = groups.agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        worthwhile = cuts.where(F.size("_cuts") >= _FEWEST_CUTS)
+        fixed, most_cuts = materialize_measuring(worthwhile, "window-cuts", "max(size(_cuts))")
+        return cls(keys, order, fixed, most_cuts) if most_cuts else cls(keys, order)
 
     def scan(
         self,

@@ -103,4 +103,10 @@ def mapping_gaps(rows: DataFrame, assignment: Assignment) -> DataFrame:
     gap = F.when(~F.col(TENANT).isin(*assignment.landed_tenants), "not_landed")
     gap = gap.when(~F.col(TENANT).isin(*consolidated), "not_consolidated")
     counted = rows.groupBy(TENANT).agg(F.count("*").alias("source_rows"))
-    return counted.select(TENANT, gap.alias("gap"), "source_rows").where("gap IS NOT NULL")
+    return counted.select(
+        F.lit(assignment.table.schema).alias("source_schema"),
+        F.lit(assignment.table.name).alias("source_table"),
+        TENANT,
+        gap.alias("gap"),
+        "source_rows",
+    ).where("gap IS NOT NULL")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from tenantsync.operators.joins import not_yet_in
 from tenantsync.operators.marks import Marks, after_marks, cursor_time, marks_reached, not_after_marks
 from tenantsync.operators.ordered import Ordering
 from tenantsync.plans.loading import Load, load_append, publish_in_place_of, store_marks, with_delete_flag
-from tenantsync.runtime import collect_control, control_frame, materialize
+from tenantsync.runtime import MAX_CONTROL_ROWS, collect_control, control_frame, materialize
 from tenantsync.sources.catalog import TableSpec
-from tenantsync.warehouse import Warehouse
+from tenantsync.warehouse import Batch, StoredTable, Warehouse
+
+_LOOKAHEAD_ROWS = 32
 
 
 def sync_with_lookback(
@@ -32,7 +36,7 @@ def sync_with_lookback(
     def in_overlap(rows: DataFrame) -> DataFrame:
         return after_marks(rows, table.cursor, marks, lookback)
 
-    taken = landing_rows(in_overlap(source_rows), table).dropDuplicates(table.row_key)
+    taken = landing_rows(in_overlap(source_rows), table)
     landing.create(taken.schema)
     load_append(not_yet_in(taken, in_overlap(landing.read()), table.row_key), landing, table)
     credible = after_marks(landing.read(), table.cursor, marks).where(F.col(table.cursor) <= F.col(committed_at))
@@ -40,11 +44,16 @@ def sync_with_lookback(
     return landing.version
 
 
-def catch_up(warehouse: Warehouse, table: TableSpec, source_rows: DataFrame, rounds: int) -> list[list[Load]]:
+def catch_up(
+    warehouse: Warehouse, table: TableSpec, source_rows: DataFrame, rounds: int, rounds_per_read: int = 1
+) -> list[list[Load]]:
     """Load each tenant's backlog in at most ``rounds`` batches of about equal size, oldest rows first.
 
-    Marks are stored after each batch, so an interruption costs one batch. Rows that share a cursor value
-    always go together, since the strict mark would lose those left behind. Null cursors are not loaded.
+    Marks are stored after each batch. Rows that share a cursor value always go together, since the strict
+    mark would lose those left behind. Null cursors are not loaded.
+
+    An interruption costs one read of the source. Raise ``rounds_per_read`` for a source that can't skip rows
+    by cursor, and would otherwise be scanned in full for every batch.
     """
     landing, marks, cursor = warehouse.landing(table), warehouse.status.marks(table), table.cursor
 
@@ -54,36 +63,57 @@ def catch_up(warehouse: Warehouse, table: TableSpec, source_rows: DataFrame, rou
     def outside_backlog(rows: DataFrame) -> DataFrame:
         return not_after_marks(rows.where(F.isnotnull(cursor)), cursor, marks).union(rows.where(F.isnull(cursor)))
 
-    finished = []
-    for loads in _plan_rounds(backlog(source_rows), cursor, marks, rounds):
-        starts = {load.tenant: load.old_mark for load in loads if load.old_mark}
-        ends = {load.tenant: load.new_mark for load in loads}
-        taken = not_after_marks(after_marks(source_rows.where(F.isnotnull(cursor)), cursor, starts), cursor, ends)
-        rows = landing_rows(taken, table)
-        if finished:
-            load_append(rows, landing, table)
-        else:
-            publish_in_place_of(landing, table, landing.write(with_delete_flag(rows, landing)), backlog, outside_backlog)
-        store_marks(warehouse, table, loads)
-        finished.append(loads)
-    return finished
-
-
-def _plan_rounds(backlog: DataFrame, cursor: str, marks: Marks, rounds: int) -> Iterator[list[Load]]:
-    """Rank the distinct cursor values once, then look up for each round where every tenant's quota ends."""
+    plan = plan_rounds(backlog(source_rows), cursor, marks, rounds)
+    for first in range(0, len(plan), rounds_per_read):
+        read_together = plan[first : first + rounds_per_read]
+        written = _write_rounds(landing, table, source_rows, read_together)
+        for offset, loads in enumerate(read_together):
+            if first + offset == 0:
+                publish_in_place_of(landing, table, written.split_off(offset), backlog, outside_backlog)
+            else:
+                landing.publish(written.split_off(offset))
+            store_marks(warehouse, table, loads)
+    return plan
+
+
+def plan_rounds(backlog: DataFrame, cursor: str, marks: Marks, rounds: int) -> list[list[Load]]:
+    """Where each tenant's rounds end: at the cursor value that fills the quota, with all rows tied at it.
+
+    The distinct cursor values are ranked once. Ties push the later rounds back, so a lookup fetches the values
+    at and just after every multiple of the quota. It settles all rounds unless the ties are large, and always
+    the next one.
+    """
     times = backlog.select(TENANT, cursor_time(backlog, cursor).alias("at"))
     tied = times.groupBy(TENANT, "at").agg(F.count("*").alias("tied"))
     ranked = Ordering.fit(times, [TENANT], ["at"]).scan(tied, total_before={"before": F.col("tied")})
-    ranks = materialize(ranked.selectExpr(TENANT, "at", "before", "before + tied AS through"), "backlog-ranks")
+    ranks = materialize(ranked.withColumn("through", F.expr("before + tied")), "backlog-ranks")
     totals = dict(collect_control(ranks.groupBy(TENANT).agg(F.max("through")), "tenants"))
     quotas = {tenant: -(-total // rounds) for tenant, total in totals.items()}
-    loaded, reached = dict.fromkeys(totals, 0), dict(marks)
+    loaded, reached, planned = dict.fromkeys(totals, 0), dict(marks), defaultdict(list)
     while unfinished := [tenant for tenant in totals if loaded[tenant] < totals[tenant]]:
-        goals = [(tenant, min(loaded[tenant] + quotas[tenant], totals[tenant])) for tenant in unfinished]
-        sought = ranks.join(control_frame(ranks.sparkSession, goals, f"{TENANT} string, goal bigint"), TENANT)
-        ends = sought.where("before < goal AND goal <= through").select(TENANT, "at", "through")
-        loads = []
-        for tenant, at, through in collect_control(ends, "tenants"):
-            loads.append(Load(tenant, reached.get(tenant), through - loaded[tenant], at))
-            loaded[tenant], reached[tenant] = through, at
-        yield loads
+        progress = [(tenant, loaded[tenant], quotas[tenant], totals[tenant]) for tenant in unfinished]
+        lookahead = min(_LOOKAHEAD_ROWS, MAX_CONTROL_ROWS // (4 * rounds * len(progress)))
+        known = control_frame(ranks.sparkSession, progress, f"{TENANT} string, loaded long, quota long, total long")
+        near_a_goal = f"through > loaded AND (through = total OR (through - loaded) % quota < tied + {lookahead})"
+        candidates = ranks.join(known, TENANT).where(near_a_goal).select(TENANT, "before", "through", "at")
+        for tenant, before, through, at in sorted(collect_control(candidates, "round boundaries")):
+            if before < min(loaded[tenant] + quotas[tenant], totals[tenant]) <= through:
+                planned[tenant].append(Load(tenant, reached.get(tenant), through - loaded[tenant], at))
+                loaded[tenant], reached[tenant] = through, at
+    return [[load for load in loads if load] for loads in zip_longest(*planned.values())]
+
+
+def _write_rounds(
+    landing: StoredTable, table: TableSpec, source_rows: DataFrame, rounds: Sequence[Sequence[Load]]
+) -> Batch:
+    """Extract consecutive rounds in one read, into a batch that is split by their offset in ``rounds``."""
+    cursor = table.cursor
+    starts = {load.tenant: load.old_mark for load in rounds[0] if load.old_mark}
+    ends = {load.tenant: load.new_mark for loads in rounds for load in loads}
+    taken = not_after_marks(after_marks(source_rows.where(F.isnotnull(cursor)), cursor, starts), cursor, ends)
+    rows = with_delete_flag(landing_rows(taken, table), landing)
+    spans = [(load.tenant, n, load.old_mark, load.new_mark) for n, loads in enumerate(rounds) for load in loads]
+    columns = f"{TENANT} string, _offset int, _after timestamp_ntz, _through timestamp_ntz"
+    assigned = rows.join(control_frame(rows.sparkSession, spans, columns), TENANT)
+    assigned = assigned.where(f"(_after IS NULL OR {cursor} > _after) AND {cursor} <= _through")
+    return landing.write(assigned.drop("_after", "_through"), split_by="_offset")

@@ -17,9 +17,11 @@ from tenantsync.runtime import collect_control
 from tenantsync.sources.catalog import CREATED_AT, TableSpec
 from tenantsync.sources.mapping import Assignment, Target
 from tenantsync.warehouse import Warehouse
+from tenantsync.warehouse.layout import STATUS_VERSION
 from tenantsync.warehouse.table import FILE_SIZE
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+COMPACTED_FILE_BYTES = 128 * 1024 * 1024
 
 
 def backfill(
@@ -70,17 +72,17 @@ def roll_back(warehouse: Warehouse, table: TableSpec) -> None:
     Marks go back first. Stopping in between then only means that some rows are extracted again.
     """
     landing = warehouse.landing(table)
-    if "status_version" not in landing.notes:
+    if STATUS_VERSION not in landing.notes:
         raise LookupError(f"The landing of {table} has no change to undo")
-    warehouse.status.restore(table, landing.notes["status_version"])
+    warehouse.status.restore(table, landing.notes[STATUS_VERSION])
     landing.roll_back()
 
 
 def compact(warehouse: Warehouse, table: TableSpec, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
     """Rewrite each tenant's small files into few, and return how many were retired.
 
-    The new files replace the old in one step, and only if every tenant's row count agrees. Adaptive execution
-    sizes them, splitting a large tenant over many tasks.
+    The new files replace the old in one step, and only if every tenant's row count agrees. They are equal
+    ranges of tenant and cursor, so a large tenant is spread over many and later reads can skip by time.
     """
     landing = warehouse.landing(table)
     small = landing.find_files(lambda rows: rows.where(F.col(FILE_SIZE) < small_file_bytes))
@@ -92,8 +94,11 @@ def compact(warehouse: Warehouse, table: TableSpec, small_file_bytes: int = SMAL
     for file in scattered:
         expected[file.partition] += small[file]
     refuse_drift(landing, table, expected)
-    rows = landing.read_parts(scattered).hint("rebalance", TENANT)
-    batch = landing.write(rows.sortWithinPartitions(TENANT, *filter(None, [table.cursor])))
+    by_size = -(-sum(file.size for file in scattered) // COMPACTED_FILE_BYTES)
+    by_cores = min(warehouse.spark.sparkContext.defaultParallelism, (len(scattered) - len(expected)) // 2)
+    order = [TENANT, *filter(None, [table.cursor]), *table.keys]
+    ranges = landing.read_parts(scattered).repartitionByRange(max(by_size, by_cores), *order)
+    batch = landing.write(ranges.sortWithinPartitions(*order))
     written = dict(collect_control(landing.read_batch(batch).groupBy(TENANT).count(), "tenants"))
     if written != expected:
         raise RuntimeError(f"Compacting {table} would change row counts from {dict(expected)} to {written}")

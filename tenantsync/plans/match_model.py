@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenantsync.functions.text import is_valid_npi
 from tenantsync.operators import matching
-from tenantsync.runtime import collect_control, control_frame, materialize, run_concurrently
+from tenantsync.runtime import collect_control, control_frame, run_concurrently
 from tenantsync.warehouse import StoredTable, Warehouse
 
 
@@ -26,14 +26,13 @@ class MatchModel:
 
     def train(self, physicians: DataFrame) -> None:
         """Learn from the records with a valid npi, taking equal numbers to mean the same person."""
-        spark = physicians.sparkSession
-        clues = materialize(matching.name_clues(physicians.where(is_valid_npi(F.col("npi"))), "npi"), "name-clues")
+        spark, known = physicians.sparkSession, physicians.where(is_valid_npi(F.col("npi")))
 
         def store_weights() -> None:
-            learned = list(matching.learn_weights(clues).items())
+            learned = list(matching.learn_weights(known).items())
             self.weights.overwrite(control_frame(spark, learned, "feature string, weight double"))
 
-        run_concurrently(spark, [store_weights, lambda: self.index.overwrite(matching.index_clues(clues))])
+        run_concurrently(spark, [store_weights, lambda: self.index.overwrite(matching.index_clues(known))])
 
     def suggest(self, physicians: DataFrame) -> DataFrame:
         """Each record's ``suggested_npi`` and ``score``. Its own npi is not looked at."""

@@ -12,7 +12,7 @@ from tenantsync.operators.joins import join_dimension
 from tenantsync.operators.merge import ACTION, compare_by_key
 from tenantsync.operators.metrics import SUMMARY_KEY, combine_summaries, summarize_readings
 from tenantsync.operators.physicians import FACILITY_LINK, FLAT_MAPPING
-from tenantsync.runtime import materialize_counting
+from tenantsync.runtime import materialize_measuring
 from tenantsync.sources.tables import scan_table, write_table
 from tenantsync.warehouse import BatchId, StoredTable
 
@@ -50,7 +50,8 @@ def refresh_by_key(table: StoredTable, current: DataFrame, keys: Sequence[str])
     """Make a keyed table equal ``current`` by inserts, updates and deletes; return every key's ``action``."""
     table.create(current.schema)
     is_change = f"{ACTION} <> 'unchanged'"
-    actions, changes = materialize_counting(compare_by_key(table.read(), current, keys), "actions", is_change)
+    compared = compare_by_key(table.read(), current, keys)
+    actions, changes = materialize_measuring(compared, "actions", f"count_if({is_change})")
     if changes:
         written = actions.where(F.col(ACTION).isin("inserted", "updated")).drop(ACTION)
         table.delete_and_insert(actions.where(is_change).select(*keys), written)

@@ -40,11 +40,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, purpose: str, condition: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows that meet a SQL condition in the same pass."""
-    counter = Observation()
-    stored = materialize(rows.observe(counter, F.expr(f"count_if({condition}) AS matching")), purpose)
-    return stored, counter.get["matching"]
+def materialize_measuring(rows: DataFrame, purpose: str, aggregate: str) -> tuple[DataFrame, int | None]:
+    """Like :func:`materialize`, and compute a SQL aggregate over the rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measured")), purpose)
+    return stored, observation.get["measured"]
 
 
 def collect_control(rows: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:

@@ -47,7 +47,7 @@ class Assignment:
     """The work on one table: the tenants to land, and those to consolidate if there is a target."""
 
     table: TableSpec
-    landed_tenants: Sequence[str]
+    landed_tenants: Sequence[str] = ()
     consolidated_tenants: Sequence[str] = ()
     target: Target | None = None
 
@@ -91,12 +91,17 @@ def enabled_lines(mapping: DataFrame, database: str) -> list[MappingLine]:
 
 
 def assign_tables(lines: Sequence[MappingLine], tables: Iterable[TableSpec]) -> list[Assignment]:
-    """Give each covered table one line: one that names it beats ``*``, and then the later one wins."""
+    """Give each table the line that decides on it: one that names it beats ``*``, and then the later wins.
+
+    A table that no line covers is assigned no tenants.
+    """
     assignments = []
     for table in tables:
         if covering := [line for line in lines if line.covers(table)]:
             line = max(covering, key=lambda line: (line.table != ALL_TABLES, line.line_no))
             assignments.append(Assignment(table, line.landed_tenants, line.consolidated_tenants, line.target))
+        else:
+            assignments.append(Assignment(table))
     return assignments
 
 

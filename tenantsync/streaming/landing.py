@@ -31,7 +31,7 @@ def start_appending(warehouse: Warehouse, table: TableSpec, committed_at: str, f
         first, last = batch.agg(F.min(committed_at), F.max(committed_at)).first()
         landed = landing.read()
         nearby = landed.where(F.col(committed_at).between(wall_time(first), wall_time(last))) if first else landed
-        load_append(not_yet_in(batch.dropDuplicates(table.row_key), nearby, table.row_key), landing, table, batch_id)
+        load_append(not_yet_in(batch, nearby, table.row_key), landing, table, batch_id)
 
     return for_each_batch(rows, warehouse.checkpoint(f"append_{table.schema}_{table.name}"), write)
 
@@ -55,7 +55,8 @@ def start_flattening(
     facilities: DataFrame, flat: StoredTable, unmatched: StoredTable, checkpoint: str, physicians: DataFrame
 ) -> StreamingQuery:
     """Append each arriving physician either to the flat table or, lacking a facility, to ``unmatched``."""
-    joined = join_dimension(physicians, facilities.select(*FACILITY_LINK.values(), "code", "description"), FACILITY_LINK, "left")
+    needed = facilities.select(*FACILITY_LINK.values(), "code", "description")
+    joined = join_dimension(physicians, needed, FACILITY_LINK, "left")
     flat.create(apply_mapping(joined, KEYED_FLAT_MAPPING).schema)
     unmatched.create(physicians.schema)
 

@@ -61,13 +61,13 @@ class ParentWait:
 
         arrived_parents = earliest(batch.where("parent_at IS NOT NULL"))
         self.parents.append(arrived_parents, batch_id)
-        arrived = batch.where("parent_at IS NULL").drop("parent_at").distinct()
-        new_children = not_yet_in(arrived, self.outcomes.read(), child_key)
+        arrived = batch.where("parent_at IS NULL").drop("parent_at")
 
-        def judge_with(unsettled: DataFrame) -> DataFrame:
-            children = new_children.unionByName(unsettled.select(*new_children.columns))
-            wanted = children.select(*parent_key).distinct()
-            known = earliest(join_by_key(self.parents.read(), wanted, parent_key, "left_semi"))
+        def judge_with(stored: DataFrame) -> DataFrame:
+            unsettled = stored.select(*arrived.columns)
+            wanted = arrived.unionByName(unsettled).select(*parent_key).distinct()
+            known = earliest(self.parents.read().join(wanted, parent_key, "left_semi"))
+            children = not_yet_in(arrived, self.outcomes.read(), child_key).unionByName(unsettled)
             return self._judge(join_by_key(children, known, parent_key))
 
         self.outcomes.rewrite(arrived_parents.select(*parent_key), judge_with, [WAITED, ORPHAN], batch_id)

@@ -63,13 +63,14 @@ class ConsolidatedTable:
 
         def add_new(table: StoredTable, rows: DataFrame) -> None:
             table.create(rows.schema)
-            table.append(not_yet_in(rows, table.read(), rows.columns), batch_id)
+            arriving, stored = (frame.select(F.struct(*rows.columns).alias("row")) for frame in (rows, table.read()))
+            table.append(not_yet_in(arriving, stored, ["row"]).select("row.*"), batch_id)
 
         run_concurrently(
             self.rows.spark,
             [
-                lambda: add_new(self.rows, self._united(landed)),
-                lambda: add_new(self.quarantine, self._malformed(landed).distinct()),
+                lambda: add_new(self.rows, self._converted(landed).drop(TENANT)),
+                lambda: add_new(self.quarantine, self._malformed(landed)),
             ],
         )
 

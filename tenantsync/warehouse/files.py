@@ -18,6 +18,9 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._at(name))
+
     def entries(self, name: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         folder = self._at(name)
@@ -26,6 +29,11 @@ class Folder:
         listing = self._system.listStatus(folder)
         return sorted(listing[index].getPath().getName() for index in range(len(listing)))
 
+    def measure(self, name: str) -> tuple[int, int]:
+        """The number of files in a subfolder and their size in bytes."""
+        summary = self._system.getContentSummary(self._at(name))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -10,18 +10,29 @@ from tenantsync import TENANT
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.sources.mapping import Target
 from tenantsync.warehouse.consolidated import ConsolidatedTable
+from tenantsync.warehouse.files import Folder
 from tenantsync.warehouse.status import StatusTable
 from tenantsync.warehouse.table import StoredTable
 
+STATUS_VERSION = "status_version"
+
+_TABLE_AREAS = ("landing", "stage", "status", "load_log", "consolidated", "quarantine", "changes", "derived")
+
 
 class Warehouse:
-    """Everything replicated from one source database, under a root that all executors can reach."""
+    """Everything replicated from one source database, under a root that all executors can reach.
+
+    Set ``cluster_by_tenant`` when there are hundreds of tenants. Landing then costs a shuffle, but writes a
+    few full-sized files per tenant instead of one per tenant and task.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, cluster_by_tenant: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.status = StatusTable(StoredTable(spark, self._path("status", database)))
+        self._cluster_by_tenant = cluster_by_tenant
+        self._tables: dict[str, StoredTable] = {}
+        self.status = StatusTable(self._table("status", database))
 
     def landing(self, table: TableSpec) -> StoredTable:
         """The landing tables of a source table, one per tenant.
@@ -29,37 +40,52 @@ class Warehouse:
         Each version notes the status version that was current when it was written, so that data and marks
         can be rolled back together.
         """
-        return StoredTable(
-            self.spark,
-            self._path("landing", self.database, table.schema, table.name),
-            TENANT,
-            annotate=lambda: {"status_version": self.status.stored.version},
+        return self._table(
+            *("landing", self.database, table.schema, table.name),
+            partition_by=TENANT,
+            annotate=lambda: {STATUS_VERSION: self.status.stored.version},
+            cluster_writes=self._cluster_by_tenant,
         )
 
     def stage(self, table: TableSpec) -> StoredTable:
         """The batch of changes that is being merged into a table's landing, for all tenants together."""
-        return StoredTable(self.spark, self._path("stage", self.database, table.schema, f"stage_{table.name}"))
+        return self._table("stage", self.database, table.schema, f"stage_{table.name}")
 
     def load_log(self) -> StoredTable:
         """The outcome of every load, partitioned by replication run."""
-        return StoredTable(self.spark, self._path("load_log", self.database), "run_id")
+        return self._table("load_log", self.database, partition_by="run_id")
 
     def consolidated(self, target: Target, table: TableSpec) -> ConsolidatedTable:
         """The union of the tenants, named ``<target database>.<target schema>.<table>``."""
-        rows, quarantine, changes = (
-            StoredTable(self.spark, self._path(area, *target, table.name))
-            for area in ("consolidated", "quarantine", "changes")
-        )
-        return ConsolidatedTable(rows, quarantine, changes, table)
+        areas = ("consolidated", "quarantine", "changes")
+        return ConsolidatedTable(*(self._table(area, *target, table.name) for area in areas), table)
 
     def derived(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A table computed from the replicated data: a report, a summary or a model."""
-        return StoredTable(self.spark, self._path("derived", self.database, name), partition_by)
+        return self._table("derived", self.database, name, partition_by=partition_by)
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream saves its progress."""
         return self._path("checkpoints", self.database, stream)
 
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """What the latest versions of all tables under the root don't need; see ``StoredTable.unused_paths``."""
+        root, unused, folders = Folder(self.spark, self.root), [], list(_TABLE_AREAS)
+        while folders:
+            folder = folders.pop()
+            table = StoredTable(self.spark, f"{self.root}/{folder}")
+            if table.exists:
+                unused += table.unused_paths(keep_versions)
+            else:
+                folders += [f"{folder}/{name}" for name in root.entries(folder) if "=" not in name and "." not in name]
+        return sorted(unused)
+
+    def _table(self, *names: str, **options) -> StoredTable:
+        path = self._path(*names)
+        if path not in self._tables:
+            self._tables[path] = StoredTable(self.spark, path, **options)
+        return self._tables[path]
+
     def _path(self, *names: str) -> str:
         """Names come from hand-edited mappings; escaping keeps each one a single folder below the root."""
         return "/".join([self.root, *(quote(name, safe="").replace(".", "%2E") for name in names)])

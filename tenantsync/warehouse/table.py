@@ -12,6 +12,7 @@ readable. Nothing here deletes a file. A table has one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections import Counter, defaultdict
@@ -20,10 +21,11 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tenantsync.functions.text import identifier_sql, string_sql
 from tenantsync.operators.joins import join_by_key, union_all
 from tenantsync.runtime import collect_control, empty_frame
 from tenantsync.warehouse.files import Folder
@@ -34,17 +36,24 @@ _PARTITION = "_partition"
 _BATCH = "_batch"
 _UNPARTITIONED = ""
 _MAX_FILES = 5_000_000
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+SEARCH_FROM_BYTES = 256 * 1024 * 1024
+SEPARATE_SCAN_FROM_BYTES = 8 * 1024 * 1024
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-class Part(NamedTuple):
+@dataclass(frozen=True)
+class Part:
     """A folder of one batch and partition, or a single file in it."""
 
     batch: str
     partition: str
     folder: str
     file: str = ""
+    file_count: int = field(default=1, compare=False)
+    size: int = field(default=0, compare=False)
 
     @property
     def path(self) -> str:
@@ -61,6 +70,10 @@ class Batch(NamedTuple):
     def partitions(self) -> set[str]:
         return {part.partition for part in self.parts}
 
+    def split_off(self, value: object) -> Batch:
+        """Of a batch written with ``split_by``, the rows that have this value."""
+        return Batch(self.schema, tuple(part for part in self.parts if part.batch.partition("-")[2] == str(value)))
+
 
 class BatchId(NamedTuple):
     """A writer's rising batch number. A table remembers the last one, so a replay can be skipped."""
@@ -75,7 +88,7 @@ class _Version:
     schema: str = ""
     partition_schemas: dict[str, str] = field(default_factory=dict)
     parts: list[Part] = field(default_factory=list)
-    batch_sizes: dict[str, int] = field(default_factory=dict)
+    batch_folders: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -83,29 +96,37 @@ class _Version:
 class StoredTable:
     """A table, or with ``partition_by`` a family of tables that each have their own schema.
 
-    ``annotate`` supplies notes that are kept with every version published through this object.
+    ``annotate`` supplies notes that are kept with every version published through this object. With
+    ``cluster_writes``, rows are shuffled by partition before they are written: worth its cost when there are
+    so many partitions that each task would otherwise write only slivers of them.
     """
 
-    search_from_files = 64
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
         annotate: Callable[[], dict] = dict,
+        cluster_writes: bool = False,
     ):
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._annotate = annotate
+        self._cluster_writes = cluster_writes
+        self._latest_seen = (0, _Version())
 
     @property
     def version(self) -> int:
-        """The number of the current version; 0 before the first."""
-        names = [name for name in self._folder.entries("versions") if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        """The number of the current version; 0 before the first. Probing spares listing a long history."""
+        known, step = self._latest_seen[0], 1
+        while step:
+            if self._folder.holds(_version_file(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
 
     @property
     def exists(self) -> bool:
@@ -140,12 +161,12 @@ class StoredTable:
         return self._scan(self._load(), parts)
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        sizes = Counter(part.batch for part in batch.parts)
-        return self._scan(_Version(schema=batch.schema.json(), batch_sizes=sizes), batch.parts)
+        folders = Counter(part.batch for part in batch.parts)
+        return self._scan(_Version(schema=batch.schema.json(), batch_folders=folders), batch.parts)
 
     def read_added(self, version: int) -> DataFrame:
         """The rows written for one version, which is how downstream jobs follow an append-only table."""
-        state, earlier = self._load(version), self._load(version - 1).batch_sizes
+        state, earlier = self._load(version), self._load(version - 1).batch_folders
         return self._scan(state, [part for part in state.parts if part.batch not in earlier])
 
     def find_files(self, matching: RowFilter, partitions: Collection[str] | None = None) -> dict[Part, int]:
@@ -155,22 +176,21 @@ class StoredTable:
         if not parts:
             return {}
         folders = {(part.batch, part.partition): part.folder for part in parts}
-        found = matching(self._scan(state, parts, with_origin=True)).groupBy(_BATCH, _PARTITION, _FILE_NAME)
+        found = matching(self._scan(state, parts, with_origin=True)).groupBy(_BATCH, _PARTITION, _FILE_NAME, FILE_SIZE)
         return {
-            Part(batch, partition, folders[batch, partition], file): rows
-            for batch, partition, file, rows in collect_control(found.count(), "files", _MAX_FILES)
+            Part(batch, partition, folders[batch, partition], file, size=size): rows
+            for batch, partition, file, size, rows in collect_control(found.count(), "files", _MAX_FILES)
         }
 
     def parts_to_rewrite(self, matching: RowFilter, partitions: Collection[str] | None = None) -> list[Part]:
         """Parts that together hold every row passing the filter.
 
-        A large table is searched, so that a change rewrites only the files it touches. For one of fewer than
-        ``search_from_files`` files, the search would cost more than it saves.
+        A large table is searched, so that a change rewrites only the files it touches. Below SEARCH_FROM_BYTES
+        the search would cost more than it saves.
         """
         parts = self.parts(partitions)
-        if not parts or len(self.read_parts(parts).inputFiles()) < self.search_from_files:
-            return parts
-        return list(self.find_files(matching, partitions))
+        small = sum(part.size for part in parts) < SEARCH_FROM_BYTES
+        return parts if small else list(self.find_files(matching, partitions))
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders and files that the latest versions don't need, for a retention job to purge.
@@ -184,24 +204,29 @@ class StoredTable:
         unused, folders = [], ["data"]
         while folders:
             folder = folders.pop()
-            paths = {f"{folder}/{name}" for name in self._folder.entries(folder) if name != "_SUCCESS"}
+            paths = {f"{folder}/{name}" for name in self._folder.entries(folder)}
             folders += paths & above_used - used
             unused += paths - above_used - used
         return sorted(f"{self.path}/{path}" for path in unused)
 
-    def write(self, rows: DataFrame, split_by: Column | None = None) -> Batch:
-        """Write rows without publishing them; with ``split_by``, to one batch folder per value of it."""
+    def write(self, rows: DataFrame, split_by: str | None = None) -> Batch:
+        """Write rows without publishing them.
+
+        ``split_by`` names a column that isn't stored but sends each of its values to its own batch folder.
+        """
         name = uuid.uuid4().hex
         columns = [self.partition_by] if self.partition_by else []
         if split_by is None:
-            rows.write.parquet(f"{self.path}/data/{_BATCH}={name}", partitionBy=columns)
+            arranged = rows.hint("rebalance", *columns) if self._cluster_writes else rows
+            arranged.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/data/{_BATCH}={name}", partitionBy=columns)
             folders = [f"{_BATCH}={name}"]
         else:
-            split = rows.withColumn(_BATCH, F.concat_ws("-", F.lit(name), split_by))
-            writer = split.hint("rebalance", _BATCH, *columns).write
+            split = rows.withColumn(_BATCH, F.concat_ws("-", F.lit(name), split_by)).drop(split_by)
+            writer = split.hint("rebalance", _BATCH, *columns).write.options(**_WRITE_OPTIONS)
             writer.parquet(f"{self.path}/data", mode="append", partitionBy=[_BATCH, *columns])
             folders = [entry for entry in self._folder.entries("data") if name in entry]
-        return Batch(_as_stored(rows.schema), tuple(part for entry in folders for part in self._parts_in(entry)))
+        schema = _as_stored(column for column in rows.schema if column.name != split_by)
+        return Batch(schema, tuple(part for entry in folders for part in self._parts_in(entry)))
 
     def publish(
         self,
@@ -223,11 +248,11 @@ class StoredTable:
         schema = batch.schema.json()
         schemas = {name: schema for name in (*replacing, *batch.partitions)}
         schemas |= {name: text for name, text in state.partition_schemas.items() if name not in cleared}
-        sizes = {part.batch: state.batch_sizes[part.batch] for part in kept}
-        sizes |= Counter(part.batch for part in batch.parts)
+        folders = {part.batch: state.batch_folders[part.batch] for part in kept}
+        folders |= Counter(part.batch for part in batch.parts)
         progress = state.progress | ({batch_id.writer: batch_id.number} if batch_id else {})
         parts = [*kept, *batch.parts]
-        self._store(number + 1, _Version(number, schema, schemas, parts, sizes, progress, self._annotate()))
+        self._store(number + 1, _Version(number, schema, schemas, parts, folders, progress, self._annotate()))
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -290,23 +315,28 @@ class StoredTable:
 
     def _load(self, number: int | None = None) -> _Version:
         number = self.version if number is None else number
-        if not number:
-            return _Version()
-        state = _Version(**json.loads(self._folder.read_text(f"versions/{number:06d}.json")))
-        state.parts = [Part(*part) for part in state.parts]
+        seen, state = self._latest_seen
+        if number != seen:
+            state = _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
+            state.parts = [Part(*part) for part in state.parts]
+        if number > seen:
+            self._latest_seen = (number, state)
         return state
 
     def _store(self, number: int, state: _Version) -> None:
-        self._folder.create_text(f"versions/{number:06d}.json", json.dumps(vars(state)))
+        self._folder.create_text(_version_file(number), json.dumps(vars(state), default=dataclasses.astuple))
+        self._latest_seen = (number, state)
 
     def _parts_in(self, batch_entry: str) -> list[Part]:
         batch, folder = _folder_value(batch_entry), f"data/{batch_entry}"
-        if not self.partition_by:
-            return [Part(batch, _UNPARTITIONED, folder)]
-        entries = [entry for entry in self._folder.entries(folder) if "=" in entry]
+        entries = self._folder.entries(folder)
         if f"{self.partition_by}=__HIVE_DEFAULT_PARTITION__" in entries:
             raise ValueError(f"Rows for {self.path} have a null or empty {self.partition_by}")
-        return [Part(batch, _folder_value(entry), f"{folder}/{entry}") for entry in entries]
+        if self.partition_by:
+            folders = {_folder_value(entry): f"{folder}/{entry}" for entry in entries if "=" in entry}
+        else:
+            folders = {_UNPARTITIONED: folder}
+        return [Part(batch, partition, path, "", *self._folder.measure(path)) for partition, path in folders.items()]
 
     def _without(self, parts: Iterable[Part], retiring: Collection[Part]) -> list[Part]:
         """Remove parts. A folder that loses some of its files is replaced by the remaining ones."""
@@ -317,8 +347,9 @@ class StoredTable:
             if part.file or part.folder not in thinned:
                 pieces.append(part)
             else:
-                names = self._folder.entries(part.folder)
-                pieces += [part._replace(file=name) for name in names if name.endswith(".parquet")]
+                names = [name for name in self._folder.entries(part.folder) if name.endswith(".parquet")]
+                size = part.size // len(names)
+                pieces += [Part(part.batch, part.partition, part.folder, name, size=size) for name in names]
         return [part for part in pieces if part not in retired]
 
     def _scan(self, state: _Version, parts: Sequence[Part], with_origin: bool = False) -> DataFrame:
@@ -326,26 +357,22 @@ class StoredTable:
             raise LookupError(f"There is no table at {self.path}")
         if not parts:
             return empty_frame(self.spark, _parse_schema(state.schema))
-        by_schema = defaultdict(list)
+        heavy, scans = _heavy_partitions(parts), defaultdict(list)
         for part in sorted(parts, key=lambda part: part.partition):
-            by_schema[state.partition_schemas.get(part.partition, state.schema)].append(part)
+            scans[state.partition_schemas.get(part.partition, state.schema), part.partition in heavy].append(part)
         frames = []
-        for text, alike in by_schema.items():
+        for (text, _), alike in scans.items():
             schema = _parse_schema(text)
             reader = self.spark.read.schema(StructType([*schema, StructField(_BATCH, StringType())]))
-            paths = [f"{self.path}/{path}" for path in _fewest_paths(alike, state.batch_sizes)]
+            paths = [f"{self.path}/{path}" for path in _fewest_paths(alike, state)]
             rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-            frames.append(rows.select(*schema.names, *(self._origin() if with_origin else ())))
+            frames.append(rows.selectExpr(*map(identifier_sql, schema.names), *(self._origin() if with_origin else ())))
         return union_all(frames, allow_missing=True)
 
-    def _origin(self) -> list[Column]:
-        partition = F.col(self.partition_by) if self.partition_by else F.lit(_UNPARTITIONED)
-        return [
-            F.col(_BATCH),
-            partition.alias(_PARTITION),
-            F.col("_metadata.file_name").alias(_FILE_NAME),
-            F.col("_metadata.file_size").alias(FILE_SIZE),
-        ]
+    def _origin(self) -> list[str]:
+        partition = self.partition_by or string_sql(_UNPARTITIONED)
+        files = [f"_metadata.file_name AS {_FILE_NAME}", f"_metadata.file_size AS {FILE_SIZE}"]
+        return [_BATCH, f"{partition} AS {_PARTITION}", *files]
 
 
 def having_keys(keys: DataFrame) -> RowFilter:
@@ -353,8 +380,12 @@ def having_keys(keys: DataFrame) -> RowFilter:
     return lambda rows: join_by_key(rows, keys, keys.columns, "left_semi")
 
 
-def _as_stored(schema: StructType) -> StructType:
-    return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable()
+def _version_file(number: int) -> str:
+    return f"versions/{number:06d}.json"
+
+
+def _as_stored(columns: Iterable[StructField]) -> StructType:
+    return StructType([StructField(column.name, column.dataType) for column in columns]).toNullable()
 
 
 def _within(parts: list[Part], partitions: Collection[str] | None) -> list[Part]:
@@ -364,11 +395,27 @@ def _within(parts: list[Part], partitions: Collection[str] | None) -> list[Part]
     return [part for part in parts if part.partition in wanted]
 
 
-def _fewest_paths(parts: Sequence[Part], batch_sizes: dict[str, int]) -> list[str]:
-    """Name a batch by its own folder if all of it is wanted, which spares Spark a listing job."""
-    folders = Counter(part.batch for part in parts if not part.file)
-    whole = {batch for batch, count in folders.items() if 1 < count == batch_sizes[batch]}
-    return sorted({part.folder.rpartition("/")[0] if part.batch in whole else part.path for part in parts})
+def _heavy_partitions(parts: Sequence[Part]) -> set[str]:
+    """The partitions that get a scan of their own.
+
+    Spark packs files into tasks by size, counting a fixed cost per file. Beside many small files, the large
+    ones of a dominant partition would end up together in a few slow tasks.
+    """
+    sizes = Counter()
+    for part in parts:
+        sizes[part.partition] += part.size
+    threshold = max(SEPARATE_SCAN_FROM_BYTES, sizes.total() // 5)
+    return {partition for partition, size in sizes.items() if size > threshold}
+
+
+def _fewest_paths(parts: Sequence[Part], state: _Version) -> list[str]:
+    """Name a folder, or a whole batch, rather than everything in it. Spark lists each path in a task."""
+    wanted_files = Counter(part.folder for part in parts if part.file)
+    complete = {part.folder for part in state.parts if not part.file and part.file_count == wanted_files[part.folder]}
+    merged = {dataclasses.replace(part, file="") if part.folder in complete else part for part in parts}
+    folders = Counter(part.batch for part in merged if not part.file)
+    whole = {batch for batch, count in folders.items() if 1 < count == state.batch_folders[batch]}
+    return sorted({part.folder.rpartition("/")[0] if part.batch in whole else part.path for part in merged})
 
 
 def _folder_value(entry: str) -> str:
