@@ -116,9 +116,8 @@ def uuid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     clinic = Clinic(spark, data_dir)
     landed_names = ("landed_patient", "landed_procedure_code")
     clinic.open("source_columns", *landed_names)
-    uuid_columns = {str(table): table.uuid_columns for table in clinic.catalog()}
     reports = {
-        name: quality.uuid_forms(clinic.rows(name), uuid_columns[str(clinic.table(name))]) for name in landed_names
+        name: quality.uuid_forms(clinic.rows(name), clinic.catalog_table(name).uuid_columns) for name in landed_names
     }
     return stack_reports("landed_table", reports)
 
@@ -138,7 +137,7 @@ def unmapped_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenants' tables that have rows but that the mapping never lands or never consolidates."""
     clinic = Clinic(spark, data_dir)
     mapping, *_ = clinic.open("table_mapping", "source_columns", *SCHEMA_OF)
-    assignments = assign_tables(enabled_lines(mapping, DATABASE), clinic.catalog())
+    assignments = assign_tables(enabled_lines(mapping, DATABASE), clinic.catalog)
     return union_all(quality.mapping_gaps(clinic.rows(work.table.name), work) for work in assignments)
 
 

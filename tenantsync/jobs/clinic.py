@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantsync import TENANT
 from tenantsync.functions.text import string_sql
+from tenantsync.operators.columns import conform_types
 from tenantsync.operators.extract import between
 from tenantsync.operators.joins import union_all
 from tenantsync.runtime import run_concurrently, scratch_folder
@@ -74,20 +75,29 @@ class Clinic:
         source_name = name.removeprefix("landed_")
         return _keyed(TableSpec.of(self.rows(name), SCHEMA_OF[source_name], source_name, UUID_COLUMNS[source_name]))
 
+    @cached_property
     def catalog(self) -> list[TableSpec]:
         """The base tables as the source's catalog describes them."""
         return [_keyed(table) for table in read_catalog(self.rows("source_columns"))]
 
     def catalog_table(self, name: str) -> TableSpec:
-        return {(table.schema, table.name): table for table in self.catalog()}[SCHEMA_OF[name], name]
+        """Describe a source table, or its ``landed_`` copy, by the catalog."""
+        source_name = name.removeprefix("landed_")
+        return {(table.schema, table.name): table for table in self.catalog}[SCHEMA_OF[source_name], source_name]
+
+    def new_warehouse(
+        self, landed: Iterable[str] = (), marks: bool = False, describe: Callable[[str], TableSpec] | None = None
+    ) -> Warehouse:
+        """A warehouse that starts with what earlier loads left: the named landed tables, and the marks.
 
-    def new_warehouse(self, landed: Iterable[str] = (), marks: bool = False) -> Warehouse:
-        """A warehouse that starts with what earlier loads left: the named landed tables, and the marks."""
+        The landed tables keep their types, or take those that ``describe`` gives for their name.
+        """
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), DATABASE)
 
         def adopt_landing(name: str) -> None:
-            table = self.table(name)
-            warehouse.landing(table).overwrite(self.rows(name).select(TENANT, *table.column_names))
+            table = (describe or self.table)(name)
+            rows = self.rows(name).select(TENANT, *table.column_names)
+            warehouse.landing(table).overwrite(conform_types(rows, table.landing_types))
 
         steps = [partial(adopt_landing, name) for name in landed]
         if marks:

@@ -71,9 +71,13 @@ def landing_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the monthly encounter batches, undo the last, and return the restored rows with their mark."""
     clinic = Clinic(spark, data_dir)
     warehouse, table = clinic.new_warehouse(), clinic.table("encounter")
+    loads = []
     for batch in committed_between_loads(landing_rows(clinic.rows("encounter"), table)):
-        loading.store_marks(warehouse, table, loading.merge_batch(warehouse, table, batch))
-    maintenance.roll_back(warehouse, table)
+        loads = loading.merge_batch(warehouse, table, batch)
+        loading.store_marks(warehouse, table, loads)
+    # An empty batch changes nothing, and rolling back would then undo the merge before it.
+    if loads:
+        maintenance.roll_back(warehouse, table)
     restored = warehouse.landing(table).read().select(TENANT, "id", "status", "amount", "updated_at")
     return join_by_key(restored, marks_frame(warehouse.status.read(), table), [TENANT])
 

@@ -32,7 +32,7 @@ def replicate_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = clinic.new_warehouse()
     mapping_csv = f"{warehouse.root}/mapping.csv"
     write_mapping_csv(mapping, mapping_csv)
-    report = replication.replicate(clinic.source, warehouse, clinic.catalog(), mapping_csv)
+    report = replication.replicate(clinic.source, warehouse, clinic.catalog, mapping_csv)
     return report.selectExpr(*LOAD_KEY, "load_method", "rows_landed", "new_mark AS mark", "target")
 
 
@@ -40,7 +40,7 @@ def replication_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate from the mapping table and list, in order, each load's source view, method and target."""
     clinic = Clinic(spark, data_dir)
     mapping, *_ = clinic.open("table_mapping", "source_columns", *SCHEMA_OF)
-    report = replication.replicate(clinic.source, clinic.new_warehouse(), clinic.catalog(), mapping)
+    report = replication.replicate(clinic.source, clinic.new_warehouse(), clinic.catalog, mapping)
     origin = [TENANT, "source_database", "source_schema", "source_table"]
     return report.select(*origin, "source_view", "load_method", "rows_extracted", "target").orderBy(*origin)
 
@@ -48,15 +48,15 @@ def replication_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring load of every table in the organisation and care schemas, from the stored marks."""
     clinic = Clinic(spark, data_dir)
-    warehouse = clinic.new_warehouse(["landed_patient"], marks=True)
-    loads = replication.sync_schemas(clinic.source, warehouse, clinic.catalog(), RECURRING_SCHEMAS)
+    warehouse = clinic.new_warehouse(["landed_patient"], marks=True, describe=clinic.catalog_table)
+    loads = replication.sync_schemas(clinic.source, warehouse, clinic.catalog, RECURRING_SCHEMAS)
     return loads.select(*_LOAD_COLUMNS)
 
 
 def sync_lookup_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every table of the schema that holds the code lists."""
     clinic = Clinic(spark, data_dir)
-    loads = replication.sync_schemas(clinic.source, clinic.new_warehouse(), clinic.catalog(), LOOKUP_SCHEMAS)
+    loads = replication.sync_schemas(clinic.source, clinic.new_warehouse(), clinic.catalog, LOOKUP_SCHEMAS)
     return loads.select(*_LOAD_COLUMNS)
 
 

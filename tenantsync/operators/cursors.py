@@ -12,6 +12,7 @@ from tenantsync.functions.timestamps import wall_time, whole_units_between
 from tenantsync.operators.joins import join_by_key
 from tenantsync.operators.marks import MARK, cursor_time, marks_frame
 from tenantsync.operators.ordered import Ordering
+from tenantsync.runtime import materialize
 from tenantsync.sources.catalog import CREATED_AT, TableSpec
 
 
@@ -64,14 +65,25 @@ def lost_to_late_commits(rows: DataFrame, table: TableSpec, committed_at: str) -
 
 
 def id_gaps(rows: DataFrame, id_column: str, created_at: str = CREATED_AT) -> DataFrame:
-    """The ranges missing from each tenant's id sequence, with the creation times on either side."""
-    ids = rows.groupBy(TENANT, id_column).agg(F.min(created_at).alias(created_at))
-    ordering = Ordering.fit(rows, [TENANT], [id_column])
-    neighbours = ordering.scan(ids, previous={"below": F.struct(id_column, created_at)})
-    return neighbours.where(f"below.{id_column} + 1 < {id_column}").selectExpr(
+    """The ranges missing from each tenant's id sequence, with the creation times on either side.
+
+    Ids are gathered in blocks of 1,024 consecutive values, and only those at the edge of a run within their
+    block go on to be sorted.
+    """
+    entry = F.struct(F.col(id_column).alias("id"), F.col(created_at).alias("created"))
+    blocks = rows.groupBy(TENANT, F.shiftright(id_column, 10)).agg(F.sort_array(F.collect_set(entry)).alias("block"))
+    flagged = blocks.selectExpr(TENANT, "block", "posexplode(block) AS (at, entry)").selectExpr(
+        TENANT,
+        "entry",
+        "get(block, at - 1).id + 1 IS DISTINCT FROM entry.id AS starts_run",
+        "get(block, at + 1).id - 1 IS DISTINCT FROM entry.id AS ends_run",
+    )
+    edges = materialize(flagged.where("starts_run OR ends_run"), "run-edges")
+    neighbours = Ordering.fit(edges, [TENANT], ["entry"]).scan(edges, previous={"below": F.col("entry")})
+    return neighbours.where("starts_run AND try_add(below.id, 1) < entry.id").selectExpr(
         TENANT,
-        f"below.{id_column} + 1 AS gap_start",
-        f"{id_column} - 1 AS gap_end",
-        f"below.{created_at} AS created_before",
-        f"{created_at} AS created_after",
+        "below.id + 1 AS gap_start",
+        "entry.id - 1 AS gap_end",
+        "below.created AS created_before",
+        "entry.created AS created_after",
     )

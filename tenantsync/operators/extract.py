@@ -79,5 +79,4 @@ def offer_view(rows: DataFrame, table: TableSpec, status: DataFrame | None = Non
 
 def landing_rows(rows: DataFrame, table: TableSpec, marks: Marks | None = None) -> DataFrame:
     """Source rows as they land: cleaned and in landing types. With ``marks``, only the pending ones."""
-    types = {column.name: column.landing_type for column in table.columns}
-    return conform_types(extract(rows, table, marks or {}), types)
+    return conform_types(extract(rows, table, marks or {}), table.landing_types)

@@ -35,13 +35,8 @@ def join_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key that a much larger table lacks. Keys must not be null.
-
-    The large table is first narrowed to the keys in question. When those are few enough to be broadcast, it
-    is only scanned; a direct anti join would always shuffle it. The rows themselves are shuffled once.
-    """
-    present = stored.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    return rows.dropDuplicates(list(keys)).join(present, list(keys), "left_anti").select(*rows.columns)
+    """One row for each key that ``stored`` lacks, with one shuffle of the rows. Keys must not be null."""
+    return rows.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
 def join_dimension(

@@ -7,7 +7,7 @@ null cursor is loaded only while there is no mark, and nothing bounds the cursor
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -68,10 +68,23 @@ def join_watermarks(rows: DataFrame, status: DataFrame, table: TableSpec) -> Dat
     return join_by_key(rows, marks, [TENANT]).where(pending).drop("_mark")
 
 
-def after_marks(rows: DataFrame, cursor: str, marks: Marks, lookback: timedelta | None = None) -> DataFrame:
-    """The pending rows; with ``lookback``, as if each mark were that much earlier."""
+def after_marks(
+    rows: DataFrame,
+    cursor: str,
+    marks: Marks,
+    lookback: timedelta | None = None,
+    tenants: Collection[str] | None = None,
+) -> DataFrame:
+    """The pending rows; with ``lookback``, as if each mark were that much earlier.
+
+    Name the ``tenants`` that the rows belong to if they are known. Where the tenant is a partition column,
+    Parquet can skip rows by cursor only once it is certain that every tenant has a mark.
+    """
+    if tenants is not None:
+        marks = {tenant: marks[tenant] for tenant in tenants if tenant in marks}
     overlap = f" - INTERVAL '{lookback.total_seconds():.6f}' SECOND" if lookback else ""
-    return _filter_by_marks(rows, cursor, marks, "{cursor} > {mark}" + overlap, keep_unmarked=True)
+    some_unmarked = tenants is None or not marks.keys() >= set(tenants)
+    return _filter_by_marks(rows, cursor, marks, "{cursor} > {mark}" + overlap, keep_unmarked=some_unmarked)
 
 
 def not_after_marks(rows: DataFrame, cursor: str, marks: Marks) -> DataFrame:
@@ -107,7 +120,7 @@ def _filter_by_marks(rows: DataFrame, cursor: str, marks: Marks, test: str, keep
     the two extreme marks.
     """
     if not marks:
-        return rows if keep_unmarked else rows.limit(0)
+        return rows if keep_unmarked else rows.where("false")
     zoned = isinstance(rows.schema[cursor].dataType, T.TimestampType)
 
     def against(mark: datetime) -> str:

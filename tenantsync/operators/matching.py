@@ -32,6 +32,7 @@ _CLUES = {
     "last_initial": ("last || ' ' || first_initial", "''"),
     "last_middle": ("last || ' ' || middle_initial", "''"),
     "last": ("last", "''"),
+    "born_first": ("born || ' ' || first", "''"),
     "first_middle": ("first || ' ' || middle", "''"),
     "near_last_first": ("first", "last"),
     "near_last_initial": ("first_initial", "last"),
@@ -39,7 +40,10 @@ _CLUES = {
 }
 FEATURES = [*(f"{sign}_{kind}" for sign in ("for", "against") for kind in _CLUES), "typicality"]
 
-_WORD = string_sql(r"[\p{L}\p{M}\p{N}']+")
+# The name parts that clues are made of. A double surname usually starts with the one its bearer was born with.
+_PARTS = {"last": "last_name", "first": "first_name", "middle": "middle_name", "born": "split_part(last_name, '-', 1)"}
+_NOT_LETTERS = string_sql(r"[^\p{L}\p{M}\p{N}]+")
+
 _HELD_OUT_SHARE = 0.3
 _REGULARIZATION = 0.003
 _MAX_ITERATIONS = 15
@@ -48,16 +52,19 @@ _MAX_ITERATIONS = 15
 def name_clues(records: DataFrame, *carried: str) -> DataFrame:
     """One row per record and ``clue``, with the clue's ``kind`` and a bit for each of the record's ``kinds``.
 
-    Names count by their first word, whatever its case. A text that may have a typo gives a clue for itself
+    Case, spaces and punctuation in names don't count. A text that may have a typo gives a clue for itself
     and for itself less each letter, since texts one typo apart have one of those in common.
     """
     kept = [*PHYSICIAN_KEY, *carried]
-    parts = ", ".join(f"regexp_substr(lower({part}_name), {_WORD}) AS {part}" for part in ("last", "first", "middle"))
+    parts = ", ".join(
+        f"nullif(regexp_replace(lower({text}), {_NOT_LETTERS}, ''), '') AS {part}" for part, text in _PARTS.items()
+    )
     # Inlining a one-element array keeps Spark from repeating the pattern match wherever a part is used.
     named = records.selectExpr(*kept, "ehr_id", f"inline(array(struct({parts})))").selectExpr(
         *kept,
         "nullif(ehr_id, '') AS ehr_id",
         "last",
+        "born",
         *(f"if(length({part}) > 1, {part}, NULL) AS {part}" for part in ("first", "middle")),
         *(f"left({part}, 1) AS {part}_initial" for part in ("first", "middle")),
     )
@@ -95,7 +102,8 @@ def gather_evidence(records: DataFrame, index: DataFrame, *carried: str) -> Data
 
     A kind of clue speaks ``for`` the candidate it points to, and ``against`` the others if the record has it.
     """
-    hits = join_by_key(name_clues(records, *carried), index, ["clue"], "inner")
+    # Spark's size estimate doesn't grow with an explode, so without the hint it might broadcast all the clues.
+    hits = join_by_key(name_clues(records, *carried), index.hint("merge"), ["clue"], "inner")
     kinds = list(enumerate(_CLUES))
     evidence = hits.groupBy(*PHYSICIAN_KEY, *carried, "kinds", "candidate").agg(
         *(F.expr(f"max(if(kind = {n}, share, 0)) AS for_{kind}") for n, kind in kinds),

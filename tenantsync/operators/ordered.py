@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,24 +77,23 @@ class Ordering:
         if self.cuts is None:
             return rows.withColumns(_windows(self.keys, self.order, previous, following, total_before))
         slice_key = [*self.keys, _SLICE]
-        sliced = self._with_slice(rows)
-        within = sliced.withColumns(_windows(slice_key, self.order, previous, following, total_before))
-        carried = self._carried(sliced.where(F.isnotnull(_SLICE)), previous, following, total_before)
+        windows = _windows(slice_key, self.order, previous, following, total_before)
+        within = self._with_slice(rows, "left").withColumns(windows)
+        carried = self._carried(self._with_slice(rows, "inner"), previous, following, total_before)
         combined = {name: F.coalesce(name, f"_carried_{name}") for name in (*previous, *following)}
         combined |= {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in total_before}
         joined = join_by_key(within, F.broadcast(carried), slice_key).withColumns(combined)
         return joined.select(*rows.columns, *combined)
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice by binary search in its group's cuts; null in groups that aren't cut."""
-        sliced = join_by_key(rows, F.broadcast(self.cuts), self.keys)
-        sliced = sliced.withColumn(_SLICE, F.when(F.isnotnull("_cuts"), 0))
-        position, found = F.struct(*self.order), F.col(_SLICE)
+        sliced = join_by_key(rows, F.broadcast(self.cuts), self.keys, how)
+        sliced = sliced.withColumns({"_found": F.when(F.isnotnull("_cuts"), 0), "_position": F.struct(*self.order)})
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = found + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= position
-            sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(found))
-        return sliced.drop("_cuts")
+            step = f"if(get(_cuts, _found + {(1 << bit) - 1}) <= _position, {1 << bit}, 0)"
+            sliced = sliced.withColumn("_found", F.expr(f"_found + {step}"))
+        # The explode hides the steps from optimizer rules that would expand them into one exponential expression.
+        return sliced.select(*rows.columns, F.explode(F.array("_found")).alias(_SLICE))
 
     def _carried(
         self,
@@ -106,12 +107,14 @@ class Ordering:
         def position_of(value: Column) -> Column:
             return F.when(value.isNotNull(), F.struct(*self.order))
 
-        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
+        outputs = (previous, following, total_before)
+        contributes = reduce(or_, (value.isNotNull() for values in outputs for value in values.values()))
+        slices = sliced.where(contributes).groupBy(*self.keys, _SLICE)
+        summaries = slices.agg(
             *(F.max_by(value, position_of(value)).alias(name) for name, value in previous.items()),
             *(F.min_by(value, position_of(value)).alias(name) for name, value in following.items()),
             *(F.sum(value).alias(name) for name, value in total_before.items()),
         )
-        outputs = (previous, following, total_before)
         inputs = [{f"_carried_{name}": F.col(name) for name in names} for names in outputs]
         carried = _windows(self.keys, [_SLICE], *inputs)
         return summaries.select(*self.keys, _SLICE, *(value.alias(name) for name, value in carried.items()))

@@ -31,15 +31,14 @@ def sync_with_lookback(
     Only landed rows within the same overlap are checked for the key. A row dated after its own commit comes
     from a wrong clock: it lands, but doesn't move the mark. Returns the landing version that the run made.
     """
-    landing, marks = warehouse.landing(table), warehouse.status.marks(table)
-
-    def in_overlap(rows: DataFrame) -> DataFrame:
-        return after_marks(rows, table.cursor, marks, lookback)
-
-    taken = landing_rows(in_overlap(source_rows), table)
+    landing, marks, cursor = warehouse.landing(table), warehouse.status.marks(table), table.cursor
+    taken = landing_rows(after_marks(source_rows, cursor, marks, lookback), table)
     landing.create(taken.schema)
-    load_append(not_yet_in(taken, in_overlap(landing.read()), table.row_key), landing, table)
-    credible = after_marks(landing.read(), table.cursor, marks).where(F.col(table.cursor) <= F.col(committed_at))
+    overlap = after_marks(landing.read(), cursor, marks, lookback, landing.partitions())
+    load_append(not_yet_in(taken, overlap, table.row_key), landing, table)
+    credible = after_marks(landing.read(), cursor, marks, tenants=landing.partitions()).where(
+        F.col(cursor) <= F.col(committed_at)
+    )
     warehouse.status.advance_to(marks_reached(credible, table))
     return landing.version
 

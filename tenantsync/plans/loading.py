@@ -60,17 +60,21 @@ def load_data(
     full: bool = False,
 ) -> list[Load]:
     """The first half of :func:`sync_table`: everything but storing the marks."""
-    method = LoadMethod.FULL if full else table.method
     landing, marks, listed = warehouse.landing(table), warehouse.status.marks(table), tenants or ()
-    rows = landing_rows(of_tenants(source_rows, tenants), table, None if method is LoadMethod.FULL else marks)
-    if method is LoadMethod.MERGE:
+    selected = of_tenants(source_rows, tenants)
+    if full or table.method is LoadMethod.FULL:
+        batch = load_full(landing_rows(selected, table), landing, listed)
+        return _summarize(landing.read_batch(batch), table, marks, listed)
+
+    rows = landing_rows(after_marks(selected, table.cursor, marks, tenants=tenants), table)
+    if table.method is LoadMethod.MERGE:
         return merge_batch(warehouse, table, rows, marks, listed)
-    if method is LoadMethod.FULL:
-        batch = load_full(rows, landing, listed)
-    else:
-        batch = landing.write(with_delete_flag(rows, landing))
-        pending, settled = (partial(keep, cursor=table.cursor, marks=marks) for keep in (after_marks, not_after_marks))
-        publish_in_place_of(landing, table, batch, pending, settled, listed)
+
+    batch = landing.write(with_delete_flag(rows, landing))
+    landed_before = {part.partition for part in landing.parts(batch.partitions)}
+    pending = partial(after_marks, cursor=table.cursor, marks=marks, tenants=landed_before)
+    settled = partial(not_after_marks, cursor=table.cursor, marks=marks)
+    publish_in_place_of(landing, table, batch, pending, settled, listed)
     return _summarize(landing.read_batch(batch), table, marks, listed)
 
 
@@ -169,7 +173,7 @@ def publish_in_place_of(
 
 def drifted_tenants(landing: StoredTable, table: TableSpec) -> list[str]:
     """The tenants whose stored columns differ from the source's in name or landing type."""
-    expected = {column.name: column.landing_type for column in table.columns}
+    expected = table.landing_types
     own_columns = {TENANT, DELETED} - expected.keys()
     return sorted(
         tenant

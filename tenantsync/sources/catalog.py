@@ -79,6 +79,10 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def landing_types(self) -> dict[str, T.DataType]:
+        return {column.name: column.landing_type for column in self.columns}
+
     @property
     def uuid_columns(self) -> list[str]:
         return [column.name for column in self.columns if column.is_uuid]
@@ -131,7 +135,7 @@ class TableSpec:
 def read_catalog(columns: DataFrame, unbounded: T.DecimalType = UNBOUNDED_NUMERIC) -> list[TableSpec]:
     """Describe the base tables in a listing shaped like ``information_schema.columns`` plus ``table_type``.
 
-    Views are skipped. A ``numeric`` column without precision lands as ``unbounded``.
+    Views are skipped. A ``numeric`` column without precision or scale lands as ``unbounded``.
     """
     listed = defaultdict(list)
     base_columns = collect_control(columns.where("table_type = 'BASE TABLE'"), "catalog columns")
@@ -141,10 +145,9 @@ def read_catalog(columns: DataFrame, unbounded: T.DecimalType = UNBOUNDED_NUMERI
 
 
 def _describe(column: Row, unbounded: T.DecimalType) -> ColumnSpec:
-    if column.data_type == "numeric" and column.numeric_precision is not None:
-        lands_as = T.DecimalType(column.numeric_precision, column.numeric_scale or 0)
-    elif column.data_type == "numeric":
-        lands_as = unbounded
+    if column.data_type == "numeric":
+        digits = (column.numeric_precision, column.numeric_scale)
+        lands_as = unbounded if None in digits else T.DecimalType(*digits)
     else:
         lands_as = T.TimestampNTZType() if column.data_type.startswith("timestamp") else T.StringType()
     return ColumnSpec(

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantsync.runtime import collect_control
 
 _READ_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_DEFAULTS = {"batchsize": "10000"}
 _BUCKETS_PER_SLICE = 64
+_STAGING_ATTEMPTS = 3
+_ROW_NUMBER = "staged_row_no"
 
 _CATALOG_QUERY = """
     SELECT c.table_schema, c.table_name, t.table_type, c.column_name, c.ordinal_position,
@@ -47,6 +52,12 @@ class Slicing:
     cuts: Sequence[int] | None = None
 
 
+class _Bucket(NamedTuple):
+    low: int
+    high: int
+    rows: int
+
+
 def quoted(name: str) -> str:
     """An identifier in standard SQL quotes."""
     return '"' + name.replace('"', '""') + '"'
@@ -85,15 +96,43 @@ def scan_catalog(spark: SparkSession, connection: Connection) -> DataFrame:
 
 
 def append_jdbc(rows: DataFrame, connection: Connection, table: str, connections: int = 8) -> None:
-    """Append to an existing table over at most ``connections`` connections, matching columns by name.
+    """Append all rows exactly once, or none, to an existing table, matching columns by name.
 
-    Each task writes in one transaction, so a task that fails leaves no rows behind and can be retried.
+    Tasks write to a staging table over at most ``connections`` connections, and one statement then copies
+    it. A task whose executor is lost just after committing runs again, so staging starts over if it holds
+    any row twice. The user must be allowed to create tables.
     """
-    columns = _read(rows.sparkSession, connection, f"SELECT * FROM {table}").columns
+    spark = rows.sparkSession
+    columns = _read(spark, connection, f"SELECT * FROM {table}").columns
     if sorted(columns) != sorted(rows.columns):
         raise ValueError(f"{table} has columns {columns}, but the rows have {rows.columns}")
+    numbered = rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id())
     options = {**_WRITE_DEFAULTS, "numPartitions": str(connections), **connection.options}
-    rows.select(*columns).write.jdbc(connection.url, table, mode="append", properties=options)
+    names = ", ".join(map(quoted, columns))
+    for _ in range(_STAGING_ATTEMPTS):
+        staging = f"tenantsync_{uuid.uuid4().hex[:16]}"
+        numbered.limit(0).write.jdbc(connection.url, staging, properties=options)
+        try:
+            numbered.write.jdbc(connection.url, staging, mode="append", properties=options)
+            surplus = f"SELECT COUNT(*) - COUNT(DISTINCT {quoted(_ROW_NUMBER)}) AS surplus FROM {staging}"
+            if not _read(spark, connection, surplus).first()[0]:
+                _execute(spark, connection, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+                return
+        finally:
+            _execute(spark, connection, f"DROP TABLE {staging}")
+    raise RuntimeError(f"Tasks kept repeating rows while staging them; {table} is unchanged")
+
+
+def _execute(spark: SparkSession, connection: Connection, command: str) -> None:
+    java = spark._jvm.java
+    properties = java.util.Properties()
+    for name, value in connection.options.items():
+        properties.setProperty(name, value)
+    session = java.sql.DriverManager.getConnection(connection.url, properties)
+    try:
+        session.createStatement().executeUpdate(command)
+    finally:
+        session.close()
 
 
 def _read(
@@ -104,24 +143,30 @@ def _read(
 
 
 def _balanced_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list[int]:
-    column = quoted(slicing.column)
-    bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM ({query}) passing"
-    [(low, high)] = _read(spark, connection, bounds).collect()
-    if low is None:
-        return []
-    width = (high - low) // (slicing.slices * _BUCKETS_PER_SLICE) + 1
-    histogram = f"""
-        SELECT MAX(id) AS last_id, COUNT(*) AS bucket_rows
-        FROM (SELECT {column} AS id, FLOOR({column} / {width}) AS bucket FROM ({query}) passing) bucketed
-        WHERE id IS NOT NULL GROUP BY bucket
-    """
-    buckets = sorted(collect_control(_read(spark, connection, histogram), "histogram buckets"))
-    total = sum(rows for _, rows in buckets)
+    """Cut at equal row counts of a histogram, which is refined wherever the values crowd together."""
+    values = f"SELECT {quoted(slicing.column)} AS id FROM ({query}) passing"
+    summary = "SELECT MIN(id) AS low, MAX(id) AS high, COUNT(id) AS bucket_rows"
+
+    def fetch(statement: str) -> list[_Bucket]:
+        return [_Bucket(*row) for row in collect_control(_read(spark, connection, statement), "histogram buckets")]
+
+    waiting, buckets = fetch(f"{summary} FROM ({values}) ids"), []
+    total = waiting[0].rows
+    while waiting:
+        bucket = waiting.pop()
+        if bucket.low == bucket.high or 4 * bucket.rows * slicing.slices <= total:
+            buckets.append(bucket)
+            continue
+        width = (bucket.high - bucket.low) // (slicing.slices * _BUCKETS_PER_SLICE) + 1
+        inside = f"id BETWEEN {bucket.low} AND {bucket.high}"
+        numbered = f"SELECT id, FLOOR(id / {width}) AS bucket FROM ({values}) ids WHERE {inside}"
+        finer = fetch(f"{summary} FROM ({numbered}) numbered GROUP BY bucket")
+        (waiting if len(finer) > 1 else buckets).extend(finer)
     cuts, seen = [], 0
-    for last_id, rows in buckets[:-1]:
-        seen += rows
+    for bucket in sorted(buckets)[:-1]:
+        seen += bucket.rows
         if seen * slicing.slices >= total * (len(cuts) + 1):
-            cuts.append(last_id)
+            cuts.append(bucket.high)
     return cuts
 
 

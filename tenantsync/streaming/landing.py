@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenantsync.functions.timestamps import wall_time
 from tenantsync.operators.columns import apply_mapping
 from tenantsync.operators.extract import landing_rows
-from tenantsync.operators.joins import join_dimension, not_yet_in
+from tenantsync.operators.joins import join_dimension
 from tenantsync.operators.physicians import FACILITY_LINK, KEYED_FLAT_MAPPING
 from tenantsync.plans.loading import load_append, merge_batch
 from tenantsync.runtime import run_concurrently
@@ -29,9 +29,8 @@ def start_appending(warehouse: Warehouse, table: TableSpec, committed_at: str, f
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
         first, last = batch.agg(F.min(committed_at), F.max(committed_at)).first()
-        landed = landing.read()
-        nearby = landed.where(F.col(committed_at).between(wall_time(first), wall_time(last))) if first else landed
-        load_append(not_yet_in(batch, nearby, table.row_key), landing, table, batch_id)
+        span = F.col(committed_at).between(wall_time(first), wall_time(last)) if first else None
+        load_append(landing.not_yet_stored(batch, table.row_key, span), landing, table, batch_id)
 
     return for_each_batch(rows, warehouse.checkpoint(f"append_{table.schema}_{table.name}"), write)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantsync import TENANT
-from tenantsync.operators.joins import join_by_key, not_yet_in
+from tenantsync.operators.joins import join_by_key
 from tenantsync.streaming.feeds import for_each_batch
 from tenantsync.warehouse import BatchId, StoredTable, Warehouse
 
@@ -67,7 +67,7 @@ class ParentWait:
             unsettled = stored.select(*arrived.columns)
             wanted = arrived.unionByName(unsettled).select(*parent_key).distinct()
             known = earliest(self.parents.read().join(wanted, parent_key, "left_semi"))
-            children = not_yet_in(arrived, self.outcomes.read(), child_key).unionByName(unsettled)
+            children = self.outcomes.not_yet_stored(arrived, child_key).unionByName(unsettled)
             return self._judge(join_by_key(children, known, parent_key))
 
         self.outcomes.rewrite(arrived_parents.select(*parent_key), judge_with, [WAITED, ORPHAN], batch_id)

@@ -12,7 +12,6 @@ from tenantsync import TENANT
 from tenantsync.operators import consolidate
 from tenantsync.operators.columns import binary_to_hex
 from tenantsync.operators.extract import of_tenants
-from tenantsync.operators.joins import not_yet_in
 from tenantsync.runtime import run_concurrently
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.warehouse.table import BatchId, StoredTable
@@ -63,8 +62,7 @@ class ConsolidatedTable:
 
         def add_new(table: StoredTable, rows: DataFrame) -> None:
             table.create(rows.schema)
-            arriving, stored = (frame.select(F.struct(*rows.columns).alias("row")) for frame in (rows, table.read()))
-            table.append(not_yet_in(arriving, stored, ["row"]).select("row.*"), batch_id)
+            table.append(table.not_yet_stored(rows), batch_id)
 
         run_concurrently(
             self.rows.spark,

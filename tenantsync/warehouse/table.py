@@ -21,12 +21,12 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenantsync.functions.text import identifier_sql, string_sql
-from tenantsync.operators.joins import join_by_key, union_all
+from tenantsync.operators.joins import join_by_key, not_yet_in, union_all
 from tenantsync.runtime import collect_control, empty_frame
 from tenantsync.warehouse.files import Folder
 
@@ -185,12 +185,23 @@ class StoredTable:
     def parts_to_rewrite(self, matching: RowFilter, partitions: Collection[str] | None = None) -> list[Part]:
         """Parts that together hold every row passing the filter.
 
-        A large table is searched, so that a change rewrites only the files it touches. Below SEARCH_FROM_BYTES
-        the search would cost more than it saves.
+        A large table is searched, so that a change rewrites only the files it touches.
         """
-        parts = self.parts(partitions)
-        small = sum(part.size for part in parts) < SEARCH_FROM_BYTES
-        return parts if small else list(self.find_files(matching, partitions))
+        return list(self.find_files(matching, partitions)) if self._is_large(partitions) else self.parts(partitions)
+
+    def not_yet_stored(self, rows: DataFrame, keys: Sequence[str] = (), among: Column | None = None) -> DataFrame:
+        """One row for each key that the table lacks; without ``keys``, whole rows are compared.
+
+        ``among`` limits which stored rows could match. A large table is also narrowed to the keys in question.
+        When those are few enough to be broadcast it is only scanned, where the anti join would shuffle it.
+        """
+        stored = self.read() if among is None else self.read().where(among)
+        if not keys:
+            rows, stored = (frame.select(F.struct(*rows.columns).alias("_row")) for frame in (rows, stored))
+        compared = list(keys) or ["_row"]
+        if self._is_large():
+            stored = stored.join(rows.select(*compared).distinct(), compared, "left_semi")
+        return not_yet_in(rows, stored, compared).select("*" if keys else "_row.*")
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders and files that the latest versions don't need, for a retention job to purge.
@@ -313,6 +324,10 @@ class StoredTable:
             raise LookupError(f"{self.path} has no change to undo")
         self._store(number + 1, self._load(state.parent) if state.parent else _Version(schema=state.schema))
 
+    def _is_large(self, partitions: Collection[str] | None = None) -> bool:
+        """Whether a search for the rows that matter would cost less than it saves."""
+        return sum(part.size for part in self.parts(partitions)) >= SEARCH_FROM_BYTES
+
     def _load(self, number: int | None = None) -> _Version:
         number = self.version if number is None else number
         seen, state = self._latest_seen

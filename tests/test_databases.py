@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -15,7 +16,7 @@ from tenantsync.sources.catalog import ColumnSpec, TableSpec, read_catalog
 from tenantsync.sources.jdbc import Connection, Slicing, append_jdbc, later_than, scan_catalog, scan_jdbc
 from tenantsync.sources.tenants import DatabaseSource, select_list
 from tests.helpers import bag, day, frame, plan_text, values
-from tests.shop import CLICK_ROW, CLICKS
+from tests.shop import CLICKS
 
 
 def database_with(**tables) -> Connection:
@@ -49,8 +50,27 @@ def test_values_survive_an_append_by_name_and_a_sliced_read(spark):
         append_jdbc(rows.drop("note"), connection, '"sales"."things"')
 
 
+def test_an_append_survives_repeated_tasks_and_a_failed_one_leaves_no_rows(spark, monkeypatch):
+    rows = spark.range(0, 4, 1, 2)
+    connection = database_with(numbers=rows.limit(0))
+    write, repeats = DataFrameWriter.jdbc, [2]
+
+    def write_with_one_repeat(writer, *arguments, mode=None, **options):
+        for _ in range(repeats.pop() if mode == "append" and repeats else 1):
+            write(writer, *arguments, mode=mode, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_repeat)
+    append_jdbc(rows, connection, '"sales"."numbers"')
+    with pytest.raises(Exception, match="bad row"):
+        append_jdbc(rows.where(F.assert_true(rows.id < 3, "bad row").isNull()), connection, '"sales"."numbers"')
+    assert values(scan_jdbc(spark, connection, '"sales"."numbers"'), "id") == [0, 1, 2, 3]
+    assert values(scan_jdbc(spark, connection, "sys.systables", where="tabletype = 'T'"), "tablename") == ["numbers"]
+
+
 def test_slices_are_balanced_over_the_passing_rows(spark):
-    clicks = frame(spark, CLICK_ROW, *(("a", number**2, day(1 + number // 200)) for number in range(600)))
+    ids = [*(number**2 for number in range(599)), 2**62]
+    columns = "id bigint, created_at timestamp_ntz"
+    clicks = frame(spark, columns, *((key, day(1 + number // 200)) for number, key in enumerate(ids)))
     connection = database_with(clicks=clicks)
     read = scan_jdbc(spark, connection, '"sales"."clicks"', Slicing("id", 4), later_than("created_at", day(1)))
     sizes = slice_sizes(read)

@@ -29,6 +29,14 @@ def test_scans_equal_a_plain_walk_along_each_group(spark, size):
     assert bag(ordering.scan(rows, {"latest": value}, {"next": F.col("index")}, {"total": value})) == expected
 
 
+def test_a_group_with_tens_of_thousands_of_slices(spark):
+    rows = spark.range(200_000).withColumn("key", F.lit(0))
+    with as_if_large():
+        ordering = Ordering.fit(rows, ["key"], ["id"])
+    assert ordering.most_cuts > 60_000
+    assert ordering.scan(rows, total_before={"earlier": F.lit(1)}).where("earlier = id").count() == 200_000
+
+
 def test_only_a_dominant_group_is_cut(spark):
     rows = spark.range(600_000).selectExpr("if(id < 200000, -1, id div 10) AS key", "id")
     [(key, cuts)] = Ordering.fit(rows, ["key"], ["id"]).cuts.collect()
