@@ -109,8 +109,7 @@ def offboard_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     table = clinic.table("landed_procedure_code")
     landed, tenants = warehouse.landing(table).read(), warehouse.landing(table).partitions()
     warehouse.consolidated(DEFAULT_TARGET, table).refresh(landed)
-    maintenance.offboard(warehouse, [Assignment(table, tenants, tenants, DEFAULT_TARGET)], LEAVING_TENANT)
-    held = consolidate.rows_held_by(consolidate.usable_rows(landed, table.uuid_columns), LEAVING_TENANT)
+    held = maintenance.offboard(warehouse, [Assignment(table, tenants, tenants, DEFAULT_TARGET)], LEAVING_TENANT)[table]
     outcome = F.expr("if(other_tenants = 0, 'removed', 'kept')")
     return binary_to_hex(held.withColumn("outcome", outcome), table.uuid_columns)
 

@@ -14,6 +14,7 @@ from tenantsync.operators import sketches
 from tenantsync.operators.extract import between
 from tenantsync.operators.forecast import daily_volumes, forecast_volumes
 from tenantsync.plans.match_model import MatchModel
+from tenantsync.runtime import materialize
 
 LAG_PER_MILLE = (500, 900, 990, 999)
 READ_SLICES = 8
@@ -82,7 +83,7 @@ def approx_delete_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast two weeks of each tenant's daily observations, beside the volumes that really came."""
-    volumes = daily_volumes(Clinic(spark, data_dir).rows("observation"), ["id"], "created_at")
+    volumes = materialize(daily_volumes(Clinic(spark, data_dir).rows("observation"), ["id"], "created_at"), "volumes")
     compared = forecast_volumes(volumes, *LEARNING_PERIOD, FORECAST_DAYS).join(volumes, [TENANT, "day"], "left")
     return compared.selectExpr(TENANT, "day AS forecast_day", "coalesce(volume, 0) AS actual_rows", "predicted_rows")
 

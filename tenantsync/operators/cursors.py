@@ -54,13 +54,14 @@ def cursor_hazards(rows: DataFrame, status: DataFrame, table: TableSpec, now: da
 def lost_to_late_commits(rows: DataFrame, table: TableSpec, committed_at: str) -> DataFrame:
     """The distinct rows that loads at every midnight would miss, each with the mark that it met.
 
-    The marks come from one summary row per tenant and day, so only the lost rows are ever shuffled whole.
+    The marks are one row per tenant and day. Once they are stored Spark knows how few they are, and it
+    shuffles only the lost rows.
     """
     dated = rows.select(*table.row_key, table.cursor, committed_at, F.to_date(committed_at).alias("_day"))
     daily = dated.groupBy(TENANT, "_day").agg(F.max(table.cursor).alias("_greatest"))
     earlier_days = Window.partitionBy(TENANT).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = daily.select(TENANT, "_day", F.max("_greatest").over(earlier_days).alias(MARK))
-    met = join_by_key(dated, marks.where(F.isnotnull(MARK)), [TENANT, "_day"], "inner")
+    met = join_by_key(dated, materialize(marks.where(F.isnotnull(MARK)), "daily-marks"), [TENANT, "_day"], "inner")
     return met.where(f"({table.cursor} > {MARK}) IS NOT TRUE").drop("_day").distinct()
 
 

@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
+from tenantsync.functions.text import identifier_sql
 from tenantsync.sources.catalog import CREATED_AT
 
 SUMMARY_KEY = (TENANT, "created_day", "metric_name")
 
-# The JSON parser stops after the first value. Wrapping the text in an array, followed by its own hash,
-# exposes anything that trails it.
-_WRAPPED = "try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)"
-_ELEMENTS = """
-    if(array_size(_wrapped) = 2 AND try_cast(_wrapped[1] AS BIGINT) = xxhash64({text}),
-       try_cast(_wrapped[0] AS ARRAY<VARIANT>), NULL)
-"""
-_ALL_READINGS = """
-    forall(_elements, element -> is_variant_null(element) OR (
-        try_cast(element AS MAP<STRING, VARIANT>) IS NOT NULL
-        AND coalesce(schema_of_variant(variant_get(element, '$.name')), 'VOID') IN ('VOID', 'STRING')
-        AND CASE coalesce(schema_of_variant(variant_get(element, '$.value')), 'VOID')
-                WHEN 'VOID' THEN true
-                WHEN 'BIGINT' THEN try_variant_get(element, '$.value', 'int') IS NOT NULL
-                ELSE false END))
+# Nearly all text has the compact form that landing gives it, with no escapes and no number near the limits.
+_PLAIN_READING = r'(?:null|\{"name":(?:null|"[^"\\\x00-\x1f]*+"),"value":(?:null|0|-?[1-9][0-9]{0,8})\})'
+_PLAIN_ARRAY = rf"\A\[(?:{_PLAIN_READING}(?:,{_PLAIN_READING})*+)?\]\z"
+
+# Other text is checked type by type. The parser stops after the first value, so the text is wrapped in an
+# array and followed by its own hash, which exposes anything that trails it.
+_WELL_TYPED = """
+    exists(array(try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)), pair ->
+        array_size(pair) = 2 AND try_cast(pair[1] AS BIGINT) = xxhash64({text})
+        AND forall(try_cast(pair[0] AS ARRAY<VARIANT>), element -> is_variant_null(element) OR (
+            try_cast(element AS MAP<STRING, VARIANT>) IS NOT NULL
+            AND coalesce(schema_of_variant(variant_get(element, '$.name')), 'VOID') IN ('VOID', 'STRING')
+            AND CASE coalesce(schema_of_variant(variant_get(element, '$.value')), 'VOID')
+                    WHEN 'VOID' THEN true
+                    WHEN 'BIGINT' THEN try_variant_get(element, '$.value', 'int') IS NOT NULL
+                    ELSE false END)))
 """
 
 
@@ -34,23 +36,17 @@ def unnest_readings(landed: DataFrame, keys: Sequence[str], column: str) -> tupl
     """Split landed JSON into one typed row per array element, and the landed rows that can't be read.
 
     Text is usable if it is exactly one JSON array of nulls and of objects whose ``name`` is text and whose
-    ``value`` is a 32-bit integer, either being optional. ``from_json`` would also accept a lone object,
-    single quotes or a number for a name, so the text is parsed as a variant and checked type by type.
+    ``value`` is a 32-bit integer, either being optional. That is checked first, because ``from_json`` would
+    also accept a lone object, single quotes, trailing text or a number for a name.
     """
-    # Exploding a one-element array keeps Spark from copying the parse into every filter that follows.
-    parsed = (
-        landed.where(F.isnotnull(column))
-        .withColumn("_wrapped", F.explode(F.array(F.expr(_WRAPPED.format(text=column)))))
-        .withColumn("_elements", F.explode(F.array(F.expr(_ELEMENTS.format(text=column)))))
-    )
-    elements = parsed.where(_ALL_READINGS).select(*keys, F.posexplode("_elements"))
-    readings = elements.selectExpr(
-        *keys,
-        "pos + 1 AS element_no",
-        "variant_get(col, '$.name', 'string') AS metric_name",
-        "variant_get(col, '$.value', 'int') AS metric_value",
-    )
-    return readings, parsed.where(f"({_ALL_READINGS}) IS NOT TRUE").select(*landed.columns)
+    text = F.col(column)
+    usable = text.rlike(_PLAIN_ARRAY) | F.expr(f"({_WELL_TYPED.format(text=identifier_sql(column))}) IS TRUE")
+    # from_json allows null elements only in an array that is not at the top.
+    as_object = F.concat(F.lit('{"readings":'), text, F.lit("}"))
+    parsed = F.from_json(as_object, "readings array<struct<name: string, value: int>>")
+    elements = landed.where(usable).select(*keys, F.posexplode(parsed["readings"]))
+    typed = elements.selectExpr(*keys, "pos + 1 AS element_no", "col.name AS metric_name", "col.value AS metric_value")
+    return typed, landed.where(~usable)
 
 
 def summarize_readings(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -74,11 +74,16 @@ class Ordering:
         ``previous`` gives the latest non-null value among earlier rows. ``following`` gives the next row's
         value, which must never be null. ``total_before`` sums over all earlier rows, starting from 0.
         """
+        slice_key = self.keys if self.cuts is None else [*self.keys, _SLICE]
+        window = Window.partitionBy(*slice_key).orderBy(*self.order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        outputs = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()}
+        outputs |= {name: F.lead(value).over(window) for name, value in following.items()}
+        outputs |= {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in total_before.items()}
         if self.cuts is None:
-            return rows.withColumns(_windows(self.keys, self.order, previous, following, total_before))
-        slice_key = [*self.keys, _SLICE]
-        windows = _windows(slice_key, self.order, previous, following, total_before)
-        within = self._with_slice(rows, "left").withColumns(windows)
+            return rows.withColumns(outputs)
+
+        within = self._with_slice(rows, "left").withColumns(outputs)
         carried = self._carried(self._with_slice(rows, "inner"), previous, following, total_before)
         combined = {name: F.coalesce(name, f"_carried_{name}") for name in (*previous, *following)}
         combined |= {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in total_before}
@@ -107,30 +112,20 @@ class Ordering:
         def position_of(value: Column) -> Column:
             return F.when(value.isNotNull(), F.struct(*self.order))
 
-        outputs = (previous, following, total_before)
-        contributes = reduce(or_, (value.isNotNull() for values in outputs for value in values.values()))
-        slices = sliced.where(contributes).groupBy(*self.keys, _SLICE)
-        summaries = slices.agg(
+        values = [*previous.values(), *following.values(), *total_before.values()]
+        contributing = sliced.where(reduce(or_, map(F.isnotnull, values)))
+        summaries = contributing.groupBy(*self.keys, _SLICE).agg(
             *(F.max_by(value, position_of(value)).alias(name) for name, value in previous.items()),
             *(F.min_by(value, position_of(value)).alias(name) for name, value in following.items()),
             *(F.sum(value).alias(name) for name, value in total_before.items()),
         )
-        inputs = [{f"_carried_{name}": F.col(name) for name in names} for names in outputs]
-        carried = _windows(self.keys, [_SLICE], *inputs)
-        return summaries.select(*self.keys, _SLICE, *(value.alias(name) for name, value in carried.items()))
-
-
-def _windows(
-    keys: Sequence[str],
-    order: Sequence[str],
-    previous: Mapping[str, Column],
-    following: Mapping[str, Column],
-    total_before: Mapping[str, Column],
-) -> dict[str, Column]:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()},
-        **{name: F.lead(value).over(window) for name, value in following.items()},
-        **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in total_before.items()},
-    }
+        numbers = self.cuts.select(*self.keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(_SLICE))
+        group = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
+        earlier, later = group.orderBy(_SLICE), group.orderBy(F.desc(_SLICE))
+        return join_by_key(numbers, summaries, [*self.keys, _SLICE]).select(
+            *self.keys,
+            _SLICE,
+            *(F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in previous),
+            *(F.last(name, ignorenulls=True).over(later).alias(f"_carried_{name}") for name in following),
+            *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in total_before),
+        )

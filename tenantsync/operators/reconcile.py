@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tenantsync import TENANT
 from tenantsync.functions.hashing import row_hash
 from tenantsync.functions.text import names_where
 from tenantsync.functions.uuids import loose_id
-from tenantsync.operators.extract import landing_rows
+from tenantsync.operators.extract import landing_rows, list_tenants
 from tenantsync.operators.joins import join_by_key, union_all
 from tenantsync.operators.marks import marks_frame
 from tenantsync.sources.catalog import TableSpec
@@ -92,10 +94,9 @@ def flag_deleted(landed: DataFrame, source: DataFrame, table: TableSpec) -> Data
     spelled = [loose_id(F.col(name)) if name in table.uuid_columns else F.col(name) for name in table.row_key]
     key = F.struct(*(value.alias(name) for value, name in zip(spelled, table.row_key))).alias("_key")
     alive = landing_rows(source, table).select(key).distinct().withColumn("_alive", F.lit(True))
-    read_tenants = source.select(TENANT).distinct().withColumn("_read", F.lit(True))
-    probed = join_by_key(join_by_key(landed.select("*", key), alive, ["_key"]), read_tenants, [TENANT])
-    conditions = ["_alive IS NULL", "_read IS NOT NULL", *(f"{name} IS NOT NULL" for name in table.keys)]
-    return probed.withColumn(DELETED, F.expr(" AND ".join(conditions))).drop("_key", "_alive", "_read")
+    probed = join_by_key(landed.select("*", key), alive, ["_key"])
+    conditions = [F.isnull("_alive"), F.col(TENANT).isin(list_tenants(source)), *map(F.isnotnull, table.keys)]
+    return probed.withColumn(DELETED, reduce(and_, conditions)).drop("_key", "_alive")
 
 
 def key_turnover(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

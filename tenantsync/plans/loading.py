@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,9 @@ from tenantsync.operators.merge import newest_versions, upsert
 from tenantsync.operators.reconcile import DELETED
 from tenantsync.runtime import collect_control
 from tenantsync.sources.catalog import LoadMethod, TableSpec
-from tenantsync.warehouse import Batch, BatchId, StoredTable, Warehouse
-from tenantsync.warehouse.table import Part, RowFilter, having_keys
+from tenantsync.warehouse import Batch, BatchId, Part, StoredTable, Warehouse
+from tenantsync.warehouse.table import RowFilter
+from tenantsync.warehouse.updates import having_keys, parts_holding
 
 
 class Load(NamedTuple):
@@ -104,7 +106,7 @@ def load_full(rows: DataFrame, landing: StoredTable, tenants: Collection[str] =
 
 def load_append(rows: DataFrame, landing: StoredTable, table: TableSpec, batch_id: BatchId | None = None) -> None:
     """Add rows to the tenants' tables. Repeating a batch under the same id changes nothing."""
-    if batch_id is None or not landing.has_applied(batch_id):
+    if not landing.has_applied(batch_id):
         batch = landing.write(with_delete_flag(rows, landing))
         refuse_drift(landing, table, batch.partitions)
         landing.publish(batch, batch_id=batch_id)
@@ -141,7 +143,7 @@ def write_merge(
     """Write a merge's result, unpublished, and name the parts it replaces: those that hold a staged key."""
     refuse_drift(landing, table, tenants)
     keys, order = table.row_key, table.version_order()
-    touched = landing.parts_to_rewrite(having_keys(staged.select(*keys).distinct()), tenants)
+    touched = parts_holding(landing, having_keys(staged.select(*keys).distinct()), tenants)
     changes = with_delete_flag(staged, landing)
     if not touched:
         return landing.write(newest_versions(changes, keys, order)), []
@@ -208,7 +210,7 @@ def _summarize(
     written: DataFrame, table: TableSpec, marks: Marks, tenants: Collection[str], not_null: Collection[str] = ()
 ) -> list[Load]:
     greatest = F.max(cursor_time(written, table.cursor) if table.cursor else F.lit(None))
-    keyless = F.expr(f"count_if({' OR '.join(['false', *(f'{name} IS NULL' for name in not_null)])})")
+    keyless = F.count_if(reduce(or_, map(F.isnull, not_null), F.lit(False)))
     loads = {tenant: Load(tenant, marks.get(tenant), 0, marks.get(tenant)) for tenant in tenants}
     per_tenant = written.groupBy(TENANT).agg(F.count("*"), greatest, keyless)
     for tenant, rows, reached, without_key in collect_control(per_tenant, "tenants"):

@@ -19,6 +19,7 @@ from tenantsync.sources.mapping import Assignment, Target
 from tenantsync.warehouse import Warehouse
 from tenantsync.warehouse.layout import STATUS_VERSION
 from tenantsync.warehouse.table import FILE_SIZE
+from tenantsync.warehouse.updates import parts_holding
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 COMPACTED_FILE_BYTES = 128 * 1024 * 1024
@@ -42,7 +43,7 @@ def backfill(
     refuse_drift(landing, table, tenants)
     rows = landing_rows(source_rows.where(between(source_rows, column, start, end)), table)
     rows = with_delete_flag(rows, landing)
-    touched = landing.parts_to_rewrite(lambda landed: landed.where(between(landed, column, start, end)), tenants)
+    touched = parts_holding(landing, lambda landed: landed.where(between(landed, column, start, end)), tenants)
     if touched:
         landed = with_delete_flag(landing.read_parts(touched), landing)
         rows = rows.unionByName(landed.where(F.isnull(column) | ~between(landed, column, start, end)))
@@ -112,21 +113,23 @@ def onboard(warehouse: Warehouse, table: TableSpec, target: Target, source_rows:
     warehouse.consolidated(target, table).extend(warehouse.landing(table).read([tenant]))
 
 
-def offboard(warehouse: Warehouse, assignments: Iterable[Assignment], tenant: str) -> None:
+def offboard(warehouse: Warehouse, assignments: Iterable[Assignment], tenant: str) -> dict[TableSpec, DataFrame]:
     """Take a tenant's marks, staged and landed rows, and the consolidated rows only it holds, out of use.
 
     Its landing tables go last, as they tell which consolidated rows to remove. The files remain for the
-    retention job; see ``StoredTable.unused_paths``.
+    retention job. Returns, for each consolidated table, what ``ConsolidatedTable.retract`` reports.
     """
     warehouse.status.forget(tenant)
+    reports = {}
     for assignment in assignments:
         table = assignment.table
         landing, stage = warehouse.landing(table), warehouse.stage(table)
-        if assignment.target and tenant in landing.partitions():
-            consolidated = warehouse.consolidated(assignment.target, table)
-            if consolidated.rows.exists:
-                holders = {tenant, *assignment.consolidated_tenants}
-                consolidated.retract(live_rows(landing.read(holders), table), tenant)
+        consolidated = assignment.target and warehouse.consolidated(assignment.target, table)
+        if consolidated and consolidated.rows.exists:
+            others = live_rows(landing.read(set(assignment.consolidated_tenants) - {tenant}), table)
+            holders = others.unionByName(landing.read([tenant]), allowMissingColumns=True)
+            reports[table] = consolidated.retract(holders, tenant)
         if stage.exists and not of_tenants(stage.read(), [tenant]).isEmpty():
             stage.overwrite(stage.read().where(F.col(TENANT) != tenant))
         landing.drop(tenant)
+    return reports

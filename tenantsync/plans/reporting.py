@@ -15,6 +15,7 @@ from tenantsync.operators.physicians import FACILITY_LINK, FLAT_MAPPING
 from tenantsync.runtime import materialize_measuring
 from tenantsync.sources.tables import scan_table, write_table
 from tenantsync.warehouse import BatchId, StoredTable
+from tenantsync.warehouse.updates import delete_and_insert, rewrite
 
 CatalogName = tuple[str, str]
 
@@ -54,7 +55,7 @@ def refresh_by_key(table: StoredTable, current: DataFrame, keys: Sequence[str])
     actions, changes = materialize_measuring(compared, "actions", f"count_if({is_change})")
     if changes:
         written = actions.where(F.col(ACTION).isin("inserted", "updated")).drop(ACTION)
-        table.delete_and_insert(actions.where(is_change).select(*keys), written)
+        delete_and_insert(table, actions.where(is_change).select(*keys), written)
     return actions
 
 
@@ -67,6 +68,5 @@ def add_to_metric_summary(
     """
     added = summarize_readings(rows, keys, column)
     summary.create(added.schema)
-    summary.rewrite(
-        added.select(*SUMMARY_KEY), lambda stored: combine_summaries(stored.unionByName(added)), batch_id=batch_id
-    )
+    groups = added.select(*SUMMARY_KEY)
+    rewrite(summary, groups, lambda stored: combine_summaries(stored.unionByName(added)), batch_id=batch_id)

@@ -44,12 +44,14 @@ class Slicing:
     """How to cut a table into ranges of an integer column, each read over its own connection.
 
     ``cuts`` are the inclusive upper ends of all slices but the last. Without them, the database is asked for
-    a histogram of the column and ``slices`` ranges of about equal row count are chosen.
+    a histogram of the column and ``slices`` ranges of about equal row count are chosen. If only some rows will
+    be asked for, the condition ``balanced_on`` limits the histogram to those; it filters nothing itself.
     """
 
     column: str
     slices: int = 8
     cuts: Sequence[int] | None = None
+    balanced_on: str = "1 = 1"
 
 
 class _Bucket(NamedTuple):
@@ -144,7 +146,7 @@ def _read(
 
 def _balanced_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list[int]:
     """Cut at equal row counts of a histogram, which is refined wherever the values crowd together."""
-    values = f"SELECT {quoted(slicing.column)} AS id FROM ({query}) passing"
+    values = f"SELECT {quoted(slicing.column)} AS id FROM ({query}) passing WHERE {slicing.balanced_on}"
     summary = "SELECT MIN(id) AS low, MAX(id) AS high, COUNT(id) AS bucket_rows"
 
     def fetch(statement: str) -> list[_Bucket]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from tenantsync import TENANT
 from tenantsync.operators.extract import list_tenants, of_tenants
 from tenantsync.operators.joins import union_all
+from tenantsync.operators.marks import Marks
 from tenantsync.runtime import run_concurrently
 from tenantsync.sources.catalog import TableSpec
-from tenantsync.sources.jdbc import Connection, Slicing, quoted, scan_jdbc
+from tenantsync.sources.jdbc import Connection, Slicing, later_than, quoted, scan_jdbc
 from tenantsync.sources.tables import scan_table
 
 
@@ -26,8 +28,11 @@ class Source(ABC):
         """The tenants that have this table."""
 
     @abstractmethod
-    def read(self, table: TableSpec, tenants: Collection[str] | None = None) -> DataFrame:
-        """The rows of the listed tenants, or of all, with a tenant column."""
+    def read(self, table: TableSpec, tenants: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
+        """All rows of the listed tenants, or of all tenants, with a tenant column.
+
+        ``marks`` is a hint that the caller will go on to filter by them.
+        """
 
     @abstractmethod
     def unreachable(self, table: TableSpec, tenants: Collection[str]) -> dict[str, Exception]:
@@ -53,7 +58,7 @@ class StackedSource(Source):
     def tenants(self, table: TableSpec) -> list[str]:
         return list_tenants(self._open_table(table))
 
-    def read(self, table: TableSpec, tenants: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: TableSpec, tenants: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         return of_tenants(self._open_table(table), tenants)
 
     def unreachable(self, table: TableSpec, tenants: Collection[str]) -> dict[str, Exception]:
@@ -81,10 +86,13 @@ class DatabaseSource(Source):
     def tenants(self, table: TableSpec) -> list[str]:
         return sorted(self._connections)
 
-    def read(self, table: TableSpec, tenants: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: TableSpec, tenants: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         tenants = self.tenants(table) if tenants is None else tenants
-        slicing = self._slicings.get(str(table))
-        scans = [partial(self._scan, table, tenant, slicing) for tenant in tenants]
+        slicing, scans = self._slicings.get(str(table)), []
+        for tenant in tenants:
+            mark = (marks or {}).get(tenant)
+            own = replace(slicing, balanced_on=later_than(table.cursor, mark)) if slicing and mark else slicing
+            scans.append(partial(self._scan, table, tenant, own))
         return union_all(run_concurrently(self._spark, scans))
 
     def unreachable(self, table: TableSpec, tenants: Collection[str]) -> dict[str, Exception]:

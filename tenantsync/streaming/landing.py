@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantsync.functions.timestamps import wall_time
 from tenantsync.operators.columns import apply_mapping
 from tenantsync.operators.extract import landing_rows
 from tenantsync.operators.joins import join_dimension
@@ -16,21 +14,20 @@ from tenantsync.runtime import run_concurrently
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.streaming.feeds import for_each_batch
 from tenantsync.warehouse import BatchId, ConsolidatedTable, StoredTable, Warehouse
+from tenantsync.warehouse.updates import not_yet_stored
 
 
 def start_appending(warehouse: Warehouse, table: TableSpec, committed_at: str, feed: DataFrame) -> StreamingQuery:
     """Append each key of an append-only feed once, however far apart its deliveries are.
 
-    A repeated delivery has the same, never null, ``committed_at`` as the first. So a batch is only checked
-    against the landed rows of its own time span, and Parquet statistics skip the rest of the table.
+    A repeated delivery has the same, never null, ``committed_at`` as the first. So a batch needs checking
+    only against the landed rows of its own time span.
     """
     landing, rows = warehouse.landing(table), landing_rows(feed, table)
     landing.create(rows.schema)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
-        first, last = batch.agg(F.min(committed_at), F.max(committed_at)).first()
-        span = F.col(committed_at).between(wall_time(first), wall_time(last)) if first else None
-        load_append(landing.not_yet_stored(batch, table.row_key, span), landing, table, batch_id)
+        load_append(not_yet_stored(landing, batch, table.row_key, committed_at), landing, table, batch_id)
 
     return for_each_batch(rows, warehouse.checkpoint(f"append_{table.schema}_{table.name}"), write)
 

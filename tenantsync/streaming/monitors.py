@@ -13,6 +13,7 @@ from tenantsync.functions.timestamps import hour_start, period_number
 from tenantsync.operators.merge import newest_versions
 from tenantsync.streaming.feeds import for_each_batch
 from tenantsync.warehouse import BatchId, StoredTable
+from tenantsync.warehouse.updates import rewrite
 
 
 def start_load_monitor(counts: StoredTable, checkpoint: str, late_after: timedelta, feed: DataFrame) -> StreamingQuery:
@@ -35,7 +36,7 @@ def start_load_monitor(counts: StoredTable, checkpoint: str, late_after: timedel
         def merge(stored: DataFrame) -> DataFrame:
             return newest_versions(stored.unionByName(changed), keys, [F.col("delivered_rows")])
 
-        counts.rewrite(changed.select(*keys), merge)
+        rewrite(counts, changed.select(*keys), merge)
 
     return for_each_batch(hourly, checkpoint, write, output_mode="update")
 
@@ -48,7 +49,7 @@ def start_spell_tracker(spells: StoredTable, checkpoint: str, gap: timedelta, fe
         def merge(stored: DataFrame) -> DataFrame:
             return join_spans(stored.unionByName(activity_spans(batch, gap)), gap)
 
-        spells.rewrite(batch.select(TENANT).distinct(), merge, batch_id=batch_id)
+        rewrite(spells, batch.select(TENANT).distinct(), merge, batch_id=batch_id)
 
     return for_each_batch(feed.select(TENANT, "committed_at"), checkpoint, write)
 

@@ -13,6 +13,7 @@ from tenantsync import TENANT
 from tenantsync.operators.joins import join_by_key
 from tenantsync.streaming.feeds import for_each_batch
 from tenantsync.warehouse import BatchId, StoredTable, Warehouse
+from tenantsync.warehouse.updates import not_yet_stored, rewrite
 
 READY, WAITED, ORPHAN = "ready", "waited", "orphan"
 
@@ -67,10 +68,10 @@ class ParentWait:
             unsettled = stored.select(*arrived.columns)
             wanted = arrived.unionByName(unsettled).select(*parent_key).distinct()
             known = earliest(self.parents.read().join(wanted, parent_key, "left_semi"))
-            children = self.outcomes.not_yet_stored(arrived, child_key).unionByName(unsettled)
+            children = not_yet_stored(self.outcomes, arrived, child_key).unionByName(unsettled)
             return self._judge(join_by_key(children, known, parent_key))
 
-        self.outcomes.rewrite(arrived_parents.select(*parent_key), judge_with, [WAITED, ORPHAN], batch_id)
+        rewrite(self.outcomes, arrived_parents.select(*parent_key), judge_with, [WAITED, ORPHAN], batch_id)
 
     def _judge(self, children: DataFrame) -> DataFrame:
         delay = F.col("parent_at") - F.col("committed_at")

@@ -3,6 +3,7 @@
 from tenantsync.warehouse.consolidated import ConsolidatedTable
 from tenantsync.warehouse.layout import Warehouse
 from tenantsync.warehouse.status import StatusTable
-from tenantsync.warehouse.table import Batch, BatchId, StoredTable
+from tenantsync.warehouse.table import StoredTable
+from tenantsync.warehouse.versions import Batch, BatchId, Part
 
-__all__ = ["Batch", "BatchId", "ConsolidatedTable", "StatusTable", "StoredTable", "Warehouse"]
+__all__ = ["Batch", "BatchId", "ConsolidatedTable", "Part", "StatusTable", "StoredTable", "Warehouse"]

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tenantsync import TENANT
 from tenantsync.operators import consolidate
 from tenantsync.operators.columns import binary_to_hex
+from tenantsync.operators.consolidate import CHANGE
 from tenantsync.operators.extract import of_tenants
-from tenantsync.runtime import run_concurrently
+from tenantsync.runtime import materialize, run_concurrently
 from tenantsync.sources.catalog import TableSpec
-from tenantsync.warehouse.table import BatchId, StoredTable
+from tenantsync.warehouse.table import StoredTable
+from tenantsync.warehouse.updates import delete_and_insert, not_yet_stored
+from tenantsync.warehouse.versions import BatchId
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class ConsolidatedTable:
 
         def add_new(table: StoredTable, rows: DataFrame) -> None:
             table.create(rows.schema)
-            table.append(table.not_yet_stored(rows), batch_id)
+            table.append(not_yet_stored(table, rows), batch_id)
 
         run_concurrently(
             self.rows.spark,
@@ -83,24 +86,25 @@ class ConsolidatedTable:
             ],
         )
         changes = self.changes.read()
-        inserts, deletes = (
-            changes.where(F.col(consolidate.CHANGE) == kind).drop(consolidate.CHANGE)
-            for kind in ("insert", "delete")
-        )
-        self.rows.delete_and_insert(deletes, inserts)
+        inserts, deletes = (changes.where(F.col(CHANGE) == kind).drop(CHANGE) for kind in ("insert", "delete"))
+        delete_and_insert(self.rows, deletes, inserts)
         return changes
 
-    def retract(self, landed: DataFrame, tenant: str) -> None:
-        """Remove the rows that only this tenant holds, and its quarantined rows."""
-        held = consolidate.rows_held_by(self._converted(landed), tenant)
+    def retract(self, landed: DataFrame, tenant: str) -> DataFrame:
+        """Remove the rows that only this tenant holds, and its quarantined rows.
+
+        Returns every row that it held, with the number of ``other_tenants`` that still do.
+        """
+        held = materialize(consolidate.rows_held_by(self._converted(landed), tenant), "held-rows")
         exclusive = held.where(F.col("other_tenants") == 0).drop("other_tenants")
         run_concurrently(
             self.rows.spark,
             [
-                lambda: self.rows.delete_and_insert(exclusive),
+                lambda: delete_and_insert(self.rows, exclusive),
                 lambda: self.quarantine.overwrite(self.quarantine.read().where(F.col(TENANT) != tenant)),
             ],
         )
+        return held
 
     def _aligned(self, landed: DataFrame) -> DataFrame:
         return consolidate.align_columns(landed, self.table)

@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from tenantsync import TENANT
+from tenantsync.functions.text import identifier_sql
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.sources.mapping import Target
 from tenantsync.warehouse.consolidated import ConsolidatedTable
@@ -16,7 +17,8 @@ from tenantsync.warehouse.table import StoredTable
 
 STATUS_VERSION = "status_version"
 
-_TABLE_AREAS = ("landing", "stage", "status", "load_log", "consolidated", "quarantine", "changes", "derived")
+# The status table is not among these: it is tiny, and a rollback needs its earlier versions.
+_PURGEABLE_AREAS = ("landing", "stage", "load_log", "consolidated", "quarantine", "changes", "derived")
 
 
 class Warehouse:
@@ -47,6 +49,12 @@ class Warehouse:
             cluster_writes=self._cluster_by_tenant,
         )
 
+    def offer_landing_view(self, table: TableSpec, tenant: str) -> str:
+        """Register one tenant's landing table, as it is now, for SQL; return the view's name."""
+        name = f"{self.database}_{tenant}_{table.schema}_{table.name}"
+        self.landing(table).read([tenant]).drop(TENANT).createOrReplaceTempView(identifier_sql(name))
+        return name
+
     def stage(self, table: TableSpec) -> StoredTable:
         """The batch of changes that is being merged into a table's landing, for all tenants together."""
         return self._table("stage", self.database, table.schema, f"stage_{table.name}")
@@ -70,7 +78,7 @@ class Warehouse:
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """What the latest versions of all tables under the root don't need; see ``StoredTable.unused_paths``."""
-        root, unused, folders = Folder(self.spark, self.root), [], list(_TABLE_AREAS)
+        root, unused, folders = Folder(self.spark, self.root), [], list(_PURGEABLE_AREAS)
         while folders:
             folder = folders.pop()
             table = StoredTable(self.spark, f"{self.root}/{folder}")

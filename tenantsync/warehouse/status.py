@@ -22,6 +22,7 @@ class StatusTable:
     def __init__(self, stored: StoredTable):
         self.stored = stored
         self._lock = threading.Lock()
+        self._fetched: dict[TableSpec, tuple[int, Marks]] = {}
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.stored.version if version is None else version
@@ -29,7 +30,12 @@ class StatusTable:
 
     def marks(self, table: TableSpec) -> Marks:
         """The marks of the tenants that have one. A table without a cursor has none."""
-        return read_marks(self.read(), table) if table.cursor and self.stored.exists else {}
+        version = self.stored.version if table.cursor else 0
+        fetched_at, marks = self._fetched.get(table, (0, {}))
+        if fetched_at != version:
+            marks = read_marks(self.read(version), table)
+            self._fetched[table] = (version, marks)
+        return marks
 
     def adopt(self, status: DataFrame) -> None:
         """Start from the status rows that another loader has left."""

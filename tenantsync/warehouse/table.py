@@ -17,81 +17,28 @@ import json
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenantsync.functions.text import identifier_sql, string_sql
-from tenantsync.operators.joins import join_by_key, not_yet_in, union_all
+from tenantsync.operators.joins import union_all
 from tenantsync.runtime import collect_control, empty_frame
 from tenantsync.warehouse.files import Folder
+from tenantsync.warehouse.versions import Batch, BatchId, Part, Version, VersionLog
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 FILE_SIZE = "_file_size"
-_FILE_NAME = "_file_name"
-_PARTITION = "_partition"
+SEPARATE_SCAN_FROM_BYTES = 8 * 1024 * 1024
+
 _BATCH = "_batch"
 _UNPARTITIONED = ""
 _MAX_FILES = 5_000_000
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
-SEARCH_FROM_BYTES = 256 * 1024 * 1024
-SEPARATE_SCAN_FROM_BYTES = 8 * 1024 * 1024
-
-RowFilter = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Part:
-    """A folder of one batch and partition, or a single file in it."""
-
-    batch: str
-    partition: str
-    folder: str
-    file: str = ""
-    file_count: int = field(default=1, compare=False)
-    size: int = field(default=0, compare=False)
-
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.file}" if self.file else self.folder
-
-
-class Batch(NamedTuple):
-    """Rows that are written, but that no reader of the table sees until they are published."""
-
-    schema: StructType
-    parts: tuple[Part, ...]
-
-    @property
-    def partitions(self) -> set[str]:
-        return {part.partition for part in self.parts}
-
-    def split_off(self, value: object) -> Batch:
-        """Of a batch written with ``split_by``, the rows that have this value."""
-        return Batch(self.schema, tuple(part for part in self.parts if part.batch.partition("-")[2] == str(value)))
-
-
-class BatchId(NamedTuple):
-    """A writer's rising batch number. A table remembers the last one, so a replay can be skipped."""
-
-    writer: str
-    number: int
-
-
-@dataclass
-class _Version:
-    parent: int = 0
-    schema: str = ""
-    partition_schemas: dict[str, str] = field(default_factory=dict)
-    parts: list[Part] = field(default_factory=list)
-    batch_folders: dict[str, int] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
 
 class StoredTable:
     """A table, or with ``partition_by`` a family of tables that each have their own schema.
@@ -113,20 +60,13 @@ class StoredTable:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._log = VersionLog(self._folder)
         self._annotate = annotate
         self._cluster_writes = cluster_writes
-        self._latest_seen = (0, _Version())
 
     @property
     def version(self) -> int:
-        """The number of the current version; 0 before the first. Probing spares listing a long history."""
-        known, step = self._latest_seen[0], 1
-        while step:
-            if self._folder.holds(_version_file(known + step)):
-                known, step = known + step, step * 2
-            else:
-                step //= 2
-        return known
+        return self._log.latest()
 
     @property
     def exists(self) -> bool:
@@ -134,90 +74,79 @@ class StoredTable:
 
     @property
     def notes(self) -> dict:
-        return self._load().notes
+        return self._log.load().notes
 
     def schemas(self) -> dict[str, StructType]:
         """The stored schema of each partition, empty ones included."""
-        return {name: _parse_schema(text) for name, text in self._load().partition_schemas.items()}
+        texts = self._log.load().partition_schemas
+        parsed = {text: _parse_schema(text) for text in set(texts.values())}
+        return {partition: parsed[text] for partition, text in texts.items()}
 
     def partitions(self) -> list[str]:
-        return sorted(self._load().partition_schemas)
+        return sorted(self._log.load().partition_schemas)
 
     def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
-        return _within(self._load().parts, partitions)
+        return self._log.load().parts_of(partitions)
 
-    def has_applied(self, batch_id: BatchId) -> bool:
-        return batch_id.number <= self._load().progress.get(batch_id.writer, -1)
+    def has_applied(self, batch_id: BatchId | None) -> bool:
+        return batch_id is not None and batch_id.number <= self._log.load().progress.get(batch_id.writer, -1)
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows as of now, or of an earlier version. Later writes don't change the result.
 
         Partitions with different schemas are united by column name, with null for a missing column.
         """
-        state = self._load(version)
-        return self._scan(state, _within(state.parts, partitions))
+        state = self._log.load(version)
+        return self._scan(state, state.parts_of(partitions))
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        return self._scan(self._load(), parts)
+        return self._scan(self._log.load(), parts)
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        folders = Counter(part.batch for part in batch.parts)
-        return self._scan(_Version(schema=batch.schema.json(), batch_folders=folders), batch.parts)
+        return self._scan(Version().adding(batch), batch.parts)
 
     def read_added(self, version: int) -> DataFrame:
         """The rows written for one version, which is how downstream jobs follow an append-only table."""
-        state, earlier = self._load(version), self._load(version - 1).batch_folders
+        state, earlier = self._log.load(version), self._log.load(version - 1).batch_folders
         return self._scan(state, [part for part in state.parts if part.batch not in earlier])
 
     def find_files(self, matching: RowFilter, partitions: Collection[str] | None = None) -> dict[Part, int]:
         """Count, per file, the rows that pass a filter. The filter may also use the column FILE_SIZE."""
-        state = self._load()
-        parts = _within(state.parts, partitions)
+        state = self._log.load()
+        parts = state.parts_of(partitions)
         if not parts:
             return {}
+        origin = {
+            _BATCH: _BATCH,
+            "_partition": self.partition_by or string_sql(_UNPARTITIONED),
+            "_file_name": "_metadata.file_name",
+            FILE_SIZE: "_metadata.file_size",
+        }
+        located = self._scan(state, parts, [f"{value} AS {name}" for name, value in origin.items()])
+        found = collect_control(matching(located).groupBy(*origin).count(), "files", _MAX_FILES)
         folders = {(part.batch, part.partition): part.folder for part in parts}
-        found = matching(self._scan(state, parts, with_origin=True)).groupBy(_BATCH, _PARTITION, _FILE_NAME, FILE_SIZE)
         return {
             Part(batch, partition, folders[batch, partition], file, size=size): rows
-            for batch, partition, file, size, rows in collect_control(found.count(), "files", _MAX_FILES)
+            for batch, partition, file, size, rows in found
         }
 
-    def parts_to_rewrite(self, matching: RowFilter, partitions: Collection[str] | None = None) -> list[Part]:
-        """Parts that together hold every row passing the filter.
-
-        A large table is searched, so that a change rewrites only the files it touches.
-        """
-        return list(self.find_files(matching, partitions)) if self._is_large(partitions) else self.parts(partitions)
-
-    def not_yet_stored(self, rows: DataFrame, keys: Sequence[str] = (), among: Column | None = None) -> DataFrame:
-        """One row for each key that the table lacks; without ``keys``, whole rows are compared.
-
-        ``among`` limits which stored rows could match. A large table is also narrowed to the keys in question.
-        When those are few enough to be broadcast it is only scanned, where the anti join would shuffle it.
-        """
-        stored = self.read() if among is None else self.read().where(among)
-        if not keys:
-            rows, stored = (frame.select(F.struct(*rows.columns).alias("_row")) for frame in (rows, stored))
-        compared = list(keys) or ["_row"]
-        if self._is_large():
-            stored = stored.join(rows.select(*compared).distinct(), compared, "left_semi")
-        return not_yet_in(rows, stored, compared).select("*" if keys else "_row.*")
-
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders and files that the latest versions don't need, for a retention job to purge.
 
         Ask while no write is under way: a batch that is not yet published counts as unused.
         """
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept")
         latest = self.version
         kept = range(max(1, latest - keep_versions + 1), latest + 1)
-        used = {part.path for number in kept for part in self._load(number).parts}
+        used = {part.path for number in kept for part in self._log.load(number).parts}
         above_used = {path[:end] for path in used for end, char in enumerate(path) if char == "/"}
         unused, folders = [], ["data"]
         while folders:
             folder = folders.pop()
-            paths = {f"{folder}/{name}" for name in self._folder.entries(folder)}
-            folders += paths & above_used - used
-            unused += paths - above_used - used
+            paths = {f"{folder}/{name}" for name in self._folder.entries(folder)} - used
+            folders += paths & above_used
+            unused += paths - above_used
         return sorted(f"{self.path}/{path}" for path in unused)
 
     def write(self, rows: DataFrame, split_by: str | None = None) -> Batch:
@@ -253,26 +182,24 @@ class StoredTable:
         without rows. Those in ``dropping`` cease to exist. All others keep their schema.
         """
         number = self.version
-        state = self._load(number)
-        cleared = {*replacing, *dropping}
-        kept = [part for part in self._without(state.parts, retiring) if part.partition not in cleared]
-        schema = batch.schema.json()
-        schemas = {name: schema for name in (*replacing, *batch.partitions)}
-        schemas |= {name: text for name, text in state.partition_schemas.items() if name not in cleared}
-        folders = {part.batch: state.batch_folders[part.batch] for part in kept}
-        folders |= Counter(part.batch for part in batch.parts)
-        progress = state.progress | ({batch_id.writer: batch_id.number} if batch_id else {})
-        parts = [*kept, *batch.parts]
-        self._store(number + 1, _Version(number, schema, schemas, parts, folders, progress, self._annotate()))
+        current = self._log.load(number)
+        thinned = dataclasses.replace(
+            current,
+            parent=number,
+            parts=self._without(current.parts, set(retiring)),
+            progress=current.progress | dict([batch_id] if batch_id else []),
+            notes=self._annotate(),
+        )
+        self._log.store(number + 1, thinned.clearing({*replacing, *dropping}).adding(batch, replacing))
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists:
-            self.publish(Batch(_as_stored(schema), ()))
+            self.publish(Batch(_as_stored(schema)))
 
     def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> None:
         """Add rows, unless the batch with this id has been added before."""
-        if batch_id is None or not self.has_applied(batch_id):
+        if not self.has_applied(batch_id):
             self.publish(self.write(rows), batch_id=batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> Batch:
@@ -281,66 +208,24 @@ class StoredTable:
         self.publish(batch, replacing={*partitions, *batch.partitions})
         return batch
 
-    def overwrite(self, rows: DataFrame, batch_id: BatchId | None = None) -> Batch:
+    def overwrite(self, rows: DataFrame) -> Batch:
         """Re-create the whole table. ``rows`` may be derived from it."""
         batch = self.write(rows)
-        self.publish(batch, dropping=self.partitions(), batch_id=batch_id)
+        self.publish(batch, dropping=self.partitions())
         return batch
 
-    def rewrite(
-        self,
-        keys: DataFrame,
-        change: RowFilter,
-        partitions: Collection[str] | None = None,
-        batch_id: BatchId | None = None,
-    ) -> None:
-        """Replace the files that hold any of the distinct ``keys`` by ``change`` of all their rows.
-
-        Does nothing if the batch with this id has been applied before.
-        """
-        if batch_id is None or not self.has_applied(batch_id):
-            touched = self.parts_to_rewrite(having_keys(keys), partitions)
-            self.publish(self.write(change(self.read_parts(touched))), retiring=touched, batch_id=batch_id)
-
-    def delete_and_insert(self, keys: DataFrame, inserts: DataFrame | None = None) -> None:
-        """In one step, delete the rows that have any of the distinct ``keys`` and add others."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            kept = join_by_key(stored, keys, keys.columns, "left_anti")
-            return kept if inserts is None else kept.unionByName(inserts)
-
-        self.rewrite(keys, change)
-
     def drop(self, partition: str) -> None:
-        state = self._load()
-        if partition in state.partition_schemas:
-            self.publish(Batch(_parse_schema(state.schema), ()), dropping=[partition])
+        if partition in self.partitions():
+            self.publish(Batch(_parse_schema(self._log.load().schema)), dropping=[partition])
 
     def roll_back(self) -> None:
         """Undo the latest change without moving any data. Calling it again undoes the one before."""
         number = self.version
-        state = self._load(number)
-        if not state.parent and not state.partition_schemas:
+        current = self._log.load(number)
+        if not current.parent and not current.partition_schemas:
             raise LookupError(f"{self.path} has no change to undo")
-        self._store(number + 1, self._load(state.parent) if state.parent else _Version(schema=state.schema))
-
-    def _is_large(self, partitions: Collection[str] | None = None) -> bool:
-        """Whether a search for the rows that matter would cost less than it saves."""
-        return sum(part.size for part in self.parts(partitions)) >= SEARCH_FROM_BYTES
-
-    def _load(self, number: int | None = None) -> _Version:
-        number = self.version if number is None else number
-        seen, state = self._latest_seen
-        if number != seen:
-            state = _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
-            state.parts = [Part(*part) for part in state.parts]
-        if number > seen:
-            self._latest_seen = (number, state)
-        return state
-
-    def _store(self, number: int, state: _Version) -> None:
-        self._folder.create_text(_version_file(number), json.dumps(vars(state), default=dataclasses.astuple))
-        self._latest_seen = (number, state)
+        earlier = self._log.load(current.parent) if current.parent else Version(schema=current.schema)
+        self._log.store(number + 1, earlier)
 
     def _parts_in(self, batch_entry: str) -> list[Part]:
         batch, folder = _folder_value(batch_entry), f"data/{batch_entry}"
@@ -353,62 +238,38 @@ class StoredTable:
             folders = {_UNPARTITIONED: folder}
         return [Part(batch, partition, path, "", *self._folder.measure(path)) for partition, path in folders.items()]
 
-    def _without(self, parts: Iterable[Part], retiring: Collection[Part]) -> list[Part]:
+    def _without(self, parts: Iterable[Part], retired: set[Part]) -> list[Part]:
         """Remove parts. A folder that loses some of its files is replaced by the remaining ones."""
-        retired = set(retiring)
-        thinned = {part.folder for part in retired if part.file}
+        losing_files = {part.folder for part in retired if part.file}
         pieces = []
         for part in parts:
-            if part.file or part.folder not in thinned:
+            if part.file or part.folder not in losing_files:
                 pieces.append(part)
             else:
                 names = [name for name in self._folder.entries(part.folder) if name.endswith(".parquet")]
                 size = part.size // len(names)
                 pieces += [Part(part.batch, part.partition, part.folder, name, size=size) for name in names]
+        if not retired <= set(pieces):
+            raise RuntimeError(f"Another writer has changed {self.path} since these rows were read")
         return [part for part in pieces if part not in retired]
 
-    def _scan(self, state: _Version, parts: Sequence[Part], with_origin: bool = False) -> DataFrame:
+    def _scan(self, state: Version, parts: Sequence[Part], extra_columns: Sequence[str] = ()) -> DataFrame:
         if not state.schema:
             raise LookupError(f"There is no table at {self.path}")
         if not parts:
             return empty_frame(self.spark, _parse_schema(state.schema))
         heavy, scans = _heavy_partitions(parts), defaultdict(list)
         for part in sorted(parts, key=lambda part: part.partition):
-            scans[state.partition_schemas.get(part.partition, state.schema), part.partition in heavy].append(part)
+            scans[state.partition_schemas[part.partition], part.partition in heavy].append(part)
         frames = []
         for (text, _), alike in scans.items():
             schema = _parse_schema(text)
             reader = self.spark.read.schema(StructType([*schema, StructField(_BATCH, StringType())]))
-            paths = [f"{self.path}/{path}" for path in _fewest_paths(alike, state)]
+            paths = [f"{self.path}/{path}" for path in state.fewest_paths(alike)]
             rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-            frames.append(rows.selectExpr(*map(identifier_sql, schema.names), *(self._origin() if with_origin else ())))
+            frames.append(rows.selectExpr(*map(identifier_sql, schema.names), *extra_columns))
         return union_all(frames, allow_missing=True)
 
-    def _origin(self) -> list[str]:
-        partition = self.partition_by or string_sql(_UNPARTITIONED)
-        files = [f"_metadata.file_name AS {_FILE_NAME}", f"_metadata.file_size AS {FILE_SIZE}"]
-        return [_BATCH, f"{partition} AS {_PARTITION}", *files]
-
-
-def having_keys(keys: DataFrame) -> RowFilter:
-    """A filter for the rows that equal one of the distinct ``keys`` in those columns."""
-    return lambda rows: join_by_key(rows, keys, keys.columns, "left_semi")
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:06d}.json"
-
-
-def _as_stored(columns: Iterable[StructField]) -> StructType:
-    return StructType([StructField(column.name, column.dataType) for column in columns]).toNullable()
-
-
-def _within(parts: list[Part], partitions: Collection[str] | None) -> list[Part]:
-    if partitions is None:
-        return parts
-    wanted = set(partitions)
-    return [part for part in parts if part.partition in wanted]
-
 
 def _heavy_partitions(parts: Sequence[Part]) -> set[str]:
     """The partitions that get a scan of their own.
@@ -423,14 +284,8 @@ def _heavy_partitions(parts: Sequence[Part]) -> set[str]:
     return {partition for partition, size in sizes.items() if size > threshold}
 
 
-def _fewest_paths(parts: Sequence[Part], state: _Version) -> list[str]:
-    """Name a folder, or a whole batch, rather than everything in it. Spark lists each path in a task."""
-    wanted_files = Counter(part.folder for part in parts if part.file)
-    complete = {part.folder for part in state.parts if not part.file and part.file_count == wanted_files[part.folder]}
-    merged = {dataclasses.replace(part, file="") if part.folder in complete else part for part in parts}
-    folders = Counter(part.batch for part in merged if not part.file)
-    whole = {batch for batch, count in folders.items() if 1 < count == state.batch_folders[batch]}
-    return sorted({part.folder.rpartition("/")[0] if part.batch in whole else part.path for part in merged})
+def _as_stored(columns: Iterable[StructField]) -> StructType:
+    return StructType([StructField(column.name, column.dataType) for column in columns]).toNullable()
 
 
 def _folder_value(entry: str) -> str:

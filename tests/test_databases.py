@@ -76,6 +76,8 @@ def test_slices_are_balanced_over_the_passing_rows(spark):
     sizes = slice_sizes(read)
     assert (len(sizes), sum(sizes)) == (4, 400)
     assert max(sizes) <= 110
+    source, marks = DatabaseSource(spark, {"a": connection}, {"sales.clicks": Slicing("id", 4)}), {"a": day(1)}
+    assert slice_sizes(after_marks(source.read(CLICKS, marks=marks), "created_at", marks)) == sizes
     assert scan_jdbc(spark, connection, '"sales"."clicks"', Slicing("id"), later_than("created_at", day(9))).isEmpty()
 
 

@@ -26,6 +26,12 @@ def test_a_full_load_carries_deletes_but_empties_only_listed_tenants(spark, ware
     assert landed_ids(warehouse, COLOURS) == ["1"]
 
 
+def test_each_tenants_landing_table_can_be_queried_by_name(spark, warehouse):
+    sync_table(warehouse, COLOURS, frame(spark, COLOUR_ROW, ("a", 1, "red"), ("b", 2, "blue")))
+    assert warehouse.offer_landing_view(COLOURS, "b") == "shop_b_sales_colours"
+    assert bag(spark.sql("SELECT * FROM shop_b_sales_colours")) == {("2", "blue"): 1}
+
+
 def test_a_merge_stages_only_its_batch_and_a_rerun_changes_nothing(spark, warehouse):
     sync_table(warehouse, ORDERS, frame(spark, ORDER_ROW, ("a", 1, "new", day(1)), ("a", 2, "new", day(2))))
     orders = frame(spark, ORDER_ROW, ("a", 1, "paid", day(3)), ("a", 2, "new", day(2)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tenantsync.operators import extract, marks
-from tests.helpers import as_if_large, bag, day, frame, plan_text, values
+from tests.helpers import as_if_large, day, frame, plan_text, values
 from tests.shop import CLICK_ROW, CLICKS, STATUS_ROW
 
 JUST_AFTER = day(2) + timedelta(microseconds=1)

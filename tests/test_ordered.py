@@ -12,7 +12,7 @@ from tests.helpers import as_if_large, bag, frame
 @pytest.mark.parametrize("size", [nullcontext, as_if_large])
 def test_scans_equal_a_plain_walk_along_each_group(spark, size):
     rng = random.Random(1)
-    groups = {"hot": [None, *range(200)], None: range(40), "small": range(2), "single": [5]}
+    groups = {"hot": [None, *range(100), *range(150, 250)], None: range(40), "small": range(2), "single": [5]}
     records, expected = [], Counter()
     for key, positions in groups.items():
         latest, total = None, 0
@@ -22,11 +22,13 @@ def test_scans_equal_a_plain_walk_along_each_group(spark, size):
             expected[(*records[-1], latest, index + 1 if index + 1 < len(positions) else None, total)] += 1
             latest, total = (latest, total) if value is None else (value, total + value)
     rows = frame(spark, "key string, position int, index int, value int", *rng.sample(records, len(records)))
+    filtered_out = frame(spark, "key string, position int", *(("hot", position) for position in range(100, 150)))
     with size():
-        ordering = Ordering.fit(rows, ["key"], ["position"])
+        ordering = Ordering.fit(rows.select("key", "position").union(filtered_out), ["key"], ["position"])
     assert (ordering.cuts is not None) == (size is as_if_large)
     value = F.col("value")
     assert bag(ordering.scan(rows, {"latest": value}, {"next": F.col("index")}, {"total": value})) == expected
+    assert bag(ordering.scan(rows, {"latest": value})) == Counter(row[:5] for row in expected)
 
 
 def test_a_group_with_tens_of_thousands_of_slices(spark):

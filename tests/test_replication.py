@@ -72,7 +72,7 @@ def test_unworkable_assignments_are_refused_before_anything_is_written(warehouse
 
 def test_a_tenant_that_fails_while_being_read_is_isolated_and_resumed(warehouse, tables):
     class Flaky(StackedSource):
-        def read(self, table, tenants=None):
+        def read(self, table, tenants=None, marks=None):
             rows = super().read(table, tenants)
             failing = table == CLICKS and "b" in tenants
             return rows.where(F.assert_true(F.col("id") < 0, "connection lost").isNull()) if failing else rows

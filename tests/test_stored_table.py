@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantsync.warehouse import BatchId, StoredTable
+from tenantsync.warehouse.updates import delete_and_insert
 from tests.helpers import as_if_large, bag, frame, values
 
 ROW = "tenant string, id int"
@@ -68,12 +69,21 @@ def test_a_large_table_rewrites_only_the_files_that_a_change_touches(spark, tabl
     table.overwrite(spark.range(0, 8, 1, 4).selectExpr("'a' AS tenant", "int(id) AS id"))
     before = set(table.read().inputFiles())
     with as_if_large():
-        table.delete_and_insert(frame(spark, "id int", (3,)), frame(spark, ROW, ("a", 30)))
-        table.delete_and_insert(frame(spark, "id int", (7,)))
+        delete_and_insert(table, frame(spark, "id int", (3,)), frame(spark, ROW, ("a", 30)))
+        delete_and_insert(table, frame(spark, "id int", (7,)))
     assert values(table.read(), "id") == [0, 1, 2, 4, 5, 6, 30]
     assert len(before & set(table.read().inputFiles())) == 2
 
 
+def test_a_rewrite_of_rows_that_another_writer_has_replaced_is_refused(spark, table):
+    parts = table.parts()
+    rewritten = table.write(table.read())
+    StoredTable(spark, table.path, "tenant").overwrite(frame(spark, ROW, ("a", 9)))
+    with pytest.raises(RuntimeError, match="Another writer"):
+        table.publish(rewritten, retiring=parts)
+    assert values(table.read(), "id") == [9]
+
+
 def test_rolling_back_walks_through_history(spark, table):
     table.append(frame(spark, ROW, ("a", 3)))
     for expected in ([1, 2], []):
