@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantsync.jobs.registry import all_jobs
 from tenantsync.plans import loading, maintenance, replication, reporting
 from tenantsync.runtime import MAX_CONTROL_ROWS
 from tenantsync.settings import Settings
@@ -22,7 +24,7 @@ class _Context:
     """What a command works on, as the settings file describes it."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        settings = Settings.load(args.settings)
+        settings = _settings(args)
         self.warehouse = settings.open_warehouse(spark)
         self.source = settings.open_source(spark)
         self._tables = settings.read_tables(spark)
@@ -98,7 +100,7 @@ def _offboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders and files that no table needs any more, for a retention job."""
-    for path in Settings.load(args.settings).open_warehouse(spark).unused_paths(args.keep_versions):
+    for path in _settings(args).open_warehouse(spark).unused_paths(args.keep_versions):
         print(path)
 
 
@@ -107,6 +109,22 @@ def _flatten_physicians(spark: SparkSession, args: argparse.Namespace) -> None:
     reporting.flatten_physicians(spark, args.job_name, args.physicians, args.facilities, args.target)
 
 
+def _list_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell what each ready-made job does."""
+    for name, job in all_jobs().items():
+        print(f"{name}: {job.__doc__.splitlines()[0]}")
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder of tables, and write its result as Parquet."""
+    all_jobs()[args.job](spark, args.data_dir).write.parquet(args.output)
+
+
+def _settings(args: argparse.Namespace) -> Settings:
+    settings = Settings.load(args.settings)
+    return replace(settings, database=args.database) if args.database else settings
+
+
 def _print_loads(report: DataFrame) -> None:
     report.orderBy(*replication.LOAD_KEY).show(MAX_CONTROL_ROWS, truncate=False)
 
@@ -119,6 +137,7 @@ def _catalog_name(text: str) -> reporting.CatalogName:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenantsync", description=__doc__)
     parser.add_argument("--settings", default="tenantsync.toml", help="TOML file (default: %(default)s)")
+    parser.add_argument("--database", help="name of the source database, instead of the one in the settings")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, on_table: bool = False) -> argparse.ArgumentParser:
@@ -147,6 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
     flatten.add_argument("--job-name", required=True)
     for table in ("--physicians", "--facilities", "--target"):
         flatten.add_argument(table, required=True, type=_catalog_name, metavar="DATABASE.TABLE")
+    command(_list_jobs)
+    run_job = command(_run_job)
+    run_job.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run_job.add_argument("data_dir", help="folder with one <table>.parquet per table")
+    run_job.add_argument("output", help="folder to create")
     return parser
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +13,10 @@ from tenantsync.functions.timestamps import day_text
 from tenantsync.jobs.clinic import DATABASE, EXPORTED_AT, SCHEMA_OF, TABLES_WITH_CURSOR, Clinic, stack_reports
 from tenantsync.operators import cursors, quality, reconcile
 from tenantsync.operators.joins import union_all
+from tenantsync.operators.marks import read_marks
 from tenantsync.operators.merge import daily_merge_outcomes
 from tenantsync.operators.physicians import record_problems
+from tenantsync.runtime import run_concurrently
 from tenantsync.sources.mapping import assign_tables, enabled_lines
 
 KEY_CANDIDATES = {
@@ -35,7 +40,8 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients on whom source and landing disagree, and whether the next merge will pick them up."""
     clinic = Clinic(spark, data_dir)
     patients, landed, status = clinic.open("patient", "landed_patient", "processing_status")
-    return reconcile.compare_rows(patients, landed, status, clinic.table("patient"))
+    table = clinic.table("patient")
+    return reconcile.compare_rows(patients, landed, table, read_marks(status, table))
 
 
 def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +54,10 @@ def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random patients per tenant beside what has landed for them, for a check by hand."""
     clinic = Clinic(spark, data_dir)
-    drawn = reconcile.spot_check(*clinic.open("patient", "landed_patient"), clinic.table("patient"), SPOT_CHECK_SIZE)
-    shown = ("sample_no", "id", "full_name", "updated_at", "landed_rows", "landed_updated_at", "tenant_rows")
-    return drawn.select(TENANT, *shown)
+    patients, landed = clinic.open("patient", "landed_patient")
+    shown = ("id", "full_name", "updated_at")
+    drawn = reconcile.spot_check(patients.select(TENANT, *shown), landed, clinic.table("patient"), SPOT_CHECK_SIZE)
+    return drawn.select(TENANT, "sample_no", *shown, "landed_rows", "landed_updated_at", "tenant_rows")
 
 
 def late_commit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +68,12 @@ def late_commit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each tenant's tables are behind: the rows waiting after the mark, and their age."""
-    clinic = Clinic(spark, data_dir)
-    status, *_ = clinic.open("processing_status", *TABLES_WITH_CURSOR)
-    reports = {
-        name: cursors.backlog(clinic.rows(name), status, clinic.table(name), EXPORTED_AT)
-        for name in TABLES_WITH_CURSOR
-    }
-    return stack_reports("source_table", reports)
+    return _for_each_cursor(Clinic(spark, data_dir), cursors.backlog)
 
 
 def cursor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each tenant's cursors are safe to load by: null, future, backward and tied timestamps."""
-    clinic = Clinic(spark, data_dir)
-    status, *_ = clinic.open("processing_status", *TABLES_WITH_CURSOR)
-    reports = {
-        name: cursors.cursor_hazards(clinic.rows(name), status, clinic.table(name), EXPORTED_AT)
-        for name in TABLES_WITH_CURSOR
-    }
-    return stack_reports("source_table", reports)
+    return _for_each_cursor(Clinic(spark, data_dir), cursors.cursor_hazards)
 
 
 def merge_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +139,14 @@ def unmapped_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def physician_facility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every physician with the facility, flagged where the flat table would lose or garble the record."""
     return record_problems(*Clinic(spark, data_dir).open("physician", "facility"))
+
+
+def _for_each_cursor(clinic: Clinic, report: Callable[..., DataFrame]) -> DataFrame:
+    status = clinic.rows("processing_status")
+
+    def report_on(name: str) -> tuple[str, DataFrame]:
+        table = clinic.table(name)
+        return name, report(clinic.rows(name), table, read_marks(status, table), EXPORTED_AT)
+
+    reports = run_concurrently(clinic.spark, [partial(report_on, name) for name in TABLES_WITH_CURSOR])
+    return stack_reports("source_table", dict(reports))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from tenantsync.jobs.clinic import (
     stack_reports,
 )
 from tenantsync.operators.extract import landing_rows, list_tenants
-from tenantsync.operators.joins import join_by_key
-from tenantsync.operators.marks import marks_frame
+from tenantsync.operators.marks import marks_frame, with_marks
 from tenantsync.operators.reconcile import DELETED, key_turnover
 from tenantsync.plans import loading, maintenance, replication
 from tenantsync.runtime import run_concurrently
@@ -79,7 +79,7 @@ def landing_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     if loads:
         maintenance.roll_back(warehouse, table)
     restored = warehouse.landing(table).read().select(TENANT, "id", "status", "amount", "updated_at")
-    return join_by_key(restored, marks_frame(warehouse.status.read(), table), [TENANT])
+    return with_marks(restored, warehouse.status.marks(table))
 
 
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def replicate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         return Assignment(clinic.table(name), tenants, tenants, DEFAULT_TARGET)
 
     names = ("physician", "observation", "procedure_code")
-    assignments = run_concurrently(spark, [lambda name=name: assignment_for(name) for name in names])
+    assignments = run_concurrently(spark, [partial(assignment_for, name) for name in names])
     warehouse, run_id = clinic.new_warehouse(), "first-load"
     try:
         replication.run_assignments(_DuringOutage(clinic), warehouse, assignments, run_id)

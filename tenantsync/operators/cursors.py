@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from tenantsync import TENANT
 from tenantsync.functions.timestamps import wall_time, whole_units_between
 from tenantsync.operators.joins import join_by_key
-from tenantsync.operators.marks import MARK, cursor_time, marks_frame
+from tenantsync.operators.marks import MARK, Marks, cursor_time, with_marks
 from tenantsync.operators.ordered import Ordering
-from tenantsync.runtime import materialize
+from tenantsync.runtime import materialize, materialize_lookup
 from tenantsync.sources.catalog import CREATED_AT, TableSpec
 
 
-def backlog(rows: DataFrame, status: DataFrame, table: TableSpec, now: datetime) -> DataFrame:
+def backlog(rows: DataFrame, table: TableSpec, marks: Marks, now: datetime) -> DataFrame:
     """Per tenant, the rows and keys waiting after its mark, and the age of the oldest in whole hours."""
     dated = rows.select(TENANT, F.struct(*table.keys).alias("key"), cursor_time(rows, table.cursor).alias("at"))
-    marked = join_by_key(dated, marks_frame(status, table), [TENANT])
+    marked = with_marks(dated, marks)
     pending = marked.selectExpr(TENANT, MARK, "if(mark IS NULL OR at > mark, struct(key, at), NULL) AS pending")
     waiting = pending.groupBy(TENANT, MARK).agg(
         F.expr("count(pending) AS pending_rows"),
@@ -30,7 +30,7 @@ def backlog(rows: DataFrame, status: DataFrame, table: TableSpec, now: datetime)
     return waiting.withColumn("behind_hours", F.when(hours < 0, 0).otherwise(hours))
 
 
-def cursor_hazards(rows: DataFrame, status: DataFrame, table: TableSpec, now: datetime) -> DataFrame:
+def cursor_hazards(rows: DataFrame, table: TableSpec, marks: Marks, now: datetime) -> DataFrame:
     """Per tenant, count the cursor values that loading by mark handles badly.
 
     Null ones are never extracted once there is a mark, future ones push the mark past rows yet to come,
@@ -40,7 +40,7 @@ def cursor_hazards(rows: DataFrame, status: DataFrame, table: TableSpec, now: da
     per_value = rows.groupBy(TENANT, cursor_time(rows, table.cursor).alias("at")).agg(
         F.count("*").alias("tied"), F.expr(f"count_if({table.cursor} < {created}) AS backward")
     )
-    marked = join_by_key(per_value, marks_frame(status, table), [TENANT]).withColumn("now", wall_time(now))
+    marked = with_marks(per_value, marks).withColumn("now", wall_time(now))
     return marked.groupBy(TENANT).agg(
         F.expr("sum(tied) AS row_count"),
         F.expr("sum(if(at IS NULL, tied, 0)) AS null_rows"),
@@ -54,14 +54,14 @@ def cursor_hazards(rows: DataFrame, status: DataFrame, table: TableSpec, now: da
 def lost_to_late_commits(rows: DataFrame, table: TableSpec, committed_at: str) -> DataFrame:
     """The distinct rows that loads at every midnight would miss, each with the mark that it met.
 
-    The marks are one row per tenant and day. Once they are stored Spark knows how few they are, and it
-    shuffles only the lost rows.
+    The marks are one row per tenant and day. Unless those are too many to broadcast, only lost rows are shuffled.
     """
     dated = rows.select(*table.row_key, table.cursor, committed_at, F.to_date(committed_at).alias("_day"))
     daily = dated.groupBy(TENANT, "_day").agg(F.max(table.cursor).alias("_greatest"))
     earlier_days = Window.partitionBy(TENANT).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = daily.select(TENANT, "_day", F.max("_greatest").over(earlier_days).alias(MARK))
-    met = join_by_key(dated, materialize(marks.where(F.isnotnull(MARK)), "daily-marks"), [TENANT, "_day"], "inner")
+    known = materialize_lookup(marks.where(F.isnotnull(MARK)), "daily-marks")
+    met = join_by_key(dated, known, [TENANT, "_day"], "inner")
     return met.where(f"({table.cursor} > {MARK}) IS NOT TRUE").drop("_day").distinct()
 
 

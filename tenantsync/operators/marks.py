@@ -56,6 +56,12 @@ def marks_frame(status: DataFrame, table: TableSpec) -> DataFrame:
     return status.where(is_status_of(table)).groupBy(TENANT).agg(mark.alias(MARK))
 
 
+def with_marks(rows: DataFrame, marks: Marks, name: str = MARK) -> DataFrame:
+    """Add each row's mark, or null. Marks were fetched under a size limit, so they are safe to broadcast."""
+    lookup = control_frame(rows.sparkSession, list(marks.items()), f"{TENANT} string, {name} timestamp_ntz")
+    return join_by_key(rows, F.broadcast(lookup), [TENANT])
+
+
 def cursor_time(rows: DataFrame, cursor: str) -> Column:
     """The cursor as UTC wall time, which is how marks are kept."""
     return to_landing_type(F.col(cursor), rows.schema[cursor].dataType, T.TimestampNTZType())
@@ -131,7 +137,6 @@ def _filter_by_marks(rows: DataFrame, cursor: str, marks: Marks, test: str, keep
         marked = [f"{TENANT} = {string_sql(tenant)} AND {against(mark)}" for tenant, mark in marks.items()]
         return rows.where(" OR ".join(unmarked + marked))
     narrowed = rows.where(" OR ".join([*unmarked, against(min(marks.values())), against(max(marks.values()))]))
-    lookup = control_frame(rows.sparkSession, list(marks.items()), f"{TENANT} string, _mark timestamp_ntz")
-    joined = narrowed.withColumn("_cursor", cursor_time(rows, cursor)).join(lookup, TENANT, "left")
+    joined = with_marks(narrowed.withColumn("_cursor", cursor_time(rows, cursor)), marks, "_mark")
     exact = f"if(_mark IS NULL, {keep_unmarked}, {test.format(cursor='_cursor', mark='_mark')})"
     return joined.where(exact).select(*rows.columns)

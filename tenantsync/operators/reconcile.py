@@ -15,13 +15,14 @@ from tenantsync.functions.text import names_where
 from tenantsync.functions.uuids import loose_id
 from tenantsync.operators.extract import landing_rows, list_tenants
 from tenantsync.operators.joins import join_by_key, union_all
-from tenantsync.operators.marks import marks_frame
+from tenantsync.operators.marks import Marks, with_marks
+from tenantsync.runtime import materialize
 from tenantsync.sources.catalog import TableSpec
 
 DELETED = "deleted"
 
 
-def compare_rows(source: DataFrame, landed: DataFrame, status: DataFrame, table: TableSpec) -> DataFrame:
+def compare_rows(source: DataFrame, landed: DataFrame, table: TableSpec, marks: Marks) -> DataFrame:
     """The keys that are ``missing``, ``deleted``, ``duplicated`` or ``different`` in the landing.
 
     ``pending`` tells whether the next load will extract the source row; if not, only a repair will help.
@@ -38,7 +39,7 @@ def compare_rows(source: DataFrame, landed: DataFrame, status: DataFrame, table:
     )
     findings = expected.join(found, keys, "full").withColumn("finding", finding).where("finding IS NOT NULL")
     differing = names_where({name: F.expr(f"expected.{name} IS DISTINCT FROM found.{name}") for name in values})
-    return join_by_key(findings, marks_frame(status, table), [TENANT]).select(
+    return with_marks(findings, marks).select(
         *keys,
         "finding",
         F.when(F.col("finding") == "different", differing).alias("differing_columns"),
@@ -123,8 +124,9 @@ def spot_check(source: DataFrame, landed: DataFrame, table: TableSpec, size: int
     """
     keys = table.row_key
     lottery = Window.partitionBy(TENANT).orderBy(F.xxhash64(F.lit(seed), *keys), *table.keys)
-    drawn = source.withColumn("sample_no", F.row_number().over(lottery)).where(F.col("sample_no") <= size)
-    found = landed.join(drawn.select(*keys), keys, "left_semi").groupBy(*keys)
+    numbered = source.withColumn("sample_no", F.row_number().over(lottery))
+    drawn = materialize(numbered.where(F.col("sample_no") <= size), "spot-check")
+    found = join_by_key(landed, drawn.select(*keys), keys, "left_semi").groupBy(*keys)
     found = found.agg(F.count("*").alias("landed_rows"), F.max(table.cursor).alias(f"landed_{table.cursor}"))
     sizes = source.groupBy(TENANT).agg(F.count("*").alias("tenant_rows"))
     return drawn.join(found, keys, "left").fillna({"landed_rows": 0}).join(sizes, TENANT)

@@ -36,10 +36,8 @@ def sync_with_lookback(
     landing.create(taken.schema)
     overlap = after_marks(landing.read(), cursor, marks, lookback, landing.partitions())
     load_append(not_yet_in(taken, overlap, table.row_key), landing, table)
-    credible = after_marks(landing.read(), cursor, marks, tenants=landing.partitions()).where(
-        F.col(cursor) <= F.col(committed_at)
-    )
-    warehouse.status.advance_to(marks_reached(credible, table))
+    beyond_marks = after_marks(landing.read(), cursor, marks, tenants=landing.partitions())
+    warehouse.status.advance_to(marks_reached(beyond_marks.where(F.col(cursor) <= F.col(committed_at)), table))
     return landing.version
 
 
@@ -87,14 +85,14 @@ def plan_rounds(backlog: DataFrame, cursor: str, marks: Marks, rounds: int) -> l
     ranked = Ordering.fit(times, [TENANT], ["at"]).scan(tied, total_before={"before": F.col("tied")})
     ranks = materialize(ranked.withColumn("through", F.expr("before + tied")), "backlog-ranks")
     totals = dict(collect_control(ranks.groupBy(TENANT).agg(F.max("through")), "tenants"))
-    quotas = {tenant: -(-total // rounds) for tenant, total in totals.items()}
+    quotas = {tenant: (total + rounds - 1) // rounds for tenant, total in totals.items()}
     loaded, reached, planned = dict.fromkeys(totals, 0), dict(marks), defaultdict(list)
     while unfinished := [tenant for tenant in totals if loaded[tenant] < totals[tenant]]:
         progress = [(tenant, loaded[tenant], quotas[tenant], totals[tenant]) for tenant in unfinished]
         lookahead = min(_LOOKAHEAD_ROWS, MAX_CONTROL_ROWS // (4 * rounds * len(progress)))
         known = control_frame(ranks.sparkSession, progress, f"{TENANT} string, loaded long, quota long, total long")
         near_a_goal = f"through > loaded AND (through = total OR (through - loaded) % quota < tied + {lookahead})"
-        candidates = ranks.join(known, TENANT).where(near_a_goal).select(TENANT, "before", "through", "at")
+        candidates = ranks.join(F.broadcast(known), TENANT).where(near_a_goal).select(TENANT, "before", "through", "at")
         for tenant, before, through, at in sorted(collect_control(candidates, "round boundaries")):
             if before < min(loaded[tenant] + quotas[tenant], totals[tenant]) <= through:
                 planned[tenant].append(Load(tenant, reached.get(tenant), through - loaded[tenant], at))
@@ -113,6 +111,6 @@ def _write_rounds(
     rows = with_delete_flag(landing_rows(taken, table), landing)
     spans = [(load.tenant, n, load.old_mark, load.new_mark) for n, loads in enumerate(rounds) for load in loads]
     columns = f"{TENANT} string, _offset int, _after timestamp_ntz, _through timestamp_ntz"
-    assigned = rows.join(control_frame(rows.sparkSession, spans, columns), TENANT)
+    assigned = rows.join(F.broadcast(control_frame(rows.sparkSession, spans, columns)), TENANT)
     assigned = assigned.where(f"(_after IS NULL OR {cursor} > _after) AND {cursor} <= _through")
     return landing.write(assigned.drop("_after", "_through"), split_by="_offset")

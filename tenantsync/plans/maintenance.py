@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
@@ -35,7 +36,7 @@ def backfill(
 ) -> None:
     """Replace the landed rows from ``start`` up to but excluding ``end`` by the source's. Marks stay.
 
-    Tenants without any source row keep theirs, and so do all files that have no row in the range.
+    Tenants without any source row keep theirs. Of a large table, only files with rows in the range are rewritten.
     """
     if start >= end:
         raise ValueError(f"The range from {start} to {end} is empty")
@@ -95,10 +96,11 @@ def compact(warehouse: Warehouse, table: TableSpec, small_file_bytes: int = SMAL
     for file in scattered:
         expected[file.partition] += small[file]
     refuse_drift(landing, table, expected)
-    by_size = -(-sum(file.size for file in scattered) // COMPACTED_FILE_BYTES)
+    by_size = math.ceil(sum(file.size for file in scattered) / COMPACTED_FILE_BYTES)
     by_cores = min(warehouse.spark.sparkContext.defaultParallelism, (len(scattered) - len(expected)) // 2)
-    order = [TENANT, *filter(None, [table.cursor]), *table.keys]
-    ranges = landing.read_parts(scattered).repartitionByRange(max(by_size, by_cores), *order)
+    order = [TENANT, table.cursor] if table.cursor else [TENANT]
+    numbered = landing.read_parts(scattered).withColumn("_among_ties", F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(max(by_size, by_cores), *order, "_among_ties").drop("_among_ties")
     batch = landing.write(ranges.sortWithinPartitions(*order))
     written = dict(collect_control(landing.read_batch(batch).groupBy(TENANT).count(), "tenants"))
     if written != expected:

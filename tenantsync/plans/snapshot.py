@@ -47,7 +47,8 @@ def extract_snapshot(
 
     The tables are read at the same time and over many connections, so no transaction spans them. Instead the
     source filters every read by the same instant, which hides whatever commits during the extraction. A table
-    that is updated in place gives the current values of the rows that existed then.
+    that is updated in place gives the current values of the rows that existed then; to freeze those as well
+    in PostgreSQL, give the source connections from ``sources.jdbc.shared_snapshot``.
 
     A child whose parent is not in the snapshot is held back, and so are its own children. Each stored table
     has the partitions LANDED and HELD_BACK, and parents are published before their children.

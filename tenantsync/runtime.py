@@ -47,6 +47,12 @@ def materialize_measuring(rows: DataFrame, purpose: str, aggregate: str) -> tupl
     return stored, observation.get["measured"]
 
 
+def materialize_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the narrow side of a join, and have it broadcast if it turns out to be small."""
+    stored, count = materialize_measuring(rows, purpose, "count(*)")
+    return F.broadcast(stored) if count <= MAX_CONTROL_ROWS else stored
+
+
 def collect_control(rows: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     """Fetch control data, such as tenant names or marks, and refuse anything too large to be that."""
     fetched = rows.limit(limit + 1).collect()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
@@ -125,16 +126,34 @@ def append_jdbc(rows: DataFrame, connection: Connection, table: str, connections
     raise RuntimeError(f"Tasks kept repeating rows while staging them; {table} is unchanged")
 
 
-def _execute(spark: SparkSession, connection: Connection, command: str) -> None:
+@contextmanager
+def shared_snapshot(spark: SparkSession, connection: Connection) -> Iterator[Connection]:
+    """A connection whose reads, in any number of tables and slices, all see a PostgreSQL database as of now.
+
+    The transaction that exports the snapshot ends with the block, so the reads must finish within it.
+    """
+    with closing(_connect(spark, connection)) as holder:
+        holder.setAutoCommit(False)
+        exported = holder.createStatement().executeQuery("VALUES (pg_export_snapshot())")
+        exported.next()
+        adopt = f"SET TRANSACTION ISOLATION LEVEL REPEATABLE READ; SET TRANSACTION SNAPSHOT '{exported.getString(1)}'"
+        try:
+            yield Connection(connection.url, {**connection.options, "sessionInitStatement": adopt})
+        finally:
+            holder.rollback()
+
+
+def _connect(spark: SparkSession, connection: Connection):
     java = spark._jvm.java
     properties = java.util.Properties()
     for name, value in connection.options.items():
         properties.setProperty(name, value)
-    session = java.sql.DriverManager.getConnection(connection.url, properties)
-    try:
+    return java.sql.DriverManager.getConnection(connection.url, properties)
+
+
+def _execute(spark: SparkSession, connection: Connection, command: str) -> None:
+    with closing(_connect(spark, connection)) as session:
         session.createStatement().executeUpdate(command)
-    finally:
-        session.close()
 
 
 def _read(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,22 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str, max_fi
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that is first started within the block this many state stores.
+
+    A stream takes the number from the shuffle partitions, which are sized for whole tables. Each store writes
+    files in every batch, however little it holds.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, BatchId], None], output_mode: str = "append"
 ) -> StreamingQuery:

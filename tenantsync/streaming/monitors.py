@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tenantsync import TENANT
 from tenantsync.functions.timestamps import hour_start, period_number
 from tenantsync.operators.merge import newest_versions
-from tenantsync.streaming.feeds import for_each_batch
+from tenantsync.streaming.feeds import for_each_batch, state_partitions
 from tenantsync.warehouse import BatchId, StoredTable
 from tenantsync.warehouse.updates import rewrite
 
+_COUNT_STORES = 8
+
 
 def start_load_monitor(counts: StoredTable, checkpoint: str, late_after: timedelta, feed: DataFrame) -> StreamingQuery:
     """Keep ``counts`` of a feed's rows per tenant and hour of ``created_at``, and of those committed late.
@@ -38,7 +40,8 @@ def start_load_monitor(counts: StoredTable, checkpoint: str, late_after: timedel
 
         rewrite(counts, changed.select(*keys), merge)
 
-    return for_each_batch(hourly, checkpoint, write, output_mode="update")
+    with state_partitions(feed.sparkSession, _COUNT_STORES):
+        return for_each_batch(hourly, checkpoint, write, output_mode="update")
 
 
 def start_spell_tracker(spells: StoredTable, checkpoint: str, gap: timedelta, feed: DataFrame) -> StreamingQuery:

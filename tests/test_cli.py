@@ -32,6 +32,7 @@ def test_a_warehouse_is_filled_repaired_and_tidied(spark, settings_file, awkward
 
     mapping = str(tmp_path / "mapping.csv")
     pyarrow.csv.write_csv(pq.read_table(f"{awkward_dir}/table_mapping.parquet").drop_columns("line_no")[:2], mapping)
+    assert "physician" not in run("--database", "ledger", "replicate", mapping)
     assert "insight.staff.physician" in run("replicate", mapping)
     settings = Settings.load(settings_file)
     landing = settings.open_warehouse(spark).landing(settings.read_tables(spark)["org.physician"])
@@ -64,6 +65,13 @@ def test_a_failed_run_exits_with_an_error_and_tells_how_to_resume(spark, setting
     assert "--run-id monday" in caplog.text
 
 
+def test_a_listed_job_can_be_run(spark, awkward_dir, tmp_path, capsys):
+    assert main(["list-jobs"]) == 0
+    assert "\ndob_audit: The birth dates" in capsys.readouterr().out
+    assert main(["run-job", "dob_audit", awkward_dir, str(tmp_path / "result")]) == 0
+    assert "replaced" in values(spark.read.parquet(str(tmp_path / "result")), "finding")
+
+
 def test_flattening_appends_by_column_name(spark, awkward_dir):
     database = Clinic(spark, awkward_dir).new_database("physician", "facility")
     columns = ", ".join(f"{name} STRING" for name in sorted(FLAT_COLUMNS.values()))

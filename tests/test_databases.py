@@ -1,5 +1,6 @@
 """JDBC sources and sinks, against Derby databases in the memory of Spark's own process."""
 
+import re
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -13,7 +14,15 @@ from tenantsync.operators.marks import after_marks
 from tenantsync.plans import replication
 from tenantsync.plans.snapshot import HELD_BACK, LANDED, SnapshotTable, extract_snapshot
 from tenantsync.sources.catalog import ColumnSpec, TableSpec, read_catalog
-from tenantsync.sources.jdbc import Connection, Slicing, append_jdbc, later_than, scan_catalog, scan_jdbc
+from tenantsync.sources.jdbc import (
+    Connection,
+    Slicing,
+    append_jdbc,
+    later_than,
+    scan_catalog,
+    scan_jdbc,
+    shared_snapshot,
+)
 from tenantsync.sources.tenants import DatabaseSource, select_list
 from tests.helpers import bag, day, frame, plan_text, values
 from tests.shop import CLICKS
@@ -115,6 +124,17 @@ def test_a_snapshot_hides_later_commits_and_holds_back_orphans(spark, warehouse)
         extract_snapshot(source, warehouse, members[::-1], day(5))
 
 
+def test_every_slice_is_told_to_adopt_the_exported_snapshot(spark):
+    connection = database_with()
+    # Derby has no snapshots, so a clock stands in for the function that names one.
+    spark._jvm.java.sql.DriverManager.getConnection(connection.url).createStatement().execute(
+        """CREATE FUNCTION pg_export_snapshot() RETURNS BIGINT LANGUAGE JAVA PARAMETER STYLE JAVA
+           EXTERNAL NAME 'java.lang.System.currentTimeMillis'"""
+    )
+    with shared_snapshot(spark, connection) as pinned:
+        assert re.search(r"SET TRANSACTION SNAPSHOT '\d+'$", pinned.options["sessionInitStatement"])
+
+
 def test_tables_are_described_from_the_information_schema(spark):
     connection = database_with()
     statement = spark._jvm.java.sql.DriverManager.getConnection(connection.url).createStatement()

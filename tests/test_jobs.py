@@ -1,25 +1,22 @@
 """Every job whose result SQL can state, against that SQL."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from tenantsync.jobs.registry import all_jobs
 from tests.helpers import as_if_large, assert_matches_sql, bag
 
 
-def _jobs_with_sql() -> dict:
-    found = {}
-    for name in ("extracts", "loads", "replication", "recovery", "consolidation", "audits", "reports", "streams"):
-        jobs, statements = (importlib.import_module(f"tenantsync.jobs.{name}{end}") for end in ("", "_sql"))
-        for job_name, job in vars(jobs).items():
-            if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, job_name.upper()):
-                found[job_name] = (job, getattr(statements, job_name.upper()))
-    return found
+def sql_of(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-JOBS = _jobs_with_sql()
+JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
 @pytest.fixture(scope="module", params=["generated", "awkward"])
@@ -29,7 +26,7 @@ def results(request, spark, data_root, awkward_dir):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(name):
-        rows = JOBS[name][0](spark, data_dir)
+        rows = JOBS[name](spark, data_dir)
         return rows.columns, bag(rows), data_dir
 
     with as_if_large() if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(5) as pool:
@@ -38,4 +35,4 @@ def results(request, spark, data_root, awkward_dir):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(results, name):
-    assert_matches_sql(*results[name].result(), JOBS[name][1])
+    assert_matches_sql(*results[name].result(), sql_of(JOBS[name]))
