@@ -38,15 +38,17 @@ def usable_rows(landed: DataFrame, uuid_columns: Collection[str]) -> DataFrame:
     return landed.where(has_usable_uuids(uuid_columns)).withColumns(converted)
 
 
+def keeps_repeats(tenants: Collection[str] | None) -> bool:
+    """A list of just one tenant has nothing to unite, so its repeated rows stay."""
+    return tenants is not None and len(set(tenants)) == 1
+
+
 def union_tenants(
     landed: DataFrame, uuid_columns: Collection[str] = (), tenants: Collection[str] | None = None
 ) -> DataFrame:
-    """The distinct usable rows of the listed tenants, or of all, without the tenant column.
-
-    A list of just one tenant has nothing to unite, and its repeated rows stay.
-    """
+    """The usable rows of the listed tenants, or of all, without the tenant; distinct unless :func:`keeps_repeats`."""
     rows = usable_rows(of_tenants(landed, tenants), uuid_columns).drop(TENANT)
-    return rows if tenants is not None and len(set(tenants)) == 1 else rows.distinct()
+    return rows if keeps_repeats(tenants) else rows.distinct()
 
 
 def with_lineage(rows: DataFrame) -> DataFrame:

@@ -24,11 +24,14 @@ def list_tenants(rows: DataFrame) -> list[str]:
     return sorted(row[TENANT] for row in collect_control(rows.select(TENANT).distinct(), "tenants"))
 
 
+def tenant_in(tenants: Collection[str]) -> Column:
+    """Like ``isin``, but built in one call however many tenants there are."""
+    return F.expr(f"{TENANT} IN ({', '.join(map(string_sql, sorted(tenants)))})" if tenants else "false")
+
+
 def of_tenants(rows: DataFrame, tenants: Collection[str] | None) -> DataFrame:
     """The rows of the listed tenants; None stands for all."""
-    if tenants is None:
-        return rows
-    return rows.where(f"{TENANT} IN ({', '.join(map(string_sql, tenants))})" if tenants else "false")
+    return rows if tenants is None else rows.where(tenant_in(tenants))
 
 
 def between(rows: DataFrame, column: str, start: datetime | None, end: datetime | None) -> Column:

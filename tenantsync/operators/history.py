@@ -69,9 +69,8 @@ def join_as_of(
     lookups = rows.select(*keys, at, F.struct(F.lit(True).alias("_present"), *payload).alias("_row"))
 
     def timeline(row_entries: DataFrame, version_entries: DataFrame) -> DataFrame:
-        renamed = [F.col(own).alias(name) for own, name in zip([*table.row_key, table.cursor], [*keys, at])]
-        known = version_entries.dropna(subset=table.row_key).select(*renamed, F.struct(*attach).alias("_version"))
-        return row_entries.unionByName(known, allowMissingColumns=True)
+        known = version_entries.dropna(subset=table.row_key).select(*table.row_key, table.cursor, F.struct(*attach))
+        return row_entries.unionByName(known.toDF(*keys, at, "_version"), allowMissingColumns=True)
 
     # A version has no _row, and nulls sort first, so it precedes the rows of the same instant.
     ordering = Ordering.fit(timeline(lookups, versions), keys, [at, "_row"])

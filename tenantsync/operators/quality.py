@@ -12,6 +12,7 @@ from tenantsync import TENANT
 from tenantsync.functions import text
 from tenantsync.functions.cleaning import DOB_LIMIT, DOB_SENTINEL, replace_future_date
 from tenantsync.functions.uuids import is_canonical_uuid, is_uuid
+from tenantsync.operators.extract import tenant_in
 from tenantsync.runtime import control_frame
 from tenantsync.sources.mapping import Assignment
 
@@ -66,9 +67,8 @@ def uuid_forms(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def doubtful_birth_dates(rows: DataFrame, keys: Sequence[str], today: date, column: str = "dob") -> DataFrame:
     """Birth dates that cleaning has ``replaced``, that lie in the ``future``, or that equal the ``sentinel``."""
     born = F.col(column)
-    finding = F.when(born > DOB_LIMIT, "replaced").when(born > today, "future")
-    finding = finding.when(born == F.expr(f"DATE '{DOB_SENTINEL}'"), "sentinel")
-    return rows.where((born > today) | (born == F.expr(f"DATE '{DOB_SENTINEL}'"))).select(
+    finding = F.when(born > DOB_LIMIT, "replaced").when(born > today, "future").otherwise("sentinel")
+    return rows.where((born > today) | (born == DOB_SENTINEL)).select(
         *keys,
         finding.alias("finding"),
         born.cast("string").alias("source_dob"),
@@ -100,8 +100,7 @@ def profile_text(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mapping_gaps(rows: DataFrame, assignment: Assignment) -> DataFrame:
     """The tenants with rows that a table's assignment leaves ``not_landed`` or ``not_consolidated``."""
     consolidated = assignment.consolidated_tenants if assignment.target else ()
-    gap = F.when(~F.col(TENANT).isin(*assignment.landed_tenants), "not_landed")
-    gap = gap.when(~F.col(TENANT).isin(*consolidated), "not_consolidated")
+    gap = F.when(~tenant_in(assignment.landed_tenants), "not_landed").when(~tenant_in(consolidated), "not_consolidated")
     counted = rows.groupBy(TENANT).agg(F.count("*").alias("source_rows"))
     return counted.select(
         F.lit(assignment.table.schema).alias("source_schema"),

@@ -13,8 +13,8 @@ from tenantsync import TENANT
 from tenantsync.functions.hashing import row_hash
 from tenantsync.functions.text import names_where
 from tenantsync.functions.uuids import loose_id
-from tenantsync.operators.extract import landing_rows, list_tenants
-from tenantsync.operators.joins import join_by_key, union_all
+from tenantsync.operators.extract import landing_rows, list_tenants, tenant_in
+from tenantsync.operators.joins import join_by_key
 from tenantsync.operators.marks import Marks, with_marks
 from tenantsync.runtime import materialize
 from tenantsync.sources.catalog import TableSpec
@@ -31,8 +31,8 @@ def compare_rows(source: DataFrame, landed: DataFrame, table: TableSpec, marks:
     keys = table.row_key
     values = [name for name in table.column_names if name not in keys]
     expected = landing_rows(source, table).select(*keys, F.struct(*values).alias("expected"))
-    found = landed.dropna(subset=keys).groupBy(*keys)
-    found = found.agg(F.count("*").alias("copies"), F.any_value(F.struct(*values)).alias("found"))
+    by_key = landed.dropna(subset=keys).groupBy(*keys)
+    found = by_key.agg(F.count("*").alias("copies"), F.any_value(F.struct(*values)).alias("found"))
     finding = F.expr(
         """CASE WHEN copies IS NULL THEN 'missing' WHEN expected IS NULL THEN 'deleted'
                 WHEN copies > 1 THEN 'duplicated' WHEN expected <> found THEN 'different' END"""
@@ -55,35 +55,26 @@ def control_totals(
     A checksum digests the row count and the sums of two independent 64-bit hashes of the ``compared``
     columns. Sums, unlike exclusive or, keep repeated rows from cancelling out.
     """
-    sides = {"source": source, "landed": landed}
-    hashed = union_all(
-        rows.select(
-            TENANT,
-            *ranges,
-            F.lit(side).alias("_side"),
-            F.col(amount).alias("_amount"),
-            *(row_hash(rows, compared, seed).cast("decimal(20,0)").alias(f"_hash{seed}") for seed in (1, 2)),
-        )
-        for side, rows in sides.items()
-    )
-    templates = {
-        "rows": "count_if({own})",
-        "amount": "coalesce(sum(_amount) FILTER (WHERE {own}), 0)",
-        "checksum": """sha2(concat_ws(':', count_if({own}), sum(_hash1) FILTER (WHERE {own}),
-                                      sum(_hash2) FILTER (WHERE {own})), 256)""",
-    }
-    measures = {
-        f"{side}_{name}": F.expr(template.format(own=f"_side = '{side}'"))
-        for name, template in templates.items()
-        for side in sides
-    }
-    groups = hashed.columns[: 1 + len(ranges)]
-    totals = hashed.groupBy(*groups).agg(*(value.alias(name) for name, value in measures.items()))
-    return totals.selectExpr(
-        *groups,
-        *("source_rows", "landed_rows", "source_amount", "landed_amount"),
-        *("source_checksum = landed_checksum AS matches", "source_checksum", "landed_checksum"),
-    )
+
+    def hashed(rows: DataFrame, side: str) -> DataFrame:
+        hashes = [row_hash(rows, compared, seed).cast("decimal(20,0)").alias(f"_hash{seed}") for seed in (1, 2)]
+        return rows.select(TENANT, *ranges, F.lit(side).alias("_side"), F.col(amount).alias("_amount"), *hashes)
+
+    def totals_of(side: str) -> list[Column]:
+        own = f"FILTER (WHERE _side = '{side}')"
+        digested = f"concat_ws(':', count(*) {own}, sum(_hash1) {own}, sum(_hash2) {own})"
+        return [
+            F.expr(f"count(*) {own} AS {side}_rows"),
+            F.expr(f"coalesce(sum(_amount) {own}, 0) AS {side}_amount"),
+            F.expr(f"sha2({digested}, 256) AS {side}_checksum"),
+        ]
+
+    both = hashed(source, "source").unionByName(hashed(landed, "landed"))
+    groups = both.columns[: 1 + len(ranges)]
+    totals = both.groupBy(*groups).agg(*totals_of("source"), *totals_of("landed"))
+    counts = ["source_rows", "landed_rows", "source_amount", "landed_amount"]
+    checks = ["source_checksum = landed_checksum AS matches", "source_checksum", "landed_checksum"]
+    return totals.selectExpr(*groups, *counts, *checks)
 
 
 def flag_deleted(landed: DataFrame, source: DataFrame, table: TableSpec) -> DataFrame:
@@ -92,22 +83,27 @@ def flag_deleted(landed: DataFrame, source: DataFrame, table: TableSpec) -> Data
     UUID keys compare without hyphens and letter case. A row without a key is never flagged, nor is any row
     of a tenant with no source rows at all: an empty read is no proof of deletion.
     """
-    spelled = [loose_id(F.col(name)) if name in table.uuid_columns else F.col(name) for name in table.row_key]
-    key = F.struct(*(value.alias(name) for value, name in zip(spelled, table.row_key))).alias("_key")
+    spelled = [loose_id(F.col(name)).alias(name) if name in table.uuid_columns else name for name in table.row_key]
+    key = F.struct(*spelled).alias("_key")
     alive = landing_rows(source, table).select(key).distinct().withColumn("_alive", F.lit(True))
     probed = join_by_key(landed.select("*", key), alive, ["_key"])
-    conditions = [F.isnull("_alive"), F.col(TENANT).isin(list_tenants(source)), *map(F.isnotnull, table.keys)]
+    conditions = [F.isnull("_alive"), tenant_in(list_tenants(source)), *map(F.isnotnull, table.keys)]
     return probed.withColumn(DELETED, reduce(and_, conditions)).drop("_key", "_alive")
 
 
+def live_rows(landed: DataFrame, table: TableSpec) -> DataFrame:
+    """Landed rows without those flagged as deleted at the source, and without the flag."""
+    if DELETED in table.column_names or DELETED not in landed.columns:
+        return landed
+    return landed.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+
 def key_turnover(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Per tenant, the rows of two states of a table and the distinct keys that came and went."""
-    sides = [
-        rows.selectExpr(TENANT, key, f"{is_after} AS is_after")
-        for rows, is_after in ((before, False), (after, True))
-    ]
-    per_key = union_all(sides).groupBy(TENANT, key)
-    per_key = per_key.agg(F.expr("count_if(NOT is_after) AS before"), F.expr("count_if(is_after) AS after"))
+    both = before.selectExpr(TENANT, key, "false AS is_after").union(after.selectExpr(TENANT, key, "true"))
+    per_key = both.groupBy(TENANT, key).agg(
+        F.expr("count_if(NOT is_after) AS before"), F.expr("count_if(is_after) AS after")
+    )
     return per_key.groupBy(TENANT).agg(
         F.expr("sum(before) AS rows_before"),
         F.expr("sum(after) AS rows_after"),
@@ -126,7 +122,7 @@ def spot_check(source: DataFrame, landed: DataFrame, table: TableSpec, size: int
     lottery = Window.partitionBy(TENANT).orderBy(F.xxhash64(F.lit(seed), *keys), *table.keys)
     numbered = source.withColumn("sample_no", F.row_number().over(lottery))
     drawn = materialize(numbered.where(F.col("sample_no") <= size), "spot-check")
-    found = join_by_key(landed, drawn.select(*keys), keys, "left_semi").groupBy(*keys)
-    found = found.agg(F.count("*").alias("landed_rows"), F.max(table.cursor).alias(f"landed_{table.cursor}"))
+    copies = join_by_key(landed, drawn.select(*keys), keys, "left_semi").groupBy(*keys)
+    found = copies.agg(F.count("*").alias("landed_rows"), F.max(table.cursor).alias(f"landed_{table.cursor}"))
     sizes = source.groupBy(TENANT).agg(F.count("*").alias("tenant_rows"))
     return drawn.join(found, keys, "left").fillna({"landed_rows": 0}).join(sizes, TENANT)

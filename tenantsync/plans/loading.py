@@ -195,13 +195,6 @@ def with_delete_flag(rows: DataFrame, landing: StoredTable) -> DataFrame:
     return rows.withColumn(DELETED, F.lit(False)) if flagged and DELETED not in rows.columns else rows
 
 
-def live_rows(landed: DataFrame, table: TableSpec) -> DataFrame:
-    """Landed rows without those flagged as deleted at the source, and without the flag."""
-    if DELETED in table.column_names or DELETED not in landed.columns:
-        return landed
-    return landed.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-
-
 def _without_table(landing: StoredTable, tenants: Collection[str]) -> set[str]:
     return set(tenants) - set(landing.partitions())
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tenantsync import TENANT
 from tenantsync.operators.extract import between, landing_rows, list_tenants, of_tenants
 from tenantsync.operators.reconcile import DELETED, flag_deleted
-from tenantsync.plans.loading import drifted_tenants, land_by_tenant, live_rows, refuse_drift, with_delete_flag
+from tenantsync.plans.loading import drifted_tenants, land_by_tenant, refuse_drift, with_delete_flag
 from tenantsync.runtime import collect_control
 from tenantsync.sources.catalog import CREATED_AT, TableSpec
 from tenantsync.sources.mapping import Assignment, Target
@@ -128,9 +128,7 @@ def offboard(warehouse: Warehouse, assignments: Iterable[Assignment], tenant: st
         landing, stage = warehouse.landing(table), warehouse.stage(table)
         consolidated = assignment.target and warehouse.consolidated(assignment.target, table)
         if consolidated and consolidated.rows.exists:
-            others = live_rows(landing.read(set(assignment.consolidated_tenants) - {tenant}), table)
-            holders = others.unionByName(landing.read([tenant]), allowMissingColumns=True)
-            reports[table] = consolidated.retract(holders, tenant)
+            reports[table] = consolidated.retract(landing.read({tenant, *assignment.consolidated_tenants}), tenant)
         if stage.exists and not of_tenants(stage.read(), [tenant]).isEmpty():
             stage.overwrite(stage.read().where(F.col(TENANT) != tenant))
         landing.drop(tenant)

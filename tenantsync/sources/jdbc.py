@@ -132,6 +132,7 @@ def shared_snapshot(spark: SparkSession, connection: Connection) -> Iterator[Con
 
     The transaction that exports the snapshot ends with the block, so the reads must finish within it.
     """
+    _read(spark, connection, "VALUES (1)")  # Makes Spark register a JDBC jar that was given with --jars.
     with closing(_connect(spark, connection)) as holder:
         holder.setAutoCommit(False)
         exported = holder.createStatement().executeQuery("VALUES (pg_export_snapshot())")
@@ -156,9 +157,7 @@ def _execute(spark: SparkSession, connection: Connection, command: str) -> None:
         session.createStatement().executeUpdate(command)
 
 
-def _read(
-    spark: SparkSession, connection: Connection, query: str, conditions: list[str] | None = None
-) -> DataFrame:
+def _read(spark: SparkSession, connection: Connection, query: str, conditions: list[str] | None = None) -> DataFrame:
     options = {**_READ_DEFAULTS, **connection.options}
     return spark.read.jdbc(connection.url, f"({query}) source_rows", predicates=conditions, properties=options)
 

@@ -104,7 +104,7 @@ class DatabaseSource(Source):
             return None
 
         problems = run_concurrently(self._spark, [partial(problem, tenant) for tenant in tenants])
-        return {tenant: error for tenant, error in zip(tenants, problems) if error}
+        return {tenant: error for tenant, error in zip(tenants, problems, strict=True) if error}
 
     def _scan(self, table: TableSpec, tenant: str, slicing: Slicing | None = None) -> DataFrame:
         if tenant not in self._connections:

@@ -42,9 +42,9 @@ def start_merging(warehouse: Warehouse, table: TableSpec, feed: DataFrame) -> St
 
 
 def start_consolidating(consolidated: ConsolidatedTable, checkpoint: str, landed: DataFrame) -> StreamingQuery:
-    """Extend a consolidated table with each distinct row of a feed of landed rows."""
+    """Extend a consolidated table with each distinct row of a feed of landed rows. A replay adds none."""
     consolidated.create(landed)
-    return for_each_batch(landed, checkpoint, consolidated.extend)
+    return for_each_batch(landed, checkpoint, lambda batch, _: consolidated.extend(batch))
 
 
 def start_flattening(

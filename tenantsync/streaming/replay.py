@@ -24,21 +24,33 @@ def replay(
     ``start`` is called with one feed per table. With ``restart_after``, the stream is stopped after that many
     deliveries and started again for the rest.
     """
-    spark = tables[0].sparkSession
-    folders = [Folder(spark, scratch_folder(spark, "feed")) for _ in tables]
-    for rows, folder in zip(tables, folders, strict=True):
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
-        folder.create_folder("arrived")
+    feeds = [_Deliveries(rows, deliveries) for rows in tables]
     pause = deliveries if restart_after is None else restart_after
     for numbers in filter(None, (range(pause), range(pause, deliveries))):
-        feeds = [read_feed(spark, f"{folder.path}/arrived", rows.schema) for rows, folder in zip(tables, folders)]
-        query = start(*feeds)
+        query = start(*(feed.read() for feed in feeds))
         try:
             for number in numbers:
-                for folder in folders:
-                    if f"delivery={number}" in folder.entries("waiting"):
-                        folder.rename(f"waiting/delivery={number}", f"arrived/{number}")
+                for feed in feeds:
+                    feed.deliver(number)
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+class _Deliveries:
+    """A table's rows, dealt at random into deliveries that wait beside the folder that a stream watches."""
+
+    def __init__(self, rows: DataFrame, count: int):
+        self._rows = rows
+        self._folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "feed"))
+        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=1) * count))
+        dealt.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
+        self._folder.create_folder("arrived")
+
+    def read(self) -> DataFrame:
+        return read_feed(self._rows.sparkSession, f"{self._folder.path}/arrived", self._rows.schema)
+
+    def deliver(self, number: int) -> None:
+        waiting = f"waiting/delivery={number}"
+        if self._folder.holds(waiting):
+            self._folder.rename(waiting, f"arrived/{number}")

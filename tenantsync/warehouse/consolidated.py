@@ -13,20 +13,22 @@ from tenantsync.operators import consolidate
 from tenantsync.operators.columns import binary_to_hex
 from tenantsync.operators.consolidate import CHANGE
 from tenantsync.operators.extract import of_tenants
+from tenantsync.operators.reconcile import live_rows
 from tenantsync.runtime import materialize, run_concurrently
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.warehouse.table import StoredTable
 from tenantsync.warehouse.updates import delete_and_insert, not_yet_stored
-from tenantsync.warehouse.versions import BatchId
 
 
 @dataclass(frozen=True)
 class ConsolidatedTable:
     """The consolidated ``rows`` with 16-byte UUIDs, and two side tables.
 
-    ``quarantine`` holds the landed rows that were left out, unchanged and with their tenant. ``changes``
-    holds the inserts and deletes of the latest :meth:`refresh_by_changes`. Methods take landed rows: text
-    UUIDs and a tenant column. They are matched to the columns of ``table`` by name; a missing one is null.
+    ``quarantine`` holds the landed rows that were left out for a malformed UUID, unchanged and with their
+    tenant. ``changes`` holds the inserts and deletes of the latest :meth:`refresh_by_changes`.
+
+    Methods take landed rows: text UUIDs and a tenant column. These are matched to the columns of ``table`` by
+    name, with null for a missing one. Rows that are flagged as deleted don't count.
     """
 
     rows: StoredTable
@@ -43,12 +45,34 @@ class ConsolidatedTable:
 
     def create(self, landed: DataFrame) -> None:
         """Start the table and its quarantine without rows, shaped for these landed rows, unless they exist."""
-        self.rows.create(self._united(landed).schema)
-        self.quarantine.create(self._malformed(landed).schema)
+        if not self.rows.exists:
+            self.quarantine.create(self._malformed(landed).schema)
+            self.rows.create(self._united(landed).schema)
 
-    def refresh(self, landed: DataFrame, tenants: Collection[str] | None = None) -> None:
+    def refresh(self, landed: DataFrame, tenants: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Replace the table by the union of the listed tenants, or of all."""
-        self._store(self._united(landed, tenants), self._malformed(of_tenants(landed, tenants)))
+        self._store(self._united(landed, tenants), self._malformed(of_tenants(landed, tenants)), notes=notes)
+
+    def extend(self, landed: DataFrame, keep_repeats: bool = False, notes: dict | None = None) -> None:
+        """Append the rows that the table doesn't hold yet, or all of them. Nothing stored is rewritten."""
+        self.create(landed)
+        arriving = self._converted(landed).drop(TENANT)
+        added = arriving if keep_repeats else not_yet_stored(self.rows, arriving)
+        self._store(added, not_yet_stored(self.quarantine, self._malformed(landed)), replace=False, notes=notes)
+
+    def follow(self, landing: StoredTable, tenants: Collection[str]) -> None:
+        """Reach the same rows as a :meth:`refresh` from the tenants' landing tables, with the least work.
+
+        If those have only been appended to since the last call, just the appended rows are consolidated.
+        """
+        basis = [landing.path, sorted(tenants), self.table.column_names, self.table.uuid_columns]
+        notes, earlier = {"basis": basis, "landing_version": landing.version}, self.rows.notes
+        parts = landing.parts(tenants)
+        followed = set(landing.parts(tenants, earlier["landing_version"])) if earlier.get("basis") == basis else None
+        if followed is None or not followed <= set(parts):
+            self.refresh(landing.read_parts(parts), tenants, notes)
+        elif appended := [part for part in parts if part not in followed]:
+            self.extend(landing.read_parts(appended), consolidate.keeps_repeats(tenants), notes)
 
     def refresh_with_lineage(self, landed: DataFrame) -> None:
         """Replace the table by the distinct rows, each with the tenants that hold it."""
@@ -56,58 +80,38 @@ class ConsolidatedTable:
 
     def refresh_by_majority(self, landed: DataFrame, key: str) -> None:
         """Replace the table by one row per key. Rows without a key are quarantined too."""
-        usable = consolidate.has_usable_uuids(self.table.uuid_columns) & F.col(key).isNotNull()
-        keyed = self._converted(landed.where(F.col(key).isNotNull()))
+        usable = consolidate.has_usable_uuids(self.table.uuid_columns) & F.isnotnull(key)
+        keyed = self._converted(landed.where(F.isnotnull(key)))
         self._store(consolidate.by_majority(keyed, key), self._aligned(landed).where(~usable))
 
-    def extend(self, landed: DataFrame, batch_id: BatchId | None = None) -> None:
-        """Append the rows that the table doesn't hold yet. Nothing already stored is rewritten."""
-
-        def add_new(table: StoredTable, rows: DataFrame) -> None:
-            table.create(rows.schema)
-            table.append(not_yet_stored(table, rows), batch_id)
-
-        run_concurrently(
-            self.rows.spark,
-            [
-                lambda: add_new(self.rows, self._converted(landed).drop(TENANT)),
-                lambda: add_new(self.quarantine, self._malformed(landed)),
-            ],
-        )
-
     def refresh_by_changes(self, landed: DataFrame) -> DataFrame:
         """Store how the union of ``landed`` differs from the table, apply that, and return it."""
         differences = consolidate.row_changes(self.read(), self._converted(landed).drop(TENANT))
-        run_concurrently(
-            self.rows.spark,
-            [
-                lambda: self.changes.overwrite(differences),
-                lambda: self.quarantine.overwrite(self._malformed(landed)),
-            ],
-        )
+        rejected = self._malformed(landed)
+        writes = [lambda: self.changes.overwrite(differences), lambda: self.quarantine.overwrite(rejected)]
+        run_concurrently(self.rows.spark, writes)
         changes = self.changes.read()
         inserts, deletes = (changes.where(F.col(CHANGE) == kind).drop(CHANGE) for kind in ("insert", "delete"))
         delete_and_insert(self.rows, deletes, inserts)
         return changes
 
     def retract(self, landed: DataFrame, tenant: str) -> DataFrame:
-        """Remove the rows that only this tenant holds, and its quarantined rows.
+        """Remove the rows that only this tenant holds, flagged as deleted or not, and its quarantined rows.
 
         Returns every row that it held, with the number of ``other_tenants`` that still do.
         """
-        held = materialize(consolidate.rows_held_by(self._converted(landed), tenant), "held-rows")
-        exclusive = held.where(F.col("other_tenants") == 0).drop("other_tenants")
-        run_concurrently(
-            self.rows.spark,
-            [
-                lambda: delete_and_insert(self.rows, exclusive),
-                lambda: self.quarantine.overwrite(self.quarantine.read().where(F.col(TENANT) != tenant)),
-            ],
-        )
+        leaving = F.col(TENANT) == tenant
+        own = consolidate.align_columns(landed.where(leaving), self.table)
+        holders = self._converted(own.unionByName(self._aligned(landed.where(~leaving))))
+        held = materialize(consolidate.rows_held_by(holders, tenant), "held-rows")
+        exclusive = held.where("other_tenants = 0").drop("other_tenants")
+        still_rejected = self.quarantine.read().where(~leaving)
+        writes = [lambda: delete_and_insert(self.rows, exclusive), lambda: self.quarantine.overwrite(still_rejected)]
+        run_concurrently(self.rows.spark, writes)
         return held
 
     def _aligned(self, landed: DataFrame) -> DataFrame:
-        return consolidate.align_columns(landed, self.table)
+        return consolidate.align_columns(live_rows(landed, self.table), self.table)
 
     def _united(self, landed: DataFrame, tenants: Collection[str] | None = None) -> DataFrame:
         return consolidate.union_tenants(self._aligned(landed), self.table.uuid_columns, tenants)
@@ -118,7 +122,8 @@ class ConsolidatedTable:
     def _malformed(self, landed: DataFrame) -> DataFrame:
         return self._aligned(landed).where(~consolidate.has_usable_uuids(self.table.uuid_columns))
 
-    def _store(self, rows: DataFrame, rejected: DataFrame) -> None:
-        run_concurrently(
-            self.rows.spark, [lambda: self.rows.overwrite(rows), lambda: self.quarantine.overwrite(rejected)]
-        )
+    def _store(self, rows: DataFrame, rejected: DataFrame, replace: bool = True, notes: dict | None = None) -> None:
+        """Write both tables at once. The quarantine is published first, so no row is ever in neither."""
+        writes = [lambda: self.quarantine.write(rejected), lambda: self.rows.write(rows)]
+        for table, batch in zip((self.quarantine, self.rows), run_concurrently(self.rows.spark, writes), strict=True):
+            table.publish(batch, dropping=table.partitions() if replace else (), notes=notes)

@@ -43,7 +43,10 @@ class Warehouse:
         can be rolled back together.
         """
         return self._table(
-            *("landing", self.database, table.schema, table.name),
+            "landing",
+            self.database,
+            table.schema,
+            table.name,
             partition_by=TENANT,
             annotate=lambda: {STATUS_VERSION: self.status.stored.version},
             cluster_writes=self._cluster_by_tenant,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
+from tenantsync.operators.extract import tenant_in
 from tenantsync.operators.marks import STATUS_SCHEMA, Marks, advance_watermarks, is_status_of, read_marks
 from tenantsync.runtime import control_frame, empty_frame
 from tenantsync.sources.catalog import TableSpec
@@ -54,7 +55,7 @@ class StatusTable:
 
     def reset(self, table: TableSpec, marks: Mapping[str, datetime | None]) -> None:
         """Set marks to match re-created landing tables, even if that lowers them."""
-        replaced = is_status_of(table) & F.col(TENANT).isin(list(marks))
+        replaced = is_status_of(table) & tenant_in(marks)
         with self._lock:
             self.stored.overwrite(self.read().where(~replaced).unionByName(self._rows(table, marks)))
 

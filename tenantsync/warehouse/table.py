@@ -85,8 +85,8 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._log.load().partition_schemas)
 
-    def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
-        return self._log.load().parts_of(partitions)
+    def parts(self, partitions: Collection[str] | None = None, version: int | None = None) -> list[Part]:
+        return self._log.load(version).parts_of(partitions)
 
     def has_applied(self, batch_id: BatchId | None) -> bool:
         return batch_id is not None and batch_id.number <= self._log.load().progress.get(batch_id.writer, -1)
@@ -175,8 +175,9 @@ class StoredTable:
         replacing: Collection[str] = (),
         dropping: Collection[str] = (),
         batch_id: BatchId | None = None,
+        notes: dict | None = None,
     ) -> None:
-        """In one step, add a batch and remove parts.
+        """In one step, add a batch and remove parts. ``notes`` are kept with the new version only.
 
         Partitions in ``replacing`` hold only the batch's rows afterwards, in its schema, and exist even
         without rows. Those in ``dropping`` cease to exist. All others keep their schema.
@@ -188,7 +189,7 @@ class StoredTable:
             parent=number,
             parts=self._without(current.parts, set(retiring)),
             progress=current.progress | dict([batch_id] if batch_id else []),
-            notes=self._annotate(),
+            notes=self._annotate() | (notes or {}),
         )
         self._log.store(number + 1, thinned.clearing({*replacing, *dropping}).adding(batch, replacing))
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql.types import StringType
 
+from tenantsync.operators.consolidate import union_tenants
 from tenantsync.sources.catalog import ColumnSpec, TableSpec
 from tenantsync.sources.mapping import Target
 from tests.helpers import bag, frame, values
@@ -47,6 +48,27 @@ def test_extending_with_known_rows_adds_nothing(spark, consolidated):
     assert (bag(consolidated.read()), bag(consolidated.quarantine.read())) == before
 
 
+@pytest.mark.parametrize("tenants", [["a"], ["a", "b"]])
+def test_following_a_landing_rewrites_only_when_landed_rows_were_replaced(spark, warehouse, consolidated, tenants):
+    def follow():
+        consolidated.follow(landing, tenants)
+        assert bag(consolidated.read()) == bag(union_tenants(landing.read(), ["id"], tenants))
+        return set(consolidated.rows.parts())
+
+    landing = warehouse.landing(CODES)
+    landing.append(frame(spark, ROW, *LANDED))
+    first = follow()
+    landing.append(frame(spark, ROW, ("unlisted", ONE, "z")))
+    assert follow() == first
+    landing.append(frame(spark, ROW, ("a", ONE, "x"), ("a", ONE, "new"), ("a", "bad", None)))
+    assert follow() > first
+    assert "bad" in values(consolidated.quarantine.read(), "id")
+    landing.replace(frame(spark, ROW, ("a", TWO, "only")))
+    assert follow().isdisjoint(first)
+    tenants = [*tenants, "unlisted"]
+    follow()
+
+
 def test_changes_turn_the_stored_table_into_the_new_union(spark, consolidated):
     landed = frame(spark, ROW, ("b", ONE, "x"), ("b", None, None), ("c", TWO, "new"), ("d", TWO, "new"))
     assert values(consolidated.refresh_by_changes(landed), "change") == ["delete", "delete", "insert"]

@@ -1,7 +1,7 @@
 import pytest
 
 from tenantsync.plans import maintenance, replication
-from tenantsync.plans.loading import live_rows, load_data, sync_table
+from tenantsync.plans.loading import load_data, sync_table
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.sources.mapping import Assignment, Target
 from tests.helpers import bag, day, frame, values
@@ -44,7 +44,8 @@ def test_flagged_deletes_survive_merges_until_the_row_returns(spark, warehouse,
         maintenance.propagate_deletes(warehouse, ORDERS, orders.where("tenant = 'a' AND id = 1"))
     sync_table(warehouse, ORDERS, frame(spark, ORDER_ROW, ("a", 3, "new", day(3))))
     assert bag(landing.read(), "id", "deleted") == {("1", False): 2, ("2", True): 1, ("3", False): 1}
-    assert values(live_rows(landing.read(), ORDERS), "id") == ["1", "1", "3"]
+    replication.consolidate(warehouse, Assignment(ORDERS, [], ["a", "b"], TARGET))
+    assert values(warehouse.consolidated(TARGET, ORDERS).read(), "id") == ["1", "3"]
     sync_table(warehouse, ORDERS, frame(spark, ORDER_ROW, ("a", 2, "back", day(4))))
     assert bag(landing.read(), "deleted") == {(False,): 4}
 
