@@ -91,7 +91,10 @@ def cleaned_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def physician_binary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lookup from each physician's id at the source to the 16-byte keys of consolidated tables, in hex."""
+    """A lookup from each physician's id at the source to the 16-byte keys of consolidated tables, in hex.
+
+    Physicians with a malformed UUID are never consolidated, so they have no entry.
+    """
     keys = UUID_COLUMNS["physician"]
     physicians = Clinic(spark, data_dir).rows("physician").where(has_usable_uuids(keys))
     converted = columns.uuid_to_binary(physicians.selectExpr(TENANT, "id AS source_id", *keys), keys)

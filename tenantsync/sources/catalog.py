@@ -21,6 +21,7 @@ UPDATED_AT = "updated_at"
 METRIC_ARRAY_TYPE = "_metric_value"
 
 UNBOUNDED_NUMERIC = T.DecimalType(38, 18)
+_MAX_PRECISION = 38
 _INTEGER_TYPES = ("smallint", "integer", "bigint")
 
 
@@ -135,7 +136,8 @@ class TableSpec:
 def read_catalog(columns: DataFrame, unbounded: T.DecimalType = UNBOUNDED_NUMERIC) -> list[TableSpec]:
     """Describe the base tables in a listing shaped like ``information_schema.columns`` plus ``table_type``.
 
-    Views are skipped. A ``numeric`` column without precision or scale lands as ``unbounded``.
+    Views are skipped. A ``numeric`` column without precision or scale, or wider than Spark allows,
+    lands as ``unbounded``.
     """
     listed = defaultdict(list)
     base_columns = collect_control(columns.where("table_type = 'BASE TABLE'"), "catalog columns")
@@ -147,7 +149,8 @@ def read_catalog(columns: DataFrame, unbounded: T.DecimalType = UNBOUNDED_NUMERI
 def _describe(column: Row, unbounded: T.DecimalType) -> ColumnSpec:
     if column.data_type == "numeric":
         digits = (column.numeric_precision, column.numeric_scale)
-        lands_as = unbounded if None in digits else T.DecimalType(*digits)
+        fits = None not in digits and column.numeric_precision <= _MAX_PRECISION
+        lands_as = T.DecimalType(*digits) if fits else unbounded
     else:
         lands_as = T.TimestampNTZType() if column.data_type.startswith("timestamp") else T.StringType()
     return ColumnSpec(

@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType
 
 from tenantsync.jobs.loads import rebuild_landing
 from tenantsync.operators import columns
-from tenantsync.sources.catalog import LoadMethod, TableSpec
+from tenantsync.sources.catalog import LoadMethod, TableSpec, read_catalog
 from tests.helpers import bag, day, frame, run_sql, values
 
 UUID = "123e4567-e89b-12d3-a456-426614174000"
@@ -43,6 +43,18 @@ def test_every_type_lands_as_timestamp_decimal_or_text(spark):
     assert dict(columns.conform_types(rows, {"m": DecimalType(38, 18)}).dtypes)["m"] == "decimal(38,18)"
 
 
+def test_a_numeric_keeps_its_digits_only_if_the_catalog_gives_usable_ones(spark):
+    digits = [(12, 2), (None, None), (12, None), (60, 2)]
+    listing = frame(
+        spark,
+        """table_schema string, table_name string, table_type string, column_name string, ordinal_position int,
+           data_type string, numeric_precision int, numeric_scale int, udt_name string""",
+        *(("sales", "prices", "BASE TABLE", f"c{n}", n, "numeric", *pair, "numeric") for n, pair in enumerate(digits)),
+    )
+    [table] = read_catalog(listing)
+    assert list(table.landing_types.values()) == [DecimalType(12, 2), *[DecimalType(38, 18)] * 3]
+
+
 def test_landed_facilities_read_back_as_their_source_values(spark, awkward_dir):
     landed = rebuild_landing(spark, awkward_dir)
     _, expected = run_sql(
