@@ -23,6 +23,9 @@ from tenantsync.runtime import control_frame, materialize
 
 INTERCEPT = "intercept"
 
+# Below one half, because a model learned from few records underrates the rarer kinds of true match.
+MIN_SCORE = 0.3
+
 # Each kind of clue as SQL for two texts: one that must agree exactly, and one that may have a typo.
 # A record lacks a kind if either is null.
 _CLUES = {
@@ -45,7 +48,7 @@ _PARTS = {"last": "last_name", "first": "first_name", "middle": "middle_name", "
 _NOT_LETTERS = string_sql(r"[^\p{L}\p{M}\p{N}]+")
 
 _HELD_OUT_SHARE = 0.3
-_REGULARIZATION = 0.003
+_REGULARIZATION = 0.03
 _MAX_ITERATIONS = 15
 
 
@@ -130,7 +133,7 @@ def learn_weights(known: DataFrame) -> dict[str, float]:
 
 
 def suggest_numbers(
-    records: DataFrame, index: DataFrame, weights: Mapping[str, float], min_score: float = 0.5
+    records: DataFrame, index: DataFrame, weights: Mapping[str, float], min_score: float = MIN_SCORE
 ) -> DataFrame:
     """For every record, the best candidate as ``suggested_npi`` and its ``score``; nulls if none is good."""
     margin = " + ".join([f"{weights[INTERCEPT]}D", *(f"{weights[name]}D * {name}" for name in FEATURES)])

@@ -58,7 +58,7 @@ class Assignment:
 
 
 def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a mapping file with a header. Lines are numbered by position unless it has a ``line_no``."""
+    """Read a mapping file with a header. Unless it has a ``line_no``, its non-blank lines are numbered in order."""
     lines = spark.read.options(**_CSV_FORMAT).csv(path)
     if "line_no" in lines.columns:
         return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
