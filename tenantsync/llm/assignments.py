@@ -135,7 +135,7 @@ def _statements(text: str) -> Iterator[tuple[str, list[tuple[int, int, bool]]]]:
             yield target["tag"], [(*target.span("content"), True)]
             continue
         terms = []
-        while (term := _TERM.match(text, position)) and not _is_nested_target(text, term, target["name"]):
+        while not _is_nested_target(text, position, target["name"]) and (term := _TERM.match(text, position)):
             position = term.end()
             if not term["call"]:
                 terms.append((*term.span("quoted" if term["quote"] else "bare"), bool(term["quote"])))
@@ -145,6 +145,6 @@ def _statements(text: str) -> Iterator[tuple[str, list[tuple[int, int, bool]]]]:
         yield target["name"], terms
 
 
-def _is_nested_target(text: str, term: re.Match, name: str) -> bool:
+def _is_nested_target(text: str, position: int, name: str) -> bool:
     """Whether a value is itself an assignment, as in ``env: DB_PASS=...``. A secret may hold any characters."""
-    return _TARGET.match(text, term.start()) is not None and not name_sensitivity(name)
+    return _TARGET.match(text, position) is not None and not name_sensitivity(name)
