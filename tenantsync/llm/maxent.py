@@ -71,8 +71,8 @@ def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
         for texts in batches:
             for start, stop in text_runs(texts, TOKEN_CHUNK_BYTES):
                 tokens = tokenize(texts[start:stop])
-                columns, slots = design.examples(tokens, frequent)
-                slot_scores = softmax.log_probabilities(columns, slots) / math.log(10) - np.log10(masses[slots])
+                features, slots = design.examples(tokens, frequent)
+                slot_scores = softmax.log_probabilities(features, slots) / math.log(10) - np.log10(masses[slots])
                 counts = common["n"].take(pc.index_in(tokens.distinct, common["token"])).fill_null(0).to_numpy()
                 uncommon, starts = counts[tokens.indices] == 0, offsets_of(tokens.per_text)[:-1]
                 others = tokens.distinct.take(tokens.indices[uncommon])
@@ -119,8 +119,8 @@ def _mean_change(texts: DataFrame, model: MaxEntModel, rate: float) -> np.ndarra
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         softmax, seen = FactoredSoftmax(design, masses, before.value.copy()), 0
         for chunk in text_chunks(batches, TOKEN_CHUNK_BYTES):
-            columns, slots = design.examples(tokenize(chunk["text"]), frequent)
-            softmax.learn(columns, slots, rate)
+            features, slots = design.examples(tokenize(chunk["text"]), frequent)
+            softmax.learn(features, slots, rate)
             seen += len(slots)
         if seen:
             blocks = np.array_split((softmax.weights - before.value).astype(np.float16).ravel(), WEIGHT_BLOCKS)

@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 from tenantsync.llm.arrays import chain, hash_strings, spread
 from tenantsync.llm.vocabulary import Tokens
 
-_BATCH_TOKENS = 8192
+_BATCH_TOKENS = 4096
+# Logits start as log-probabilities and stay far below this; it only rules out overflow.
+_MAX_LOGIT = 60.0
 
 
 @dataclass(frozen=True)
@@ -27,22 +29,26 @@ class Design:
     Half the slots go to the most frequent tokens, one each; all other tokens share the rest by their last two
     characters. Each feature is a tuple of distances back: (1,) and (1, 2) are n-gram features, (2,) and (3,) skip
     features. In them the ``shortlist`` most frequent tokens stand for themselves, and the others for their slot.
-    Features are hashed into ``2 ** bits`` columns of weights.
+    Features are hashed into ``2 ** bits`` rows of weights.
     """
 
     classes: int = 16
-    class_size: int = 32
+    class_size: int = 16
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     shortlist: int = 1024
     bits: int = 16
 
+    def __post_init__(self) -> None:
+        if self.classes % 2 or self.class_size % 2:
+            raise ValueError("classes and class_size must be even")
+
     @property
     def slots(self) -> int:
         return self.classes * self.class_size
 
     def zero_weights(self) -> np.ndarray:
-        """A row for each class, then one for each place within a class."""
-        return np.zeros((self.classes + self.class_size, 1 << self.bits), np.float32)
+        """The rows of the softmax over classes, then those of the softmax within a class, end to end."""
+        return np.zeros((self.classes + self.class_size) << self.bits, np.float32)
 
     def place(self, tokens: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's slot, and the number that stands for it in features. ``frequent`` is the shortlist."""
@@ -54,63 +60,72 @@ class Design:
         return slots, np.where(ranks >= 0, self.slots + ranks, slots).astype(np.uint64) + 1
 
     def examples(self, tokens: Tokens, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the column of each feature of its history, and its slot. Histories end at a text's start."""
+        """For each token, the row of each feature of its history, and its slot. Histories end at a text's start."""
         slots, stand_ins = (values[tokens.indices] for values in self.place(tokens.distinct, frequent))
         _, places = spread(tokens.per_text)
-        columns = np.empty((len(slots), len(self.features)), np.int32)
+        features = np.empty((len(slots), len(self.features)), np.int32)
         for number, distances in enumerate(self.features):
             hashes = np.full(1, number + 1, np.uint64)
             for distance in distances:
                 hashes = chain(hashes, np.roll(stand_ins, distance) * (places >= distance))
-            columns[:, number] = hashes >> (64 - self.bits)
-        return columns, slots
+            features[:, number] = hashes >> (64 - self.bits)
+        return features, slots
 
 
 class FactoredSoftmax:
-    """Predicts slots from feature columns. With zero weights it predicts them in proportion to ``slot_masses``."""
+    """Predicts slots from hashed features. With zero weights it predicts them in proportion to ``slot_masses``."""
 
     def __init__(self, design: Design, slot_masses: np.ndarray, weights: np.ndarray):
-        self._design = design
         self.weights = weights
-        masses = np.maximum(slot_masses, 1e-30).reshape(design.classes, design.class_size)
-        self._class_bias = np.log(masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._slot_bias = np.log(masses.T).astype(np.float32, order="C")
-
-    def log_probabilities(self, columns: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        self._class_size = design.class_size
+        tables = np.split(weights, [design.classes << design.bits])
+        self._class_weights, self._slot_weights = (table.reshape(1 << design.bits, -1) for table in tables)
+        masses = np.maximum(slot_masses, 1e-12).reshape(design.classes, design.class_size)
+        self._class_bias = np.log(masses.sum(axis=1) / masses.sum()).astype(np.float32)
+        self._slot_bias = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def log_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         total = np.zeros(len(slots))
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for _, _, logits, right in self._levels(columns[batch], slots[batch]):
-                total[batch] += logits[right] - np.log(np.exp(logits).sum(axis=0))
+            for _, _, odds, sums, right in self._levels(features[batch], slots[batch]):
+                total[batch] += np.log(odds[right] / sums)
         return total
 
-    def learn(self, columns: np.ndarray, slots: np.ndarray, rate: float) -> None:
+    def learn(self, features: np.ndarray, slots: np.ndarray, rate: float) -> None:
         """One pass of gradient ascent on the log-likelihood, in shuffled minibatches.
 
-        A column's step is damped by how often the batch has it, so that a text which repeats one word thousands of
+        A row's step is damped by how often the batch has it, so that a text which repeats one word thousands of
         times can't throw the weights off.
         """
         order = np.random.default_rng(len(slots)).permutation(len(slots))
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            for weights, active, logits, right in self._levels(columns[batch], slots[batch]):
-                gradient = np.exp(logits)
-                gradient /= -gradient.sum(axis=0)
+            for weights, active, odds, sums, right in self._levels(features.take(batch, axis=0), slots[batch]):
+                gradient = odds / -sums[:, None]
                 gradient[right] += 1
                 steps = (rate / (1 + rate * np.bincount(active.ravel())[active])).astype(np.float32)
-                for row, row_gradient in zip(weights, gradient, strict=True):
-                    np.add.at(row, active.ravel(), (steps * row_gradient).ravel())
-
-    def _levels(self, columns: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """For each softmax: its weights, the active columns, the logits less their maximum, and the right outcomes."""
-        classes, members = np.divmod(slots, self._design.class_size)
-        plain = columns.T.astype(np.intp, order="C")
-        by_class = (plain + classes) & (self.weights.shape[1] - 1)
-        class_weights, slot_weights = np.split(self.weights, [self._design.classes])
+                for rows, step in zip(active, steps, strict=True):
+                    _add_to_rows(weights, rows, gradient * step[:, None])
+
+    def _levels(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
+        """For each softmax: its weights, their active rows, the outcomes' odds, their sums, and the right outcomes."""
+        classes, members = np.divmod(slots, self._class_size)
+        plain = features.T.astype(np.intp, order="C")
+        by_class = (plain + classes) & (len(self._slot_weights) - 1)
         for weights, active, bias, outcomes in (
-            (class_weights, plain, self._class_bias, classes),
-            (slot_weights, by_class, self._slot_bias.take(classes, axis=1), members),
+            (self._class_weights, plain, self._class_bias, classes),
+            (self._slot_weights, by_class, self._slot_bias.take(classes, axis=0), members),
         ):
-            logits = np.stack([row.take(active).sum(axis=0) for row in weights]) + bias
-            logits -= logits.max(axis=0)
-            yield weights, active, logits, (outcomes, np.arange(len(slots)))
+            odds = np.exp(np.minimum(sum((weights.take(rows, axis=0) for rows in active), bias), _MAX_LOGIT))
+            yield weights, active, odds, odds @ np.ones(odds.shape[1], np.float32), (np.arange(len(slots)), outcomes)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, addends: np.ndarray) -> None:
+    """Like ``table[rows] += addends``, with repeated rows adding up.
+
+    Numpy does that quickly only on flat arrays and at a cost per element, so pairs of floats go as complex numbers.
+    """
+    width = table.shape[1] // 2
+    cells = rows[:, None] * width + np.arange(width)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), addends.view(np.complex64).ravel())
