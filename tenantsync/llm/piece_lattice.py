@@ -11,15 +11,16 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from random import Random
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tenantsync.llm.arrays import chain, mix, offsets_of, spread
+from tenantsync.llm.arrays import chain, mix, offsets_of
 
 _WORD_END = -1
 _SPACE = ord(" ")
@@ -53,22 +54,17 @@ class Sample(NamedTuple):
     log_inclusion: float
 
 
-class _Paths(NamedTuple):
-    """The paths that start with ``prefix``, which ends at ``node`` before word ``next_word``; less ``taken``, if any.
+class _Detours(NamedTuple):
+    """The paths that follow a sampled ``path`` and leave it at a step from ``first`` up to ``end``, by any edge or one.
 
-    ``taken`` is a path already sampled, and ``rest`` the log-probability of its remainder from each step on.
+    ``costs`` are the negated log-probabilities of the path's edges.
     """
 
-    prefix: tuple[int, ...]
-    log_probability: float
-    node: int
-    next_word: int
-    taken: np.ndarray | None = None
-    rest: np.ndarray | None = None
-
-    def log_mass(self) -> float:
-        share = 1.0 if self.taken is None else -math.expm1(self.rest[len(self.prefix)])
-        return self.log_probability + math.log(share) if share > 0 else -math.inf
+    path: np.ndarray
+    costs: np.ndarray
+    first: int
+    end: int
+    edge: int | None = None
 
 
 class Lattice:
@@ -86,21 +82,22 @@ class Lattice:
         self._first_words = np.searchsorted(self._word_starts, text_starts)
         buffers = [None, pa.py_buffer(self._word_starts), pa.py_buffer(stream)]
         words = pa.Array.from_buffers(pa.large_binary(), len(self._word_starts) - 1, buffers).dictionary_encode()
-        entries = self._connect(words.dictionary.to_pylist(), trie, scores, byte_ids)
+        entries = self._connect(words.dictionary, trie, scores, byte_ids)
         self._entries = entries[words.indices.to_numpy()]
 
     def sample(self, seeds: np.ndarray, k: int) -> Iterator[list[Sample]]:
-        """For each text, ``k`` distinct paths in the order drawn, or all it has. They depend only on it and its seed."""
+        """For each text, up to ``k`` distinct paths in the order drawn. They depend only on it and its seed."""
         dives = [self._dive(chain(seeds, np.uint64(number))) for number in range(k)]
         for seed, words in zip(seeds.tolist(), pairwise(self._first_words.tolist()), strict=True):
             yield self._search(*words, dives, Random(seed))
 
-    def _connect(self, words: list[bytes], trie: PieceTrie, scores: np.ndarray, byte_ids: np.ndarray) -> np.ndarray:
+    def _connect(self, words: pa.Array, trie: PieceTrie, scores: np.ndarray, byte_ids: np.ndarray) -> np.ndarray:
         """Build the edges and return each word's first node. Nodes are ordered by the bytes left in their word."""
-        data, lengths = np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words))
-        owners, within = spread(lengths)
-        places = np.argsort(lengths[owners] - within, kind="stable")
-        room, node_at = (lengths[owners] - within)[places], np.empty(len(data) + 1, np.int64)
+        lengths = pc.binary_length(words).to_numpy()
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8, lengths.sum())
+        bytes_left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))
+        places = np.argsort(bytes_left.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        room, node_at = bytes_left[places], np.empty(len(data) + 1, np.int64)
         node_at[places] = np.arange(len(data))
 
         edges = list(trie.matches(data, places, room))
@@ -123,9 +120,9 @@ class Lattice:
             weights[first:last] += to_end[self._targets[first:last]]
             to_end[low:high] = np.logaddexp.reduceat(weights[first:last], self._first_edges[low:high] - first)
         # Only an edge without a rival is certain, however small the rivals' chances.
-        ceilings = np.repeat(np.where(degrees > 1, -1e-300, 0.0), np.diff(self._first_edges))
-        self._log_chances = np.minimum(weights - np.repeat(to_end[:-1], np.diff(self._first_edges)), ceilings)
-        self._chances = np.exp(self._log_chances)
+        least_costs = np.repeat(np.where(degrees > 1, 1e-300, 0.0), np.diff(self._first_edges))
+        self._costs = np.maximum(np.repeat(to_end[:-1], np.diff(self._first_edges)) - weights, least_costs)
+        self._chances = np.exp(-self._costs)
         self._chances[self._first_edges[1:] - 1] = np.inf
         return node_at[offsets_of(lengths)[:-1]]
 
@@ -153,39 +150,60 @@ class Lattice:
         return taken[filled], filled
 
     def _search(self, first_word: int, end_word: int, dives: Sequence[tuple], random: Random) -> list[Sample]:
-        """The agenda holds disjoint sets of paths, each under the negated highest perturbed score of its members."""
-        agenda, found = [(-_gumbel(random, 0.0), _Paths((), 0.0, _WORD_END, first_word))], []
+        """The agenda holds disjoint sets of all paths not yet sampled, each under the best perturbed score in it.
+
+        When a set is split, a part chosen by probability inherits that score, and the others get Gumbel noise that
+        is truncated there.
+        """
+        agenda, found, arrival = [(-_gumbel(random, 0.0), 0, None)], [], count(1)
 
-        def offer(paths: _Paths, mass: float, ceiling: float) -> None:
-            if mass > -math.inf:
-                heapq.heappush(agenda, (_log_add(-ceiling, -_gumbel(random, mass)), paths))
+        def offer(detours: _Detours, log_share: float) -> None:
+            perturbed = _gumbel(random, log_share - detours.costs[: detours.first].sum())
+            heapq.heappush(agenda, (_log_add(negated_score, -perturbed), next(arrival), detours))
+
+        def offer_steps(detours: _Detours) -> None:
+            if cost := detours.costs[detours.first : detours.end].sum():
+                offer(detours, math.log(-math.expm1(-cost)))
 
         while agenda and len(found) < len(dives):
-            negated_score, paths = heapq.heappop(agenda)
-            while paths.taken is not None or paths.node != _WORD_END:
-                children = [(child, child.log_mass()) for child in self._children(paths)]
-                paths, _ = max(children, key=lambda child: _gumbel(random, child[1]))
-                for child, mass in children:
-                    if child is not paths:
-                        offer(child, mass, -negated_score)
+            negated_score, _, detours = heapq.heappop(agenda)
+            prefix, next_word = [], first_word
+            if detours:
+                path, costs, first, end, edge = detours
+                step = first if edge is not None else first + _leaving_step(costs[first:end], random)
+                targets = self._targets[path[:step]].tolist()
+                word = first_word + targets.count(_WORD_END)
+                if edge is None:
+                    node = targets[-1] if targets and targets[-1] != _WORD_END else self._entries[word]
+                    edge, *rivals = self._in_random_order(node, random, excluded=path.item(step))
+                    for rival in rivals:
+                        offer(_Detours(path, costs, step, step + 1, rival), -self._costs.item(rival))
+                    offer_steps(_Detours(path, costs, first, step))
+                    offer_steps(_Detours(path, costs, step + 1, end))
+                prefix, next_word = [*path[:step].tolist(), edge], word + 1
+            settled = len(prefix)
+            while prefix and (node := self._targets.item(prefix[-1])) != _WORD_END:
+                prefix.append(self._in_random_order(node, random)[0])
             edges, places = dives[len(found)]
-            start, stop = places.searchsorted([self._word_starts[paths.next_word], self._word_starts[end_word]])
-            path = np.concatenate([np.array(paths.prefix, np.int64), edges[start:stop]])
-            rest = np.append(self._log_chances[path], 0.0)[::-1].cumsum()[::-1]
-            found.append((self._pieces[path], float(rest[0])))
-            others = paths._replace(taken=path, rest=rest)
-            offer(others, others.log_mass(), -negated_score)
+            start, stop = places.searchsorted(self._word_starts[[next_word, end_word]])
+            path = np.concatenate([np.array(prefix, np.int64), edges[start:stop]])
+            costs = self._costs[path]
+            found.append((self._pieces[path], -float(costs.sum())))
+            offer_steps(_Detours(path, costs, settled, len(path)))
         threshold = -agenda[0][0] if agenda else -math.inf
         return [Sample(ids, log_p, _log_inclusion(log_p - threshold)) for ids, log_p in found]
 
-    def _children(self, paths: _Paths) -> Iterator[_Paths]:
-        prefix, log_probability, node, next_word, taken, rest = paths
-        if node == _WORD_END:
-            node, next_word = self._entries.item(next_word), next_word + 1
-        followed = None if taken is None else taken.item(len(prefix))
-        for edge in range(self._first_edges.item(node), self._first_edges.item(node + 1)):
-            reached = ((*prefix, edge), log_probability + self._log_chances.item(edge), self._targets.item(edge))
-            yield _Paths(*reached, next_word, taken, rest) if edge == followed else _Paths(*reached, next_word)
+    def _in_random_order(self, node: int, random: Random, excluded: int | None = None) -> list[int]:
+        """A node's edges, the first of them drawn by probability."""
+        edges = (edge for edge in range(*self._first_edges[node : node + 2].tolist()) if edge != excluded)
+        return sorted(edges, key=lambda edge: -_gumbel(random, -self._costs.item(edge)))
+
+
+def _leaving_step(costs: np.ndarray, random: Random) -> int:
+    """Draw the step at which a walk first leaves a path, given that it does."""
+    so_far = costs.cumsum()
+    drawn = -math.log1p(random.random() * math.expm1(-so_far[-1]))
+    return int(so_far.searchsorted(min(drawn, math.nextafter(so_far[-1], 0)), side="right"))
 
 
 def _gumbel(random: Random, location: float) -> float:

@@ -16,7 +16,7 @@ from tenantsync.llm.arrays import as_lists, spread, text_chunks
 from tenantsync.llm.piece_lattice import Lattice, PieceTrie
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
