@@ -51,6 +51,8 @@ def search(
     while heap:
         _, _, node, asking, bounds = heapq.heappop(heap)
         asking = asking[bounds >= floors[asking]]
+        if not len(asking):
+            continue
         vectors = queries[asking]
         for child in node.children:
             bounds = child.bounds(vectors)
