@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tenantsync.llm.arrays import chain, hash_strings, spread
 from tenantsync.llm.vocabulary import Tokens
 
-_BATCH_TOKENS = 4096
+_BATCH_TOKENS = 2048
 # Logits start as log-probabilities and stay far below this; it only rules out overflow.
 _MAX_LOGIT = 60.0
 
