@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
-from tenantsync.functions.text import identifier_sql
+from tenantsync.functions.text import identifier_sql, string_sql
 from tenantsync.sources.catalog import CREATED_AT
 
 SUMMARY_KEY = (TENANT, "created_day", "metric_name")
@@ -17,18 +17,25 @@ SUMMARY_KEY = (TENANT, "created_day", "metric_name")
 _PLAIN_READING = r'(?:null|\{"name":(?:null|"[^"\\\x00-\x1f]*+"),"value":(?:null|0|-?[1-9][0-9]{0,8})\})'
 _PLAIN_ARRAY = rf"\A\[(?:{_PLAIN_READING}(?:,{_PLAIN_READING})*+)?\]\z"
 
-# Other text is checked type by type. The parser stops after the first value, so the text is wrapped in an
-# array and followed by its own hash, which exposes anything that trails it.
+# Other text is checked type by type. The strict parser refuses a key that an object repeats, even in fields that
+# don't matter here, so every key is first given a number of its own: "name" becomes "7:name".
+_STRING_OR_BETWEEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++|".*+'
+_NUMBERED_KEYS = """
+    array_join(transform(regexp_extract_all({text}, {tokens}, 0), (token, number) ->
+        if(startswith(token, '"') AND endswith(token, ':'), concat('"', number, ':', substr(token, 2)), token)), '')
+"""
+_FIELDS = "map_values(map_filter(fields, (key, _) -> substr(key, instr(key, ':') + 1) = '{}'))"
+# The parser stops after the first value, so the text is wrapped in an array and followed by its own hash, which
+# exposes anything that trails it.
 _WELL_TYPED = """
-    exists(array(try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)), pair ->
+    exists(array(try_cast(try_parse_json(concat('[', {json}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)), pair ->
         array_size(pair) = 2 AND try_cast(pair[1] AS BIGINT) = xxhash64({text})
-        AND forall(try_cast(pair[0] AS ARRAY<VARIANT>), element -> is_variant_null(element) OR (
-            try_cast(element AS MAP<STRING, VARIANT>) IS NOT NULL
-            AND coalesce(schema_of_variant(variant_get(element, '$.name')), 'VOID') IN ('VOID', 'STRING')
-            AND CASE coalesce(schema_of_variant(variant_get(element, '$.value')), 'VOID')
-                    WHEN 'VOID' THEN true
-                    WHEN 'BIGINT' THEN try_variant_get(element, '$.value', 'int') IS NOT NULL
-                    ELSE false END)))
+        AND forall(try_cast(pair[0] AS ARRAY<VARIANT>), element -> is_variant_null(element) OR
+            exists(array(try_cast(element AS MAP<STRING, VARIANT>)), fields ->
+                array_size({names}) <= 1 AND array_size({values}) <= 1
+                AND forall({names}, name -> schema_of_variant(name) IN ('VOID', 'STRING'))
+                AND forall({values}, value -> is_variant_null(value)
+                    OR schema_of_variant(value) = 'BIGINT' AND try_cast(value AS INT) IS NOT NULL))))
 """
 
 
@@ -39,8 +46,10 @@ def unnest_readings(landed: DataFrame, keys: Sequence[str], column: str) -> tupl
     ``value`` is a 32-bit integer, either being optional. That is checked first, because ``from_json`` would
     also accept a lone object, single quotes, trailing text or a number for a name.
     """
-    text = F.col(column)
-    usable = text.rlike(_PLAIN_ARRAY) | F.expr(f"({_WELL_TYPED.format(text=identifier_sql(column))}) IS TRUE")
+    text, name = F.col(column), identifier_sql(column)
+    numbered = _NUMBERED_KEYS.format(text=name, tokens=string_sql(_STRING_OR_BETWEEN))
+    fields = {"names": _FIELDS.format("name"), "values": _FIELDS.format("value")}
+    usable = text.rlike(_PLAIN_ARRAY) | F.expr(f"({_WELL_TYPED.format(text=name, json=numbered, **fields)}) IS TRUE")
     # from_json allows null elements only in an array that is not at the top.
     as_object = F.concat(F.lit('{"readings":'), text, F.lit("}"))
     parsed = F.from_json(as_object, "readings array<struct<name: string, value: int>>")

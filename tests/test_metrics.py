@@ -11,6 +11,8 @@ USABLE = {
     '[{"name":"a","value":-2147483648},null]': [("a", -(2**31)), (None, None)],
     '[{"value": 5, "extra": [1, {"name": 2}], "name": "\\u00e9\\n"}]': [("é\n", 5)],
     '[{"Name":"a","VALUE":1}]': [(None, None)],
+    '[{"name":"a","value":1,"x":{"k":1,"k":2,"name":1,"name":2},"x":0}]': [("a", 1)],
+    '[{"n\\u0061me" : "\\"x\\":", "1:value": "y"}]': [('"x":', None)],
     json.dumps([{"name": "long", "value": 1}] * 20_000, separators=(",", ":")): [("long", 1)] * 20_000,
 }
 # Damaged on purpose, for the test.
@@ -18,6 +20,7 @@ UNUSABLE = [
     *("", "null", "[", "[1]", "[[]]", "[] []", "[],1", "[]]", "[null,]", '{"name":"a"}', "[{'name':'a'}]"),
     *('[{"name":1}]', '[{"value":"1"}]', '[{"value":1.5}]', '[{"name":"a\tb","value":1}]'),
     *('[{"name":"a","value":01}]', '[{"name":"a","value":2147483648}]'),
+    *('[{"name":"a","name":"b"}]', '[{"n\\u0061me":1}]', '[{"name":"a:'),
 ]
 
 
