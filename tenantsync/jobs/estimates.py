@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,9 @@ def approx_delete_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast two weeks of each tenant's daily observations, beside the volumes that really came."""
-    volumes = materialize(daily_volumes(Clinic(spark, data_dir).rows("observation"), ["id"], "created_at"), "volumes")
+    observations, (first_day, last_day) = Clinic(spark, data_dir).rows("observation"), LEARNING_PERIOD
+    volumes = daily_volumes(observations, ["id"], "created_at", first_day, last_day + timedelta(FORECAST_DAYS))
+    volumes = materialize(volumes, "volumes")
     compared = forecast_volumes(volumes, *LEARNING_PERIOD, FORECAST_DAYS).join(volumes, [TENANT, "day"], "left")
     return compared.selectExpr(TENANT, "day AS forecast_day", "coalesce(volume, 0) AS actual_rows", "predicted_rows")
 

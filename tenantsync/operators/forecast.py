@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
+from tenantsync.operators.extract import between
 
 # A tenant's own weekly rhythm counts as much as that of all tenants once it has this many rows.
 _OWN_RHYTHM_ROWS = 4000
 _MAX_TREND_FACTOR = 2.0
 
 
-def daily_volumes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Per tenant and ``day``, the ``volume``: the number of distinct keys."""
-    days = rows.groupBy(TENANT, F.col(time).cast("date").alias("day"))
+def daily_volumes(rows: DataFrame, keys: Sequence[str], time: str, first_day: date, last_day: date) -> DataFrame:
+    """Per tenant and ``day`` of a period, the ``volume``: the number of distinct keys. The scan skips other days."""
+    start, last = (datetime.combine(day, datetime.min.time()) for day in (first_day, last_day))
+    within = rows.where(between(rows, time, start, last + timedelta(days=1)))
+    days = within.groupBy(TENANT, F.col(time).cast("date").alias("day"))
     return days.agg(F.count_distinct(*keys).alias("volume"))
 
 

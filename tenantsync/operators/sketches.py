@@ -40,7 +40,9 @@ def estimate_tenant_overlap(rows: DataFrame) -> DataFrame:
     sketches = rows.groupBy(TENANT).agg(F.theta_sketch_agg(fingerprint, _THETA_BITS).alias("sketch"))
     sketches = materialize(sketches, "tenant-sketches")
     partners = F.explode(F.lit(list_tenants(sketches)).cast("array<string>"))
-    pairs = sketches.toDF("tenant_a", "a").withColumn("tenant_b", partners).where("tenant_a < tenant_b")
+    names = sketches.select(F.col(TENANT).alias("tenant_a"), partners.alias("tenant_b")).where("tenant_a < tenant_b")
+    spread = names.repartition(rows.sparkSession.sparkContext.defaultParallelism, "tenant_a", "tenant_b")
+    pairs = spread.join(sketches.toDF("tenant_a", "a"), "tenant_a")
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS + 1))
     similarity = F.least(shared / either, F.lit(1.0)).alias("similarity")
@@ -102,13 +104,15 @@ def key_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def absent_from_filter(rows: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
-    """The non-null keys that are certainly not in a :func:`key_filter`, with their ``row_count``."""
-    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    any_word = summary.first()
-    if any_word is None:
-        return counted
-    probed = counted.select("*", *_filter_position(keys, any_word.words)).join(summary, "word", "left")
-    return probed.where("bits IS NULL OR bits & mask <> mask").select(*counted.columns)
+    """The non-null keys that are certainly not in a :func:`key_filter`, with their ``row_count``.
+
+    Rows are probed first, so only the absent ones are shuffled to be counted.
+    """
+    absent = rows.select(*keys).dropna()
+    if any_word := summary.first():
+        probed = absent.select("*", *_filter_position(keys, any_word.words)).join(summary, "word", "left")
+        absent = probed.where("bits IS NULL OR bits & mask <> mask")
+    return absent.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
 def _filter_position(keys: Sequence[str], words: int) -> list[Column]:
