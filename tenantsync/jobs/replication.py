@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
 from tenantsync.functions.timestamps import wall_time
-from tenantsync.jobs.clinic import SCHEMA_OF, Clinic, stack_reports
+from tenantsync.jobs.clinic import EXPORTED_AT, SCHEMA_OF, Clinic, stack_reports
 from tenantsync.plans import replication
 from tenantsync.plans.replication import LOAD_KEY
-from tenantsync.plans.snapshot import HELD_BACK, LANDED, STATE, SnapshotTable, extract_snapshot
+from tenantsync.plans.snapshot import CHANGED_SINCE, HELD_BACK, LANDED, STATE, SnapshotTable, extract_snapshot
 from tenantsync.sources.mapping import write_mapping_csv
 
 RECURRING_SCHEMAS = ("org", "care")
 LOOKUP_SCHEMAS = ("ref",)
-SNAPSHOT_AT = datetime(2024, 3, 15)
 
 _LOAD_COLUMNS = (*LOAD_KEY, "load_method", "old_mark", "rows_extracted", "new_mark")
 
@@ -61,9 +58,10 @@ def sync_lookup_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract patients, encounters and observations as of one instant, so that no child lacks its parent.
+    """Extract patients, encounters and observations as of the export time, so that no child lacks its parent.
 
-    Reports per table and tenant how many rows landed, and how many were held back for a missing parent.
+    Reports per table and tenant how many rows landed, how many were held back for a missing parent, and how
+    many have been changed since.
     """
     clinic = Clinic(spark, data_dir)
     names = ("patient", "encounter", "observation")
@@ -74,11 +72,12 @@ def live_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         SnapshotTable(encounter, "committed_at", {"patient_id": patient}),
         SnapshotTable(observation, "committed_at", {"patient_id": patient, "encounter_id": encounter}),
     ]
-    snapshot = extract_snapshot(clinic.source, clinic.new_warehouse(), members, SNAPSHOT_AT)
+    snapshot = extract_snapshot(clinic.source, clinic.new_warehouse(), members, EXPORTED_AT)
     states = {table.name: stored.read().select(TENANT, STATE) for table, stored in snapshot.items()}
     per_tenant = stack_reports("source_table", states).groupBy("source_table", TENANT)
     return per_tenant.agg(
-        wall_time(SNAPSHOT_AT).alias("snapshot_at"),
+        wall_time(EXPORTED_AT).alias("snapshot_at"),
         F.count_if(F.col(STATE) == LANDED).alias("rows_landed"),
         F.count_if(F.col(STATE) == HELD_BACK).alias("rows_held_back"),
+        F.count_if(F.col(STATE) == CHANGED_SINCE).alias("rows_changed_since"),
     )

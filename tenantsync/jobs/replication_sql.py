@@ -36,24 +36,26 @@ SYNC_SCHEMAS = f"SELECT * FROM {_RECURRING_LOADS} WHERE source_schema IN ('org',
 
 SYNC_LOOKUP_SCHEMA = f"SELECT * FROM {_RECURRING_LOADS} WHERE source_schema = 'ref'"
 
-LIVE_SNAPSHOT_EXTRACT = """
+_INSTANT = "TIMESTAMP '2024-04-01'"
+_CHANGED = f"coalesce(updated_at >= {_INSTANT}, false) AS changed"
+_PATIENT_LANDS = "(patient_id IS NULL OR patient_id IN (SELECT id FROM patients p WHERE p.tenant = t.tenant AND lands))"
+
+LIVE_SNAPSHOT_EXTRACT = f"""
     WITH patients AS (
-        SELECT tenant, id, true AS lands FROM patient
-        WHERE created_at IS NULL OR created_at < TIMESTAMP '2024-03-15'),
+        SELECT tenant, id, {_CHANGED}, NOT changed AS lands FROM patient
+        WHERE created_at IS NULL OR created_at < {_INSTANT}),
     encounters AS (
-        SELECT tenant, id,
-               patient_id IS NULL OR patient_id IN (SELECT id FROM patients p WHERE p.tenant = e.tenant) AS lands
-        FROM encounter e WHERE committed_at < TIMESTAMP '2024-03-15'),
+        SELECT tenant, id, {_CHANGED}, NOT changed AND {_PATIENT_LANDS} AS lands
+        FROM encounter t WHERE committed_at < {_INSTANT}),
     observations AS (
-        SELECT tenant,
-               (patient_id IS NULL OR patient_id IN (SELECT id FROM patients p WHERE p.tenant = o.tenant))
-               AND (encounter_id IS NULL
-                    OR encounter_id IN (SELECT id FROM encounters e WHERE e.tenant = o.tenant AND e.lands)) AS lands
-        FROM observation o WHERE committed_at < TIMESTAMP '2024-03-15')
-    SELECT source_table, tenant, TIMESTAMP '2024-03-15' AS snapshot_at,
-           count(*) FILTER (lands) AS rows_landed, count(*) FILTER (NOT lands) AS rows_held_back
-    FROM (SELECT 'patient' AS source_table, tenant, lands FROM patients
-          UNION ALL SELECT 'encounter', tenant, lands FROM encounters
-          UNION ALL SELECT 'observation', tenant, lands FROM observations)
+        SELECT tenant, {_PATIENT_LANDS} AND (encounter_id IS NULL
+               OR encounter_id IN (SELECT id FROM encounters e WHERE e.tenant = t.tenant AND e.lands)) AS lands
+        FROM observation t WHERE committed_at < {_INSTANT})
+    SELECT source_table, tenant, {_INSTANT} AS snapshot_at, count(*) FILTER (lands) AS rows_landed,
+           count(*) FILTER (NOT lands AND NOT changed) AS rows_held_back,
+           count(*) FILTER (changed) AS rows_changed_since
+    FROM (SELECT 'patient' AS source_table, tenant, lands, changed FROM patients
+          UNION ALL SELECT 'encounter', tenant, lands, changed FROM encounters
+          UNION ALL SELECT 'observation', tenant, lands, false FROM observations)
     GROUP BY source_table, tenant
 """

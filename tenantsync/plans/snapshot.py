@@ -14,13 +14,14 @@ from tenantsync import TENANT
 from tenantsync.operators.extract import between, landing_rows
 from tenantsync.operators.joins import join_by_key
 from tenantsync.runtime import materialize, run_concurrently
-from tenantsync.sources.catalog import TableSpec
+from tenantsync.sources.catalog import UPDATED_AT, TableSpec
 from tenantsync.sources.tenants import Source
 from tenantsync.warehouse import StoredTable, Warehouse
 
 STATE = "state"
 LANDED = "landed"
 HELD_BACK = "held_back"
+CHANGED_SINCE = "changed_since"
 
 
 @dataclass(frozen=True)
@@ -46,31 +47,33 @@ def extract_snapshot(
     """Store related tables as they stood just before a past instant, with no child lacking its parent.
 
     The tables are read at the same time and over many connections, so no transaction spans them. Instead the
-    source filters every read by the same instant, which hides whatever commits during the extraction. A table
-    that is updated in place gives the current values of the rows that existed then; to freeze those as well
-    in PostgreSQL, give the source connections from ``sources.jdbc.shared_snapshot``.
+    source filters every read by the same instant, which hides whatever commits during the extraction, and
+    PostgreSQL sources are also read within one shared snapshot.
 
-    A child whose parent is not in the snapshot is held back, and so are its own children. Each stored table
-    has the partitions LANDED and HELD_BACK, and parents are published before their children.
+    A row that was updated at or after the instant has lost its values of then, so it doesn't land. A child whose
+    parent is not in the snapshot is held back, and so are its own children. Each stored table has the partitions
+    LANDED, CHANGED_SINCE and HELD_BACK, and parents are published before their children.
     """
     for position, member in enumerate(members):
         earlier = {other.table for other in members[:position]}
         if not earlier.issuperset(member.parents.values()):
             raise ValueError(f"The parents of {member.table} must come before it")
 
-    def read_once(member: SnapshotTable) -> DataFrame:
-        rows = source.read(member.table, tenants)
+    def read_once(frozen: Source, member: SnapshotTable) -> DataFrame:
+        rows = frozen.read(member.table, tenants)
         visible = rows.where(F.isnull(member.visible_at) | between(rows, member.visible_at, None, instant))
         return materialize(landing_rows(visible, member.table), "snapshot")
 
-    extracts = run_concurrently(warehouse.spark, [partial(read_once, member) for member in members])
+    with source.frozen(tenants) as frozen:
+        extracts = run_concurrently(warehouse.spark, [partial(read_once, frozen, member) for member in members])
     snapshot: dict[TableSpec, StoredTable] = {}
     for member, extract in zip(members, extracts, strict=True):
-        rows = extract.withColumn(STATE, F.lit(LANDED))
+        changed = between(extract, UPDATED_AT, instant, None) if UPDATED_AT in extract.columns else F.lit(False)
+        rows = extract.withColumn(STATE, F.when(changed, CHANGED_SINCE).otherwise(LANDED))
         for column, parent in member.parents.items():
             keys = snapshot[parent].read([LANDED]).select(*parent.row_key).distinct().toDF(TENANT, column)
             probed = join_by_key(rows, keys.withColumn("_found", F.lit(True)), [TENANT, column])
-            orphaned = F.isnotnull(column) & F.isnull("_found")
+            orphaned = F.isnotnull(column) & F.isnull("_found") & (F.col(STATE) == LANDED)
             rows = probed.withColumn(STATE, F.when(orphaned, HELD_BACK).otherwise(F.col(STATE))).drop("_found")
         stored = warehouse.derived(f"snapshot_{member.table.schema}_{member.table.name}", STATE)
         stored.overwrite(rows)

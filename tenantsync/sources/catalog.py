@@ -33,11 +33,14 @@ class LoadMethod(StrEnum):
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """``is_narrowed`` marks a numeric that may have more digits at the source than its landing type holds."""
+
     name: str
     landing_type: T.DataType
     is_uuid: bool = False
     is_integer: bool = False
     is_metric_array: bool = False
+    is_narrowed: bool = False
 
 
 @dataclass(frozen=True)
@@ -113,9 +116,12 @@ class TableSpec:
             raise ValueError(f"{self} has no keys; its rows can't be merged or matched without them")
 
     def version_order(self) -> list[Column]:
-        """What orders the versions of a row, oldest first. Integers count as numbers even once landed."""
+        """What orders the versions of a row, oldest first."""
+        return self.ordering([self.cursor, *self.tie_breakers] if self.cursor else self.tie_breakers)
+
+    def ordering(self, names: Sequence[str]) -> list[Column]:
+        """The named columns, to sort by. Integers count as numbers even once landed."""
         integers = {column.name for column in self.columns if column.is_integer}
-        names = [self.cursor, *self.tie_breakers] if self.cursor else self.tie_breakers
         return [F.col(name).cast("bigint") if name in integers else F.col(name) for name in names]
 
     def check(self, rows: DataFrame) -> None:
@@ -136,8 +142,8 @@ class TableSpec:
 def read_catalog(columns: DataFrame, unbounded: T.DecimalType = UNBOUNDED_NUMERIC) -> list[TableSpec]:
     """Describe the base tables in a listing shaped like ``information_schema.columns`` plus ``table_type``.
 
-    Views are skipped. A ``numeric`` column without precision or scale, or wider than Spark allows,
-    lands as ``unbounded``.
+    Views are skipped. A ``numeric`` column without precision or scale lands as ``unbounded``. One that is wider
+    than Spark allows keeps its scale, so it is never rounded, and a value too large for the rest fails its load.
     """
     listed = defaultdict(list)
     base_columns = collect_control(columns.where("table_type = 'BASE TABLE'"), "catalog columns")
@@ -147,10 +153,12 @@ def read_catalog(columns: DataFrame, unbounded: T.DecimalType = UNBOUNDED_NUMERI
 
 
 def _describe(column: Row, unbounded: T.DecimalType) -> ColumnSpec:
+    precision, scale = column.numeric_precision, column.numeric_scale
+    bounded = column.data_type == "numeric" and None not in (precision, scale)
+    if bounded and scale > _MAX_PRECISION:
+        raise ValueError(f"{column.table_name}.{column.column_name} has more decimal places than Spark can keep")
     if column.data_type == "numeric":
-        digits = (column.numeric_precision, column.numeric_scale)
-        fits = None not in digits and column.numeric_precision <= _MAX_PRECISION
-        lands_as = T.DecimalType(*digits) if fits else unbounded
+        lands_as = T.DecimalType(min(precision, _MAX_PRECISION), scale) if bounded else unbounded
     else:
         lands_as = T.TimestampNTZType() if column.data_type.startswith("timestamp") else T.StringType()
     return ColumnSpec(
@@ -159,4 +167,5 @@ def _describe(column: Row, unbounded: T.DecimalType) -> ColumnSpec:
         is_uuid=column.data_type == "uuid",
         is_integer=column.data_type in _INTEGER_TYPES,
         is_metric_array=column.udt_name.lower() == METRIC_ARRAY_TYPE,
+        is_narrowed=bounded and precision > _MAX_PRECISION,
     )

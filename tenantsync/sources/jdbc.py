@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tenantsync.runtime import collect_control
+from tenantsync.sources.catalog import TableSpec
 
 _READ_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _WRITE_DEFAULTS = {"batchsize": "10000"}
@@ -42,17 +44,16 @@ class Connection:
 
 @dataclass(frozen=True)
 class Slicing:
-    """How to cut a table into ranges of an integer column, each read over its own connection.
+    """How to cut a table into ranges of a column, each read over its own connection.
 
-    ``cuts`` are the inclusive upper ends of all slices but the last. Without them, the database is asked for
-    a histogram of the column and ``slices`` ranges of about equal row count are chosen. If only some rows will
-    be asked for, the condition ``balanced_on`` limits the histogram to those; it filters nothing itself.
+    The column may hold numbers, dates, timestamps, UUIDs or text. ``cuts`` are the inclusive upper ends of all
+    slices but the last; texts must come in the database's order. Without them, the database is asked for
+    ``slices`` ranges of about equal row count.
     """
 
     column: str
     slices: int = 8
-    cuts: Sequence[int] | None = None
-    balanced_on: str = "1 = 1"
+    cuts: Sequence[int | date | str] | None = None
 
 
 class _Bucket(NamedTuple):
@@ -68,7 +69,7 @@ def quoted(name: str) -> str:
 
 def later_than(column: str, moment: datetime) -> str:
     """A condition for ``where``, in the JDBC escape syntax that every database understands."""
-    return f"{quoted(column)} > {{ts '{moment.isoformat(sep=' ')}'}}"
+    return f"{quoted(column)} > {_literal(moment)}"
 
 
 def scan_jdbc(
@@ -88,8 +89,29 @@ def scan_jdbc(
     query = f"SELECT {', '.join(columns)} FROM {table}{condition}"
     if slicing is None:
         return _read(spark, connection, query)
-    cuts = _balanced_cuts(spark, connection, query, slicing) if slicing.cuts is None else slicing.cuts
-    return _read(spark, connection, query, _range_conditions(quoted(slicing.column), sorted(set(cuts))))
+    cuts = slicing.cuts
+    if cuts is None:
+        is_integer = isinstance(_read(spark, connection, query).schema[slicing.column].dataType, IntegralType)
+        cuts = (_histogram_cuts if is_integer else _ranked_cuts)(spark, connection, query, slicing)
+    ordered = cuts if any(isinstance(cut, str) for cut in cuts) else sorted(cuts)
+    literals = list(dict.fromkeys(map(_literal, ordered)))
+    return _read(spark, connection, query, _range_conditions(quoted(slicing.column), literals))
+
+
+def discover_tables(spark: SparkSession, connection: Connection, schemas: Collection[str]) -> list[TableSpec]:
+    """Describe the base tables of the given schemas from JDBC metadata, for databases with any kind of catalog."""
+    _register_jar(spark, connection)
+    tables = []
+    with closing(_connect(spark, connection)) as session:
+        metadata = session.getMetaData()
+        for schema in sorted(set(schemas)):
+            listed = _texts(metadata.getTables(None, schema, "%", None), "TABLE_SCHEM", "TABLE_TYPE", "TABLE_NAME")
+            for name in sorted(name for *origin, name in listed if origin == [schema, "TABLE"]):
+                types = _texts(metadata.getColumns(None, schema, name, "%"), "TABLE_NAME", "TYPE_NAME", "COLUMN_NAME")
+                uuids = [column for owner, kind, column in types if owner == name and kind.lower() == "uuid"]
+                rows = scan_jdbc(spark, connection, f"{quoted(schema)}.{quoted(name)}")
+                tables.append(TableSpec.of(rows, schema, name, uuids))
+    return tables
 
 
 def scan_catalog(spark: SparkSession, connection: Connection) -> DataFrame:
@@ -119,20 +141,26 @@ def append_jdbc(rows: DataFrame, connection: Connection, table: str, connections
             numbered.write.jdbc(connection.url, staging, mode="append", properties=options)
             surplus = f"SELECT COUNT(*) - COUNT(DISTINCT {quoted(_ROW_NUMBER)}) AS surplus FROM {staging}"
             if not _read(spark, connection, surplus).first()[0]:
-                _execute(spark, connection, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+                execute(spark, connection, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
                 return
         finally:
-            _execute(spark, connection, f"DROP TABLE {staging}")
+            execute(spark, connection, f"DROP TABLE {staging}")
     raise RuntimeError(f"Tasks kept repeating rows while staging them; {table} is unchanged")
 
 
+def execute(spark: SparkSession, connection: Connection, command: str) -> None:
+    """Run one statement that returns no rows."""
+    with closing(_connect(spark, connection)) as session:
+        session.createStatement().executeUpdate(command)
+
+
 @contextmanager
 def shared_snapshot(spark: SparkSession, connection: Connection) -> Iterator[Connection]:
     """A connection whose reads, in any number of tables and slices, all see a PostgreSQL database as of now.
 
     The transaction that exports the snapshot ends with the block, so the reads must finish within it.
     """
-    _read(spark, connection, "VALUES (1)")  # Makes Spark register a JDBC jar that was given with --jars.
+    _register_jar(spark, connection)
     with closing(_connect(spark, connection)) as holder:
         holder.setAutoCommit(False)
         exported = holder.createStatement().executeQuery("VALUES (pg_export_snapshot())")
@@ -144,6 +172,26 @@ def shared_snapshot(spark: SparkSession, connection: Connection) -> Iterator[Con
             holder.rollback()
 
 
+def _register_jar(spark: SparkSession, connection: Connection) -> None:
+    """A read makes Spark register a JDBC jar that was given with --jars, for connections of our own."""
+    _read(spark, connection, "VALUES (1)")
+
+
+def _texts(result, *columns: str) -> list[list[str]]:
+    rows = []
+    while result.next():
+        rows.append([result.getString(column) for column in columns])
+    return rows
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(sep=' ')}'}}"
+    if isinstance(value, date):
+        return f"{{d '{value}'}}"
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
 def _connect(spark: SparkSession, connection: Connection):
     java = spark._jvm.java
     properties = java.util.Properties()
@@ -152,19 +200,25 @@ def _connect(spark: SparkSession, connection: Connection):
     return java.sql.DriverManager.getConnection(connection.url, properties)
 
 
-def _execute(spark: SparkSession, connection: Connection, command: str) -> None:
-    with closing(_connect(spark, connection)) as session:
-        session.createStatement().executeUpdate(command)
-
-
 def _read(spark: SparkSession, connection: Connection, query: str, conditions: list[str] | None = None) -> DataFrame:
     options = {**_READ_DEFAULTS, **connection.options}
     return spark.read.jdbc(connection.url, f"({query}) source_rows", predicates=conditions, properties=options)
 
 
-def _balanced_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list[int]:
+def _ranked_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list:
+    """Have the database number the column's values in its own order, and send only those that end a slice."""
+    column = quoted(slicing.column)
+    values = f"SELECT {column} AS id FROM ({query}) passing WHERE {column} IS NOT NULL"
+    total = _read(spark, connection, f"SELECT COUNT(*) AS total FROM ({values}) ids").first()[0]
+    ranks = ", ".join(str(total * number // slicing.slices) for number in range(slicing.slices))
+    numbered = f"SELECT ROW_NUMBER() OVER () AS place, id FROM ({values} ORDER BY {column} OFFSET 0 ROWS) ordered"
+    ends = _read(spark, connection, f"SELECT place, id FROM ({numbered}) numbered WHERE place IN ({ranks})")
+    return [value for _, value in sorted(collect_control(ends, "slice ends"))]
+
+
+def _histogram_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list[int]:
     """Cut at equal row counts of a histogram, which is refined wherever the values crowd together."""
-    values = f"SELECT {quoted(slicing.column)} AS id FROM ({query}) passing WHERE {slicing.balanced_on}"
+    values = f"SELECT {quoted(slicing.column)} AS id FROM ({query}) passing"
     summary = "SELECT MIN(id) AS low, MAX(id) AS high, COUNT(id) AS bucket_rows"
 
     def fetch(statement: str) -> list[_Bucket]:
@@ -190,7 +244,7 @@ def _balanced_cuts(spark: SparkSession, connection: Connection, query: str, slic
     return cuts
 
 
-def _range_conditions(column: str, cuts: Sequence[int]) -> list[str] | None:
+def _range_conditions(column: str, cuts: Sequence[str]) -> list[str] | None:
     """Conditions of which each row meets exactly one, even if its value is null or beyond the cuts."""
     if not cuts:
         return None

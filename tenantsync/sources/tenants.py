@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from tenantsync.operators.extract import list_tenants, of_tenants
 from tenantsync.operators.joins import union_all
 from tenantsync.operators.marks import Marks
 from tenantsync.runtime import run_concurrently
-from tenantsync.sources.catalog import TableSpec
-from tenantsync.sources.jdbc import Connection, Slicing, later_than, quoted, scan_jdbc
+from tenantsync.sources.catalog import ColumnSpec, TableSpec
+from tenantsync.sources.jdbc import Connection, Slicing, later_than, quoted, scan_jdbc, shared_snapshot
 from tenantsync.sources.tables import scan_table
 
 
@@ -31,13 +31,18 @@ class Source(ABC):
     def read(self, table: TableSpec, tenants: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         """All rows of the listed tenants, or of all tenants, with a tenant column.
 
-        ``marks`` is a hint that the caller will go on to filter by them.
+        With ``marks``, the source may leave out rows that are not after them.
         """
 
     @abstractmethod
     def unreachable(self, table: TableSpec, tenants: Collection[str]) -> dict[str, Exception]:
         """Those of the tenants whose table can't be opened now, each with the reason."""
 
+    @contextmanager
+    def frozen(self, tenants: Collection[str] | None = None) -> Iterator[Source]:
+        """A source whose reads within the block all see one state, where the source can promise that; else itself."""
+        yield self
+
 
 class StackedSource(Source):
     """A source that keeps all tenants' rows in one table, told apart by a tenant column."""
@@ -55,6 +60,11 @@ class StackedSource(Source):
         """Tables of the Spark catalog, named ``<schema>.<table>``."""
         return cls(lambda table: scan_table(spark, table.schema, table.name))
 
+    @classmethod
+    def in_database(cls, spark: SparkSession, connection: Connection, slicings: Mapping[str, Slicing]) -> StackedSource:
+        """Tables of one relational database, read in slices where ``slicings`` names them as ``schema.table``."""
+        return cls(lambda table: _scan_table(spark, connection, table, slicings.get(str(table)), with_tenant=True))
+
     def tenants(self, table: TableSpec) -> list[str]:
         return list_tenants(self._open_table(table))
 
@@ -68,9 +78,8 @@ class StackedSource(Source):
 class DatabaseSource(Source):
     """A source in which every tenant has its own database.
 
-    The tenant is a constant in each branch of the union, so a filter on tenant and cursor reaches each
-    database as that tenant's own condition. ``slicings`` names, by ``schema.table``, the tables that are
-    large enough to be read in slices.
+    Each database is asked only for the rows after its own tenant's mark. ``slicings`` names, by
+    ``schema.table``, the tables that are large enough to be read in slices.
     """
 
     def __init__(
@@ -88,11 +97,9 @@ class DatabaseSource(Source):
 
     def read(self, table: TableSpec, tenants: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         tenants = self.tenants(table) if tenants is None else tenants
-        slicing, scans = self._slicings.get(str(table)), []
-        for tenant in tenants:
-            mark = (marks or {}).get(tenant)
-            own = replace(slicing, balanced_on=later_than(table.cursor, mark)) if slicing and mark else slicing
-            scans.append(partial(self._scan, table, tenant, own))
+        slicing = self._slicings.get(str(table))
+        pending = {tenant: later_than(table.cursor, mark) for tenant, mark in (marks or {}).items()}
+        scans = [partial(self._scan, table, tenant, slicing, pending.get(tenant)) for tenant in tenants]
         return union_all(run_concurrently(self._spark, scans))
 
     def unreachable(self, table: TableSpec, tenants: Collection[str]) -> dict[str, Exception]:
@@ -106,23 +113,52 @@ class DatabaseSource(Source):
         problems = run_concurrently(self._spark, [partial(problem, tenant) for tenant in tenants])
         return {tenant: error for tenant, error in zip(tenants, problems, strict=True) if error}
 
-    def _scan(self, table: TableSpec, tenant: str, slicing: Slicing | None = None) -> DataFrame:
+    @contextmanager
+    def frozen(self, tenants: Collection[str] | None = None) -> Iterator[Source]:
+        with ExitStack() as snapshots:
+            pinned = {
+                tenant: snapshots.enter_context(shared_snapshot(self._spark, connection))
+                for tenant, connection in self._connections.items()
+                if _is_postgres(connection) and (tenants is None or tenant in tenants)
+            }
+            yield DatabaseSource(self._spark, {**self._connections, **pinned}, self._slicings)
+
+    def _scan(
+        self, table: TableSpec, tenant: str, slicing: Slicing | None = None, where: str | None = None
+    ) -> DataFrame:
         if tenant not in self._connections:
             raise LookupError(f"No connection is configured for tenant {tenant!r}")
-        connection = self._connections[tenant]
-        name = f"{quoted(table.schema)}.{quoted(table.name)}"
-        rows = scan_jdbc(self._spark, connection, name, slicing, columns=select_list(table, connection))
+        rows = _scan_table(self._spark, self._connections[tenant], table, slicing, where)
         return rows.select(F.lit(tenant).alias(TENANT), "*")
 
 
 def select_list(table: TableSpec, connection: Connection) -> list[str]:
     """The columns to ask a database for.
 
-    PostgreSQL turns its metric arrays into JSON itself, because JDBC would lose their field names.
+    PostgreSQL turns its metric arrays into JSON itself, because JDBC would lose their field names. Wide numerics
+    are narrowed by the database, because Spark's reader would round them.
     """
-    in_postgres = connection.url.startswith("jdbc:postgresql:")
-    as_json = {column.name for column in table.columns if in_postgres and column.is_metric_array}
-    return [
-        f"CAST(to_json({quoted(name)}) AS text) AS {quoted(name)}" if name in as_json else quoted(name)
-        for name in table.column_names
-    ]
+
+    def selected(column: ColumnSpec) -> str:
+        name = quoted(column.name)
+        if column.is_metric_array and _is_postgres(connection):
+            return f"CAST(to_json({name}) AS text) AS {name}"
+        return f"CAST({name} AS {column.landing_type.simpleString()}) AS {name}" if column.is_narrowed else name
+
+    return [selected(column) for column in table.columns]
+
+
+def _is_postgres(connection: Connection) -> bool:
+    return connection.url.startswith("jdbc:postgresql:")
+
+
+def _scan_table(
+    spark: SparkSession,
+    connection: Connection,
+    table: TableSpec,
+    slicing: Slicing | None,
+    where: str | None = None,
+    with_tenant: bool = False,
+) -> DataFrame:
+    columns = [quoted(TENANT)] * with_tenant + select_list(table, connection)
+    return scan_jdbc(spark, connection, f"{quoted(table.schema)}.{quoted(table.name)}", slicing, where, columns)

@@ -44,7 +44,7 @@ def test_every_type_lands_as_timestamp_decimal_or_text(spark):
 
 
 def test_a_numeric_keeps_its_digits_only_if_the_catalog_gives_usable_ones(spark):
-    digits = [(12, 2), (None, None), (12, None), (60, 2)]
+    digits = [(12, 2), (None, None), (12, None), (40, 30)]
     listing = frame(
         spark,
         """table_schema string, table_name string, table_type string, column_name string, ordinal_position int,
@@ -52,7 +52,12 @@ def test_a_numeric_keeps_its_digits_only_if_the_catalog_gives_usable_ones(spark)
         *(("sales", "prices", "BASE TABLE", f"c{n}", n, "numeric", *pair, "numeric") for n, pair in enumerate(digits)),
     )
     [table] = read_catalog(listing)
-    assert list(table.landing_types.values()) == [DecimalType(12, 2), *[DecimalType(38, 18)] * 3]
+    assert list(table.landing_types.values()) == [DecimalType(12, 2), *[DecimalType(38, 18)] * 2, DecimalType(38, 30)]
+    fraction = "0." + "1234567890" * 3
+    landed = columns.conform_types(frame(spark, "c3 string", (fraction,)), table.landing_types)
+    assert str(landed.first().c3) == fraction
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        columns.conform_types(frame(spark, "c3 string", ("123456789",)), table.landing_types).collect()
 
 
 def test_landed_facilities_read_back_as_their_source_values(spark, awkward_dir):

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -18,6 +19,8 @@ from tenantsync.sources.jdbc import (
     Connection,
     Slicing,
     append_jdbc,
+    discover_tables,
+    execute,
     later_than,
     scan_catalog,
     scan_jdbc,
@@ -90,6 +93,28 @@ def test_slices_are_balanced_over_the_passing_rows(spark):
     assert scan_jdbc(spark, connection, '"sales"."clicks"', Slicing("id"), later_than("created_at", day(9))).isEmpty()
 
 
+@pytest.mark.parametrize("column", ["id", "created_at"])
+def test_uuids_and_timestamps_are_sliced_evenly_with_each_row_read_once(spark, column):
+    records = [(str(uuid.uuid5(uuid.NAMESPACE_OID, str(n))), day(1 + (n * 37 % 96) ** 2 / 7)) for n in range(96)]
+    records += [(None, None), ("o'dd", None), ("", day(1)), ("", day(1))]
+    connection = database_with(written=frame(spark, "id string, created_at timestamp_ntz", *records))
+    execute(spark, connection, 'CREATE TABLE "ads"."clicks" ("id" VARCHAR(40), "created_at" TIMESTAMP)')
+    comparable = 'SELECT CAST("id" AS VARCHAR(40)), "created_at" FROM "sales"."written"'
+    execute(spark, connection, f'INSERT INTO "ads"."clicks" {comparable}')
+    read = scan_jdbc(spark, connection, '"ads"."clicks"', Slicing(column, 4))
+    assert bag(read) == Counter(records)
+    assert len(slice_sizes(read)) == 4 and max(slice_sizes(read)) <= 27
+    [table] = discover_tables(spark, connection, ["ads"])
+    assert (str(table), table.landing_types) == ("ads.clicks", CLICKS.landing_types)
+
+
+def test_each_database_filters_by_its_own_mark_however_many_there_are(spark):
+    clicks = frame(spark, "id int, created_at timestamp_ntz", (1, day(1)), (2, day(2)), (3, day(3)))
+    source = DatabaseSource(spark, dict.fromkeys("ab", database_with(clicks=clicks)))
+    marks = {"a": day(1), "b": day(2)} | {f"other{number}": day(0) for number in range(300)}
+    assert set(bag(source.read(CLICKS, marks=marks), "tenant", "id")) == {("a", 2), ("a", 3), ("b", 3)}
+
+
 def test_each_tenants_mark_reaches_its_own_database(spark, warehouse):
     clicks = frame(spark, "id int, created_at timestamp_ntz", (1, day(1)), (2, day(2)), (3, day(3)))
     connections = {"a": database_with(clicks=clicks), "b": database_with(clicks=clicks)}
