@@ -9,10 +9,12 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantsync.jobs.registry import all_jobs
+from tenantsync.operators.physicians import FACILITY_LINK
 from tenantsync.plans import loading, maintenance, replication, reporting
-from tenantsync.runtime import MAX_CONTROL_ROWS
+from tenantsync.runtime import collect_control
 from tenantsync.settings import Settings
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.sources.mapping import assign_tables, enabled_lines, read_mapping_csv
@@ -45,13 +47,13 @@ class _Context:
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land and consolidate the tables that a mapping file enables."""
     on = _Context(spark, args)
-    _print_loads(replication.replicate(on.source, on.warehouse, on.tables, args.mapping, args.run_id))
+    _print_loads(on, replication.replicate(on.source, on.warehouse, on.tables, args.mapping, args.run_id))
 
 
 def _sync_schemas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what is new in every table of the given schemas."""
     on = _Context(spark, args)
-    _print_loads(replication.sync_schemas(on.source, on.warehouse, on.tables, args.schemas, args.run_id))
+    _print_loads(on, replication.sync_schemas(on.source, on.warehouse, on.tables, args.schemas, args.run_id))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,10 +94,11 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _offboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take a tenant's marks and its landed and consolidated rows out of use."""
+    """Remove a tenant's marks and its landed and consolidated rows for good, and list the paths to purge."""
     on = _Context(spark, args)
     lines = enabled_lines(read_mapping_csv(spark, args.mapping), on.warehouse.database)
-    maintenance.offboard(on.warehouse, assign_tables(lines, on.tables), args.tenant)
+    for path in maintenance.offboard(on.warehouse, assign_tables(lines, on.tables), args.tenant).paths_to_purge:
+        print(path)
 
 
 def _unused_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +109,8 @@ def _unused_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flatten_physicians(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append physicians with their facility to a reporting table of the Spark catalog."""
-    reporting.flatten_physicians(spark, args.job_name, args.physicians, args.facilities, args.target)
+    keys = dict(args.on or FACILITY_LINK)
+    reporting.flatten_physicians(spark, args.job_name, args.physicians, args.facilities, args.target, keys)
 
 
 def _list_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,8 +129,16 @@ def _settings(args: argparse.Namespace) -> Settings:
     return replace(settings, database=args.database) if args.database else settings
 
 
-def _print_loads(report: DataFrame) -> None:
-    report.orderBy(*replication.LOAD_KEY).show(MAX_CONTROL_ROWS, truncate=False)
+def _print_loads(on: _Context, report: DataFrame) -> None:
+    totals = report.groupBy("source_view", "load_method").agg(F.count("*"), F.sum("rows_extracted"), F.max("target"))
+    for view, method, tenants, rows, target in collect_control(totals.orderBy("source_view"), "tables"):
+        print(f"{view} ({method}): {rows} rows of {tenants} tenants" + (f", into {target}" if target else ""))
+    print(f"Every load is logged in {on.warehouse.load_log().path}")
+
+
+def _column_pair(text: str) -> tuple[str, str]:
+    physician_column, facility_column = text.split("=")
+    return physician_column, facility_column
 
 
 def _catalog_name(text: str) -> reporting.CatalogName:
@@ -166,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     flatten.add_argument("--job-name", required=True)
     for table in ("--physicians", "--facilities", "--target"):
         flatten.add_argument(table, required=True, type=_catalog_name, metavar="DATABASE.TABLE")
+    flatten.add_argument("--on", nargs="+", type=_column_pair, help="join keys (default: tenant=tenant facility_id=id)")
     command(_list_jobs)
     run_job = command(_run_job)
     run_job.add_argument("job", choices=all_jobs(), metavar="JOB")

@@ -86,13 +86,17 @@ class Clinic:
         return {(table.schema, table.name): table for table in self.catalog}[SCHEMA_OF[source_name], source_name]
 
     def new_warehouse(
-        self, landed: Iterable[str] = (), marks: bool = False, describe: Callable[[str], TableSpec] | None = None
+        self,
+        landed: Iterable[str] = (),
+        marks: bool = False,
+        describe: Callable[[str], TableSpec] | None = None,
+        named: bool = False,
     ) -> Warehouse:
         """A warehouse that starts with what earlier loads left: the named landed tables, and the marks.
 
         The landed tables keep their types, or take those that ``describe`` gives for their name.
         """
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), DATABASE)
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), DATABASE, named=named)
 
         def adopt_landing(name: str) -> None:
             table = (describe or self.table)(name)
@@ -122,9 +126,11 @@ def seen_by_each_load(rows: DataFrame, times: Sequence[datetime] = LOAD_TIMES) -
     return [rows.where(between(rows, "committed_at", None, time)) for time in (*times, None)]
 
 
-def committed_between_loads(rows: DataFrame, times: Sequence[datetime] = LOAD_TIMES) -> list[DataFrame]:
+def committed_between_loads(
+    rows: DataFrame, times: Sequence[datetime] = LOAD_TIMES, column: str = "committed_at"
+) -> list[DataFrame]:
     """All rows, in the batches that the times cut them into. A row at a cut goes to the later batch."""
-    return [rows.where(between(rows, "committed_at", *span)) for span in pairwise((None, *times, None))]
+    return [rows.where(between(rows, column, *span)) for span in pairwise((None, *times, None))]
 
 
 def key_first(rows: DataFrame) -> DataFrame:

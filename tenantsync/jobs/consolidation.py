@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantsync.jobs.clinic import DATABASE, DEFAULT_TARGET, UUID_COLUMNS, Clinic
+from tenantsync.jobs.clinic import DATABASE, DEFAULT_TARGET, Clinic
 from tenantsync.operators import consolidate
 from tenantsync.operators.columns import binary_to_hex
 from tenantsync.operators.extract import landing_rows
@@ -109,12 +109,15 @@ def offboard_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     table = clinic.table("landed_procedure_code")
     landed, tenants = warehouse.landing(table).read(), warehouse.landing(table).partitions()
     warehouse.consolidated(DEFAULT_TARGET, table).refresh(landed)
-    held = maintenance.offboard(warehouse, [Assignment(table, tenants, tenants, DEFAULT_TARGET)], LEAVING_TENANT)[table]
+    assignment = Assignment(table, tenants, tenants, DEFAULT_TARGET)
+    held = maintenance.offboard(warehouse, [assignment], LEAVING_TENANT).held_rows[table]
     outcome = F.expr("if(other_tenants = 0, 'removed', 'kept')")
     return binary_to_hex(held.withColumn("outcome", outcome), table.uuid_columns)
 
 
 def distinct_landed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The union of all tenants' landed patients, as a query rather than a stored table."""
-    keys = UUID_COLUMNS["patient"]
-    return binary_to_hex(consolidate.union_tenants(Clinic(spark, data_dir).rows("landed_patient"), keys), keys)
+    """The union of all tenants' landed patients. Rows with a malformed UUID are quarantined."""
+    clinic = Clinic(spark, data_dir)
+    consolidated = clinic.new_warehouse().consolidated(DEFAULT_TARGET, clinic.table("landed_patient"))
+    consolidated.refresh(clinic.rows("landed_patient"))
+    return consolidated.read_as_text()

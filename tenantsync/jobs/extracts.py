@@ -1,4 +1,4 @@
-"""Jobs that read, filter and clean source tables without storing anything."""
+"""Jobs that read, filter and clean source tables without landing them."""
 
 from __future__ import annotations
 
@@ -93,10 +93,12 @@ def cleaned_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def physician_binary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup from each physician's id at the source to the 16-byte keys of consolidated tables, in hex.
 
-    Physicians with a malformed UUID are never consolidated, so they have no entry.
+    Physicians with a malformed UUID have no such key, and are quarantined.
     """
-    keys = UUID_COLUMNS["physician"]
-    physicians = Clinic(spark, data_dir).rows("physician").where(has_usable_uuids(keys))
+    clinic, keys = Clinic(spark, data_dir), UUID_COLUMNS["physician"]
+    rejected = clinic.rows("physician").where(~has_usable_uuids(keys))
+    clinic.new_warehouse().derived("physician_key_quarantine").overwrite(rejected)
+    physicians = clinic.rows("physician").where(has_usable_uuids(keys))
     converted = columns.uuid_to_binary(physicians.selectExpr(TENANT, "id AS source_id", *keys), keys)
     return columns.binary_to_hex(converted, keys)
 

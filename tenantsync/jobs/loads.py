@@ -8,19 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
-from tenantsync.jobs.clinic import TABLES_WITH_CURSOR, Clinic, committed_between_loads, key_first, seen_by_each_load
+from tenantsync.jobs.clinic import (
+    EXPORTED_AT,
+    LOAD_TIMES,
+    TABLES_WITH_CURSOR,
+    Clinic,
+    committed_between_loads,
+    key_first,
+    seen_by_each_load,
+)
 from tenantsync.operators.extract import landing_rows, list_tenants
 from tenantsync.operators.joins import union_all
 from tenantsync.operators.marks import marks_reached, read_marks
 from tenantsync.plans import loading
 from tenantsync.plans.append_only import catch_up, sync_with_lookback
+from tenantsync.plans.change_feeds import merge_feed
 from tenantsync.runtime import control_frame
+from tenantsync.sources.catalog import TableSpec
 from tenantsync.warehouse import BatchId
 
 PAUSED_TENANTS = {"brelwick"}
 LOOKBACK = timedelta(hours=72)
 CATCH_UP_ROUNDS = 8
-ROUNDS_PER_READ = 4
 
 
 def sync_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +68,16 @@ def merge_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_first(warehouse.landing(table).read())
 
 
+def merge_with_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the patients' versions and deletes month by month as received; a late version never revives a key."""
+    clinic = Clinic(spark, data_dir)
+    warehouse, changes = clinic.new_warehouse(), clinic.rows("patient_change")
+    table = TableSpec.of(changes.drop("deleted", "received_at"), "care", "patient").keyed_by(["id"])
+    for batch in committed_between_loads(changes, (*LOAD_TIMES, EXPORTED_AT), "received_at"):
+        merge_feed(warehouse, table, batch.drop("received_at"), ["committed_at", "change_id"], "deleted")
+    return key_first(warehouse.landing(table).read())
+
+
 def rebuild_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-create and fill each tenant's facility table, in the landing types that the catalog dictates."""
     clinic = Clinic(spark, data_dir)
@@ -93,7 +112,7 @@ def catch_up_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog of observations in eight bounded rounds, and report each tenant's rounds."""
     clinic = Clinic(spark, data_dir)
     warehouse, table = clinic.new_warehouse(marks=True), clinic.table("observation")
-    rounds = catch_up(warehouse, table, clinic.rows("observation"), CATCH_UP_ROUNDS, ROUNDS_PER_READ)
+    rounds = catch_up(warehouse, table, clinic.rows("observation"), CATCH_UP_ROUNDS)
     entries = [
         (load.tenant, number, load.old_mark, load.new_mark, load.rows_extracted)
         for number, loads in enumerate(rounds, start=1)

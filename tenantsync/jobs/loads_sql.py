@@ -93,3 +93,11 @@ MERGED_PATIENTS = f"SELECT * FROM {patients_merged_with('patient')}"
 SYNCED_ENCOUNTERS = f"""
     SELECT * FROM {encounters_as_landed(newest_encounters(pending("care", "encounter", "updated_at")))}
 """
+
+MERGE_WITH_TOMBSTONES = f"""
+    WITH newest AS (
+        FROM patient_change
+        QUALIFY row_number() OVER (PARTITION BY tenant, id ORDER BY committed_at DESC, change_id DESC) = 1)
+    SELECT tenant, id, change_id::VARCHAR AS change_id, landed.* EXCLUDE (tenant, id), committed_at
+    FROM {patients_as_landed("newest")} landed JOIN newest USING (tenant, id) WHERE NOT deleted
+"""

@@ -7,14 +7,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantsync.jobs import audits, consolidation, estimates, extracts, loads, recovery, replication, reports, streams
+from tenantsync.jobs import (
+    audits,
+    consolidation,
+    estimates,
+    extracts,
+    loads,
+    publishing,
+    recovery,
+    replication,
+    reports,
+    streams,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules is a job."""
-    modules = (extracts, loads, replication, consolidation, recovery, audits, reports, streams, estimates)
+    modules = (extracts, loads, replication, consolidation, publishing, recovery, audits, reports, streams, estimates)
     return {
         name: job
         for module in modules

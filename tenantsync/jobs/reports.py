@@ -40,7 +40,7 @@ PATIENT_ROSTER_MAPPING = [
 def physician_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every physician who has a facility to a new, empty reporting table of seven text columns."""
     database = Clinic(spark, data_dir).new_database("physician", "facility")
-    columns = ", ".join(f"{name} STRING" for name in FLAT_COLUMNS.values())
+    columns = ", ".join(f"{name} STRING" for name in FLAT_COLUMNS)
     spark.sql(f"CREATE TABLE {database}.physician_flat ({columns}) USING parquet")
     target = (database, "physician_flat")
     flatten_physicians(spark, "physician_flatten", (database, "physician"), (database, "facility"), target)

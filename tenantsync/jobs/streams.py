@@ -12,6 +12,7 @@ from tenantsync.jobs.clinic import DEFAULT_TARGET, Clinic, key_first
 from tenantsync.streaming import landing, monitors
 from tenantsync.streaming.parent_wait import ParentWait
 from tenantsync.streaming.replay import replay
+from tenantsync.warehouse import StoredTable
 
 RESTART_AFTER = 2
 LATE_AFTER = timedelta(hours=1)
@@ -23,7 +24,7 @@ def stream_append_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each observation exactly once, despite repeated deliveries, late rows and a restart."""
     clinic = Clinic(spark, data_dir)
     warehouse, table = clinic.new_warehouse(), clinic.table("observation")
-    start = partial(landing.start_appending, warehouse, table, "committed_at")
+    start = partial(landing.start_appending, warehouse, table)
     replay([clinic.rows("observation")], start, restart_after=RESTART_AFTER)
     return warehouse.landing(table).read()
 
@@ -59,12 +60,12 @@ def stream_physician_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each tenant's arriving observations per hour of creation, with those over an hour late."""
-    clinic = Clinic(spark, data_dir)
+    clinic = Clinic(monitors.monitor_session(spark), data_dir)
     warehouse = clinic.new_warehouse()
     counts = warehouse.derived("hourly_load")
     start = partial(monitors.start_load_monitor, counts, warehouse.checkpoint("hourly_load"), LATE_AFTER)
     replay([clinic.rows("observation").select(TENANT, "created_at", "committed_at")], start)
-    return counts.read()
+    return StoredTable(spark, counts.path).read()
 
 
 def stream_feed_spells(spark: SparkSession, data_dir: str) -> DataFrame:

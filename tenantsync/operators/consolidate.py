@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tenantsync import TENANT
 from tenantsync.functions.text import names_where
 from tenantsync.functions.uuids import is_uuid, uuid_bytes
+from tenantsync.operators.columns import uuid_to_binary
 from tenantsync.operators.extract import of_tenants
 from tenantsync.operators.joins import join_by_key
 from tenantsync.sources.catalog import TableSpec
@@ -46,8 +47,13 @@ def keeps_repeats(tenants: Collection[str] | None) -> bool:
 def union_tenants(
     landed: DataFrame, uuid_columns: Collection[str] = (), tenants: Collection[str] | None = None
 ) -> DataFrame:
-    """The usable rows of the listed tenants, or of all, without the tenant; distinct unless :func:`keeps_repeats`."""
-    rows = usable_rows(of_tenants(landed, tenants), uuid_columns).drop(TENANT)
+    """The rows of the listed tenants, or of all, without the tenant; distinct unless :func:`keeps_repeats`.
+
+    UUIDs become 16 bytes, and a malformed one fails the job. ``ConsolidatedTable`` quarantines such rows first.
+    """
+    if tenants is not None and not tenants:
+        raise ValueError("There are no tenants to unite")
+    rows = uuid_to_binary(of_tenants(landed, tenants), uuid_columns).drop(TENANT)
     return rows if keeps_repeats(tenants) else rows.distinct()
 
 

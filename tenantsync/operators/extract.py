@@ -13,7 +13,7 @@ from tenantsync import TENANT
 from tenantsync.functions.text import identifier_sql, string_sql
 from tenantsync.functions.timestamps import timestamp_sql
 from tenantsync.operators.columns import conform_types, nested_to_json, replace_future_dates
-from tenantsync.operators.marks import Marks, after_marks, read_marks
+from tenantsync.operators.marks import STATUS_MARK, Marks, after_marks, cursor_time, read_marks
 from tenantsync.runtime import collect_control
 from tenantsync.sources.catalog import CREATED_AT, UPDATED_AT, LoadMethod, TableSpec
 
@@ -42,15 +42,16 @@ def between(rows: DataFrame, column: str, start: datetime | None, end: datetime
     return F.expr(" AND ".join(tests) or "true")
 
 
-def extract_full(rows: DataFrame, table: TableSpec) -> DataFrame:
+def extract_full(rows: DataFrame, table: TableSpec, carried: Collection[str] = ()) -> DataFrame:
     """Every row, cleaned: metric arrays become JSON and impossible birth dates the sentinel.
 
-    Columns come in catalog order after the tenant, and all others keep their type.
+    Columns come in catalog order after the tenant, and all others keep their type. ``carried`` names further
+    columns that aren't the table's but go along.
     """
-    table.check(rows)
+    table.check(rows.drop(*carried) if carried else rows)
     as_json = [column.name for column in table.columns if column.is_metric_array]
     birth_dates = [name for name in table.column_names if name == BIRTH_DATE and name not in as_json]
-    ordered = rows.select(TENANT, *table.column_names)
+    ordered = rows.select(TENANT, *table.column_names, *carried)
     return replace_future_dates(nested_to_json(ordered, as_json), birth_dates)
 
 
@@ -73,11 +74,28 @@ def extract(rows: DataFrame, table: TableSpec, marks: Marks) -> DataFrame:
     return extract_full(rows, table)
 
 
-def offer_view(rows: DataFrame, table: TableSpec, status: DataFrame | None = None) -> DataFrame:
-    """Register the extract, by the marks as they are now, as the view ``<schema>_<table>_vw``."""
-    marks = read_marks(status, table) if status is not None and table.cursor else {}
-    extract(rows, table, marks).createOrReplaceTempView(table.view_name)
-    return rows.sparkSession.table(table.view_name)
+def offer_view(rows: DataFrame, table: TableSpec, status: DataFrame | str | None = None) -> DataFrame:
+    """Register the extract as the view ``<schema>_<table>_vw``.
+
+    If ``status`` is the name of a table or view, every reading by name looks up the marks of that moment. A
+    DataFrame is a fixed state of the marks; they are then written into the view's filter and reach the scan.
+    """
+    spark = rows.sparkSession
+    if isinstance(status, str) and table.cursor:
+        cleaned = extract_full(rows, table).withColumn("_cursor", cursor_time(rows, table.cursor))
+        cleaned.createOrReplaceTempView(source := identifier_sql(f"{table.view_name}_source"))
+        spark.sql(
+            f"""CREATE OR REPLACE TEMPORARY VIEW {identifier_sql(table.view_name)} AS
+                SELECT * EXCEPT (_cursor, _mark) FROM {source} LEFT JOIN (
+                    SELECT {TENANT}, if(count(*) > 1, raise_error('Repeated status keys'), max({STATUS_MARK})) AS _mark
+                    FROM {status} WHERE schema_name = {string_sql(table.schema)}
+                    AND table_name = {string_sql(table.name)} GROUP BY {TENANT}) USING ({TENANT})
+                WHERE _mark IS NULL OR _cursor > _mark"""
+        )
+    else:
+        marks = read_marks(status, table) if status is not None and table.cursor else {}
+        extract(rows, table, marks).createOrReplaceTempView(table.view_name)
+    return spark.table(table.view_name)
 
 
 def landing_rows(rows: DataFrame, table: TableSpec, marks: Marks | None = None) -> DataFrame:

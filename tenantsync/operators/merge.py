@@ -12,6 +12,7 @@ from tenantsync.functions.text import identifier_sql
 from tenantsync.operators.joins import join_by_key
 
 ACTION = "action"
+DEFENDS = "_defends"
 
 
 def _rank(order: Sequence[Column]) -> Column:
@@ -36,13 +37,23 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], order: S
     change. Other rows pass untouched, repeats included. The table is only joined to subsets of the changes,
     so it isn't shuffled at all when Spark finds the changes small enough to broadcast.
     """
-    challengers = changes.groupBy(*keys).agg(F.max(_rank(order)).alias("_challenger"))
-    defended = join_by_key(current, challengers, keys, "inner").where(_rank(order) > F.col("_challenger"))
-    won = challengers.join(defended.select(*keys).distinct(), list(keys), "left_anti").select(*keys)
+    won = undefended(changes.select(*keys).distinct(), challenged_rows(current, changes, keys, order), keys)
     winners = join_by_key(newest_versions(changes, keys, order), won, keys, "left_semi")
     return join_by_key(current, won, keys, "left_anti").unionByName(winners)
 
 
+def challenged_rows(current: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The current rows of the changed keys. DEFENDS tells whether a row is newer than all its key's changes."""
+    challengers = changes.groupBy(*keys).agg(F.max(_rank(order)).alias("_challenger"))
+    met = join_by_key(current, challengers, keys, "inner")
+    return met.withColumn(DEFENDS, _rank(order) > F.col("_challenger")).drop("_challenger")
+
+
+def undefended(rows: DataFrame, challenged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the keys that none of the :func:`challenged_rows` defends, and that a merge thus changes."""
+    return rows.join(challenged.where(DEFENDS).select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+
+
 def compare_by_key(earlier: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each key of two keyed tables ``inserted``, ``deleted``, ``updated`` or ``unchanged``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,33 +17,38 @@ from tenantsync.runtime import materialize
 PHYSICIAN_KEY = (TENANT, "id")
 FACILITY_LINK = {TENANT: TENANT, "facility_id": "id"}
 
-# The columns of the flat physician table, in order, by their source column. All are text.
-FLAT_COLUMNS = {
-    "ehr_id": "ehr_id",
-    "npi": "npi",
-    "description": "facility_description",
-    "last_name": "last_name",
-    "middle_name": "middle_name",
-    "code": "facility_code",
-    "first_name": "first_name",
-}
-FLAT_MAPPING = [ColumnMapping(source, "string", target, "string") for source, target in FLAT_COLUMNS.items()]
+# The columns of the flat physician table, in order. All are text.
+FLAT_COLUMNS = ("ehr_id", "npi", "facility_description", "last_name", "middle_name", "facility_code", "first_name")
+FLAT_MAPPING = [ColumnMapping(name, "string", name, "string") for name in FLAT_COLUMNS]
 KEYED_FLAT_MAPPING = [*(ColumnMapping(name, "string", name, "string") for name in PHYSICIAN_KEY), *FLAT_MAPPING]
 
 
+def with_facility(
+    physicians: DataFrame, facilities: DataFrame, on: Mapping[str, str] = FACILITY_LINK, how: str = "inner"
+) -> DataFrame:
+    """Add ``facility_code``, ``facility_description`` and ``has_facility``, whatever else either side has.
+
+    ``on`` maps columns of the physicians to columns of the facilities.
+    """
+    added = {"facility_code": F.col("code"), "facility_description": F.col("description"), "has_facility": F.lit(True)}
+    keys = {f"_facility_{name}": F.col(name) for name in on.values()}
+    narrow = facilities.select(*(column.alias(name) for name, column in (keys | added).items()))
+    return join_dimension(physicians.drop(*added), narrow, dict(zip(on, keys, strict=True)), how).drop(*keys)
+
+
 def keyed_flat_rows(physicians: DataFrame, facilities: DataFrame) -> DataFrame:
     """The flat row of each physician who has a facility, led by the physician's key."""
-    return apply_mapping(join_dimension(physicians, facilities, FACILITY_LINK), KEYED_FLAT_MAPPING)
+    return apply_mapping(with_facility(physicians, facilities), KEYED_FLAT_MAPPING)
 
 
 def record_problems(physicians: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every physician with the facility, if any, and what would spoil the record in the flat table."""
     numbered = physicians.where("ehr_id <> ''").groupBy(TENANT, "ehr_id")
     shared = numbered.agg(F.count("*").alias("sharers")).where("sharers > 1")
-    joined = join_dimension(join_by_key(physicians, shared, [TENANT, "ehr_id"]), facilities, FACILITY_LINK, "left")
+    joined = with_facility(join_by_key(physicians, shared, [TENANT, "ehr_id"]), facilities, how="left")
     problems = {
         "no_facility": F.expr("facility_id IS NULL"),
-        "unknown_facility": F.expr("facility_id IS NOT NULL AND dim_id IS NULL"),
+        "unknown_facility": F.expr("facility_id IS NOT NULL AND has_facility IS NULL"),
         "bad_npi": ~is_valid_npi(F.col("npi")),
         "no_name": F.expr("(trim(last_name) <> '' AND trim(first_name) <> '') IS NOT TRUE"),
         "shared_ehr_id": F.expr("sharers IS NOT NULL"),
@@ -50,8 +57,8 @@ def record_problems(physicians: DataFrame, facilities: DataFrame) -> DataFrame:
         *PHYSICIAN_KEY,
         "npi",
         "facility_id",
-        F.col("code").alias("facility_code"),
-        F.col("description").alias("facility_description"),
+        "facility_code",
+        "facility_description",
         names_where(problems).alias("problems"),
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
 from datetime import timedelta
 from itertools import zip_longest
 
@@ -15,10 +14,10 @@ from tenantsync.operators.extract import landing_rows
 from tenantsync.operators.joins import not_yet_in
 from tenantsync.operators.marks import Marks, after_marks, cursor_time, marks_reached, not_after_marks
 from tenantsync.operators.ordered import Ordering
-from tenantsync.plans.loading import Load, load_append, publish_in_place_of, store_marks, with_delete_flag
+from tenantsync.plans.loading import Load, append_pending, load_append, store_marks
 from tenantsync.runtime import MAX_CONTROL_ROWS, collect_control, control_frame, materialize
 from tenantsync.sources.catalog import TableSpec
-from tenantsync.warehouse import Batch, StoredTable, Warehouse
+from tenantsync.warehouse import Warehouse
 
 _LOOKAHEAD_ROWS = 32
 
@@ -41,36 +40,22 @@ def sync_with_lookback(
     return landing.version
 
 
-def catch_up(
-    warehouse: Warehouse, table: TableSpec, source_rows: DataFrame, rounds: int, rounds_per_read: int = 1
-) -> list[list[Load]]:
+def catch_up(warehouse: Warehouse, table: TableSpec, source_rows: DataFrame, rounds: int) -> list[list[Load]]:
     """Load each tenant's backlog in at most ``rounds`` batches of about equal size, oldest rows first.
 
-    Marks are stored after each batch. Rows that share a cursor value always go together, since the strict
-    mark would lose those left behind. Null cursors are not loaded.
-
-    An interruption costs one read of the source. Raise ``rounds_per_read`` for a source that can't skip rows
-    by cursor, and would otherwise be scanned in full for every batch.
+    Each batch is a write of its own, and its counts and marks are taken from the rows written. Rows that share a
+    cursor value always go together, since the strict mark would lose those left behind. Null cursors are not loaded.
     """
-    landing, marks, cursor = warehouse.landing(table), warehouse.status.marks(table), table.cursor
-
-    def backlog(rows: DataFrame) -> DataFrame:
-        return after_marks(rows.where(F.isnotnull(cursor)), cursor, marks)
-
-    def outside_backlog(rows: DataFrame) -> DataFrame:
-        return not_after_marks(rows.where(F.isnotnull(cursor)), cursor, marks).union(rows.where(F.isnull(cursor)))
-
-    plan = plan_rounds(backlog(source_rows), cursor, marks, rounds)
-    for first in range(0, len(plan), rounds_per_read):
-        read_together = plan[first : first + rounds_per_read]
-        written = _write_rounds(landing, table, source_rows, read_together)
-        for offset, loads in enumerate(read_together):
-            if first + offset == 0:
-                publish_in_place_of(landing, table, written.split_off(offset), backlog, outside_backlog)
-            else:
-                landing.publish(written.split_off(offset))
-            store_marks(warehouse, table, loads)
-    return plan
+    landing, marks, cursor = warehouse.landing(table), dict(warehouse.status.marks(table)), table.cursor
+    dated, done = source_rows.where(F.isnotnull(cursor)), []
+    for planned in plan_rounds(after_marks(dated, cursor, marks), cursor, marks, rounds):
+        ends = {load.tenant: load.new_mark for load in planned}
+        taken = not_after_marks(after_marks(dated, cursor, marks), cursor, ends)
+        loads = append_pending(landing_rows(taken, table), landing, table, marks)
+        store_marks(warehouse, table, loads)
+        marks |= {load.tenant: load.new_mark for load in loads}
+        done.append(loads)
+    return done
 
 
 def plan_rounds(backlog: DataFrame, cursor: str, marks: Marks, rounds: int) -> list[list[Load]]:
@@ -98,19 +83,3 @@ def plan_rounds(backlog: DataFrame, cursor: str, marks: Marks, rounds: int) -> l
                 planned[tenant].append(Load(tenant, reached.get(tenant), through - loaded[tenant], at))
                 loaded[tenant], reached[tenant] = through, at
     return [[load for load in loads if load] for loads in zip_longest(*planned.values())]
-
-
-def _write_rounds(
-    landing: StoredTable, table: TableSpec, source_rows: DataFrame, rounds: Sequence[Sequence[Load]]
-) -> Batch:
-    """Extract consecutive rounds in one read, into a batch that is split by their offset in ``rounds``."""
-    cursor = table.cursor
-    starts = {load.tenant: load.old_mark for load in rounds[0] if load.old_mark}
-    ends = {load.tenant: load.new_mark for loads in rounds for load in loads}
-    taken = not_after_marks(after_marks(source_rows.where(F.isnotnull(cursor)), cursor, starts), cursor, ends)
-    rows = with_delete_flag(landing_rows(taken, table), landing)
-    spans = [(load.tenant, n, load.old_mark, load.new_mark) for n, loads in enumerate(rounds) for load in loads]
-    columns = f"{TENANT} string, _offset int, _after timestamp_ntz, _through timestamp_ntz"
-    assigned = rows.join(F.broadcast(control_frame(rows.sparkSession, spans, columns)), TENANT)
-    assigned = assigned.where(f"(_after IS NULL OR {cursor} > _after) AND {cursor} <= _through")
-    return landing.write(assigned.drop("_after", "_through"), split_by="_offset")

@@ -6,25 +6,36 @@ from the clock. A run that stops in between extracts the same rows again, and ev
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
 from tenantsync.operators.extract import landing_rows, of_tenants
-from tenantsync.operators.marks import Marks, after_marks, cursor_time, not_after_marks
-from tenantsync.operators.merge import newest_versions, upsert
+from tenantsync.operators.joins import join_by_key
+from tenantsync.operators.marks import Marks, after_marks, cursor_time
+from tenantsync.operators.merge import DEFENDS, challenged_rows, newest_versions, undefended
 from tenantsync.operators.reconcile import DELETED
-from tenantsync.runtime import collect_control
+from tenantsync.runtime import collect_control, materialize
 from tenantsync.sources.catalog import LoadMethod, TableSpec
-from tenantsync.warehouse import Batch, BatchId, Part, StoredTable, Warehouse
-from tenantsync.warehouse.table import RowFilter
-from tenantsync.warehouse.updates import having_keys, parts_holding
+from tenantsync.warehouse import Batch, BatchId, StoredTable, Warehouse
+from tenantsync.warehouse.table import POSITION
+
+# A landing version's note of a time, per tenant, that no landed row's cursor exceeds.
+_LANDED_THROUGH = "landed_through"
+
+
+class TenantError(ValueError):
+    """A load that was refused for the rows or landing tables of these tenants alone."""
+
+    def __init__(self, tenants: Collection[str], message: str):
+        super().__init__(message)
+        self.tenants = tenants
 
 
 class Load(NamedTuple):
@@ -71,13 +82,7 @@ def load_data(
     rows = landing_rows(after_marks(selected, table.cursor, marks, tenants=tenants), table)
     if table.method is LoadMethod.MERGE:
         return merge_batch(warehouse, table, rows, marks, listed)
-
-    batch = landing.write(with_delete_flag(rows, landing))
-    landed_before = {part.partition for part in landing.parts(batch.partitions)}
-    pending = partial(after_marks, cursor=table.cursor, marks=marks, tenants=landed_before)
-    settled = partial(not_after_marks, cursor=table.cursor, marks=marks)
-    publish_in_place_of(landing, table, batch, pending, settled, listed)
-    return _summarize(landing.read_batch(batch), table, marks, listed)
+    return append_pending(rows, landing, table, marks, listed)
 
 
 def store_marks(warehouse: Warehouse, table: TableSpec, loads: Collection[Load]) -> None:
@@ -133,44 +138,64 @@ def merge_batch(
 def load_merge(staged: DataFrame, landing: StoredTable, table: TableSpec, tenants: Collection[str]) -> None:
     """Upsert the staged rows, which belong to ``tenants``, so that the newest version of each key wins."""
     if tenants or not landing.exists:
-        batch, replaced = write_merge(staged, landing, table, tenants)
-        landing.publish(batch, retiring=replaced, replacing=_without_table(landing, tenants))
+        landing.publish(write_merge(staged, landing, table, tenants), replacing=_without_table(landing, tenants))
 
 
-def write_merge(
-    staged: DataFrame, landing: StoredTable, table: TableSpec, tenants: Collection[str]
-) -> tuple[Batch, list[Part]]:
-    """Write a merge's result, unpublished, and name the parts it replaces: those that hold a staged key."""
+def write_merge(staged: DataFrame, landing: StoredTable, table: TableSpec, tenants: Collection[str]) -> Batch:
+    """Write a merge's result, unpublished."""
     refuse_drift(landing, table, tenants)
-    keys, order = table.row_key, table.version_order()
-    touched = parts_holding(landing, having_keys(staged.select(*keys).distinct()), tenants)
-    changes = with_delete_flag(staged, landing)
-    if not touched:
-        return landing.write(newest_versions(changes, keys, order)), []
-    current = with_delete_flag(landing.read_parts(touched), landing)
-    return landing.write(upsert(current, changes, keys, order)), touched
+    return write_newest(with_delete_flag(staged, landing), landing, table.row_key, table.version_order(), tenants)
 
 
-def publish_in_place_of(
-    landing: StoredTable,
-    table: TableSpec,
-    batch: Batch,
-    pending: RowFilter,
-    settled: RowFilter,
-    tenants: Collection[str] = (),
-) -> None:
-    """Append a batch of pending rows, withdrawing any that an interrupted run has already landed.
+def write_newest(
+    changes: DataFrame,
+    stored: StoredTable,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    partitions: Collection[str] | None = None,
+    delete_marker: str | None = None,
+) -> Batch:
+    """Write the changes that beat the stored rows of their key, and the removal of those rows.
 
-    Normally there are none, and Parquet statistics show that without reading any rows.
+    Only the stored key and order columns are read, once, and no stored file is rewritten. A winning change for
+    which the column ``delete_marker`` is true removes its key's rows without taking their place.
     """
+    newest = newest_versions(changes, keys, order)
+    if delete_marker:
+        newest = newest.where(~F.col(delete_marker)).drop(delete_marker)
+    if not stored.parts(partitions):
+        return stored.write(newest)
+    met = challenged_rows(stored.locate(partitions), changes, keys, order)
+    challenged = materialize(met.select(*keys, DEFENDS, POSITION), "challenged-rows")
+    return stored.write_change(undefended(newest, challenged, keys), undefended(challenged, challenged, keys))
+
+
+def append_pending(
+    rows: DataFrame, landing: StoredTable, table: TableSpec, marks: Marks, tenants: Collection[str] = ()
+) -> list[Load]:
+    """Append rows that lie after the marks and are in landing form. The marks are reported but not stored.
+
+    An interrupted run, a backfill or a stream may have landed some of them already. Those copies are withdrawn,
+    and no other landed row is touched. After an ordinary load the version's notes show that there can be none,
+    so no landed file is opened.
+    """
+    batch = landing.write(with_delete_flag(rows, landing))
     refuse_drift(landing, table, batch.partitions)
-    unsettled = list(landing.find_files(pending, batch.partitions))
-    if unsettled:
-        survivors = landing.write(settled(landing.read_parts(unsettled)))
-        batch = Batch(batch.schema, batch.parts + survivors.parts)
+    loads = _summarize(landing.read_batch(batch), table, marks, tenants)
+    through = {tenant: datetime.fromisoformat(time) for tenant, time in landing.notes.get(_LANDED_THROUGH, {}).items()}
+    settled = {tenant for tenant, time in through.items() if tenant in marks and time <= marks[tenant]}
+    reached = {load.tenant: load.new_mark for load in loads if load.rows_extracted and load.new_mark}
+    if unsettled := {part.partition for part in landing.parts(batch.partitions - settled)}:
+        overlap = after_marks(landing.locate(unsettled), table.cursor, marks, tenants=unsettled)
+        if found := _summarize(overlap, table, reached, ()):
+            reached |= {load.tenant: load.new_mark for load in found if load.new_mark}
+            copies = _also_in(overlap, landing.read_batch(batch), table)
+            batch = batch._replace(removals=landing.write_removal(copies))
     created = _without_table(landing, tenants)
     if batch.parts or created or not landing.exists:
-        landing.publish(batch, retiring=unsettled, replacing=created)
+        times = {tenant: time.isoformat() for tenant, time in (through | reached).items()}
+        landing.publish(batch, replacing=created, notes={_LANDED_THROUGH: times})
+    return loads
 
 
 def drifted_tenants(landing: StoredTable, table: TableSpec) -> list[str]:
@@ -186,7 +211,7 @@ def drifted_tenants(landing: StoredTable, table: TableSpec) -> list[str]:
 
 def refuse_drift(landing: StoredTable, table: TableSpec, tenants: Collection[str]) -> None:
     if drifted := sorted(set(drifted_tenants(landing, table)) & set(tenants)):
-        raise ValueError(f"The landing tables of {drifted} no longer match {table}; reload them first")
+        raise TenantError(drifted, f"The landing tables of {drifted} no longer match {table}; reload them first")
 
 
 def with_delete_flag(rows: DataFrame, landing: StoredTable) -> DataFrame:
@@ -199,16 +224,24 @@ def _without_table(landing: StoredTable, tenants: Collection[str]) -> set[str]:
     return set(tenants) - set(landing.partitions())
 
 
+def _also_in(landed: DataFrame, arriving: DataFrame, table: TableSpec) -> DataFrame:
+    """The landed rows that arrive again. Rows are known by their key, or without one by all their values."""
+    keyless = reduce(or_, map(F.isnull, table.keys), F.lit(not table.keys))
+    values, identity = F.when(keyless, F.struct(*table.column_names)), [TENANT, *table.keys, "_values"]
+    again = arriving.withColumn("_values", values).select(*identity)
+    return join_by_key(landed.withColumn("_values", values), again, identity, "left_semi")
+
+
 def _summarize(
     written: DataFrame, table: TableSpec, marks: Marks, tenants: Collection[str], not_null: Collection[str] = ()
 ) -> list[Load]:
     greatest = F.max(cursor_time(written, table.cursor) if table.cursor else F.lit(None))
     keyless = F.count_if(reduce(or_, map(F.isnull, not_null), F.lit(False)))
     loads = {tenant: Load(tenant, marks.get(tenant), 0, marks.get(tenant)) for tenant in tenants}
-    per_tenant = written.groupBy(TENANT).agg(F.count("*"), greatest, keyless)
-    for tenant, rows, reached, without_key in collect_control(per_tenant, "tenants"):
-        if without_key:
-            raise ValueError(f"{without_key} rows of tenant {tenant} can't be merged into {table}: null key")
+    per_tenant = collect_control(written.groupBy(TENANT).agg(F.count("*"), greatest, keyless), "tenants")
+    if refused := sorted(tenant for tenant, _, _, without_key in per_tenant if without_key):
+        raise TenantError(refused, f"Rows of {refused} can't be merged into {table}: null key")
+    for tenant, rows, reached, _ in per_tenant:
         old_mark = marks.get(tenant)
         loads[tenant] = Load(tenant, old_mark, rows, max(filter(None, (old_mark, reached)), default=None))
     return [loads[tenant] for tenant in sorted(loads)]

@@ -6,12 +6,13 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
-from tenantsync.operators.extract import between, landing_rows, list_tenants, of_tenants
+from tenantsync.operators.extract import between, landing_rows, list_tenants, tenant_in
 from tenantsync.operators.reconcile import DELETED, flag_deleted
 from tenantsync.plans.loading import drifted_tenants, land_by_tenant, refuse_drift, with_delete_flag
 from tenantsync.runtime import collect_control
@@ -26,6 +27,13 @@ SMALL_FILE_BYTES = 32 * 1024 * 1024
 COMPACTED_FILE_BYTES = 128 * 1024 * 1024
 
 
+class Offboarding(NamedTuple):
+    """What ``ConsolidatedTable.retract`` reports for each consolidated table, and the paths left to be purged."""
+
+    held_rows: dict[TableSpec, DataFrame]
+    paths_to_purge: list[str]
+
+
 def backfill(
     warehouse: Warehouse,
     table: TableSpec,
@@ -74,39 +82,41 @@ def roll_back(warehouse: Warehouse, table: TableSpec) -> None:
     Marks go back first. Stopping in between then only means that some rows are extracted again.
     """
     landing = warehouse.landing(table)
-    if STATUS_VERSION not in landing.notes:
+    if not landing.can_roll_back:
         raise LookupError(f"The landing of {table} has no change to undo")
     warehouse.status.restore(table, landing.notes[STATUS_VERSION])
     landing.roll_back()
 
 
 def compact(warehouse: Warehouse, table: TableSpec, small_file_bytes: int = SMALL_FILE_BYTES) -> int:
-    """Rewrite each tenant's small files into few, and return how many were retired.
+    """Drop the rows that merges have replaced, and rewrite small files into few. Returns how many were retired.
 
-    The new files replace the old in one step, and only if every tenant's row count agrees. They are equal
-    ranges of tenant and cursor, so a large tenant is spread over many and later reads can skip by time.
+    The new files replace the small ones in one step, and only if every tenant's row count agrees. A tenant gets one
+    file, or as many equal ranges of the cursor as its bytes call for, so later reads can skip by time.
     """
     landing = warehouse.landing(table)
+    refuse_drift(landing, table, landing.partitions())
+    folded = landing.fold_removals()
     small = landing.find_files(lambda rows: rows.where(F.col(FILE_SIZE) < small_file_bytes))
     files_of = Counter(file.partition for file in small)
     scattered = [file for file in small if files_of[file.partition] > 1]
     if not scattered:
-        return 0
-    expected = Counter()
+        return folded
+    expected, sizes = Counter(), Counter()
     for file in scattered:
         expected[file.partition] += small[file]
-    refuse_drift(landing, table, expected)
-    by_size = math.ceil(sum(file.size for file in scattered) / COMPACTED_FILE_BYTES)
-    by_cores = min(warehouse.spark.sparkContext.defaultParallelism, (len(scattered) - len(expected)) // 2)
+        sizes[file.partition] += file.size
     order = [TENANT, table.cursor] if table.cursor else [TENANT]
-    numbered = landing.read_parts(scattered).withColumn("_among_ties", F.monotonically_increasing_id())
-    ranges = numbered.repartitionByRange(max(by_size, by_cores), *order, "_among_ties").drop("_among_ties")
+    is_large = tenant_in([tenant for tenant, size in sizes.items() if size > COMPACTED_FILE_BYTES])
+    place = F.when(is_large, F.struct(*order, F.monotonically_increasing_id()))
+    placed = landing.read_parts(scattered).withColumn("_place", place)
+    ranges = placed.repartitionByRange(math.ceil(sizes.total() / COMPACTED_FILE_BYTES), TENANT, "_place").drop("_place")
     batch = landing.write(ranges.sortWithinPartitions(*order))
     written = dict(collect_control(landing.read_batch(batch).groupBy(TENANT).count(), "tenants"))
     if written != expected:
         raise RuntimeError(f"Compacting {table} would change row counts from {dict(expected)} to {written}")
     landing.publish(batch, retiring=scattered)
-    return len(scattered)
+    return folded + len(scattered)
 
 
 def onboard(warehouse: Warehouse, table: TableSpec, target: Target, source_rows: DataFrame, tenant: str) -> None:
@@ -115,21 +125,30 @@ def onboard(warehouse: Warehouse, table: TableSpec, target: Target, source_rows:
     warehouse.consolidated(target, table).extend(warehouse.landing(table).read([tenant]))
 
 
-def offboard(warehouse: Warehouse, assignments: Iterable[Assignment], tenant: str) -> dict[TableSpec, DataFrame]:
-    """Take a tenant's marks, staged and landed rows, and the consolidated rows only it holds, out of use.
+def offboard(warehouse: Warehouse, assignments: Iterable[Assignment], tenant: str) -> Offboarding:
+    """Remove a tenant's marks, its staged and landed rows, and the consolidated rows that only it holds.
 
-    Its landing tables go last, as they tell which consolidated rows to remove. The files remain for the
-    retention job. Returns, for each consolidated table, what ``ConsolidatedTable.retract`` reports.
+    Its landing tables go last, as they tell which consolidated rows to remove. All these tables then give up their
+    earlier versions, so no rollback can bring the tenant back. No file is deleted here; the returned paths cover
+    every file with its rows, and may be purged at once.
     """
     warehouse.status.forget(tenant)
-    reports = {}
+    outcome = Offboarding({}, [])
     for assignment in assignments:
         table = assignment.table
-        landing, stage = warehouse.landing(table), warehouse.stage(table)
+        landing, shared = warehouse.landing(table), [warehouse.stage(table), warehouse.tombstones(table)]
+        holders = [landing, *shared]
         consolidated = assignment.target and warehouse.consolidated(assignment.target, table)
         if consolidated and consolidated.rows.exists:
-            reports[table] = consolidated.retract(landing.read({tenant, *assignment.consolidated_tenants}), tenant)
-        if stage.exists and not of_tenants(stage.read(), [tenant]).isEmpty():
-            stage.overwrite(stage.read().where(F.col(TENANT) != tenant))
+            landed = landing.read({tenant, *assignment.consolidated_tenants})
+            outcome.held_rows[table] = consolidated.retract(landed, tenant)
+            holders += [consolidated.rows, consolidated.quarantine, consolidated.changes]
+        for stored in shared:
+            if stored.exists:
+                stored.overwrite(stored.read().where(F.col(TENANT) != tenant))
         landing.drop(tenant)
-    return reports
+        for holder in holders:
+            if holder.exists:
+                holder.forget_history()
+                outcome.paths_to_purge.extend(holder.unused_paths())
+    return outcome

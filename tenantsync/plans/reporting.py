@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantsync.operators.columns import apply_mapping
-from tenantsync.operators.joins import join_dimension
+from tenantsync.operators.joins import join_by_key, join_dimension
 from tenantsync.operators.merge import ACTION, compare_by_key
 from tenantsync.operators.metrics import SUMMARY_KEY, combine_summaries, summarize_readings
-from tenantsync.operators.physicians import FACILITY_LINK, FLAT_MAPPING
-from tenantsync.runtime import materialize_measuring
+from tenantsync.operators.physicians import FACILITY_LINK, FLAT_MAPPING, with_facility
+from tenantsync.runtime import materialize, materialize_measuring, run_concurrently
+from tenantsync.sources.catalog import TableSpec
+from tenantsync.sources.mapping import Target
 from tenantsync.sources.tables import scan_table, write_table
-from tenantsync.warehouse import BatchId, StoredTable
+from tenantsync.warehouse import BatchId, StoredTable, Warehouse
 from tenantsync.warehouse.updates import delete_and_insert, rewrite
 
 CatalogName = tuple[str, str]
@@ -35,18 +38,56 @@ def denormalize(
 
 
 def flatten_physicians(
-    spark: SparkSession, job_name: str, physicians: CatalogName, facilities: CatalogName, target: CatalogName
+    spark: SparkSession,
+    job_name: str,
+    physicians: CatalogName,
+    facilities: CatalogName,
+    target: CatalogName,
+    on: Mapping[str, str] = FACILITY_LINK,
 ) -> None:
-    """Append the flat row of every physician who has a facility. Tables are (database, table) names."""
+    """Append the flat row of every physician who has a facility.
+
+    Tables are (database, table) names, and ``on`` maps columns of the physicians to columns of the facilities.
+    """
     context = spark.sparkContext
     earlier_name = context.getLocalProperty("spark.job.description")
     context.setJobDescription(job_name)
     try:
-        denormalize(scan_table(spark, *physicians), scan_table(spark, *facilities), FACILITY_LINK, FLAT_MAPPING, target)
+        joined = with_facility(scan_table(spark, *physicians), scan_table(spark, *facilities), on)
+        write_table(apply_mapping(joined, FLAT_MAPPING), *target)
     finally:
         context.setJobDescription(earlier_name)
 
 
+def flatten_consolidated(
+    warehouse: Warehouse,
+    target: Target,
+    physician: TableSpec,
+    facility: TableSpec,
+    on: Mapping[str, str],
+    flat: StoredTable,
+    unmatched: StoredTable,
+) -> None:
+    """Replace the flat physician table from the consolidated tables, first refreshing those that are stale.
+
+    Consolidated tables have no tenant, so a key may fit several facilities. Physicians with several, or with none,
+    go to ``unmatched``. If neither input has changed since the last request, nothing is written.
+    """
+    inputs = {table: warehouse.consolidated(target, table) for table in (physician, facility)}
+    refreshes = [partial(consolidated.follow, warehouse.landing(table)) for table, consolidated in inputs.items()]
+    run_concurrently(warehouse.spark, refreshes)
+    basis = {"inputs": {stored.rows.path: stored.rows.version for stored in inputs.values()}, "on": dict(on)}
+    if flat.notes == basis:
+        return
+    physicians, facilities, keys = inputs[physician].read(), inputs[facility].read(), list(on.values())
+    ambiguous = facilities.groupBy(*keys).count().where("count > 1")
+    unique = join_by_key(facilities, ambiguous, keys, "left_anti")
+    joined = materialize(with_facility(physicians, unique, on, "left"), "physicians-with-facility")
+    unmatched.overwrite(joined.where("has_facility IS NULL").select(*physicians.columns))
+    rows = apply_mapping(joined.where("has_facility"), FLAT_MAPPING)
+    flat.publish(flat.write(rows), dropping=flat.partitions(), notes=basis)
+
+
 def refresh_by_key(table: StoredTable, current: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make a keyed table equal ``current`` by inserts, updates and deletes; return every key's ``action``."""
     table.create(current.schema)

@@ -35,6 +35,7 @@ class Settings:
     source_folder: str | None = None
     catalog: str | None = None
     cluster_by_tenant: bool = False
+    publish_names: bool = False
     default_keys: list[str] = field(default_factory=list)
     tables: dict[str, TableSettings] = field(default_factory=dict)
     connections: dict[str, Connection] = field(default_factory=dict)
@@ -52,7 +53,7 @@ class Settings:
         return cls(**values, tables=tables, connections=connections)
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
-        return Warehouse(spark, self.warehouse, self.database, self.cluster_by_tenant)
+        return Warehouse(spark, self.warehouse, self.database, self.cluster_by_tenant, self.publish_names)
 
     def open_source(self, spark: SparkSession) -> Source:
         if self.connections:

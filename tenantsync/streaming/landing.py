@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenantsync.operators.columns import apply_mapping
 from tenantsync.operators.extract import landing_rows
-from tenantsync.operators.joins import join_dimension
-from tenantsync.operators.physicians import FACILITY_LINK, KEYED_FLAT_MAPPING
+from tenantsync.operators.physicians import KEYED_FLAT_MAPPING, with_facility
 from tenantsync.plans.loading import load_append, merge_batch
 from tenantsync.runtime import run_concurrently
 from tenantsync.sources.catalog import TableSpec
@@ -17,17 +16,13 @@ from tenantsync.warehouse import BatchId, ConsolidatedTable, StoredTable, Wareho
 from tenantsync.warehouse.updates import not_yet_stored
 
 
-def start_appending(warehouse: Warehouse, table: TableSpec, committed_at: str, feed: DataFrame) -> StreamingQuery:
-    """Append each key of an append-only feed once, however far apart its deliveries are.
-
-    A repeated delivery has the same, never null, ``committed_at`` as the first. So a batch needs checking
-    only against the landed rows of its own time span.
-    """
+def start_appending(warehouse: Warehouse, table: TableSpec, feed: DataFrame) -> StreamingQuery:
+    """Append each key of an append-only feed once, however far apart its deliveries are and however they differ."""
     landing, rows = warehouse.landing(table), landing_rows(feed, table)
     landing.create(rows.schema)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
-        load_append(not_yet_stored(landing, batch, table.row_key, committed_at), landing, table, batch_id)
+        load_append(not_yet_stored(landing, batch, table.row_key), landing, table, batch_id)
 
     return for_each_batch(rows, warehouse.checkpoint(f"append_{table.schema}_{table.name}"), write)
 
@@ -51,14 +46,13 @@ def start_flattening(
     facilities: DataFrame, flat: StoredTable, unmatched: StoredTable, checkpoint: str, physicians: DataFrame
 ) -> StreamingQuery:
     """Append each arriving physician either to the flat table or, lacking a facility, to ``unmatched``."""
-    needed = facilities.select(*FACILITY_LINK.values(), "code", "description")
-    joined = join_dimension(physicians, needed, FACILITY_LINK, "left")
+    joined = with_facility(physicians, facilities, how="left")
     flat.create(apply_mapping(joined, KEYED_FLAT_MAPPING).schema)
     unmatched.create(physicians.schema)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
-        paired = apply_mapping(batch.where("dim_id IS NOT NULL"), KEYED_FLAT_MAPPING)
-        alone = batch.where("dim_id IS NULL").select(*physicians.columns)
+        paired = apply_mapping(batch.where("has_facility"), KEYED_FLAT_MAPPING)
+        alone = batch.where("has_facility IS NULL").select(*physicians.columns)
         appends = [lambda: flat.append(paired, batch_id), lambda: unmatched.append(alone, batch_id)]
         run_concurrently(batch.sparkSession, appends)
 

@@ -4,20 +4,32 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantsync import TENANT
 from tenantsync.functions.timestamps import hour_start, period_number
 from tenantsync.operators.merge import newest_versions
-from tenantsync.streaming.feeds import for_each_batch, state_partitions
+from tenantsync.runtime import own_session
+from tenantsync.streaming.feeds import for_each_batch
 from tenantsync.warehouse import BatchId, StoredTable
 from tenantsync.warehouse.updates import rewrite
 
 _COUNT_STORES = 8
 
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session to read a load monitor's feed in, so that the stream gets few state stores.
+
+    A stream takes their number from the shuffle partitions, which are sized for whole tables. Each store writes
+    files in every batch, however little it holds.
+    """
+    session = own_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", _COUNT_STORES)
+    return session
+
+
 def start_load_monitor(counts: StoredTable, checkpoint: str, late_after: timedelta, feed: DataFrame) -> StreamingQuery:
     """Keep ``counts`` of a feed's rows per tenant and hour of ``created_at``, and of those committed late.
 
@@ -40,8 +52,7 @@ def start_load_monitor(counts: StoredTable, checkpoint: str, late_after: timedel
 
         rewrite(counts, changed.select(*keys), merge)
 
-    with state_partitions(feed.sparkSession, _COUNT_STORES):
-        return for_each_batch(hourly, checkpoint, write, output_mode="update")
+    return for_each_batch(hourly, checkpoint, write, output_mode="update")
 
 
 def start_spell_tracker(spells: StoredTable, checkpoint: str, gap: timedelta, feed: DataFrame) -> StreamingQuery:

@@ -13,7 +13,7 @@ from tenantsync import TENANT
 from tenantsync.operators.joins import join_by_key
 from tenantsync.streaming.feeds import for_each_batch
 from tenantsync.warehouse import BatchId, StoredTable, Warehouse
-from tenantsync.warehouse.updates import not_yet_stored, rewrite
+from tenantsync.warehouse.updates import not_yet_stored, read_around, rewrite
 
 READY, WAITED, ORPHAN = "ready", "waited", "orphan"
 
@@ -67,7 +67,7 @@ class ParentWait:
         def judge_with(stored: DataFrame) -> DataFrame:
             unsettled = stored.select(*arrived.columns)
             wanted = arrived.unionByName(unsettled).select(*parent_key).distinct()
-            known = earliest(self.parents.read().join(wanted, parent_key, "left_semi"))
+            known = earliest(read_around(self.parents, wanted, parent_key).join(wanted, parent_key, "left_semi"))
             children = not_yet_stored(self.outcomes, arrived, child_key).unionByName(unsettled)
             return self._judge(join_by_key(children, known, parent_key))
 

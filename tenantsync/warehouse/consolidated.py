@@ -17,7 +17,10 @@ from tenantsync.operators.reconcile import live_rows
 from tenantsync.runtime import materialize, run_concurrently
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.warehouse.table import StoredTable
-from tenantsync.warehouse.updates import delete_and_insert, not_yet_stored
+from tenantsync.warehouse.updates import delete_and_insert, having_keys, not_yet_stored, supersede
+
+# A version's note that the table is one tenant's, with that tenant's repeated rows.
+_REPEATS = "repeats"
 
 
 @dataclass(frozen=True)
@@ -51,28 +54,40 @@ class ConsolidatedTable:
 
     def refresh(self, landed: DataFrame, tenants: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Replace the table by the union of the listed tenants, or of all."""
+        notes = {_REPEATS: consolidate.keeps_repeats(tenants)} | (notes or {})
         self._store(self._united(landed, tenants), self._malformed(of_tenants(landed, tenants)), notes=notes)
 
     def extend(self, landed: DataFrame, keep_repeats: bool = False, notes: dict | None = None) -> None:
-        """Append the rows that the table doesn't hold yet, or all of them. Nothing stored is rewritten."""
+        """Append the rows that the table doesn't hold yet, or all of them.
+
+        Nothing stored is rewritten, unless the table has held one tenant's repeats and is now to be distinct.
+        """
         self.create(landed)
-        arriving = self._converted(landed).drop(TENANT)
+        if self.rows.notes.get(_REPEATS) and not keep_repeats:
+            self.rows.overwrite(self.read().distinct())
+        arriving, notes = self._converted(landed).drop(TENANT), {_REPEATS: keep_repeats} | (notes or {})
         added = arriving if keep_repeats else not_yet_stored(self.rows, arriving)
         self._store(added, not_yet_stored(self.quarantine, self._malformed(landed)), replace=False, notes=notes)
 
-    def follow(self, landing: StoredTable, tenants: Collection[str]) -> None:
+    def follow(self, landing: StoredTable, tenants: Collection[str] | None = None) -> None:
         """Reach the same rows as a :meth:`refresh` from the tenants' landing tables, with the least work.
 
-        If those have only been appended to since the last call, just the appended rows are consolidated.
+        Nothing is done if those are unchanged since the last call. After appends and merges, only the rows that
+        they added or replaced are written.
         """
-        basis = [landing.path, sorted(tenants), self.table.column_names, self.table.uuid_columns]
-        notes, earlier = {"basis": basis, "landing_version": landing.version}, self.rows.notes
-        parts = landing.parts(tenants)
-        followed = set(landing.parts(tenants, earlier["landing_version"])) if earlier.get("basis") == basis else None
-        if followed is None or not followed <= set(parts):
-            self.refresh(landing.read_parts(parts), tenants, notes)
-        elif appended := [part for part in parts if part not in followed]:
-            self.extend(landing.read_parts(appended), consolidate.keeps_repeats(tenants), notes)
+        basis = [landing.path, tenants and sorted(tenants), self.table.column_names, self.table.uuid_columns]
+        repeats, earlier = consolidate.keeps_repeats(tenants), self.rows.notes
+        notes = {"basis": basis, "landing_version": landing.version, _REPEATS: repeats}
+        changes = landing.changes_since(earlier["landing_version"], tenants) if earlier.get("basis") == basis else None
+        if changes is None:
+            self.refresh(landing.read(tenants), tenants, notes)
+            return
+        appended, removed = changes
+        if removed is not None:
+            changed = landing.read_parts(appended).unionByName(removed, allowMissingColumns=True)
+            self._recount(changed, landing.read(tenants), repeats, notes)
+        elif appended:
+            self.extend(landing.read_parts(appended), repeats, notes)
 
     def refresh_with_lineage(self, landed: DataFrame) -> None:
         """Replace the table by the distinct rows, each with the tenants that hold it."""
@@ -98,7 +113,8 @@ class ConsolidatedTable:
     def retract(self, landed: DataFrame, tenant: str) -> DataFrame:
         """Remove the rows that only this tenant holds, flagged as deleted or not, and its quarantined rows.
 
-        Returns every row that it held, with the number of ``other_tenants`` that still do.
+        The current files then hold none of them, nor any row that an earlier merge replaced, and the stored changes
+        are emptied. Returns every row that it held, with the number of ``other_tenants`` that still do.
         """
         leaving = F.col(TENANT) == tenant
         own = consolidate.align_columns(landed.where(leaving), self.table)
@@ -108,13 +124,24 @@ class ConsolidatedTable:
         still_rejected = self.quarantine.read().where(~leaving)
         writes = [lambda: delete_and_insert(self.rows, exclusive), lambda: self.quarantine.overwrite(still_rejected)]
         run_concurrently(self.rows.spark, writes)
+        self.rows.fold_removals()
+        if self.changes.exists:
+            self.changes.overwrite(self.changes.read().limit(0))
         return held
 
+    def _recount(self, changed: DataFrame, landed: DataFrame, keep_repeats: bool, notes: dict) -> None:
+        """Store each changed row as often as ``landed`` now calls for. Another tenant may still hold a replaced one."""
+        rejected, usable = self._malformed(changed).distinct(), self._converted(changed).drop(TENANT).distinct()
+        if not rejected.isEmpty():
+            supersede(self.quarantine, rejected, having_keys(rejected)(self._malformed(landed)))
+        held = having_keys(usable)(self._converted(landed).drop(TENANT))
+        supersede(self.rows, usable, held if keep_repeats else held.distinct(), notes)
+
     def _aligned(self, landed: DataFrame) -> DataFrame:
         return consolidate.align_columns(live_rows(landed, self.table), self.table)
 
     def _united(self, landed: DataFrame, tenants: Collection[str] | None = None) -> DataFrame:
-        return consolidate.union_tenants(self._aligned(landed), self.table.uuid_columns, tenants)
+        return consolidate.union_tenants(self._converted(of_tenants(landed, tenants)), tenants=tenants or None)
 
     def _converted(self, landed: DataFrame) -> DataFrame:
         return consolidate.usable_rows(self._aligned(landed), self.table.uuid_columns)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from tenantsync import TENANT
-from tenantsync.functions.text import identifier_sql
+from tenantsync.operators.marks import STATUS_SCHEMA
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.sources.mapping import Target
 from tenantsync.warehouse.consolidated import ConsolidatedTable
 from tenantsync.warehouse.files import Folder
+from tenantsync.warehouse.names import catalog_name, keep_named
 from tenantsync.warehouse.status import StatusTable
 from tenantsync.warehouse.table import StoredTable
 
 STATUS_VERSION = "status_version"
 
 # The status table is not among these: it is tiny, and a rollback needs its earlier versions.
-_PURGEABLE_AREAS = ("landing", "stage", "load_log", "consolidated", "quarantine", "changes", "derived")
+_PURGEABLE_AREAS = ("landing", "stage", "tombstones", "load_log", "consolidated", "quarantine", "changes", "derived")
 
 
 class Warehouse:
@@ -26,15 +29,24 @@ class Warehouse:
 
     Set ``cluster_by_tenant`` when there are hundreds of tenants. Landing then costs a shuffle, but writes a
     few full-sized files per tenant instead of one per tenant and task.
+
+    With ``named``, views in the Spark catalog give any session the current rows of the landing tables
+    (:meth:`landing_name`), the consolidated tables (:meth:`consolidated_name`) and the marks (``status_name``).
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str, cluster_by_tenant: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str, cluster_by_tenant: bool = False, named: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self._cluster_by_tenant = cluster_by_tenant
         self._tables: dict[str, StoredTable] = {}
-        self.status = StatusTable(self._table("status", database))
+        self._named = named
+        self.status_name = catalog_name(database, "processing_status")
+        self.status = StatusTable(self._table("status", database, name_of=lambda _: self.status_name))
+        if named:
+            self.status.stored.create(STATUS_SCHEMA)
 
     def landing(self, table: TableSpec) -> StoredTable:
         """The landing tables of a source table, one per tenant.
@@ -47,16 +59,21 @@ class Warehouse:
             self.database,
             table.schema,
             table.name,
+            name_of=partial(self.landing_name, table),
             partition_by=TENANT,
             annotate=lambda: {STATUS_VERSION: self.status.stored.version},
             cluster_writes=self._cluster_by_tenant,
         )
 
-    def offer_landing_view(self, table: TableSpec, tenant: str) -> str:
-        """Register one tenant's landing table, as it is now, for SQL; return the view's name."""
-        name = f"{self.database}_{tenant}_{table.schema}_{table.name}"
-        self.landing(table).read([tenant]).drop(TENANT).createOrReplaceTempView(identifier_sql(name))
-        return name
+    def landing_name(self, table: TableSpec, tenant: str) -> str:
+        return catalog_name(f"{self.database}_{tenant}_{table.schema}", table.name)
+
+    def consolidated_name(self, target: Target, table: TableSpec) -> str:
+        return catalog_name("_".join(target), table.name)
+
+    def tombstones(self, table: TableSpec) -> StoredTable:
+        """The latest delete of each key that a change feed has deleted."""
+        return self._table("tombstones", self.database, table.schema, table.name)
 
     def stage(self, table: TableSpec) -> StoredTable:
         """The batch of changes that is being merged into a table's landing, for all tenants together."""
@@ -68,8 +85,9 @@ class Warehouse:
 
     def consolidated(self, target: Target, table: TableSpec) -> ConsolidatedTable:
         """The union of the tenants, named ``<target database>.<target schema>.<table>``."""
-        areas = ("consolidated", "quarantine", "changes")
-        return ConsolidatedTable(*(self._table(area, *target, table.name) for area in areas), table)
+        rows = self._table("consolidated", *target, table.name, name_of=lambda _: self.consolidated_name(target, table))
+        quarantine, changes = (self._table(area, *target, table.name) for area in ("quarantine", "changes"))
+        return ConsolidatedTable(rows, quarantine, changes, table)
 
     def derived(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A table computed from the replicated data: a report, a summary or a model."""
@@ -91,10 +109,12 @@ class Warehouse:
                 folders += [f"{folder}/{name}" for name in root.entries(folder) if "=" not in name and "." not in name]
         return sorted(unused)
 
-    def _table(self, *names: str, **options) -> StoredTable:
+    def _table(self, *names: str, name_of: Callable[[str], str] | None = None, **options) -> StoredTable:
         path = self._path(*names)
         if path not in self._tables:
             self._tables[path] = StoredTable(self.spark, path, **options)
+            if self._named and name_of:
+                keep_named(self._tables[path], name_of)
         return self._tables[path]
 
     def _path(self, *names: str) -> str:

@@ -4,10 +4,14 @@ Spark can neither overwrite Parquet files that it is reading nor swap several fo
 goes to a new batch folder, and a small version file then says which folders make up the table::
 
     <table>/data/_batch=<id>/tenant=<name>/part-*.parquet
+    <table>/removed/<id>/part-*.parquet
     <table>/versions/000042.json
 
 Readers see one version or the next, a failed write leaves no trace in the table, and earlier versions stay
 readable. Nothing here deletes a file. A table has one writer at a time.
+
+Single rows are taken out by listing their positions under ``removed``, which readers anti-join. A change thus
+writes as many rows as it changes, however they are spread over the files.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
@@ -25,17 +29,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tenantsync.functions.text import identifier_sql, string_sql
 from tenantsync.operators.joins import union_all
-from tenantsync.runtime import collect_control, empty_frame
+from tenantsync.runtime import collect_control, empty_frame, run_concurrently
 from tenantsync.warehouse.files import Folder
-from tenantsync.warehouse.versions import Batch, BatchId, Part, Version, VersionLog
+from tenantsync.warehouse.versions import Batch, BatchId, Part, Removal, Version, VersionLog
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 FILE_SIZE = "_file_size"
-SEPARATE_SCAN_FROM_BYTES = 8 * 1024 * 1024
+POSITION = "_position"
+POSITION_SQL = "struct(xxhash64(substring_index(_metadata.file_path, '/_batch=', -1)) AS file, _metadata.row_index)"
+UNPARTITIONED = ""
 
 _BATCH = "_batch"
-_UNPARTITIONED = ""
+_POSITION_TYPE = "struct<file: bigint, row_index: bigint>"
 _MAX_FILES = 5_000_000
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
@@ -63,6 +69,7 @@ class StoredTable:
         self._log = VersionLog(self._folder)
         self._annotate = annotate
         self._cluster_writes = cluster_writes
+        self._watchers: list[Callable[[Version, Version], None]] = []
 
     @property
     def version(self) -> int:
@@ -76,6 +83,12 @@ class StoredTable:
     def notes(self) -> dict:
         return self._log.load().notes
 
+    def watch(self, on_change: Callable[[Version, Version], None]) -> None:
+        """Call a function with the state before and after every change through this object, and once at the start."""
+        self._watchers.append(on_change)
+        if self.exists:
+            on_change(Version(), self._log.load())
+
     def schemas(self) -> dict[str, StructType]:
         """The stored schema of each partition, empty ones included."""
         texts = self._log.load().partition_schemas
@@ -96,14 +109,39 @@ class StoredTable:
 
         Partitions with different schemas are united by column name, with null for a missing column.
         """
+        if version is not None and version < self._log.load().oldest:
+            raise LookupError(f"Version {version} of {self.path} has been given up")
         state = self._log.load(version)
         return self._scan(state, state.parts_of(partitions))
 
+    def locate(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, each with the POSITION by which :meth:`write_change` can remove it."""
+        if parts := self.parts(partitions):
+            return self._scan(self._log.load(), parts, [f"{POSITION_SQL} AS {POSITION}"])
+        return self.read(partitions).withColumn(POSITION, F.lit(None).cast(_POSITION_TYPE))
+
+    def changes_since(
+        self, version: int, partitions: Collection[str] | None = None
+    ) -> tuple[list[Part], DataFrame | None] | None:
+        """The parts added since a version, and those of its rows that were removed, if any.
+
+        None if files have been replaced since, so that the difference is unknown.
+        """
+        earlier, state = self._log.load(version), self._log.load()
+        before, now = earlier.parts_of(partitions), state.parts_of(partitions)
+        removed_before, removed_now = earlier.removal_folders(before), state.removal_folders(before)
+        if not (set(before) <= set(now) and removed_before <= removed_now):
+            return None
+        added = list(set(now) - set(before))
+        if removed_before == removed_now:
+            return added, None
+        return added, self._scan(earlier, before, only=self._positions(removed_now - removed_before))
+
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(self._log.load(), parts)
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        return self._scan(Version().adding(batch), batch.parts)
+        return self._scan(Version().adding(Batch(batch.schema, batch.parts)), batch.parts)
 
     def read_added(self, version: int) -> DataFrame:
         """The rows written for one version, which is how downstream jobs follow an append-only table."""
@@ -112,23 +150,23 @@ class StoredTable:
 
     def find_files(self, matching: RowFilter, partitions: Collection[str] | None = None) -> dict[Part, int]:
         """Count, per file, the rows that pass a filter. The filter may also use the column FILE_SIZE."""
+        return self._find_files(self._log.load(), matching, partitions)
+
+    def fold_removals(self) -> int:
+        """Rewrite the files that hold removed rows without them, and return how many there were."""
         state = self._log.load()
-        parts = state.parts_of(partitions)
-        if not parts:
-            return {}
-        origin = {
-            _BATCH: _BATCH,
-            "_partition": self.partition_by or string_sql(_UNPARTITIONED),
-            "_file_name": "_metadata.file_name",
-            FILE_SIZE: "_metadata.file_size",
-        }
-        located = self._scan(state, parts, [f"{value} AS {name}" for name, value in origin.items()])
-        found = collect_control(matching(located).groupBy(*origin).count(), "files", _MAX_FILES)
-        folders = {(part.batch, part.partition): part.folder for part in parts}
-        return {
-            Part(batch, partition, folders[batch, partition], file, size=size): rows
-            for batch, partition, file, size, rows in found
-        }
+        if not state.removals:
+            return 0
+        partitions, folders = map(set, zip(*state.removals))
+        unfiltered = dataclasses.replace(state, removals=[])
+        files = list(self._find_files(unfiltered, lambda rows: rows, partitions, self._positions(folders)))
+        self.publish(self.write(self._scan(state, files)), retiring=files, folded=state.removals)
+        return len(files)
+
+    def forget_history(self) -> None:
+        """Give up all earlier versions for good, so that the files which only they need may be purged at once."""
+        number = self.version
+        self._store(number + 1, dataclasses.replace(self._log.load(number), parent=number, oldest=number + 1))
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders and files that the latest versions don't need, for a retention job to purge.
@@ -138,10 +176,11 @@ class StoredTable:
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept")
         latest = self.version
-        kept = range(max(1, latest - keep_versions + 1), latest + 1)
-        used = {part.path for number in kept for part in self._log.load(number).parts}
+        kept = list(map(self._log.load, range(max(1, self._log.load().oldest, latest - keep_versions + 1), latest + 1)))
+        used = {part.path for state in kept for part in state.parts}
+        used |= {removal.folder for state in kept for removal in state.removals}
         above_used = {path[:end] for path in used for end, char in enumerate(path) if char == "/"}
-        unused, folders = [], ["data"]
+        unused, folders = [], ["data", "removed"]
         while folders:
             folder = folders.pop()
             paths = {f"{folder}/{name}" for name in self._folder.entries(folder)} - used
@@ -168,6 +207,18 @@ class StoredTable:
         schema = _as_stored(column for column in rows.schema if column.name != split_by)
         return Batch(schema, tuple(part for entry in folders for part in self._parts_in(entry)))
 
+    def write_change(self, added: DataFrame, removed: DataFrame) -> Batch:
+        """Write new rows and, side by side with that, the removal of rows from :meth:`locate`; publish neither."""
+        batch, removals = run_concurrently(self.spark, [lambda: self.write(added), lambda: self.write_removal(removed)])
+        return batch._replace(removals=removals)
+
+    def write_removal(self, located: DataFrame) -> tuple[Removal, ...]:
+        folder = f"removed/{uuid.uuid4().hex}"
+        positions = located.selectExpr(POSITION, f"{self._partition_sql} AS partition")
+        positions.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
+        partitions = self.spark.read.schema("partition string").parquet(f"{self.path}/{folder}").distinct()
+        return tuple(Removal(row.partition, folder) for row in collect_control(partitions, "partitions"))
+
     def publish(
         self,
         batch: Batch,
@@ -176,11 +227,13 @@ class StoredTable:
         dropping: Collection[str] = (),
         batch_id: BatchId | None = None,
         notes: dict | None = None,
+        folded: Collection[Removal] = (),
     ) -> None:
         """In one step, add a batch and remove parts. ``notes`` are kept with the new version only.
 
         Partitions in ``replacing`` hold only the batch's rows afterwards, in its schema, and exist even
-        without rows. Those in ``dropping`` cease to exist. All others keep their schema.
+        without rows. Those in ``dropping`` cease to exist. All others keep their schema. ``folded`` removals
+        are no longer needed.
         """
         number = self.version
         current = self._log.load(number)
@@ -188,10 +241,11 @@ class StoredTable:
             current,
             parent=number,
             parts=self._without(current.parts, set(retiring)),
+            removals=sorted(set(current.removals) - set(folded)),
             progress=current.progress | dict([batch_id] if batch_id else []),
             notes=self._annotate() | (notes or {}),
         )
-        self._log.store(number + 1, thinned.clearing({*replacing, *dropping}).adding(batch, replacing))
+        self._store(number + 1, thinned.clearing({*replacing, *dropping}).adding(batch, replacing))
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -219,14 +273,52 @@ class StoredTable:
         if partition in self.partitions():
             self.publish(Batch(_parse_schema(self._log.load().schema)), dropping=[partition])
 
+    @property
+    def can_roll_back(self) -> bool:
+        state = self._log.load()
+        return bool(state.parent or state.partition_schemas) and state.parent >= state.oldest
+
     def roll_back(self) -> None:
         """Undo the latest change without moving any data. Calling it again undoes the one before."""
+        if not self.can_roll_back:
+            raise LookupError(f"{self.path} has no change to undo")
         number = self.version
         current = self._log.load(number)
-        if not current.parent and not current.partition_schemas:
-            raise LookupError(f"{self.path} has no change to undo")
-        earlier = self._log.load(current.parent) if current.parent else Version(schema=current.schema)
-        self._log.store(number + 1, earlier)
+        self._store(number + 1, self._log.load(current.parent) if current.parent else Version(schema=current.schema))
+
+    @property
+    def _partition_sql(self) -> str:
+        return self.partition_by or string_sql(UNPARTITIONED)
+
+    def _store(self, number: int, state: Version) -> None:
+        earlier = self._log.load(number - 1)
+        self._log.store(number, state)
+        for on_change in self._watchers:
+            on_change(earlier, state)
+
+    def _find_files(
+        self, state: Version, matching: RowFilter, partitions: Collection[str] | None, only: DataFrame | None = None
+    ) -> dict[Part, int]:
+        parts = state.parts_of(partitions)
+        if not parts:
+            return {}
+        origin = {
+            _BATCH: _BATCH,
+            "_partition": self._partition_sql,
+            "_file_name": "_metadata.file_name",
+            FILE_SIZE: "_metadata.file_size",
+        }
+        located = self._scan(state, parts, [f"{value} AS {name}" for name, value in origin.items()], only)
+        found = collect_control(matching(located).groupBy(*origin).count(), "files", _MAX_FILES)
+        folders = {(part.batch, part.partition): part.folder for part in parts}
+        return {
+            Part(batch, partition, folders[batch, partition], file, size=size): rows
+            for batch, partition, file, size, rows in found
+        }
+
+    def _positions(self, folders: Collection[str]) -> DataFrame:
+        paths = sorted(f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(f"{POSITION} {_POSITION_TYPE}").parquet(*paths).toDF("_at")
 
     def _parts_in(self, batch_entry: str) -> list[Part]:
         batch, folder = _folder_value(batch_entry), f"data/{batch_entry}"
@@ -236,7 +328,7 @@ class StoredTable:
         if self.partition_by:
             folders = {_folder_value(entry): f"{folder}/{entry}" for entry in entries if "=" in entry}
         else:
-            folders = {_UNPARTITIONED: folder}
+            folders = {UNPARTITIONED: folder}
         return [Part(batch, partition, path, "", *self._folder.measure(path)) for partition, path in folders.items()]
 
     def _without(self, parts: Iterable[Part], retired: set[Part]) -> list[Part]:
@@ -254,35 +346,32 @@ class StoredTable:
             raise RuntimeError(f"Another writer has changed {self.path} since these rows were read")
         return [part for part in pieces if part not in retired]
 
-    def _scan(self, state: Version, parts: Sequence[Part], extra_columns: Sequence[str] = ()) -> DataFrame:
+    def _scan(
+        self, state: Version, parts: Sequence[Part], extra_columns: Sequence[str] = (), only: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the parts that the state hasn't removed, or those among them at the positions in ``only``."""
         if not state.schema:
             raise LookupError(f"There is no table at {self.path}")
         if not parts:
             return empty_frame(self.spark, _parse_schema(state.schema))
-        heavy, scans = _heavy_partitions(parts), defaultdict(list)
+        filters = {} if only is None else {"left_semi": only}
+        if folders := state.removal_folders(parts):
+            filters["left_anti"] = self._positions(folders)
+        if filters:
+            extra_columns = [*extra_columns, f"{POSITION_SQL} AS _at"]
+        scans, frames = defaultdict(list), []
         for part in sorted(parts, key=lambda part: part.partition):
-            scans[state.partition_schemas[part.partition], part.partition in heavy].append(part)
-        frames = []
-        for (text, _), alike in scans.items():
+            scans[state.partition_schemas[part.partition]].append(part)
+        for text, alike in scans.items():
             schema = _parse_schema(text)
             reader = self.spark.read.schema(StructType([*schema, StructField(_BATCH, StringType())]))
             paths = [f"{self.path}/{path}" for path in state.fewest_paths(alike)]
             rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
             frames.append(rows.selectExpr(*map(identifier_sql, schema.names), *extra_columns))
-        return union_all(frames, allow_missing=True)
-
-
-def _heavy_partitions(parts: Sequence[Part]) -> set[str]:
-    """The partitions that get a scan of their own.
-
-    Spark packs files into tasks by size, counting a fixed cost per file. Beside many small files, the large
-    ones of a dominant partition would end up together in a few slow tasks.
-    """
-    sizes = Counter()
-    for part in parts:
-        sizes[part.partition] += part.size
-    threshold = max(SEPARATE_SCAN_FROM_BYTES, sizes.total() // 5)
-    return {partition for partition, size in sizes.items() if size > threshold}
+        rows = union_all(frames, allow_missing=True)
+        for how, positions in filters.items():
+            rows = rows.join(positions, "_at", how)
+        return rows.drop("_at") if filters else rows
 
 
 def _as_stored(columns: Iterable[StructField]) -> StructType:

@@ -6,8 +6,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from tenantsync.functions.timestamps import wall_time
+from tenantsync.functions.text import identifier_sql, string_sql
 from tenantsync.operators.joins import join_by_key, not_yet_in
 from tenantsync.warehouse.table import RowFilter, StoredTable
 from tenantsync.warehouse.versions import BatchId, Part
@@ -15,6 +16,8 @@ from tenantsync.warehouse.versions import BatchId, Part
 # Below this size, searching a table for the rows that matter costs more than it saves.
 SEARCH_FROM_BYTES = 256 * 1024 * 1024
 
+_MAX_KEY_RANGES = 256
+
 
 def having_keys(keys: DataFrame) -> RowFilter:
     """A filter for the rows that equal one of the distinct ``keys`` in those columns."""
@@ -52,17 +55,18 @@ def delete_and_insert(table: StoredTable, keys: DataFrame, inserts: DataFrame |
     rewrite(table, keys, change)
 
 
-def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str] = (), time: str | None = None) -> DataFrame:
+def supersede(table: StoredTable, keys: DataFrame, inserts: DataFrame, notes: dict | None = None) -> None:
+    """Like :func:`delete_and_insert`, but no stored file is rewritten; the deleted rows are only marked as removed."""
+    table.publish(table.write_change(inserts, having_keys(keys)(table.locate())), notes=notes)
+
+
+def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row for each key that the table lacks; without ``keys``, whole rows are compared.
 
     A large table is first narrowed to the keys in question. When those are few enough to be broadcast it is
-    only scanned, where the anti join would shuffle it. ``time`` may name a timestamp, never null, that rows
-    with equal keys share; Parquet statistics then skip all of the table outside the rows' time span.
+    only scanned, where the anti join would shuffle it.
     """
-    stored, large = table.read(), _is_large(table)
-    if large and time:
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        stored = stored.where(F.col(time).between(wall_time(first), wall_time(last)) if first else "false")
+    stored, large = read_around(table, rows, keys), _is_large(table)
     if not keys:
         rows, stored = (frame.select(F.struct(*rows.columns).alias("_row")) for frame in (rows, stored))
     compared = list(keys) or ["_row"]
@@ -71,5 +75,24 @@ def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str] = ()
     return not_yet_in(rows, stored, compared).select("*" if keys else "_row.*")
 
 
+def read_around(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows that include all with one of the ``keys`` of ``rows``, which must not be null.
+
+    For a large table, the range of the last key column under each value of the others is pushed to the scan.
+    With ids from a sequence, Parquet statistics then skip nearly all of the table's history.
+    """
+    stored = table.read()
+    comparable = all(isinstance(rows.schema[name].dataType, (IntegralType, StringType)) for name in keys)
+    if not (keys and comparable and _is_large(table)):
+        return stored
+    *leading, last = map(identifier_sql, keys)
+    ranges = rows.groupBy(*leading).agg(F.min(last), F.max(last)).take(_MAX_KEY_RANGES + 1)
+    if len(ranges) > _MAX_KEY_RANGES:
+        leading, ranges = [], rows.agg(F.min(last), F.max(last)).collect()
+    tests = [*(f"{name} =" for name in leading), f"{last} >=", f"{last} <="]
+    literals = ([string_sql(str(value)) for value in bounds] for bounds in ranges if None not in bounds)
+    return stored.where(" OR ".join(" AND ".join(map(" ".join, zip(tests, own))) for own in literals) or "false")
+
+
 def _is_large(table: StoredTable, partitions: Collection[str] | None = None) -> bool:
     return sum(part.size for part in table.parts(partitions)) >= SEARCH_FROM_BYTES

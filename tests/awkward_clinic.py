@@ -56,6 +56,7 @@ def write_awkward_clinic(folder: Path, seed: int = 0) -> str:
     """Write all source, landed and control tables into a folder and return its path."""
     tables = _source_tables(random.Random(seed))
     tables |= _control_tables(random.Random(seed), tables) | _landed_tables(random.Random(seed), tables)
+    tables["patient_change"] = _changes_of(random.Random(seed), tables["patient"])
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -69,6 +70,15 @@ def _table(rng: random.Random, keys: dict, columns: dict, repeats: int = 0) -> p
     return pa.table(keys | drawn).take(rng.sample(positions, len(positions)))
 
 
+def _changes_of(rng: random.Random, table: pa.Table) -> pa.Table:
+    """Versions and deletes of the table's keys, with tied commits, received in any order and some of them twice."""
+    keys, values = (table.take(rng.choices(range(len(table)), k=200)) for _ in range(2))
+    changed = {name: (keys if name in ("id", "tenant") else values)[name] for name in table.column_names}
+    times = {"committed_at": (TIME, COMMIT_TIMES[::25]), "received_at": (TIME, [*COMMIT_TIMES, datetime(2024, 4, 1)])}
+    deleted = {"deleted": (pa.bool_(), [False, False, True])}
+    return _table(rng, {"change_id": list(range(200)), **changed}, deleted | times, repeats=10)
+
+
 def _unique_keys(rng: random.Random, ids: list, count: int) -> dict:
     pairs = sorted({(rng.choice(ids), rng.choice(TENANTS)) for _ in range(count)})
     return {"id": [key for key, _ in pairs], "tenant": [tenant for _, tenant in pairs]}

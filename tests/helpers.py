@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenantsync.operators import marks, ordered
-from tenantsync.warehouse import table, updates
+from tenantsync.warehouse import updates
 
 
 def start_session(folder: Path) -> SparkSession:
@@ -84,5 +84,4 @@ def as_if_large() -> Iterator[None]:
         patch.setattr(ordered, "MAX_SLICE_ROWS", 3)
         patch.setattr(marks, "MAX_INLINED_MARKS", 1)
         patch.setattr(updates, "SEARCH_FROM_BYTES", 0)
-        patch.setattr(table, "SEPARATE_SCAN_FROM_BYTES", 0)
         yield

@@ -46,7 +46,7 @@ def test_a_warehouse_is_filled_repaired_and_tidied(spark, settings_file, awkward
         run(command, "org.physician")
     assert bag(landing.read()) == landed
 
-    run("offboard", "avenor", mapping)
+    assert "/tenant=avenor\n" in run("offboard", "avenor", mapping)
     assert "avenor" not in landing.partitions()
     assert "/tenant=avenor\n" in run("unused-files", "--keep-versions", "1")
     with pytest.raises(SystemExit, match="Unknown table"):
@@ -74,7 +74,7 @@ def test_a_listed_job_can_be_run(spark, awkward_dir, tmp_path, capsys):
 
 def test_flattening_appends_by_column_name(spark, awkward_dir):
     database = Clinic(spark, awkward_dir).new_database("physician", "facility")
-    columns = ", ".join(f"{name} STRING" for name in sorted(FLAT_COLUMNS.values()))
+    columns = ", ".join(f"{name} STRING" for name in sorted(FLAT_COLUMNS))
     spark.sql(f"CREATE TABLE {database}.flat ({columns}) USING orc")
     tables = [f"--physicians={database}.physician", f"--facilities={database}.facility", f"--target={database}.flat"]
     for _ in range(2):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql.types import StringType
 
-from tenantsync.operators.consolidate import union_tenants
+from tenantsync.operators.consolidate import has_usable_uuids, union_tenants
 from tenantsync.sources.catalog import ColumnSpec, TableSpec
 from tenantsync.sources.mapping import Target
 from tests.helpers import bag, frame, values
@@ -42,6 +42,13 @@ def test_repeats_survive_only_for_a_list_of_one_tenant(spark, consolidated, tena
     assert bag(consolidated.read_as_text()) == expected
 
 
+def test_the_bare_union_refuses_malformed_uuids_and_an_empty_list(spark):
+    with pytest.raises(Exception, match="malformed UUID"):
+        union_tenants(frame(spark, ROW, *LANDED), ["id"]).collect()
+    with pytest.raises(ValueError, match="no tenants"):
+        union_tenants(frame(spark, ROW, *LANDED), tenants=[])
+
+
 def test_extending_with_known_rows_adds_nothing(spark, consolidated):
     before = bag(consolidated.read()), bag(consolidated.quarantine.read())
     consolidated.extend(frame(spark, ROW, *LANDED))
@@ -52,7 +59,8 @@ def test_extending_with_known_rows_adds_nothing(spark, consolidated):
 def test_following_a_landing_rewrites_only_when_landed_rows_were_replaced(spark, warehouse, consolidated, tenants):
     def follow():
         consolidated.follow(landing, tenants)
-        assert bag(consolidated.read()) == bag(union_tenants(landing.read(), ["id"], tenants))
+        usable = landing.read().where(has_usable_uuids(["id"]))
+        assert bag(consolidated.read()) == bag(union_tenants(usable, ["id"], tenants))
         return set(consolidated.rows.parts())
 
     landing = warehouse.landing(CODES)

@@ -26,12 +26,6 @@ def test_a_full_load_carries_deletes_but_empties_only_listed_tenants(spark, ware
     assert landed_ids(warehouse, COLOURS) == ["1"]
 
 
-def test_each_tenants_landing_table_can_be_queried_by_name(spark, warehouse):
-    sync_table(warehouse, COLOURS, frame(spark, COLOUR_ROW, ("a", 1, "red"), ("b", 2, "blue")))
-    assert warehouse.offer_landing_view(COLOURS, "b") == "shop_b_sales_colours"
-    assert bag(spark.sql("SELECT * FROM shop_b_sales_colours")) == {("2", "blue"): 1}
-
-
 def test_a_merge_stages_only_its_batch_and_a_rerun_changes_nothing(spark, warehouse):
     sync_table(warehouse, ORDERS, frame(spark, ORDER_ROW, ("a", 1, "new", day(1)), ("a", 2, "new", day(2))))
     orders = frame(spark, ORDER_ROW, ("a", 1, "paid", day(3)), ("a", 2, "new", day(2)))
@@ -96,11 +90,10 @@ def test_a_large_tie_pushes_the_later_rounds_back(spark):
     assert [load.rows_extracted for [load] in plan_rounds(backlog, "created_at", {}, 4)] == [150, 100, 100, 50]
 
 
-@pytest.mark.parametrize("rounds_per_read", [1, 2])
-def test_catching_up_lands_each_round_as_a_batch_after_an_interrupted_load(spark, warehouse, rounds_per_read):
+def test_catching_up_lands_each_round_as_a_batch_after_an_interrupted_load(spark, warehouse):
     clicks = frame(spark, CLICK_ROW, ("a", 0, None), *(("a", n, day(n)) for n in range(1, 6)), ("b", 6, day(1)))
     loading.load_data(warehouse, CLICKS, clicks.where("id < 3"))
-    catch_up(warehouse, CLICKS, clicks, 3, rounds_per_read)
+    catch_up(warehouse, CLICKS, clicks, 3)
     landing = warehouse.landing(CLICKS)
     assert bag(landing.read()) == bag(landing_rows(clicks, CLICKS))
     assert [values(landing.read_added(version), "id") for version in (3, 4)] == [["3", "4"], ["5"]]

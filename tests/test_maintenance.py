@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tenantsync.plans import maintenance, replication
@@ -100,3 +103,30 @@ def test_tenants_join_and_leave_without_touching_the_others(spark, warehouse, or
     assert (landing.partitions(), landing.parts(["b"])) == (["b", "c"], untouched)
     assert warehouse.status.marks(ORDERS) == {"b": day(1), "c": day(3)}
     assert values(warehouse.stage(ORDERS).read(), "tenant") == ["b"]
+
+
+def test_a_second_tenant_ends_the_first_ones_repeats(spark, warehouse):
+    clicks = frame(spark, CLICK_ROW, ("a", 1, day(1)), ("a", 1, day(1)), ("b", 2, day(1)))
+    sync_table(warehouse, CLICKS, clicks, ["a"])
+    replication.consolidate(warehouse, Assignment(CLICKS, ["a"], ["a"], TARGET))
+    maintenance.onboard(warehouse, CLICKS, TARGET, clicks, "b")
+    assert values(warehouse.consolidated(TARGET, CLICKS).read(), "id") == ["1", "2"]
+
+
+def test_an_offboarded_tenant_cannot_return_and_every_file_with_its_rows_is_listed(spark, warehouse, orders):
+    assignment = Assignment(ORDERS, ["a", "b"], ["a", "b"], TARGET)
+    replication.consolidate(warehouse, assignment)
+    sync_table(warehouse, ORDERS, frame(spark, ORDER_ROW, ("a", 2, "own too", day(3))))
+    replication.consolidate(warehouse, assignment)
+    paths = tuple(maintenance.offboard(warehouse, [assignment], "a").paths_to_purge)
+
+    staying = [file for file in Path(warehouse.root).rglob("*.parquet") if not str(file).startswith(paths)]
+    assert {row.get("note") for file in staying for row in pq.ParquetFile(file).read().to_pylist()} == {"shared", None}
+    assert sorted(paths) == warehouse.unused_paths()
+    sync_table(warehouse, ORDERS, frame(spark, ORDER_ROW, ("b", 5, "later", day(5))))
+    maintenance.roll_back(warehouse, ORDERS)
+    with pytest.raises(LookupError, match="no change to undo"):
+        maintenance.roll_back(warehouse, ORDERS)
+    with pytest.raises(LookupError, match="given up"):
+        warehouse.landing(ORDERS).read(version=1)
+    assert (warehouse.landing(ORDERS).partitions(), warehouse.status.marks(ORDERS)) == (["b"], {"b": day(1)})

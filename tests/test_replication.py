@@ -8,7 +8,7 @@ from tenantsync.plans import replication
 from tenantsync.sources.mapping import Assignment, Target, assign_tables, enabled_lines, read_mapping_csv
 from tenantsync.sources.tenants import StackedSource
 from tests.helpers import bag, day, frame, values
-from tests.shop import CLICK_ROW, CLICKS, COLOUR_ROW, COLOURS, ORDERS
+from tests.shop import CLICK_ROW, CLICKS, COLOUR_ROW, COLOURS, ORDER_ROW, ORDERS
 
 TARGET = Target("insight", "sales")
 MAPPING = """\
@@ -98,3 +98,18 @@ def test_a_second_sync_of_a_schema_changes_no_landed_row(warehouse, tables):
         assert sum(values(loads.where("source_table = 'clicks'"), "rows_extracted")) == expected
         landed.append([bag(warehouse.landing(table).read()) for table in tables])
     assert landed[0] == landed[1]
+
+
+def test_an_error_that_concerns_the_whole_table_costs_one_attempt(warehouse, tables):
+    reads = []
+    source = StackedSource(lambda table: reads.append(table) or tables[table].drop("note"))
+    with pytest.raises(replication.ReplicationFailed) as failure:
+        replication.run_assignments(source, warehouse, [Assignment(COLOURS, list("abcdefgh"))])
+    assert (len(reads), len(failure.value.failed_loads)) == (1, 8)
+
+
+def test_a_tenant_with_a_null_key_does_not_stop_the_others(spark, warehouse):
+    orders = frame(spark, ORDER_ROW, ("a", 1, "fine", day(1)), ("b", None, "keyless", day(1)))
+    with pytest.raises(replication.ReplicationFailed, match="failed for sales.orders of b$"):
+        replication.run_assignments(StackedSource(lambda _: orders), warehouse, [Assignment(ORDERS, ["a", "b"])])
+    assert values(warehouse.landing(ORDERS).read(), "note") == ["fine"]

@@ -48,7 +48,7 @@ def event(number, committed_on, parent=None):
 
 def test_a_row_delivered_again_much_later_lands_once(spark, warehouse, deliver):
     table = TableSpec.of(frame(spark, EVENT), "sales", "events").keyed_by(["id"])
-    start = partial(landing.start_appending, warehouse, table, "committed_at")
+    start = partial(landing.start_appending, warehouse, table)
     deliver(start, [event(1, 1), event(1, 1), event(2, 30)])
     deliver(start, [event(1, 1), event(3, 2)])
     assert values(warehouse.landing(table).read(), "id") == ["1", "2", "3"]
