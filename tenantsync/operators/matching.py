@@ -1,7 +1,7 @@
 """Recognising a physician by name, to suggest a provider number.
 
 Records are never compared in pairs. Each record has a few *clues*: combinations of its name parts, some of
-them tolerant of one typo. An index tells, for every clue, which known person most records with it belong to.
+them tolerant of one typo. An index lists, for every clue that is selective, all known persons who have it.
 Looking up a record's clues yields a handful of candidates and the evidence for each, and a logistic
 regression weighs that evidence. The work is linear in the number of records, however common a name is.
 """
@@ -26,6 +26,9 @@ INTERCEPT = "intercept"
 # Below one half, because a model learned from few records underrates the rarer kinds of true match.
 MIN_SCORE = 0.3
 
+# A clue that more persons share tells nobody apart. Its bearers are found by the kinds that refine it.
+MAX_NAMESAKES = 16
+
 # Each kind of clue as SQL for two texts: one that must agree exactly, and one that may have a typo.
 # A record lacks a kind if either is null.
 _CLUES = {
@@ -40,6 +43,9 @@ _CLUES = {
     "near_last_first": ("first", "last"),
     "near_last_initial": ("first_initial", "last"),
     "last_near_first": ("last", "first"),
+    "name_with_middle": ("last || ' ' || first || ' ' || middle", "''"),
+    "name_in_tenant": (f"{TENANT} || ' ' || last || ' ' || first", "''"),
+    "name_in_facility": (f"{TENANT} || ' ' || facility_id || ' ' || last || ' ' || first_initial", "''"),
 }
 FEATURES = [*(f"{sign}_{kind}" for sign in ("for", "against") for kind in _CLUES), "typicality"]
 
@@ -63,9 +69,10 @@ def name_clues(records: DataFrame, *carried: str) -> DataFrame:
         f"nullif(regexp_replace(lower({text}), {_NOT_LETTERS}, ''), '') AS {part}" for part, text in _PARTS.items()
     )
     # Inlining a one-element array keeps Spark from repeating the pattern match wherever a part is used.
-    named = records.selectExpr(*kept, "ehr_id", f"inline(array(struct({parts})))").selectExpr(
+    named = records.selectExpr(*kept, "ehr_id", "facility_id", f"inline(array(struct({parts})))").selectExpr(
         *kept,
         "nullif(ehr_id, '') AS ehr_id",
+        "facility_id",
         "last",
         "born",
         *(f"if(length({part}) > 1, {part}, NULL) AS {part}" for part in ("first", "middle")),
@@ -85,7 +92,7 @@ def name_clues(records: DataFrame, *carried: str) -> DataFrame:
 
 
 def index_clues(known: DataFrame) -> DataFrame:
-    """For each clue of labelled records, the ``candidate`` npi that it points to.
+    """For each selective clue of labelled records, every ``candidate`` npi that has it.
 
     ``share`` is that person's part of the records with the clue. ``typicality`` is the part of the person's
     records that have it, which is low when the clue only comes from a record with someone else's number.
@@ -93,17 +100,17 @@ def index_clues(known: DataFrame) -> DataFrame:
     persons = known.groupBy("npi").agg(F.count("*").alias("records"))
     clues = name_clues(join_by_key(known, persons, ["npi"], "inner"), "npi", "records")
     support = clues.groupBy("clue", "npi", "records").agg(F.count("*").alias("support"))
-    leaders = support.groupBy("clue").agg(
-        F.expr("max(struct(support, support / records AS typicality, npi AS candidate)) AS leader"),
-        F.expr("sum(support) AS total"),
-    )
-    return leaders.selectExpr("clue", "leader.candidate", "leader.support / total AS share", "leader.typicality")
+    support = materialize(support, "clue-support")
+    totals = support.groupBy("clue").agg(F.sum("support").alias("total"), F.count("*").alias("namesakes"))
+    selective = join_by_key(support, totals.where(F.col("namesakes") <= MAX_NAMESAKES), ["clue"], "inner")
+    shares = ["support / total AS share", "support / records AS typicality"]
+    return selective.selectExpr("clue", "npi AS candidate", *shares)
 
 
 def gather_evidence(records: DataFrame, index: DataFrame, *carried: str) -> DataFrame:
     """One row per record and candidate with the FEATURES.
 
-    A kind of clue speaks ``for`` the candidate it points to, and ``against`` the others if the record has it.
+    A kind of clue speaks ``for`` the candidates it points to, and ``against`` the others if the record has it.
     """
     # Spark's size estimate doesn't grow with an explode, so without the hint it might broadcast all the clues.
     hits = join_by_key(name_clues(records, *carried), index.hint("merge"), ["clue"], "inner")
