@@ -9,6 +9,10 @@ Search", 2012):
 4. Texts are fetched for the pairs that are left, and their similarity is computed exactly.
 
 Pairs never become rows. A tile reports, for each text, its number of links and one text that it is connected to.
+
+Counting the links within a group of distinct near copies takes all its tiles, whose number grows with the square of
+its size. Classes alone don't: blocks are first compared only within themselves, which already connects such a group,
+and after that only the texts outside a bucket's largest class are compared with the whole bucket.
 """
 
 from __future__ import annotations
@@ -33,15 +37,17 @@ from tenantsync.runtime import materialize, materialize_lookup, materialize_meas
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1 << 20
 
+_BUCKET = ("band", "bucket")
 _PAIRS_AT_ONCE = 1 << 19
 _SIGNING_BYTES = 1 << 19
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
 
     ``n_links`` counts the other rows that reach the threshold with this one, copies and repeated rows included.
     ``class_id`` is the least id that links connect it to, and ``copy_of`` the least id with the very same text.
+    Without ``count_links`` the classes are the same, and ``n_links`` is left out.
 
     Words are what lies between ASCII white space, in lower case. A text with too few words for a shingle has one of
     all its words. A null text, a text without words and a row without an id link to nothing; each is its own class.
@@ -56,21 +62,27 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     distinct = equal.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"))
     texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()), "distinct-texts")
 
-    schema = "tile long, member int, text_id long, copy_of long, digest binary, copies long, partners binary"
-    tiles = _tile_members(texts).repartition("tile").sortWithinPartitions("tile", "side", "text_id")
-    survivors = materialize(tiles.mapInArrow(partial(_prune, similarity), schema), "surviving-candidates")
-    verified = _with_text(survivors, docs).repartition("tile").sortWithinPartitions("tile", "member")
-    schema = "text_id long, copy_of long, root long, links long"
-    links = materialize(verified.mapInArrow(partial(_verify, similarity), schema), "links")
+    def links_within(tiles: DataFrame) -> DataFrame:
+        return _verified_links(tiles.join(texts, "text_id"), docs, similarity)
 
+    members, crowded = _bucket_members(texts)
+    own = _block_among(F.col("blocks"))
+    facing = F.sequence(F.lit(0), F.col("blocks") - 1) if count_links else F.array(own)
+    links = links_within(_tiles(members, own, facing))
     classes = connected_components(links.select("copy_of", "root")).toDF("copy_of", "class_id")
+    if crowded and not count_links:
+        further = links_within(_tiles_across_classes(members.where("blocks > 1"), texts, classes))
+        if not further.isEmpty():
+            links = links.unionByName(further)
+            classes = connected_components(classes.union(further.select("copy_of", "root"))).toDF(*classes.columns)
+
     linked = links.groupBy("text_id", "copy_of").agg(F.sum("links").alias("links")).join(classes, "copy_of", "left")
     outcomes = texts.join(linked.drop("copy_of"), "text_id", "left").selectExpr(
         "digest", "coalesce(class_id, copy_of) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links", "copy_of"
     )
     joined = signed.where(takes_part).select("doc_id", "digest").join(outcomes, "digest").drop("digest")
     alone = signed.where(~takes_part).selectExpr("doc_id", "doc_id AS class_id", "0L AS n_links", "doc_id AS copy_of")
-    return joined.unionByName(alone)
+    return joined.unionByName(alone) if count_links else joined.unionByName(alone).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share an id, only one with the least text stays. Rows without an id all stay.
     """
-    per_id = similarity_classes(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
+    per_id = similarity_classes(docs, similarity, count_links=False).where("doc_id IS NOT NULL").groupBy("doc_id")
     judged = per_id.agg(F.count("*").alias("rows"), F.expr("bool_and(class_id = doc_id) AS stays"))
     surplus, repeated = materialize_measuring(judged.where("rows > 1 OR NOT stays"), "surplus", "count_if(stays)")
     kept = without_documents(docs, surplus)
@@ -94,24 +106,53 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
 
 
-def _tile_members(texts: DataFrame) -> DataFrame:
-    """Each text once for every tile that it is in. ``side`` is 0 where a block meets itself, else 1 or 2."""
-    banded = texts.select("text_id", "shingles", F.posexplode("signature").alias("band", "bucket"))
-    load = F.sum(F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)))
-    sized = banded.groupBy("band", "bucket").agg(F.count("*").alias("size"), load.alias("load")).where("size > 1")
+def _bucket_members(texts: DataFrame) -> tuple[DataFrame, bool]:
+    """The texts of every bucket that has several, with its number of ``blocks``; and whether any has more than one."""
+    load = F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
+    banded = texts.select("text_id", load, F.posexplode("signature").alias("band", "bucket"))
+    sized = banded.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.sum("load").alias("load")).where("size > 1")
     blocks = F.least(F.ceil(F.col("load") / BLOCK_SHINGLES), "size").alias("blocks")
-    shared = materialize_lookup(sized.select("band", "bucket", blocks), "buckets")
-    members = join_by_key(banded.drop("shingles"), shared, ["band", "bucket"], "inner").join(texts, "text_id")
+    shared = materialize_lookup(sized.select(*_BUCKET, blocks), "buckets")
+    return join_by_key(banded, shared, _BUCKET, "inner"), not shared.where("blocks > 1").isEmpty()
+
+
+def _block_among(blocks: Column) -> Column:
+    """Each band deals texts to blocks in its own way, so that its blocks connect those of the other bands."""
+    return F.pmod(F.xxhash64("text_id", "band"), blocks)
+
 
-    placed = members.withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.selectExpr(
+def _tiles(members: DataFrame, own: Column, facing: Column) -> DataFrame:
+    """Each text once for every block that its ``own`` faces. ``side`` is 0 where a block faces itself, else 1 or 2."""
+    return members.select("text_id", *_BUCKET, own.alias("own"), F.explode(facing).alias("other")).selectExpr(
+        "text_id",
+        "band",
         "xxhash64(band, bucket, least(own, other), greatest(own, other)) AS tile",
         "CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END AS side",
-        *("band", "text_id", "copy_of", "digest", "copies", "signature"),
     )
 
 
+def _tiles_across_classes(members: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Tiles for all pairs of a bucket but those within its largest class. The outsiders' blocks come first."""
+    known = texts.join(classes, "copy_of", "left").selectExpr("text_id", "coalesce(class_id, copy_of) AS class_id")
+    classed = materialize(members.join(known, "text_id"), "crowded-buckets")
+    loads = classed.groupBy(*_BUCKET, "class_id").agg(F.sum("load").alias("load")).groupBy(*_BUCKET)
+    outer_blocks = F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES)
+    mixed = loads.agg(F.expr("max(struct(load, class_id)).class_id AS largest"), outer_blocks.alias("outer"))
+    inside, outer, blocks = F.col("class_id") == F.col("largest"), F.col("outer"), F.col("blocks")
+    own = F.when(inside, outer + _block_among(blocks)).otherwise(_block_among(outer))
+    facing = F.sequence(F.lit(0), outer - 1 + F.when(inside, 0).otherwise(blocks))
+    return _tiles(join_by_key(classed, mixed.where(outer > 0), _BUCKET, "inner"), own, facing)
+
+
+def _verified_links(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "side", "text_id")
+    schema = "tile long, member int, text_id long, copy_of long, digest binary, copies long, partners binary"
+    survivors = materialize(ordered.mapInArrow(partial(_prune, similarity), schema), "surviving-candidates")
+    ordered = _with_text(survivors, docs).repartition("tile").sortWithinPartitions("tile", "member")
+    schema = "text_id long, copy_of long, root long, links long"
+    return materialize(ordered.mapInArrow(partial(_verify, similarity), schema), "links")
+
+
 def _with_text(survivors: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = materialize_lookup(survivors.select("copy_of").distinct(), "wanted-texts")
     found = docs.select(F.col("doc_id").cast("long").alias("copy_of"), "text").join(wanted, "copy_of", "left_semi")

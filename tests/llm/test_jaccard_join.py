@@ -4,12 +4,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tenantsync.llm import jaccard_join, minhash
 from tenantsync.llm.arrays import whole_groups
 from tenantsync.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tenantsync.llm.minhash import Similarity, jaccard_matrix
-from tests.helpers import bag
+from tests.helpers import bag, values
 from tests.llm.corpus import documents, prose, substituted
 
 
@@ -33,6 +34,23 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block_texts):
     assert bag(similarity_classes(documents(spark, *enumerate(texts)))) == brute_force(texts)
 
 
+def test_classes_alone_are_the_same_even_if_few_links_lie_within_a_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 1)
+    monkeypatch.setattr(jaccard_join, "_block_among", lambda blocks: F.pmod("text_id", blocks))
+    texts = [substituted(prose(number % 3, 80), *Random(number).sample(range(80), number % 4)) for number in range(45)]
+    found = similarity_classes(documents(spark, *enumerate(texts)), count_links=False)
+    assert set(bag(found)) == {(doc, class_id, copy_of) for doc, class_id, _, copy_of in brute_force(texts)}
+
+
+def test_classes_alone_take_one_tile_per_text_and_band_in_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 10)
+    tiled, verify = [], jaccard_join._verified_links
+    monkeypatch.setattr(jaccard_join, "_verified_links", lambda *args: tiled.append(args[0].count()) or verify(*args))
+    docs = documents(spark, *((doc, f"{prose(1, 100)} page{doc}") for doc in range(300)))
+    assert values(drop_near_duplicates(docs), "doc_id") == [0]
+    assert tiled[0] <= 300 * 32 and tiled[1] == 0
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = [prose(seed, words) for seed in range(100) for words in (84, 104 + seed % 2)]
     found = bag(similarity_classes(documents(spark, *enumerate(texts))))
