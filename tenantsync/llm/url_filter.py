@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantsync.llm.frames import ascii_lower
 from tenantsync.operators.joins import join_by_key, union_all
-from tenantsync.runtime import materialize, materialize_lookup
+from tenantsync.runtime import materialize, materialize_lookup, materialize_measuring
 
 ALLOW, BLOCK = "allow", "block"
 EDGES_PER_SLICE = 1_000_000
@@ -104,18 +104,20 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, s
     )
     ends = directed.selectExpr("backward", "0D AS seed", "stack(2, host, 1L, target, 0L) AS (host, degree)")
     hosts = weighted.unionByName(ends).groupBy("backward", "host")
-    hosts = materialize(hosts.agg(F.expr("coalesce(max(seed), 0D) AS seed"), F.sum("degree").alias("degree")), "hosts")
+    hosts = hosts.agg(F.expr("coalesce(max(seed), 0D) AS seed"), F.sum("degree").alias("degree"))
+    hosts, hubs = materialize_measuring(hosts, "hosts", f"count_if(degree > {EDGES_PER_SLICE})")
 
-    # A host with many edges has them cut into slices, and sends its rank to each slice.
-    slices = F.ceil(F.col("degree") / EDGES_PER_SLICE)
-    sliced = join_by_key(directed, hosts.drop("seed"), ["backward", "host"], "inner")
-    sliced = sliced.select("backward", "host", F.pmod(F.xxhash64("target"), slices).alias("slice"), "target")
-    sliced = materialize(sliced, "sliced-edges")
+    # A hub has its edges cut into slices, and sends its rank to each. Without hubs, ranks stay where they were summed.
+    slices, keys = F.ceil(F.col("degree") / EDGES_PER_SLICE), ["backward", "host"]
+    if hubs:
+        sliced = join_by_key(directed, hosts.drop("seed"), keys, "inner")
+        sliced = sliced.select(*keys, F.pmod(F.xxhash64("target"), slices).alias("slice"), "target")
+        directed, keys = materialize(sliced, "sliced-edges"), [*keys, "slice"]
 
     ranks = restart = hosts.selectExpr("backward", "host", "degree", "seed AS seeded", "1D AS plain")
     for step in range(1, steps + 1):
         sending = ranks.where("degree > 0").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        received = sliced.join(sending, ["backward", "host", "slice"]).select(
+        received = directed.join(sending, keys).select(
             "backward",
             F.col("target").alias("host"),
             F.lit(0).alias("degree"),
