@@ -4,7 +4,7 @@ Nothing else in the library imports this package. Its operators share these conv
 
 - Documents have an integer ``doc_id`` and a ``text``. Operators read only the columns that they name, so any
   others may be present under any name. A column that an operator adds replaces one of the same name.
-- Texts are always processed whole, and an empty table gives an empty result.
+- Texts are always processed whole, and an empty table gives an empty result. Damaged UTF-8 is read as U+FFFD.
 - Intermediate tables are written under ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
 """
 

@@ -54,7 +54,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     any qualifying window; and ``n_substituted``, the words in it that differ.
 
     Null and empty texts overlap nothing. Repeated rows on either side give one result, and null ids are reported
-    as they are.
+    as they are. Texts of any length are searched in full, other columns are ignored, and if either table is empty
+    there are no rows.
     """
     items = materialize(_with_words(benchmark, "item_id", "item_key", "item_words", rule).distinct(), "benchmark")
     item_seeds = materialize(_seeds(items, "item_words", "item_id", "item_key", rule=rule), "benchmark-seeds")

@@ -39,6 +39,11 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
+def valid_text() -> Column:
+    """``text`` as Python may be given it. Spark lets damaged UTF-8 pass; here such bytes become U+FFFD."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync.llm.arrays import as_lists, offsets_of, runs, spread, text_chunks, text_runs, whole_groups
-from tenantsync.llm.frames import spare_name, without_documents
+from tenantsync.llm.frames import spare_name, valid_text, without_documents
 from tenantsync.llm.minhash import Similarity, jaccard_matrix, least_connected
 from tenantsync.operators.graph import connected_components
 from tenantsync.operators.joins import join_by_key
@@ -51,9 +51,10 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
 
     Words are what lies between ASCII white space, in lower case. A text with too few words for a shingle has one of
     all its words. A null text, a text without words and a row without an id link to nothing; each is its own class.
-    Different texts under one id are not thereby linked, though their classes may come to share that id.
+    Different texts under one id are not thereby linked, though their classes may come to share that id. Texts
+    of any length count in full, other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), valid_text())
     schema = "doc_id long, digest binary, shingles long, signature array<long>"
     signed = materialize(rows.mapInArrow(partial(_sign, similarity), schema), "signatures")
     takes_part = F.isnotnull("doc_id") & (F.col("shingles") > 0)
@@ -156,7 +157,7 @@ def _verified_links(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -
 def _with_text(survivors: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = materialize_lookup(survivors.select("copy_of").distinct(), "wanted-texts")
     found = docs.select(F.col("doc_id").cast("long").alias("copy_of"), "text").join(wanted, "copy_of", "left_semi")
-    texts = found.distinct().withColumn("digest", _digest())
+    texts = found.distinct().select("copy_of", _digest().alias("digest"), valid_text())
     return survivors.join(texts, ["copy_of", "digest"]).drop("digest")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tenantsync.llm.arrays import as_lists, chain, hash_words, spread, text_chunks, text_runs
 from tenantsync.llm.bloom import bloom_array, probably_holds
-from tenantsync.llm.frames import among_largest
+from tenantsync.llm.frames import among_largest, valid_text
 from tenantsync.operators.joins import join_by_key, union_all
 from tenantsync.runtime import materialize
 
@@ -65,7 +65,8 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
                 counted = (grams.at_start | (n == order)).astype(np.int64)
                 yield pa.record_batch({"n": np.full(len(counted), n, np.int32), **hashes, "count": counted})
 
-    seen = trusted.select("text").mapInArrow(occurrences, "n int, gram long, context long, suffix long, count long")
+    schema = "n int, gram long, context long, suffix long, count long"
+    seen = trusted.select(valid_text()).mapInArrow(occurrences, schema)
     seen = materialize(seen.groupBy("n", "gram", "context", "suffix").agg(F.sum("count").alias("count")), "n-grams")
     uniform = 1 / (seen.where("n = 1").count() + 1)
 
@@ -114,7 +115,7 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, hot_grams: int = 1 << 1
             for start, stop in text_runs(texts):
                 yield _look_up(texts[start:stop], order, index, hot_weights, bloom)
 
-    local = docs.select("doc_id", "lang", look_up("text").alias("local")).select("doc_id", "lang", "local.*")
+    local = docs.select("doc_id", "lang", look_up(valid_text()).alias("local")).select("doc_id", "lang", "local.*")
     local = materialize(local.withColumn("row", F.monotonically_increasing_id()), "n-gram-requests")
     joined = local.select("row", F.explode("cold_grams").alias("gram")).join(cold, "gram")
     sums = local.join(joined.groupBy("row").agg(F.sum("weight").alias("cold_weight")), "row", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantsync.llm.arrays import offsets_of, text_runs
-from tenantsync.llm.frames import once, spare_name, with_fields
+from tenantsync.llm.frames import once, spare_name, valid_text, with_fields
 from tenantsync.runtime import collect_control, materialize
 
 UNDETERMINED = "und"
@@ -96,7 +96,8 @@ def train_language_model(docs: DataFrame, grams: CharGrams = CharGrams(), smooth
             buckets, totals = np.append(seen, _DOCUMENT_COUNT), np.append(counts[language][seen], learned_from)
             yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": totals})
 
-    partial = docs.select("lang", "text").dropna().mapInArrow(count, "lang string, bucket long, n long")
+    labelled = docs.select("lang", "text").dropna().select("lang", valid_text())
+    partial = labelled.mapInArrow(count, "lang string, bucket long, n long")
     totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "language-counts")
     sizes = sorted(collect_control(totals.where(F.col("bucket") == _DOCUMENT_COUNT), "languages", MAX_LANGUAGES))
     languages = tuple(row.lang for row in sizes)
@@ -117,7 +118,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the most probable language of ``text``, and ``score``, its posterior probability.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
-    Ties go to the first language in sort order. Every row is scored on its own, repeated or not.
+    Ties go to the first language in sort order. Every row is scored on its own and in full, repeated or not. Other
+    columns stay, unless they have one of the two names; an empty table stays empty.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model), ["lang_pred", "score"])
 
@@ -151,7 +153,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
                 best = pa.array(names).take(np.where(has_letter, joint.argmax(axis=1), len(names) - 1))
                 yield pa.StructArray.from_arrays([best, pa.array(posterior * has_letter)], ["lang_pred", "score"])
 
-    return predict("text")
+    return predict(valid_text())
 
 
 def _letter_folding() -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync.llm.arrays import as_lists, offsets_of, text_chunks, text_runs
+from tenantsync.llm.frames import valid_text
 from tenantsync.llm.softmax import Design, FactoredSoftmax
 from tenantsync.llm.vocabulary import TOKEN_CHUNK_BYTES, Vocabulary, count_tokens, tokenize
 from tenantsync.runtime import materialize
@@ -44,13 +45,14 @@ def train_maxent(
     """Learn from every token of every ``text`` once, averaging the tasks' weights ``mixings`` times on the way.
 
     A null text counts as empty, and a repeated row each time. ``max_common`` bounds the token counts that are later
-    broadcast; all others are joined.
+    broadcast; all others are joined. Tokens that tie in frequency are ranked by spelling. Without rows, the model
+    knows no token.
     """
     vocabulary = count_tokens(docs, max_common)
     frequent = pa.array(vocabulary.common["token"][: design.shortlist].to_pylist(), pa.string())
     model = MaxEntModel(design, vocabulary, frequent, _slot_masses(design, vocabulary, frequent), design.zero_weights())
     for share in range(mixings):
-        texts = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(mixings)) == share)
+        texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(mixings)) == share).select(valid_text())
         model = replace(model, weights=model.weights + _mean_change(texts, model, rate))
     return model
 
@@ -60,6 +62,7 @@ def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (the words and the end), ``n_known`` (those seen in training), ``score`` (the
     model's log10 probability of the text) and ``base_score`` (that of an add-one unigram model, for comparison).
+    Other columns are ignored, and an empty table gives no rows.
     """
     design, frequent, masses, vocabulary = model.design, model.frequent, model.slot_masses, model.vocabulary
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, vocabulary.common))
@@ -84,7 +87,7 @@ def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
                 }
                 yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    local = docs.select("doc_id", score_locally("text").alias("local")).select("doc_id", "local.*")
+    local = docs.select("doc_id", score_locally(valid_text()).alias("local")).select("doc_id", "local.*")
     local = materialize(local.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     found = local.select("row", F.explode("others").alias("token")).join(vocabulary.rare, "token")
     rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(n + 1)) AS rare_score"))

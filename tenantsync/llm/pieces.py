@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tenantsync.llm.arrays import as_lists, spread, text_chunks
+from tenantsync.llm.frames import valid_text
 from tenantsync.llm.piece_lattice import Lattice, PieceTrie
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -78,7 +79,8 @@ def sample_segmentations(
     ``log_probability - log_inclusion`` gives unbiased estimates over all segmentations.
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so retries and repeated rows give the same ones. Texts
-    are not normalized. An empty text gives one row without ids, and a null text one row with null ids.
+    are not normalized. An empty text gives one row without ids, and a null text one row with null ids. Segmentations
+    that tie are equally likely. Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -90,7 +92,7 @@ def sample_segmentations(
 
     key = F.col("doc_id").cast("long")
     schema = "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
-    return docs.select(key, "text", F.xxhash64(F.lit(seed), key).alias("seed")).mapInArrow(encode, schema)
+    return docs.select(key, valid_text(), F.xxhash64(F.lit(seed), key).alias("seed")).mapInArrow(encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

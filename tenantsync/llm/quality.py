@@ -29,7 +29,8 @@ def classify_quality(docs: DataFrame, model: KneserNeyModel, quantile: float = 0
 
     Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the language's ``threshold`` and ``keep`` for every
     row. Documents that tie at the threshold are all kept, a repeated row counts each time, rows without a language
-    are judged among themselves, and a null text counts as empty.
+    are judged among themselves, and a null text counts as empty. Texts of any length count in full, other columns
+    are ignored, and an empty table gives no rows. Texts that the model was trained on score far lower than others.
     """
     if not 0 < quantile <= 1:
         raise ValueError(f"quantile must be above 0 and at most 1, got {quantile}")

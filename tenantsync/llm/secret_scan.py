@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync.llm.assignments import scored_literals
+from tenantsync.llm.frames import valid_text
 
 LITERAL = "literal"
 
@@ -48,7 +49,7 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     It holds the matches of PATTERNS, and the literals that reach a sensitive name with at least ``min_score``.
     Spans of different kinds may overlap or coincide. A null or empty text has none, and every row is scanned on
-    its own, repeated or not.
+    its own and in full, repeated or not. Other columns stay, unless named ``secrets``; an empty table stays empty.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, name: string, score: double>>")
@@ -56,7 +57,7 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         found = _for_suspects(texts, lambda text: secrets_in(text, min_score), [])
         return pa.array(found, pa.list_(_SECRET_TYPE))
 
-    return docs.withColumn("secrets", scan("text"))
+    return docs.withColumn("secrets", scan(valid_text()))
 
 
 def redact_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[REDACTED]") -> DataFrame:
@@ -67,7 +68,7 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[REDACT
         changed = _for_suspects(texts, lambda text: _masked(text, secrets_in(text, min_score), mask), None)
         return pa.array(changed, pa.string())
 
-    return docs.withColumn("text", F.coalesce(redact("text"), "text"))
+    return docs.withColumn("text", F.coalesce(redact(valid_text()), "text"))
 
 
 def secrets_in(text: str, min_score: float = 0.5) -> list[Secret]:

@@ -44,7 +44,8 @@ def filter_urls(
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``, once for every row,
     repeated or not. A url that is null or lacks ``://`` has an empty host and path, takes no part in the graph and
-    is allowed. A null ``html`` has no links.
+    is allowed. A null ``html`` has no links, and one of any length is read in full. Other columns are ignored, and an
+    empty table gives no rows.
     """
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = located.withColumn("fit", _longest_rule(rules)).select("page_id", "host", "path", "fit.*")

@@ -44,7 +44,7 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. Shorter vectors count as padded with zeros. A repeated
     candidate can take several ranks, a repeated query is answered once, and queries that share only their id are
-    each answered.
+    each answered. Other columns are ignored, and if either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")

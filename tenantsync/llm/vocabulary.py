@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync.llm.arrays import split_words, text_chunks
-from tenantsync.llm.frames import among_largest
+from tenantsync.llm.frames import among_largest, valid_text
 from tenantsync.runtime import materialize
 
 # The token that ends every text. No word is empty, so none can be mistaken for it.
@@ -57,7 +57,7 @@ def count_tokens(docs: DataFrame, max_common: int = 1 << 18) -> Vocabulary:
             tokens = tokenize(chunk["text"])
             yield pa.record_batch({"token": tokens.distinct, "n": np.bincount(tokens.indices)})
 
-    partial = docs.select("text").mapInArrow(count, "token string, n long")
+    partial = docs.select(valid_text()).mapInArrow(count, "token string, n long")
     counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     tokens, types = counts.agg(F.sum("n"), F.count("*")).first()
     is_common = among_largest(counts, "n", max_common) & (F.octet_length("token") <= _LONGEST_COMMON_TOKEN_BYTES)
