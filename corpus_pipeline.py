@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's Parquet tables, and works
-on all that the stage before it kept. All but the last return the columns of ``docs``.
+on all that the stage before it kept. All but the last return the columns of ``docs``, extra ones of any name
+included. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
