@@ -66,7 +66,7 @@ class ConsolidatedTable:
         if self.rows.notes.get(_REPEATS) and not keep_repeats:
             self.rows.overwrite(self.read().distinct())
         arriving, notes = self._converted(landed).drop(TENANT), {_REPEATS: keep_repeats} | (notes or {})
-        added = arriving if keep_repeats else not_yet_stored(self.rows, arriving)
+        added = arriving if keep_repeats else not_yet_stored(self.rows, arriving, find_by=self.table.keys)
         self._store(added, not_yet_stored(self.quarantine, self._malformed(landed)), replace=False, notes=notes)
 
     def follow(self, landing: StoredTable, tenants: Collection[str] | None = None) -> None:

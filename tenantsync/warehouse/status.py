@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenantsync import TENANT
 from tenantsync.operators.extract import tenant_in
+from tenantsync.operators.joins import union_all
 from tenantsync.operators.marks import STATUS_SCHEMA, Marks, advance_watermarks, is_status_of, read_marks
 from tenantsync.runtime import control_frame, empty_frame
 from tenantsync.sources.catalog import TableSpec
@@ -23,6 +24,7 @@ class StatusTable:
     def __init__(self, stored: StoredTable):
         self.stored = stored
         self._lock = threading.Lock()
+        self._waiting: dict[object, DataFrame] = {}
         self._fetched: dict[TableSpec, tuple[int, Marks]] = {}
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -44,9 +46,15 @@ class StatusTable:
             self.stored.overwrite(status.select(*STATUS_SCHEMA.names))
 
     def advance_to(self, reached: DataFrame) -> None:
-        """Raise marks to the given status rows. No mark falls."""
+        """Raise marks to the given status rows. No mark falls. Loads that wait for their turn share one write."""
+        ticket = object()
+        self._waiting[ticket] = reached
         with self._lock:
-            self.stored.overwrite(advance_watermarks(self.read(), reached))
+            due = self._waiting.copy()
+            if self._waiting.pop(ticket, None) is not None:
+                self.stored.overwrite(advance_watermarks(self.read(), union_all(due.values())))
+                for served in due:
+                    self._waiting.pop(served, None)
 
     def advance(self, table: TableSpec, reached: Mapping[str, datetime | None]) -> None:
         """Raise the marks of one table. Call it only once the data up to them is published."""

@@ -21,6 +21,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ UNPARTITIONED = ""
 
 _BATCH = "_batch"
 _POSITION_TYPE = "struct<file: bigint, row_index: bigint>"
+_LISTING_THREADS = 4
 _MAX_FILES = 5_000_000
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
@@ -329,7 +331,9 @@ class StoredTable:
             folders = {_folder_value(entry): f"{folder}/{entry}" for entry in entries if "=" in entry}
         else:
             folders = {UNPARTITIONED: folder}
-        return [Part(batch, partition, path, "", *self._folder.measure(path)) for partition, path in folders.items()]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            measures = pool.map(self._folder.measure, folders.values())
+        return [Part(batch, *place, "", *measure) for place, measure in zip(folders.items(), measures, strict=True)]
 
     def _without(self, parts: Iterable[Part], retired: set[Part]) -> list[Part]:
         """Remove parts. A folder that loses some of its files is replaced by the remaining ones."""

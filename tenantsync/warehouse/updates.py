@@ -60,17 +60,23 @@ def supersede(table: StoredTable, keys: DataFrame, inserts: DataFrame, notes: di
     table.publish(table.write_change(inserts, having_keys(keys)(table.locate())), notes=notes)
 
 
-def not_yet_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def not_yet_stored(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str] = (), find_by: Sequence[str] = ()
+) -> DataFrame:
     """One row for each key that the table lacks; without ``keys``, whole rows are compared.
 
     A large table is first narrowed to the keys in question. When those are few enough to be broadcast it is
-    only scanned, where the anti join would shuffle it.
+    only scanned, where the anti join would shuffle it. ``find_by`` may name a few selective columns; only those are
+    then read from the files that can't hold any of the rows.
     """
-    stored, large = read_around(table, rows, keys), _is_large(table)
+    if find_by:
+        stored = table.read_parts(parts_holding(table, having_keys(rows.select(*find_by).distinct())))
+    else:
+        stored = read_around(table, rows, keys)
     if not keys:
         rows, stored = (frame.select(F.struct(*rows.columns).alias("_row")) for frame in (rows, stored))
     compared = list(keys) or ["_row"]
-    if large:
+    if _is_large(table):
         stored = stored.join(rows.select(*compared).distinct(), compared, "left_semi")
     return not_yet_in(rows, stored, compared).select("*" if keys else "_row.*")
 

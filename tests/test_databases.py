@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from tenantsync.operators.marks import after_marks
 from tenantsync.plans import replication
-from tenantsync.plans.snapshot import HELD_BACK, LANDED, SnapshotTable, extract_snapshot
+from tenantsync.plans.snapshot import CHANGED_SINCE, HELD_BACK, LANDED, STATE, SnapshotTable, extract_snapshot
 from tenantsync.sources.catalog import ColumnSpec, TableSpec, read_catalog
 from tenantsync.sources.jdbc import (
     Connection,
@@ -149,6 +149,15 @@ def test_a_snapshot_hides_later_commits_and_holds_back_orphans(spark, warehouse)
         extract_snapshot(source, warehouse, members[::-1], day(5))
 
 
+def test_a_snapshot_lands_no_value_newer_than_its_instant(spark, warehouse):
+    changes = [(1, day(1), day(4)), (2, day(1), day(5)), (3, day(1), None)]
+    rows = frame(spark, "id int, created_at timestamp_ntz, updated_at timestamp_ntz", *changes)
+    source = DatabaseSource(spark, {"a": database_with(customers=rows)})
+    table = TableSpec.of(rows, "sales", "customers")
+    stored = extract_snapshot(source, warehouse, [SnapshotTable(table, "created_at")], day(5))[table]
+    assert bag(stored.read(), "id", STATE) == {("1", LANDED): 1, ("2", CHANGED_SINCE): 1, ("3", LANDED): 1}
+
+
 def test_every_slice_is_told_to_adopt_the_exported_snapshot(spark):
     connection = database_with()
     # Derby has no snapshots, so a clock stands in for the function that names one.

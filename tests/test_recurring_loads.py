@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tenantsync.operators.extract import landing_rows
 from tenantsync.plans import loading, maintenance
 from tenantsync.plans.change_feeds import merge_feed
 from tenantsync.plans.loading import sync_table
+from tenantsync.runtime import run_concurrently
 from tenantsync.sources.mapping import Target
 from tenantsync.warehouse.updates import not_yet_stored
 from tests.helpers import as_if_large, bag, day, frame, plan_text, values
@@ -83,6 +85,20 @@ def test_a_key_delivered_again_later_is_known_at_every_table_size(spark, warehou
     assert values(fresh, "id") == [8] and "GreaterThanOrEqual(id,7)" in plan_text(fresh)
 
 
+def test_whole_rows_are_compared_only_with_the_files_that_hold_their_ids(spark, warehouse):
+    table = warehouse.derived("numbers")
+    table.append(spark.range(0, 80, 1, 8).selectExpr("id", "'old' AS note"))
+    with as_if_large():
+        fresh = not_yet_stored(table, frame(spark, "id long, note string", (5, "old"), (6, "new")), find_by=["id"])
+    assert (values(fresh, "id"), len(fresh.inputFiles())) == ([6], 1)
+
+
+def test_loads_that_finish_together_share_a_write_of_their_marks(spark, warehouse):
+    tables = [replace(CLICKS, name=f"clicks{number}") for number in range(8)]
+    run_concurrently(spark, [partial(warehouse.status.advance, table, {"a": day(1)}) for table in tables])
+    assert warehouse.status.read().count() == 8 > warehouse.status.stored.version
+
+
 def test_only_a_newer_version_revives_a_deleted_key(spark, warehouse):
     batches = [
         ([("a", 1, "first", day(1), False), ("a", 2, None, day(5), True)], ["first"]),
