@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from tenantsync.llm.arrays import chain, mix, offsets_of
 
 _WORD_END = -1
-_SPACE = ord(" ")
 
 
 class PieceTrie:
@@ -36,6 +35,14 @@ class PieceTrie:
                 states.setdefault(surface[:end], len(states))
         self._arcs = pd.Index([states[prefix[:-1]] * 256 + prefix[-1] for prefix in states if prefix])
         self._pieces = np.array([pieces.get(prefix, -1) for prefix in states], np.int32)
+        self._joined = np.zeros(1 << 16, bool)
+        self._joined[[prefix[-2] << 8 | prefix[-1] for prefix in states if len(prefix) > 1]] = True
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Before each byte and after the last, whether no piece can span that place: none has the bytes around it."""
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = ~self._joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cuts
 
     def matches(self, data: np.ndarray, places: np.ndarray, room: np.ndarray) -> Iterator[tuple]:
         """Each length from 1, which ``places`` start a piece that long within their ``room``, and the pieces."""
@@ -68,7 +75,7 @@ class _Detours(NamedTuple):
 
 
 class Lattice:
-    """The lattices of some texts. No piece spans two words, so each distinct word's part is built once.
+    """The lattices of some texts, cut into words that no piece spans. Each distinct word's part is built once.
 
     A node is a byte of a word. Each edge carries a piece and its log-probability given the node, which accounts for
     all ways to finish the word and so makes the search's heuristic exact. Where no piece fits, the byte's own does.
@@ -76,7 +83,7 @@ class Lattice:
 
     def __init__(self, texts: Sequence[bytes], trie: PieceTrie, scores: np.ndarray, byte_ids: np.ndarray):
         stream, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
-        starts_word = np.append((stream == _SPACE) & (np.roll(stream, 1) != _SPACE), True)
+        starts_word = trie.cuts(stream)
         starts_word[text_starts] = True
         self._word_starts = np.flatnonzero(starts_word)
         self._first_words = np.searchsorted(self._word_starts, text_starts)

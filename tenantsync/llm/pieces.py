@@ -56,8 +56,6 @@ def load_piece_model(path: str) -> PieceModel:
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     ordinary = [piece for piece in ids if not any(is_special(piece) for is_special in special)]
     surfaces = {piece: model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode() for piece in ordinary}
-    if any(b" " in surface.lstrip(b" ") for surface in surfaces.values()):
-        raise ValueError(f"{path} has pieces that span words")
     surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
 
     scores = np.array([model.get_score(piece) for piece in ids])
