@@ -8,37 +8,31 @@ Search", 2012):
 3. Within a tile, signatures are compared a few values at a time, and pairs that can hardly reach the threshold go.
 4. Texts are fetched for the pairs that are left, and their similarity is computed exactly.
 
-Pairs never become rows. A tile reports, for each text, its number of links and one text that it is connected to.
-
-Counting the links within a group of distinct near copies takes all its tiles, whose number grows with the square of
-its size. Classes alone don't: blocks are first compared only within themselves, which already connects such a group,
-and after that only the texts outside a bucket's largest class are compared with the whole bucket.
+The tiles of a bucket grow with the square of its size, so a crowd of near copies gets a cheaper treatment with the
+same result. Its blocks are first compared only within themselves, which already connects most of it. Texts so
+connected need no comparison to find the classes, and those close enough to their common centre need none to count
+their links either. Only the remaining texts are then compared with the whole bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantsync.llm.arrays import as_lists, offsets_of, runs, spread, text_chunks, text_runs, whole_groups
-from tenantsync.llm.frames import spare_name, valid_text, without_documents
-from tenantsync.llm.minhash import Similarity, jaccard_matrix, least_connected
+from tenantsync.llm import tiles
+from tenantsync.llm.arrays import as_lists, text_chunks, text_runs
+from tenantsync.llm.frames import once, spare_name, valid_text, without_documents
+from tenantsync.llm.minhash import Similarity
 from tenantsync.operators.graph import connected_components
 from tenantsync.operators.joins import join_by_key
-from tenantsync.runtime import materialize, materialize_lookup, materialize_measuring
-
-# A block holds about this many texts or this many shingles, whichever is less. A tile holds two blocks.
-BLOCK_TEXTS = 1024
-BLOCK_SHINGLES = 1 << 20
+from tenantsync.runtime import materialize, materialize_measuring
 
-_BUCKET = ("band", "bucket")
-_PAIRS_AT_ONCE = 1 << 19
+_ROUNDING = 1e-6
 _SIGNING_BYTES = 1 << 19
 
 
@@ -54,7 +48,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
     Different texts under one id are not thereby linked, though their classes may come to share that id. Texts
     of any length count in full, other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), valid_text())
+    rows = docs.select(F.col("doc_id").cast("long"), tiles.text_digest(), valid_text())
     schema = "doc_id long, digest binary, shingles long, signature array<long>"
     signed = materialize(rows.mapInArrow(partial(_sign, similarity), schema), "signatures")
     takes_part = F.isnotnull("doc_id") & (F.col("shingles") > 0)
@@ -63,22 +57,10 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
     distinct = equal.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"))
     texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()), "distinct-texts")
 
-    def links_within(tiles: DataFrame) -> DataFrame:
-        return _verified_links(tiles.join(texts, "text_id"), docs, similarity)
-
-    members, crowded = _bucket_members(texts)
-    own = _block_among(F.col("blocks"))
-    facing = F.sequence(F.lit(0), F.col("blocks") - 1) if count_links else F.array(own)
-    links = links_within(_tiles(members, own, facing))
-    classes = connected_components(links.select("copy_of", "root")).toDF("copy_of", "class_id")
-    if crowded and not count_links:
-        further = links_within(_tiles_across_classes(members.where("blocks > 1"), texts, classes))
-        if not further.isEmpty():
-            links = links.unionByName(further)
-            classes = connected_components(classes.union(further.select("copy_of", "root"))).toDF(*classes.columns)
-
-    linked = links.groupBy("text_id", "copy_of").agg(F.sum("links").alias("links")).join(classes, "copy_of", "left")
-    outcomes = texts.join(linked.drop("copy_of"), "text_id", "left").selectExpr(
+    links = _links(texts, docs, similarity, count_links)
+    linked = links.groupBy("text_id", "copy_of").agg(F.sum("links").alias("links"))
+    linked = linked.join(_classes(links), "copy_of", "left").drop("copy_of")
+    outcomes = texts.join(linked, "text_id", "left").selectExpr(
         "digest", "coalesce(class_id, copy_of) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links", "copy_of"
     )
     joined = signed.where(takes_part).select("doc_id", "digest").join(outcomes, "digest").drop("digest")
@@ -103,62 +85,59 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.unionByName(one_each.select(f"{row}.*"))
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
-
-
-def _bucket_members(texts: DataFrame) -> tuple[DataFrame, bool]:
-    """The texts of every bucket that has several, with its number of ``blocks``; and whether any has more than one."""
-    load = F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
-    banded = texts.select("text_id", load, F.posexplode("signature").alias("band", "bucket"))
-    sized = banded.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.sum("load").alias("load")).where("size > 1")
-    blocks = F.least(F.ceil(F.col("load") / BLOCK_SHINGLES), "size").alias("blocks")
-    shared = materialize_lookup(sized.select(*_BUCKET, blocks), "buckets")
-    return join_by_key(banded, shared, _BUCKET, "inner"), not shared.where("blocks > 1").isEmpty()
-
-
-def _block_among(blocks: Column) -> Column:
-    """Each band deals texts to blocks in its own way, so that its blocks connect those of the other bands."""
-    return F.pmod(F.xxhash64("text_id", "band"), blocks)
-
-
-def _tiles(members: DataFrame, own: Column, facing: Column) -> DataFrame:
-    """Each text once for every block that its ``own`` faces. ``side`` is 0 where a block faces itself, else 1 or 2."""
-    return members.select("text_id", *_BUCKET, own.alias("own"), F.explode(facing).alias("other")).selectExpr(
-        "text_id",
-        "band",
-        "xxhash64(band, bucket, least(own, other), greatest(own, other)) AS tile",
-        "CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END AS side",
-    )
-
-
-def _tiles_across_classes(members: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tiles for all pairs of a bucket but those within its largest class. The outsiders' blocks come first."""
-    known = texts.join(classes, "copy_of", "left").selectExpr("text_id", "coalesce(class_id, copy_of) AS class_id")
-    classed = materialize(members.join(known, "text_id"), "crowded-buckets")
-    loads = classed.groupBy(*_BUCKET, "class_id").agg(F.sum("load").alias("load")).groupBy(*_BUCKET)
-    outer_blocks = F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES)
-    mixed = loads.agg(F.expr("max(struct(load, class_id)).class_id AS largest"), outer_blocks.alias("outer"))
-    inside, outer, blocks = F.col("class_id") == F.col("largest"), F.col("outer"), F.col("blocks")
-    own = F.when(inside, outer + _block_among(blocks)).otherwise(_block_among(outer))
-    facing = F.sequence(F.lit(0), outer - 1 + F.when(inside, 0).otherwise(blocks))
-    return _tiles(join_by_key(classed, mixed.where(outer > 0), _BUCKET, "inner"), own, facing)
-
-
-def _verified_links(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "side", "text_id")
-    schema = "tile long, member int, text_id long, copy_of long, digest binary, copies long, partners binary"
-    survivors = materialize(ordered.mapInArrow(partial(_prune, similarity), schema), "surviving-candidates")
-    ordered = _with_text(survivors, docs).repartition("tile").sortWithinPartitions("tile", "member")
-    schema = "text_id long, copy_of long, root long, links long"
-    return materialize(ordered.mapInArrow(partial(_verify, similarity), schema), "links")
-
+def _links(texts: DataFrame, docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows as ``tiles.links_within`` gives them. They connect all classes, and with ``count_links`` add up exactly."""
+    members, any_crowded = tiles.bucket_members(texts)
+    ungrouped = texts.withColumn("group", F.lit(None).cast("long"))
+    known = tiles.links_within(tiles.first_tiles(members), ungrouped, docs, similarity)
+    if not any_crowded:
+        return known
+    connected = known.select("text_id", "copy_of").distinct().join(_classes(known), "copy_of", "left")
+    groups = connected.selectExpr("text_id", "coalesce(class_id, copy_of) AS group")
+    if count_links:
+        known = _clique_links(texts.join(groups, "text_id"), docs, similarity)
+        groups = known.select("text_id", "group")
+    else:
+        members = members.where(tiles.is_crowded())
+    grouped = texts.join(materialize(groups, "groups"), "text_id", "left")
+    further = tiles.links_within(tiles.tiles_across_groups(members, grouped), grouped, docs, similarity)
+    return further.unionByName(known.select(*further.columns))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """The ``class_id`` of every linked ``copy_of`` that isn't itself the least of its class."""
+    return connected_components(links.select("copy_of", "root")).toDF("copy_of", "class_id")
+
+
+def _clique_links(grouped: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links among those texts of each large group that are all linked to each other, found without pairing them.
+
+    Let the centre C hold the shingles that most of the group's texts have. Two texts that lack m and m' of those and
+    have e and e' others are at least (|C| - m - m') / (|C| + e + e') similar. That reaches the threshold t if each has
+    m + t e within (1 - t) |C| / 2. A centre is at most twice as large as the group's average text.
+    """
 
-def _with_text(survivors: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = materialize_lookup(survivors.select("copy_of").distinct(), "wanted-texts")
-    found = docs.select(F.col("doc_id").cast("long").alias("copy_of"), "text").join(wanted, "copy_of", "left_semi")
-    texts = found.distinct().select("copy_of", _digest().alias("digest"), valid_text())
-    return survivors.join(texts, ["copy_of", "digest"]).drop("digest")
+    @F.arrow_udf("array<long>")
+    def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for start, stop in text_runs(texts):
+                sets = list(similarity.shingle_sets(texts[start:stop]))
+                yield as_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
+
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.sum(tiles.text_load()).alias("blocks"))
+    large = join_by_key(grouped.drop("signature"), sizes.where("blocks > 1"), ["group"], "inner")
+    sets = materialize(tiles.with_text(large, docs).withColumn("own", shingle_set("text")).drop("text"), "shingle-sets")
+    held = sets.select("group", "size", F.explode("own").alias("shingle")).groupBy("group", "size", "shingle").count()
+    centres = held.where("2 * count > size").groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+
+    compared = join_by_key(sets, centres, ["group"], "inner")
+    compared = compared.withColumn("common", once(F.size(F.array_intersect("own", "centre"))))
+    lacking, extra = F.size("centre") - F.col("common"), F.size("own") - F.col("common")
+    threshold = similarity.threshold
+    close = compared.where(2 * (lacking + threshold * extra) < (1 - threshold) * F.size("centre") - _ROUNDING)
+    close = materialize(close.select("group", "text_id", "copy_of", "copies"), "cliques")
+    totals = close.groupBy("group").agg(F.min("copy_of").alias("root"), F.sum("copies").alias("total"))
+    return join_by_key(close, totals, ["group"], "inner").withColumn("links", F.col("total") - F.col("copies"))
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,60 +146,3 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         signatures = similarity.signatures(shingles, counts[counts > 0])
         signed = {"shingles": counts, "signature": as_lists(signatures.ravel(), (counts > 0) * similarity.bands)}
         yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": chunk["digest"], **signed})
-
-
-def _tile_offsets(members: pa.RecordBatch) -> np.ndarray:
-    tiles = members["tile"].to_numpy()
-    return np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]]))
-
-
-def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the members that are in a surviving pair, each with a bitmap of its later partners in the tile."""
-    for members in whole_groups(batches, "tile"):
-        offsets, sides, bands = _tile_offsets(members), members["side"].to_numpy(), members["band"].to_numpy()
-        signatures = members["signature"].flatten().to_numpy().reshape(len(members), -1)
-        tile, member = spread(np.diff(offsets))
-        ends = offsets[1:][tile]
-        second_side = np.add.reduceat(sides == 2, offsets[:-1], dtype=np.int64)[tile]
-        facing = np.select([sides == 0, sides == 1], [ends - np.arange(len(members)) - 1, second_side], 0)
-
-        partners, needed = [b""] * len(members), np.zeros(len(members), bool)
-        for start, stop in runs(facing, _PAIRS_AT_ONCE):
-            left, step = spread(facing[start:stop])
-            left += start
-            left, right = similarity.surviving_pairs(signatures, bands, left, (ends - facing)[left] + step)
-            needed[left] = needed[right] = True
-            rows, firsts = np.unique(left, return_index=True)
-            for row, others in zip(rows, np.split(member[right], firsts[1:])):
-                partners[row] = np.packbits(np.bincount(others)).tobytes()
-        carried = {name: members[name] for name in ("text_id", "copy_of", "digest", "copies")}
-        placed = {"tile": members["tile"], "member": member.astype(np.int32)}
-        yield pa.record_batch({**placed, **carried, "partners": pa.array(partners, pa.binary())}).filter(needed)
-
-
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each member the rows that it truly links to within its tile, and the least id it is connected to there."""
-    for members in whole_groups(batches, "tile"):
-        ids, copies, numbers = (members[name].to_numpy() for name in ("copy_of", "copies", "member"))
-        bitmaps, shingle_sets = members["partners"].to_pylist(), _shingle_sets(similarity, members["text"])
-        roots, links = ids.copy(), np.zeros(len(members), np.int64)
-        for start, stop in pairwise(_tile_offsets(members)):
-            partners = [np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))) for bits in bitmaps[start:stop]]
-            left = np.repeat(np.arange(stop - start), [len(others) for others in partners])
-            right = np.searchsorted(numbers[start:stop], np.concatenate(partners))
-            similar = jaccard_matrix([next(shingle_sets) for _ in partners])[left, right] >= similarity.threshold
-            left, right = left[similar], right[similar]
-            np.add.at(links, start + left, copies[start + right])
-            np.add.at(links, start + right, copies[start + left])
-            groups = start + least_connected(stop - start, left, right)
-            np.minimum.at(roots, groups, ids[start:stop])
-            roots[start:stop] = roots[groups]
-        found = {"text_id": members["text_id"], "copy_of": ids, "root": roots, "links": links}
-        yield pa.record_batch(found).filter(links > 0)
-
-
-def _shingle_sets(similarity: Similarity, texts: pa.Array) -> Iterator[np.ndarray]:
-    for start, stop in text_runs(texts):
-        shingles, counts = similarity.shingles(texts[start:stop])
-        for own in map(np.sort, np.split(shingles, offsets_of(counts)[1:-1])):
-            yield own[np.append(True, own[1:] != own[:-1])]

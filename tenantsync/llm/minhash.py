@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 
-from tenantsync.llm.arrays import chain, hash_words, mix, offsets_of, spread
+from tenantsync.llm.arrays import chain, hash_words, mix, offsets_of, spread, text_runs
 
 _MATRIX_CELLS = 1 << 22
 
@@ -55,6 +55,13 @@ class Similarity:
         owners, places = spread(counts)
         return hashes[offsets_of(word_counts + gap)[owners] + places], counts
 
+    def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's distinct shingles. Every text must have one."""
+        for start, stop in text_runs(texts):
+            shingles, counts = self.shingles(texts[start:stop])
+            for own in map(np.sort, np.split(shingles, offsets_of(counts)[1:-1])):
+                yield own[np.append(True, own[1:] != own[:-1])]
+
     def signatures(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """One row of bands for each text. Every text must have a shingle."""
         values, starts = shingles.astype(np.uint32), offsets_of(counts)[:-1]

@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenantsync.llm import jaccard_join, minhash
+from tenantsync.llm import minhash, tiles
 from tenantsync.llm.arrays import whole_groups
 from tenantsync.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tenantsync.llm.minhash import Similarity, jaccard_matrix
-from tests.helpers import bag, values
+from tests.helpers import bag
 from tests.llm.corpus import documents, prose, substituted
 
 
@@ -23,9 +23,9 @@ def brute_force(texts):
     return {(doc, classes[doc], len(linked[doc]) - 1, texts.index(text)): 1 for doc, text in enumerate(texts)}
 
 
-@pytest.mark.parametrize("block_texts", [1024, 8])
+@pytest.mark.parametrize("block_texts", [1024, 16, 4])
 def test_equals_comparing_all_pairs(spark, monkeypatch, block_texts):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", block_texts)
     random, long = Random(4), prose(0, 400).split()
     hot_group = [substituted(prose(1, 120), *random.sample(range(120), random.randint(0, 3))) for _ in range(70)]
     chain = [" ".join(long[start : start + 100]) for start in range(0, 200, 8)]
@@ -35,19 +35,21 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block_texts):
 
 
 def test_classes_alone_are_the_same_even_if_few_links_lie_within_a_block(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 1)
-    monkeypatch.setattr(jaccard_join, "_block_among", lambda blocks: F.pmod("text_id", blocks))
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 1)
+    monkeypatch.setattr(tiles, "_block_among", lambda blocks: F.pmod("text_id", blocks))
     texts = [substituted(prose(number % 3, 80), *Random(number).sample(range(80), number % 4)) for number in range(45)]
     found = similarity_classes(documents(spark, *enumerate(texts)), count_links=False)
     assert set(bag(found)) == {(doc, class_id, copy_of) for doc, class_id, _, copy_of in brute_force(texts)}
 
 
-def test_classes_alone_take_one_tile_per_text_and_band_in_a_large_group(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 10)
-    tiled, verify = [], jaccard_join._verified_links
-    monkeypatch.setattr(jaccard_join, "_verified_links", lambda *args: tiled.append(args[0].count()) or verify(*args))
-    docs = documents(spark, *((doc, f"{prose(1, 100)} page{doc}") for doc in range(300)))
-    assert values(drop_near_duplicates(docs), "doc_id") == [0]
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_crowd_of_near_copies_takes_one_tile_per_text_and_band(spark, monkeypatch, count_links):
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 10)
+    tiled, links_within = [], tiles.links_within
+    monkeypatch.setattr(tiles, "links_within", lambda *given: tiled.append(given[0].count()) or links_within(*given))
+    docs = documents(spark, *((doc, f"{prose(1, 100)} page{doc % 300}") for doc in range(310)))
+    found = similarity_classes(docs, count_links=count_links).drop("doc_id", "copy_of")
+    assert bag(found) == {(0, 309) if count_links else (0,): 310}
     assert tiled[0] <= 300 * 32 and tiled[1] == 0
 
 
