@@ -13,14 +13,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync.llm.frames import once
 from tenantsync.llm.license_templates import LICENSE_TEMPLATES
-from tenantsync.operators.joins import join_by_key
-from tenantsync.runtime import MAX_CONTROL_ROWS, collect_control, control_frame, materialize, materialize_lookup
+from tenantsync.runtime import MAX_CONTROL_ROWS, collect_control, control_frame, materialize
 
 # Runs of lower-case ASCII letters, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -28,53 +28,24 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCK_END = r"(?:[.!?][ \t\r]*+|\n[ \t\r#*/;-]*+)\n"
 
 
+class _Template(NamedTuple):
+    """A template's distinct words, and how many of them a block needs."""
+
+    label: str
+    words: set[str]
+    needed: int
+
+
 def match_templates(
     docs: DataFrame, templates: Iterable[tuple[str, str]] = LICENSE_TEMPLATES, threshold: float = 0.9
 ) -> DataFrame:
     """Every pair of a block and a (label, text) template whose containment in the block reaches ``threshold``.
 
-    Returns ``doc_id``, ``text_hash`` (which tells apart texts that share an id), ``block`` and ``template`` (both
-    counted from 0), ``label``, ``containment``, and ``shared``, the common words from rare to common. Null and empty
-    texts match nothing, and a repeated row repeats its matches.
+    Returns ``doc_id``, ``block`` and ``template`` (both counted from 0), ``label``, ``containment``, and ``shared``,
+    the common words from rare to common. Null and empty texts match nothing, and a repeated row repeats its matches.
     """
-    word_sets = _template_words(templates, threshold)
-    vocabulary = sorted(set().union(*(words for _, words, _ in word_sets)))
-    blocks = materialize(_blocks(docs, vocabulary), "license-blocks")
-
-    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
-    frequency = dict(collect_control(counted, "template words"))
-    ordered = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
-    rank = {word: position for position, word in enumerate(ordered)}
-    prefix_index = []
-    for number, (label, words, needed) in enumerate(word_sets):
-        ranks = sorted(map(rank.get, words))
-        prefix_index += [(ranks[at], at, number, label, ranks, needed) for at in range(len(ranks) - needed + 1)]
-    schema = "rank int, template_at int, template int, label string, template_ranks array<int>, needed int"
-    index = F.broadcast(control_frame(docs.sparkSession, prefix_index, schema))
-
-    least_needed = min(needed for _, _, needed in word_sets)
-    prefix_words = sorted({ordered[entry[0]] for entry in prefix_index})
-    probing = blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(prefix_words)))
-    ranks = F.sort_array(F.transform("words", lambda word: (F.array_position(F.lit(ordered), word) - 1).cast("int")))
-    ranked = probing.select("doc_id", "text_hash", "block", once(ranks).alias("ranks"))
-    prefix = F.slice("ranks", 1, F.size("ranks") - least_needed + 1)
-    candidates = ranked.select("*", F.posexplode(prefix).alias("at", "rank")).join(index, "rank")
-
-    long_enough = F.size("ranks") >= F.col("needed")
-    enough_left = F.least(F.size("ranks") - F.col("at"), F.size("template_ranks") - F.col("template_at"))
-    compared = candidates.where(long_enough & (enough_left >= F.col("needed"))).withColumn(
-        "shared", once(F.array_intersect("ranks", "template_ranks"))
-    )
-    met_at_first_word = F.col("shared")[0] == F.col("rank")
-    return compared.where(met_at_first_word & (F.size("shared") >= F.col("needed"))).select(
-        "doc_id",
-        "text_hash",
-        "block",
-        "template",
-        "label",
-        (F.size("shared") / F.size("template_ranks")).alias("containment"),
-        F.transform("shared", lambda position: F.lit(ordered)[position]).alias("shared"),
-    )
+    prepared = _prepare(templates, threshold)
+    return _join(_read_texts(docs, prepared, {}), prepared).drop("row")
 
 
 def scan_licenses(
@@ -91,26 +62,23 @@ def scan_licenses(
 
     Licenses of one family differ in a word or two, so within a block a match gives way to one that shares all its
     words and more, or the same words with fewer missing. Matches that tie both count. A null text counts as empty,
-    and every row gets one result, repeated or not and with or without an id.
+    and every row gets one result, repeated or not and with or without an id. Texts of any length are read in full,
+    other columns are ignored, and an empty table gives no rows.
     """
-    per_block = match_templates(docs, templates, threshold).groupBy("doc_id", "text_hash", "block")
-    rivals = per_block.agg(F.collect_set(F.struct("label", "containment", "shared")).alias("matches"))
+    prepared = _prepare(templates, threshold)
+    texts = _read_texts(docs, prepared, phrases or {})
+    per_block = _join(texts, prepared).groupBy("row", "block")
+    rivals = per_block.agg(F.collect_list(F.struct("label", "containment", "shared")).alias("matches"))
     best = F.filter("matches", lambda match: ~F.exists("matches", lambda rival: _outdoes(rival, match)))
-    per_text = rivals.select("doc_id", "text_hash", F.inline(best)).groupBy("doc_id", "text_hash")
+    per_text = rivals.select("row", F.inline(best)).groupBy("row")
     found = per_text.agg(F.collect_set("label").alias("labels"), F.max("containment").alias("containment"))
 
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), once(_words(F.col("text"))).alias("words"))
-    counted = words.select(
-        "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), _places(phrases or {}).alias("places")
-    )
-    labelled = join_by_key(counted, materialize_lookup(found, "licenses"), ["doc_id", "text_hash"])
-    labels = F.sort_array(F.array_union(F.col("places.label"), F.coalesce("labels", F.array())))
-    containment = F.coalesce("containment", F.lit(0.0))
-    return labelled.select("doc_id", "n_words", "places", labels.alias("labels"), containment.alias("containment"))
+    labels = F.sort_array(F.array_union(F.col("places.label"), F.coalesce("labels", F.array()))).alias("labels")
+    containment = F.coalesce("containment", F.lit(0.0)).alias("containment")
+    return texts.join(found, "row", "left").select("doc_id", "n_words", "places", labels, containment)
 
 
-def _template_words(templates: Iterable[tuple[str, str]], threshold: float) -> list[tuple[str, set[str], int]]:
-    """Each template's label, its distinct words, and how many of them a block needs."""
+def _prepare(templates: Iterable[tuple[str, str]], threshold: float) -> list[_Template]:
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     word_sets = [(label, set(re.findall(WORD, text.lower()))) for label, text in templates]
@@ -118,19 +86,69 @@ def _template_words(templates: Iterable[tuple[str, str]], threshold: float) -> l
         raise ValueError("There must be templates, and each must have a word")
     if sum(len(words) for _, words in word_sets) > MAX_CONTROL_ROWS:
         raise ValueError(f"The templates may hold at most {MAX_CONTROL_ROWS} words together")
-    return [(label, words, math.ceil(Fraction(str(threshold)) * len(words))) for label, words in word_sets]
+    return [_Template(label, words, math.ceil(Fraction(str(threshold)) * len(words))) for label, words in word_sets]
+
+
+def _vocabulary(templates: Iterable[_Template]) -> list[str]:
+    return sorted(set().union(*(template.words for template in templates)))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+def _words(lowered: Column) -> Column:
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _blocks(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Each block's distinct words, as far as any template has them; no others can add to a containment."""
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    blocks = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", BLOCK_END)).alias("block", "text"))
-    known = F.array_distinct(F.filter(_words(F.col("text")), lambda word: word.isin(vocabulary)))
-    return blocks.select("doc_id", "text_hash", "block", once(known).alias("words")).where("size(words) > 0")
+def _read_texts(docs: DataFrame, templates: Sequence[_Template], phrases: Mapping[str, str]) -> DataFrame:
+    """The one pass over the texts. Of each block it keeps the words that any template has; no others can count."""
+    vocabulary = _vocabulary(templates)
+    lowered = docs.select("doc_id", once(F.lower(F.coalesce("text", F.lit("")))).alias("text"))
+    split = lowered.select("doc_id", "text", F.transform(F.split("text", BLOCK_END), _words).alias("blocks"))
+    known = F.transform("blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
+    read = split.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        F.aggregate("blocks", F.lit(0).cast("long"), lambda total, words: total + F.size(words)).alias("n_words"),
+        _places(F.col("text"), phrases).alias("places"),
+        known.alias("blocks"),
+    )
+    return materialize(read, "license-blocks")
+
+
+def _join(texts: DataFrame, templates: Sequence[_Template]) -> DataFrame:
+    blocks = texts.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
+    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
+    frequency = dict(collect_control(counted, "template words"))
+    ordered = sorted(_vocabulary(templates), key=lambda word: (frequency.get(word, 0), word))
+    rank = {word: position for position, word in enumerate(ordered)}
+    prefix_index = []
+    for number, (label, words, needed) in enumerate(templates):
+        ranks = sorted(map(rank.get, words))
+        prefix_index += [(ranks[at], at, number, label, ranks, needed) for at in range(len(ranks) - needed + 1)]
+    schema = "rank int, template_at int, template int, label string, template_ranks array<int>, needed int"
+    index = F.broadcast(control_frame(texts.sparkSession, prefix_index, schema))
+
+    least_needed = min(template.needed for template in templates)
+    prefix_words = sorted({ordered[entry[0]] for entry in prefix_index})
+    probing = blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(prefix_words)))
+    ranks = F.sort_array(F.transform("words", lambda word: (F.array_position(F.lit(ordered), word) - 1).cast("int")))
+    ranked = probing.select("row", "doc_id", "block", once(ranks).alias("ranks"))
+    prefix = F.slice("ranks", 1, F.size("ranks") - least_needed + 1)
+    candidates = ranked.select("*", F.posexplode(prefix).alias("at", "rank")).join(index, "rank")
+
+    long_enough = F.size("ranks") >= F.col("needed")
+    enough_left = F.least(F.size("ranks") - F.col("at"), F.size("template_ranks") - F.col("template_at"))
+    compared = candidates.where(long_enough & (enough_left >= F.col("needed"))).withColumn(
+        "shared", once(F.array_intersect("ranks", "template_ranks"))
+    )
+    met_at_first_word = F.col("shared")[0] == F.col("rank")
+    return compared.where(met_at_first_word & (F.size("shared") >= F.col("needed"))).select(
+        "row",
+        "doc_id",
+        "block",
+        "template",
+        "label",
+        (F.size("shared") / F.size("template_ranks")).alias("containment"),
+        F.transform("shared", lambda position: F.lit(ordered)[position]).alias("shared"),
+    )
 
 
 def _outdoes(rival: Column, match: Column) -> Column:
@@ -139,16 +157,21 @@ def _outdoes(rival: Column, match: Column) -> Column:
     return covers & (shares_more | (rival["containment"] > match["containment"]))
 
 
-def _places(phrases: Mapping[str, str]) -> Column:
+def _places(lowered: Column, phrases: Mapping[str, str]) -> Column:
+    """A text is searched word by word only for the phrases whose words all occur in it somewhere."""
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
 
     def places_of(phrase: str, label: str) -> Column:
         wanted = re.findall(WORD, phrase.lower())
-        starts = F.filter(
-            F.sequence(F.lit(0), F.size("words") - 1),
-            lambda start: reduce(and_, (F.get("words", start + step) == word for step, word in enumerate(wanted))),
-        )
-        found = F.transform(starts, lambda at: F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
-        return F.when(F.array_contains("words", max(wanted, key=len)), found).otherwise(nowhere)
+
+        def among(words: Column) -> Column:
+            def place(_: Column, start: Column) -> Column:
+                fits = reduce(and_, (F.get(words, start + step) == word for step, word in enumerate(wanted)))
+                return F.when(fits, F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
+
+            return F.array_compact(F.transform(words, place))
+
+        possible = reduce(and_, (lowered.contains(word) for word in sorted(wanted, key=len, reverse=True)))
+        return F.when(possible, F.transform(F.array(_words(lowered)), among)[0]).otherwise(nowhere)
 
     return F.sort_array(F.concat(nowhere, *(places_of(*entry) for entry in phrases.items())))
