@@ -36,7 +36,8 @@ def publish_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         consolidated.follow(landing)
         names = {name: name for name in (warehouse.landing_name(table, tenant) for tenant in landing.partitions())}
         names[".".join([*ENCOUNTER_TARGET, table.name])] = warehouse.consolidated_name(ENCOUNTER_TARGET, table)
-        named = stack_reports("table_name", {label: spark.table(name) for label, name in names.items()})
+        tables = run_concurrently(spark, [partial(spark.table, name) for name in names.values()])
+        named = stack_reports("table_name", dict(zip(names, tables, strict=True)))
         measures = ("count(*) AS row_count", "sum(amount) AS amount_total", "max(updated_at) AS last_updated_at")
         return materialize(named.groupBy("table_name").agg(*map(F.expr, measures)), "totals")
 
