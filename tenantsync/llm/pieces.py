@@ -17,7 +17,8 @@ from tenantsync.llm.frames import valid_text
 from tenantsync.llm.piece_lattice import Lattice, PieceTrie
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_CHUNK_BYTES = 1 << 21
+# A lattice and its samples take about a hundred times the memory of their text.
+_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
