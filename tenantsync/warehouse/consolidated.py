@@ -14,7 +14,7 @@ from tenantsync.operators.columns import binary_to_hex
 from tenantsync.operators.consolidate import CHANGE
 from tenantsync.operators.extract import of_tenants
 from tenantsync.operators.reconcile import live_rows
-from tenantsync.runtime import materialize, run_concurrently
+from tenantsync.runtime import materialize, materialize_lookup, run_concurrently
 from tenantsync.sources.catalog import TableSpec
 from tenantsync.warehouse.table import StoredTable
 from tenantsync.warehouse.updates import delete_and_insert, having_keys, not_yet_stored, supersede
@@ -131,7 +131,9 @@ class ConsolidatedTable:
 
     def _recount(self, changed: DataFrame, landed: DataFrame, keep_repeats: bool, notes: dict) -> None:
         """Store each changed row as often as ``landed`` now calls for. Another tenant may still hold a replaced one."""
-        rejected, usable = self._malformed(changed).distinct(), self._converted(changed).drop(TENANT).distinct()
+        changed = materialize(changed, "changed-rows")
+        usable = materialize_lookup(self._converted(changed).drop(TENANT).distinct(), "rows-to-recount")
+        rejected = self._malformed(changed).distinct()
         if not rejected.isEmpty():
             supersede(self.quarantine, rejected, having_keys(rejected)(self._malformed(landed)))
         held = having_keys(usable)(self._converted(landed).drop(TENANT))
