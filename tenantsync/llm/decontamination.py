@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantsync.llm.bloom import probably_among
 from tenantsync.llm.frames import once, without_documents
+from tenantsync.operators.joins import join_by_key
 from tenantsync.runtime import materialize, materialize_lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -27,13 +28,15 @@ class OverlapRule:
     """An overlap is ``window`` aligned places of which at least ``min_matches`` hold equal words.
 
     An item with fewer words than that must occur whole, and one with under ``min_item_words`` is no evidence.
-    Masks that could miss an overlap are refused, so the search is exact.
+    Masks that could miss an overlap are refused, so the search is exact. A seed that the benchmark holds more than
+    ``common_above`` times is common; that changes how it is looked up, and never what is found.
     """
 
     window: int = 16
     min_matches: int = 13
     min_item_words: int = 8
     masks: tuple[str, ...] = ("111111", "1101111", "1111011")
+    common_above: int = 32
 
     def __post_init__(self) -> None:
         layouts = [range(self.min_item_words), *combinations(range(self.window), self.min_matches)]
@@ -58,13 +61,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     there are no rows.
     """
     items = materialize(_with_words(benchmark, "item_id", "item_key", "item_words", rule).distinct(), "benchmark")
-    item_seeds = materialize(_seeds(items, "item_words", "item_id", "item_key", rule=rule), "benchmark-seeds")
-    doc_seeds = _seeds(_with_words(docs, "doc_id", "doc_key", "words", rule), "words", "doc_key", rule=rule)
-    promising = probably_among(doc_seeds, item_seeds, "seed", _FILTER_ROW_BITS)
-    hits = promising.join(item_seeds.withColumnRenamed("place", "item_place"), "seed")
-    alignments = materialize_lookup(
-        hits.selectExpr("doc_key", "item_key", "place - item_place AS shift").distinct(), "seed-hits"
-    )
+    worded = _with_words(docs, "doc_id", "doc_key", "words", rule)
+    alignments = materialize_lookup(seed_alignments(worded, items, rule), "seed-hits")
 
     suspects = docs.select("doc_id", "text").join(alignments, _row_key("doc_id") == F.col("doc_key"), "left_semi")
     aligned = _with_words(suspects, "doc_id", "doc_key", "words", rule).join(alignments, "doc_key")
@@ -78,6 +76,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return without_documents(docs, find_overlaps(docs, benchmark, rule))
 
 
+def seed_alignments(docs: DataFrame, items: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``doc_key``, ``item_key`` and ``shift`` on which ``words`` of a document may overlap ``item_words``.
+
+    Items often share a prompt, and a document that quotes only the prompt must not be aligned with them all. So a
+    common seed is looked up together with each single word around it, and items are filed under their rarer words.
+    """
+    item_seeds = _seeds(items, "item_words", "item_key", rule)
+    index = materialize(item_seeds.drop("hashes"), "benchmark-seeds")
+    hits = probably_among(_seeds(docs, "words", "doc_key", rule), index, "seed", _FILTER_ROW_BITS)
+    common = materialize_lookup(index.groupBy("seed").count().where(F.col("count") > rule.common_above), "common-seeds")
+    if not common.isEmpty():
+        crowded = _with_surroundings(item_seeds, rule).join(common, "seed", "left_semi")
+        index = index.join(common, "seed", "left_anti").unionByName(_filed_by_rare_words(crowded, rule))
+        index = materialize(index, "extended-seeds")
+        extended = F.when(F.isnotnull("count"), _extended_seeds(rule)).otherwise(F.array())
+        hits = _with_surroundings(hits, rule).join(common, "seed", "left")
+        hits = hits.select("doc_key", "place", F.explode(F.array_append(extended, F.col("seed"))).alias("seed"))
+    met = hits.join(index.withColumnRenamed("place", "item_place"), "seed")
+    return met.selectExpr("doc_key", "item_key", "place - item_place AS shift").distinct()
+
+
 def _row_key(id_column: str) -> Column:
     return F.xxhash64(id_column, "text")
 
@@ -88,16 +107,47 @@ def _with_words(rows: DataFrame, id_column: str, key: str, words: str, rule: Ove
     return keyed.select(id_column, key, once(split).alias(words)).where(F.size(words) >= rule.min_item_words)
 
 
-def _seeds(rows: DataFrame, words: str, *kept: str, rule: OverlapRule) -> DataFrame:
+def _seeds(rows: DataFrame, words: str, key: str, rule: OverlapRule) -> DataFrame:
     """One row per word ``place`` and mask, with the ``seed`` that starts there. All of it stays in generated code."""
-    hashed = rows.select(*kept, once(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
-    placed = hashed.select(*kept, "hashes", F.posexplode("hashes").alias("place", "hash"))
+    hashed = rows.select(key, once(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
+    placed = hashed.select(key, "hashes", F.posexplode("hashes").alias("place", "hash"))
     hashes, place = F.col("hashes"), F.col("place")
     seeds = [
         F.when(place + steps[-1] < F.size(hashes), F.xxhash64(F.lit(number), *(hashes[place + step] for step in steps)))
         for number, steps in enumerate(rule.steps)
     ]
-    return placed.select(*kept, "place", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
+    return placed.select(key, "hashes", "place", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
+
+
+def _words_before(rule: OverlapRule) -> Column:
+    return F.least("place", F.lit(rule.window - 1))
+
+
+def _with_surroundings(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Of a text's word ``hashes``, keep as ``around`` those that can share a window with the seed."""
+    before = _words_before(rule)
+    around = F.slice("hashes", F.col("place") - before + 1, before + rule.window)
+    return seeds.withColumn("around", around).drop("hashes")
+
+
+def _extended_seeds(rule: OverlapRule) -> Column:
+    return F.transform("around", lambda word, at: F.xxhash64("seed", at - _words_before(rule), word))
+
+
+def _filed_by_rare_words(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Replace each of the items' common seeds by extended ones, of which every overlap through it must hit one.
+
+    An overlap needs n equal words around the seed, so the n - 1 commonest can be left out. If one of the rest is
+    still common, the items have a whole overlap's worth of words in common, and the plain seed stays.
+    """
+    needed = F.least(F.size("around"), F.lit(rule.min_matches)).alias("needed")
+    extended = seeds.select("item_key", "place", "seed", needed, F.explode(_extended_seeds(rule)).alias("extended"))
+    counted = join_by_key(extended, extended.groupBy("extended").count(), ["extended"], "inner")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "extended")), asc=False)
+    rest = F.slice(commonest_first, F.col("needed"), 2 * rule.window).alias("rest")
+    ranked = counted.groupBy("item_key", "place", "seed", "needed").agg(rest)
+    filed = F.when(F.col("rest")[0]["count"] > rule.common_above, F.array("seed")).otherwise(F.col("rest.extended"))
+    return ranked.select("item_key", "place", F.explode(filed).alias("seed"))
 
 
 def _words_from_shift(count: int) -> Column:

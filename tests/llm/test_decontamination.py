@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from tenantsync.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
+from tenantsync.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, seed_alignments
 from tests.helpers import bag, frame, plan_text
 from tests.llm.corpus import documents, prose, substituted, with_clashing_columns
 
@@ -37,6 +37,35 @@ def test_equals_trying_every_alignment(spark):
     assert 30 < len(expected) < 120
 
 
+@pytest.mark.parametrize("common_above", [1, 3])
+def test_items_that_share_prompts_lose_no_overlap(spark, common_above):
+    random = Random(8)
+    prompts = [prose(number, words) for number, words in enumerate([6, 7, 10, 12, 15])]
+    items = [
+        f"{prose(20 + number, random.choice([0, 0, 5]), 6)} {prompts[number % 5]} {prose(70 + number, number % 9, 6)}"
+        for number in range(40)
+    ]
+    texts = [
+        f"{prose(200 + number, number % 20)} {substituted(random.choice(items), *random.sample(range(24), number % 7))}"
+        for number in range(200)
+    ]
+    docs, rule = documents(spark, *enumerate(texts)), OverlapRule(common_above=common_above)
+    found = find_overlaps(docs, benchmark(spark, *enumerate(items)), rule)
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlapping(text, item)}
+    assert set(bag(found, "doc_id", "item_id")) == expected
+    assert 50 < len({doc for doc, _ in expected}) < 180
+
+
+def test_a_shared_prompt_does_not_align_a_document_with_every_item(spark):
+    prompt = prose(1, 12).split()
+    items = [(number, [*prompt, *(f"own{number}x{at}" for at in range(9))]) for number in range(300)]
+    texts = [*((number, [*prompt, *prose(number + 2, 9).split()]) for number in range(100)), (100, items[7][1])]
+    docs = frame(spark, "doc_key long, words array<string>", *texts)
+    found = seed_alignments(docs, frame(spark, "item_key long, item_words array<string>", *items))
+    assert bag(found) == {(100, 7, 0): 1}
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_text(found))
+
+
 def test_finds_a_passage_in_which_no_six_words_in_a_row_are_left(spark):
     text = f"Three words first. {substituted(ITEM, 5, 11, 17, 23, 28).upper().replace(' ', ', ')}"
     found = find_overlaps(documents(spark, (1, text)), benchmark(spark, (7, ITEM)))
