@@ -1,14 +1,15 @@
 """Reading assignments out of source code and configuration, and scoring the literals that they assign.
 
 One grammar covers what common languages and formats share: ``name = value`` with ``=``, ``:``, ``:=`` or ``=>``,
-quoted or subscripted names, type annotations, and ``<name>value</name>``. A value is one or more terms joined by
-``+``: quoted literals, bare words and references to names assigned earlier.
+quoted or subscripted names, declared types, ``#define`` and ``ENV``, ``<name>value</name>``, and a ``name`` entry
+followed by a ``value`` entry. A value is one or more concatenated terms: quoted literals, indented blocks, bare words
+and references to names assigned earlier. A literal may hold references, or assignments of its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -36,23 +37,35 @@ DESCRIBING_WORDS = frozenset(
 )
 
 _NAME = r"[A-Za-z_][\w.-]*+"
-_ANNOTATION = r"(?::[ \t]*+[A-Za-z_&][\w\[\]]*+[ \t]++)"
+_ANNOTATION = r"(?::[ \t]*+[A-Za-z_&][\w\[\]]*+[ \t]++|(?:\[\d*+\]|string)[ \t]*+)"
 _TARGET = re.compile(
     rf"""<(?P<tag>{_NAME})>(?P<content>[^<>\n]++)</(?P=tag)>
+       | (?:\#define|\bENV)[ \t]++(?P<declared>{_NAME})[ \t]++(?![:=])
        | (?<![\w.-])-*+(?P<name>{_NAME})["']?\]?[ \t]*+(?:{_ANNOTATION}?=(?![=~>])|:=|=>|:(?![:/]))[ \t]*+""",
     re.ASCII | re.VERBOSE,
 )
 _TERM = re.compile(
-    r"""[bfruBFRU]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-      | (?P<bare>\$\{\w++\}|[^\s"'`,;&<>()\[\]{}]++)(?P<call>[(\[])?""",
+    r"""[bfruBFRU]{0,2}(?P<fence>"{3}|'{3})(?P<fenced>(?:\\[\s\S]|(?!(?P=fence))[^\\])*+)(?P=fence)
+      | (?:\(\s*+)?[bfruBFRU]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&<>()\[\]{}])++)(?P<call>[(\[])?""",
     re.VERBOSE,
 )
-_JOINER = re.compile(r"[ \t]*+\+\s*+")
+_BLOCK = re.compile(r"[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++)(?P<lines>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]++)*+)")
+_JOINER = re.compile(r"[ \t]*+\+\s*+|[ \t]++\.[ \t]++")
+_JOINER_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[bfruBFRU]{0,2}["']))""")
+_LAYOUT = re.compile(r"\r?\n[ \t]*+|-----(?:BEGIN|END) [A-Z ]++-----")
 _REFERENCE = re.compile(r"\$\{(\w+)\}|\$(\w+)|\{(\w+)\}")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"^(\$\w+$|\$?\{|<.*>$|%\()|changeme|example|placeholder|redacted|your[_ -]", re.IGNORECASE)
 
 
+class _Statement(NamedTuple):
+    """An assignment's name, and the start, end and quotedness of its terms."""
+
+    name: str
+    terms: list[tuple[int, int, bool]]
+
+
 class ScoredLiteral(NamedTuple):
     """A literal's place in the text, the most sensitive name that it reaches, and its score from 0 to 1."""
 
@@ -85,17 +98,16 @@ def scored_literals(text: str) -> list[ScoredLiteral]:
     assignment's score to those it was built from. Both take time in proportion to the text.
     """
     assignments, constants = [], {}
-    for name, terms in _statements(text):
+    for name, terms in _with_entries_paired(text, _statements(text, 0, len(text))):
         assignment = _Assignment(name)
         for start, end, quoted in terms:
-            term = text[start:end]
-            reference = _REFERENCE.fullmatch(term)
-            if source := constants.get(reference[reference.lastindex] if reference else None if quoted else term):
+            sources, own = _resolved(text[start:end], quoted, constants)
+            for source in sources:
                 assignment.sources.append(source)
                 assignment.grow(source.length, source.characters)
-            elif not _PLACEHOLDER.search(term) and (quoted or any(map(str.isdigit, term))):
+            if own and not _PLACEHOLDER.search(own) and (quoted or any(map(str.isdigit, own))):
                 assignment.literals.append((start, end))
-                assignment.grow(len(term), frozenset(term))
+                assignment.grow(len(own), frozenset(own))
         assignment.score = name_sensitivity(name) * _plausibility(assignment)
         assignments.append(assignment)
         constants[name] = assignment
@@ -126,25 +138,48 @@ def _plausibility(value: _Assignment) -> float:
     return min(1.0, 0.4 + 0.2 * len(kinds)) * (0.4 if " " in value.characters and len(kinds) > 1 else 1.0)
 
 
-def _statements(text: str) -> Iterator[tuple[str, list[tuple[int, int, bool]]]]:
-    """Each assignment's name, and the start, end and quotedness of its terms. Calls are no terms."""
-    position = 0
-    while target := _TARGET.search(text, position):
-        position = target.end()
+def _resolved(term: str, quoted: bool, constants: Mapping[str, _Assignment]) -> tuple[list[_Assignment], str]:
+    """The constants that a term refers to, and its own characters without those references and without layout."""
+    if not quoted and term in constants:
+        return [constants[term]], ""
+    names = (reference[reference.lastindex] for reference in _REFERENCE.finditer(term))
+    sources = [constants[name] for name in names if name in constants]
+    return sources, _LAYOUT.sub("", _REFERENCE.sub("", term) if sources else term)
+
+
+def _statements(text: str, position: int, end: int) -> Iterator[_Statement]:
+    """The assignments in a stretch of text. Calls are no terms.
+
+    A secret may hold any characters. Other values may be assignments themselves, as in ``env: DB_PASS=...``, or
+    quote some, as a connection string does. Quotes nest only as deep as there are kinds of them.
+    """
+    while target := _TARGET.search(text, position, end):
+        position, name = target.end(), target["tag"] or target["declared"] or target["name"]
+        sensitive = name_sensitivity(name) > 0
         if target["tag"]:
-            yield target["tag"], [(*target.span("content"), True)]
+            yield _Statement(name, [(*target.span("content"), True)])
+            continue
+        if sensitive and (block := _BLOCK.match(text, position, end)):
+            position = block.end()
+            yield _Statement(name, [(*block.span("lines"), True)])
             continue
-        terms = []
-        while not _is_nested_target(text, position, target["name"]) and (term := _TERM.match(text, position)):
-            position = term.end()
+        terms, joiners = [], _JOINER_IN_BRACKETS if text.startswith("(", position) else _JOINER
+        while (sensitive or not _TARGET.match(text, position, end)) and (term := _TERM.match(text, position, end)):
+            position, quoted = term.end(), term["bare"] is None
+            span = term.span("fenced" if term["fence"] else "quoted" if quoted else "bare")
             if not term["call"]:
-                terms.append((*term.span("quoted" if term["quote"] else "bare"), bool(term["quote"])))
-            if not (joiner := _JOINER.match(text, position)):
+                terms.append((*span, quoted))
+            if quoted and not sensitive:
+                yield from _statements(text, *span)
+            if not (joiner := joiners.match(text, position, end)):
                 break
             position = joiner.end()
-        yield target["name"], terms
+        yield _Statement(name, terms)
 
 
-def _is_nested_target(text: str, position: int, name: str) -> bool:
-    """Whether a value is itself an assignment, as in ``env: DB_PASS=...``. A secret may hold any characters."""
-    return _TARGET.match(text, position) is not None and not name_sensitivity(name)
+def _with_entries_paired(text: str, statements: Iterable[_Statement]) -> Iterator[_Statement]:
+    """Assign a ``value`` entry to what the ``name`` or ``key`` entry just before it says."""
+    announced = None
+    for name, terms in statements:
+        yield _Statement(announced if announced and name.lower() == "value" else name, terms)
+        announced = text[terms[0][0] : terms[0][1]] if name.lower() in ("name", "key") and len(terms) == 1 else None

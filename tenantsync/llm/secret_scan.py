@@ -28,7 +28,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, LITERAL)
 
-_SIGN_OF_ANY_SECRET = r"[:=]|</|AKIA|[0-9a-f]{32}"
+_SIGN_OF_ANY_SECRET = r"[:=]|</|#define|ENV|AKIA|[0-9a-f]{32}"
 _SECRET_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "name": pa.string(), "score": pa.float64()}
 )

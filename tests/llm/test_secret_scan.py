@@ -28,6 +28,18 @@ def literals(text):
         ("'passphrase' => 'Xy7!pQ',", "passphrase"),
         ("env: run --db-pass=Xy7!pQ", "db-pass"),
         ('connect(user="reader", credentials="Xy7!pQ")', "credentials"),
+        ('static char pwd[] = "Xy7!pQ";', "pwd"),
+        ('var apiKey string = "Xy7!pQ"', "apiKey"),
+        ('#define API_KEY "Xy7!pQ"', "API_KEY"),
+        ("ENV DB_PASS Xy7!pQ", "DB_PASS"),
+        ("ENV DB_PASS=Xy7!pQ", "DB_PASS"),
+        ('pwd = """Xy7!pQ"""', "pwd"),
+        ('pwd = "Xy7!pQ"\n"""What it is for."""', "pwd"),
+        ('<add key="DbPwd" value="Xy7!pQ"/>', "DbPwd"),
+        ("- name: DB_PASS\n  value: Xy7!pQ\n- name: PORT\n  value: a5432b", "DB_PASS"),
+        ('source = "Server=db;Uid=reader1;Pwd=Xy7!pQ"', "Pwd"),
+        ("script = '''\npwd = 'Xy7!pQ'\n'''", "pwd"),
+        ('"user": "reader"\n"pwd": "Xy7!pQ"\n"host": "db1.test"', "pwd"),
     ],
 )
 def test_assignments_of_many_syntaxes(text, name):
@@ -40,6 +52,25 @@ def test_constants_propagate_through_names_and_concatenation():
     assert literals('X=ab12cd!\nAPI_KEY="${X}"') == [("ab12cd!", "API_KEY")]
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        'a = "Xy7"\nb = "!pQ1"\npwd = f"{a}{b}"',
+        "a=Xy7\nb=!pQ1\npwd=${a}${b}",
+        "$a = 'Xy7'; $pwd = $a . '!pQ1';",
+        'pwd = (\n    "Xy7"\n    "!pQ1"\n)',
+    ],
+)
+def test_a_secret_that_is_put_together_is_found_in_all_its_parts(source):
+    assert literals(source) == [("Xy7", "pwd"), ("!pQ1", "pwd")]
+
+
+@pytest.mark.parametrize("form", ['private_key = """{}"""\nport = 5432', "private_key: |\n  {}\nport: 5432"])
+def test_a_key_of_several_lines_is_found_whole(form):
+    key = "-----BEGIN MADE UP KEY-----\n  bWFkZSB1cA+1\n  -----END MADE UP KEY-----"
+    assert literals(form.format(key)) == [(key, "private_key")]
+
+
 def test_a_reference_sees_the_latest_assignment_before_it():
     assert literals('v = "Old1!old"\nv = "New2!new"\npwd = v\nv = "Late3!late"') == [("New2!new", "pwd")]
 
@@ -57,6 +88,8 @@ def test_a_reference_sees_the_latest_assignment_before_it():
         'compass = "Xy7!pQ"',
         "The secret: nobody knows.",
         'pwd = "Please enter it again."',
+        'prompt = "pwd: "+first1+"!"',
+        '<input name="pwd" type="text" value="Xy7!pQ"/>',
     ],
 )
 def test_harmless_assignments(text):
@@ -72,6 +105,11 @@ def test_hostile_texts_take_linear_time(text):
     assert scored_literals(text) == []
 
 
+@pytest.mark.parametrize("unit", ['a="""', "a=(", "a: |\n ", 'a="b" ', "ENV ", 'a="b=\'c=`', "-----BEGIN "])
+def test_unfinished_constructs_take_linear_time(unit):
+    assert scored_literals(unit * 50_000) == []
+
+
 def test_patterns_count_code_points_and_drop_short_matches():
     text = f'🙂 TOKEN = "{HEX}" {ACCESS} {ACCESS[:-1]} {HEX[:-1]} passwd=short'
     expected = [("assign", 11, 43), ("hex", 11, 43), (LITERAL, 11, 43), ("access", 45, 61)]
@@ -86,6 +124,11 @@ def test_odd_rows(spark):
     assert find_secrets(documents(spark)).isEmpty()
 
 
+def test_declarations_without_an_equals_sign_are_scanned(spark):
+    docs = documents(spark, (1, '#define PWD "Xy7!pQ"'), (2, "ENV PWD Xy7!pQ"))
+    assert bag(redact_secrets(docs, mask="*"), "text") == {('#define PWD "*"',): 1, ("ENV PWD *",): 1}
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     before = [(1, f'{ACCESS} and token="{HEX}" é'), (2, 'a = "Xy7!pQ"; pwd = a'), (3, "note: no"), (4, None), (5, "")]
     after = [(1, '* and token="*" é'), (2, 'a = "*"; pwd = a'), *before[2:]]
