@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from itertools import pairwise
 from typing import NamedTuple
@@ -48,12 +49,13 @@ class Slicing:
 
     The column may hold numbers, dates, timestamps, UUIDs or text. ``cuts`` are the inclusive upper ends of all
     slices but the last; texts must come in the database's order. Without them, the database is asked for
-    ``slices`` ranges of about equal row count.
+    ``slices`` ranges of about equal row count; for fewer, if those suffice to keep each within ``slice_rows``.
     """
 
     column: str
     slices: int = 8
     cuts: Sequence[int | date | str] | None = None
+    slice_rows: int | None = None
 
 
 class _Bucket(NamedTuple):
@@ -89,10 +91,7 @@ def scan_jdbc(
     query = f"SELECT {', '.join(columns)} FROM {table}{condition}"
     if slicing is None:
         return _read(spark, connection, query)
-    cuts = slicing.cuts
-    if cuts is None:
-        is_integer = isinstance(_read(spark, connection, query).schema[slicing.column].dataType, IntegralType)
-        cuts = (_histogram_cuts if is_integer else _ranked_cuts)(spark, connection, query, slicing)
+    cuts = _even_cuts(spark, connection, query, slicing) if slicing.cuts is None else slicing.cuts
     ordered = cuts if any(isinstance(cut, str) for cut in cuts) else sorted(cuts)
     literals = list(dict.fromkeys(map(_literal, ordered)))
     return _read(spark, connection, query, _range_conditions(quoted(slicing.column), literals))
@@ -205,11 +204,25 @@ def _read(spark: SparkSession, connection: Connection, query: str, conditions: l
     return spark.read.jdbc(connection.url, f"({query}) source_rows", predicates=conditions, properties=options)
 
 
+def _count(spark: SparkSession, connection: Connection, query: str) -> int:
+    return _read(spark, connection, f"SELECT COUNT(*) AS total FROM ({query}) counted").first()[0]
+
+
+def _even_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list:
+    if slicing.slice_rows:
+        enough = math.ceil(_count(spark, connection, query) / slicing.slice_rows)
+        slicing = replace(slicing, slices=min(slicing.slices, enough))
+    if slicing.slices <= 1:
+        return []
+    is_integer = isinstance(_read(spark, connection, query).schema[slicing.column].dataType, IntegralType)
+    return (_histogram_cuts if is_integer else _ranked_cuts)(spark, connection, query, slicing)
+
+
 def _ranked_cuts(spark: SparkSession, connection: Connection, query: str, slicing: Slicing) -> list:
     """Have the database number the column's values in its own order, and send only those that end a slice."""
     column = quoted(slicing.column)
     values = f"SELECT {column} AS id FROM ({query}) passing WHERE {column} IS NOT NULL"
-    total = _read(spark, connection, f"SELECT COUNT(*) AS total FROM ({values}) ids").first()[0]
+    total = _count(spark, connection, values)
     ranks = ", ".join(str(total * number // slicing.slices) for number in range(slicing.slices))
     numbered = f"SELECT ROW_NUMBER() OVER () AS place, id FROM ({values} ORDER BY {column} OFFSET 0 ROWS) ordered"
     ends = _read(spark, connection, f"SELECT place, id FROM ({numbered}) numbered WHERE place IN ({ranks})")

@@ -15,10 +15,13 @@ from tenantsync.operators.extract import list_tenants, of_tenants
 from tenantsync.operators.joins import union_all
 from tenantsync.operators.marks import Marks
 from tenantsync.runtime import run_concurrently
-from tenantsync.sources.catalog import ColumnSpec, TableSpec
+from tenantsync.sources.catalog import CREATED_AT, ColumnSpec, TableSpec
 from tenantsync.sources.jdbc import Connection, Slicing, later_than, quoted, scan_jdbc, shared_snapshot
 from tenantsync.sources.tables import scan_table
 
+# Without a slicing of its own, a table gets a connection for every so many rows that are to be read.
+DEFAULT_SLICE_ROWS = 500_000
+
 
 class Source(ABC):
     """The tenants' copies of one database."""
@@ -62,8 +65,8 @@ class StackedSource(Source):
 
     @classmethod
     def in_database(cls, spark: SparkSession, connection: Connection, slicings: Mapping[str, Slicing]) -> StackedSource:
-        """Tables of one relational database, read in slices where ``slicings`` names them as ``schema.table``."""
-        return cls(lambda table: _scan_table(spark, connection, table, slicings.get(str(table)), with_tenant=True))
+        """Tables of one relational database, sliced as ``slicings`` says by ``schema.table``, or else by default."""
+        return cls(lambda table: _scan_table(spark, connection, table, slicing_of(table, slicings), with_tenant=True))
 
     def tenants(self, table: TableSpec) -> list[str]:
         return list_tenants(self._open_table(table))
@@ -78,8 +81,8 @@ class StackedSource(Source):
 class DatabaseSource(Source):
     """A source in which every tenant has its own database.
 
-    Each database is asked only for the rows after its own tenant's mark. ``slicings`` names, by
-    ``schema.table``, the tables that are large enough to be read in slices.
+    Each database is asked only for the rows after its own tenant's mark. Large reads are cut into slices,
+    as ``slicings`` says by ``schema.table`` or else as :func:`slicing_of` chooses.
     """
 
     def __init__(
@@ -97,7 +100,7 @@ class DatabaseSource(Source):
 
     def read(self, table: TableSpec, tenants: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         tenants = self.tenants(table) if tenants is None else tenants
-        slicing = self._slicings.get(str(table))
+        slicing = slicing_of(table, self._slicings)
         pending = {tenant: later_than(table.cursor, mark) for tenant, mark in (marks or {}).items()}
         scans = [partial(self._scan, table, tenant, slicing, pending.get(tenant)) for tenant in tenants]
         return union_all(run_concurrently(self._spark, scans))
@@ -132,6 +135,20 @@ class DatabaseSource(Source):
         return rows.select(F.lit(tenant).alias(TENANT), "*")
 
 
+def slicing_of(table: TableSpec, slicings: Mapping[str, Slicing]) -> Slicing | None:
+    """The table's entry in ``slicings``, else slices of DEFAULT_SLICE_ROWS by the steadiest column that it has.
+
+    Slices are read at slightly different times, so the column should be one that updates leave alone: an integer or
+    UUID key, else the creation time, else another key, else the first integer or UUID. None if there is no such column.
+    """
+    if str(table) in slicings:
+        return slicings[str(table)]
+    ids = [column.name for column in table.columns if column.is_integer or column.is_uuid]
+    preferred = [*(key for key in table.keys if key in ids), CREATED_AT, *table.keys, *ids]
+    column = next((name for name in preferred if name in table.column_names), None)
+    return None if column is None else Slicing(column, slice_rows=DEFAULT_SLICE_ROWS)
+
+
 def select_list(table: TableSpec, connection: Connection) -> list[str]:
     """The columns to ask a database for.
 

@@ -26,7 +26,7 @@ from tenantsync.sources.jdbc import (
     scan_jdbc,
     shared_snapshot,
 )
-from tenantsync.sources.tenants import DatabaseSource, select_list
+from tenantsync.sources.tenants import DatabaseSource, select_list, slicing_of
 from tests.helpers import bag, day, frame, plan_text, values
 from tests.shop import CLICKS
 
@@ -108,6 +108,31 @@ def test_uuids_and_timestamps_are_sliced_evenly_with_each_row_read_once(spark, c
     assert (str(table), table.landing_types) == ("ads.clicks", CLICKS.landing_types)
 
 
+def test_a_table_without_a_slicing_gets_as_many_slices_as_its_pending_rows_need(spark, monkeypatch):
+    monkeypatch.setattr("tenantsync.sources.tenants.DEFAULT_SLICE_ROWS", 100)
+    records = [(None, day(1)), *((number, day(1 + number // 300)) for number in range(359))]
+    clicks = frame(spark, "id int, created_at timestamp_ntz", *records)
+    source = DatabaseSource(spark, {"a": database_with(clicks=clicks)})
+    everything = source.read(CLICKS)
+    assert bag(everything, "id", "created_at") == Counter(records)
+    assert len(slice_sizes(everything)) == 4 and max(slice_sizes(everything)) <= 100
+    assert slice_sizes(source.read(CLICKS, marks={"a": day(1)})) == [59]
+    assert source.read(CLICKS, marks={"a": day(9)}).isEmpty()
+
+
+def test_the_default_slicing_prefers_columns_that_updates_leave_alone(spark):
+    def chosen(schema, *keys, slicings=None):
+        slicing = slicing_of(TableSpec.of(frame(spark, schema), "sales", "things").keyed_by(keys), slicings or {})
+        return slicing and slicing.column
+
+    assert chosen("visits int, created_at timestamp_ntz, id bigint", "id") == "id"
+    assert chosen("visits int, created_at timestamp_ntz, code string", "code") == "created_at"
+    assert chosen("visits int, code string", "code") == "code"
+    assert chosen("code string, visits int") == "visits"
+    assert chosen("note string") is None
+    assert chosen("id int, note string", "id", slicings={"sales.things": Slicing("note")}) == "note"
+
+
 def test_each_database_filters_by_its_own_mark_however_many_there_are(spark):
     clicks = frame(spark, "id int, created_at timestamp_ntz", (1, day(1)), (2, day(2)), (3, day(3)))
     source = DatabaseSource(spark, dict.fromkeys("ab", database_with(clicks=clicks)))
