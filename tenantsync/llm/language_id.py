@@ -27,6 +27,7 @@ MAX_LANGUAGES = 256
 _SPACE = ord(" ")
 _CHUNK_BYTES = 1 << 18
 _DOCUMENT_COUNT = -1
+_PREDICTED = ("lang_pred", "score", "coverage")
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,11 @@ class LanguageModel:
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
+    @property
+    def typical(self) -> np.ndarray:
+        """For each language, the buckets that it fills more often than chance would."""
+        return (self.log_likelihoods < 0) & (self.log_likelihoods > -np.log(self.grams.buckets))
+
 
 def train_language_model(docs: DataFrame, grams: CharGrams = CharGrams(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows.
@@ -115,47 +121,68 @@ def train_language_model(docs: DataFrame, grams: CharGrams = CharGrams(), smooth
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the most probable language of ``text``, and ``score``, its posterior probability.
+    """Add ``lang_pred``, the most probable language of ``text``, its posterior as ``score``, and ``coverage``.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+    The posterior only weighs the learned languages against each other, so it can be near 1 for a text in none of
+    them. ``coverage``, the share of the text's n-grams that are typical of the predicted language, is then low.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model knows no language.
     Ties go to the first language in sort order. Every row is scored on its own and in full, repeated or not. Other
-    columns stay, unless they have one of the two names; an empty table stays empty.
+    columns stay, unless they have one of the three names; an empty table stays empty.
     """
-    return with_fields(docs, _prediction(docs.sparkSession, model), ["lang_pred", "score"])
+    return with_fields(docs, _prediction(docs.sparkSession, model), _PREDICTED)
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Collection[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    languages: Collection[str] | None = None,
+    min_coverage: float = 0.2,
 ) -> DataFrame:
-    """Keep, unchanged, the rows found with at least ``min_score`` to be in one of ``languages``, by default in any."""
+    """Keep, unchanged, the rows found with at least ``min_score`` to be in one of ``languages``, by default in any.
+
+    The default ``min_coverage`` rejects texts in a script that the model doesn't know; a language's own letters
+    alone make up more of a text's n-grams than that.
+    """
     name = spare_name()
+    certain = (F.col(name)["score"] >= min_score) & (F.col(name)["coverage"] >= min_coverage)
     wanted = F.col(name)["lang_pred"].isin(list(model.languages if languages is None else languages))
     predicted = docs.withColumn(name, once(_prediction(docs.sparkSession, model)))
-    return predicted.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+    return predicted.where(wanted & certain).drop(name)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(_PREDICTED, (UNDETERMINED, 0.0, 0.0))))
     grams, log_priors, names = model.grams, model.log_priors, [*model.languages, UNDETERMINED]
-    matrix = spark.sparkContext.broadcast(model.log_likelihoods)
+    shared = spark.sparkContext.broadcast((model.log_likelihoods, model.typical))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, coverage double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        folding = _letter_folding()
+        folding, (matrix, typical) = _letter_folding(), shared.value
         for texts in batches:
             for start, stop in text_runs(texts, _CHUNK_BYTES):
                 hashed, offsets = grams.hashed(texts[start:stop], folding)
-                evidence = [np.add.reduceat(row[hashed].sum(axis=0), offsets[:-1], dtype=float) for row in matrix.value]
+                evidence = [np.add.reduceat(row[hashed].sum(axis=0), offsets[:-1], dtype=float) for row in matrix]
                 joint = np.stack(evidence, axis=1) + log_priors
                 posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-                has_letter = np.diff(offsets) > 1
-                best = pa.array(names).take(np.where(has_letter, joint.argmax(axis=1), len(names) - 1))
-                yield pa.StructArray.from_arrays([best, pa.array(posterior * has_letter)], ["lang_pred", "score"])
+                best, has_letter = joint.argmax(axis=1), np.diff(offsets) > 1
+                named = pa.array(names).take(np.where(has_letter, best, len(names) - 1))
+                coverage = _coverage(typical, best, hashed, offsets)
+                yield pa.StructArray.from_arrays([named, posterior * has_letter, coverage], _PREDICTED)
 
     return predict(valid_text())
 
 
+def _coverage(typical: np.ndarray, languages: np.ndarray, hashed: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, the share of its n-grams that are typical of the language given for it; 0 without n-grams."""
+    width = typical.shape[1]
+    fitting, present = typical.take(hashed + np.repeat(languages * width, np.diff(offsets))), hashed < width - 1
+    found, total = (np.add.reduceat(flags, offsets[:-1], 1, np.int64).sum(axis=0) for flags in (fitting, present))
+    return found / np.maximum(total, 1)
+
+
 def _letter_folding() -> np.ndarray:
     """For each code point, that of its lower-case letter, or of a space if it is no letter."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)

@@ -81,6 +81,21 @@ def test_filter_keeps_rows_unchanged_and_scores_them_once(spark, model):
     assert values(keep_identified(docs, model, languages=["de"]), "doc_id") == [2]
 
 
+def test_an_unknown_script_is_rejected_though_one_language_dominates(spark):
+    english = [(doc, LABELLED[doc % 2][1], "en") for doc in range(9)]
+    lopsided = train_language_model(documents(spark, *english, LABELLED[2]))
+    docs = documents(spark, (1, "the sea is warm"), (2, "Η θάλασσα είναι ζεστή"), (3, "日本語"), (4, None))
+    found = {row.doc_id: row for row in identify_language(docs, lopsided).collect()}
+    assert (found[3].lang_pred, found[3].score) == ("en", pytest.approx(0.9))
+    assert [found[doc].coverage for doc in (1, 2, 3, 4)] == pytest.approx([1, 0, 0, 0], abs=0.05)
+    assert values(keep_identified(docs, lopsided), "doc_id") == [1]
+
+
+def test_a_stray_text_under_a_wrong_label_does_not_make_its_script_typical(spark):
+    docs = documents(spark, (1, LABELLED[0][1] * 20_000, "en"), (2, "Η θάλασσα είναι ζεστή", "en"))
+    assert values(keep_identified(docs, train_language_model(docs)), "doc_id") == [1]
+
+
 def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="at most 2 languages"):
