@@ -62,12 +62,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """
     items = materialize(_with_words(benchmark, "item_id", "item_key", "item_words", rule).distinct(), "benchmark")
     worded = _with_words(docs, "doc_id", "doc_key", "words", rule)
-    alignments = materialize_lookup(seed_alignments(worded, items, rule), "seed-hits")
+    sizes = items.select("item_key", F.size("item_words").alias("item_size"))
+    alignments = materialize_lookup(seed_alignments(worded, items, rule).join(sizes, "item_key"), "seed-hits")
 
     suspects = docs.select("doc_id", "text").join(alignments, _row_key("doc_id") == F.col("doc_key"), "left_semi")
     aligned = _with_words(suspects, "doc_id", "doc_key", "words", rule).join(alignments, "doc_key")
-    longest_item = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    around_hits = aligned.select("doc_id", "item_key", "shift", _words_from_shift(longest_item).alias("words"))
+    around_hits = aligned.select("doc_id", "item_key", "shift", _words_from_shift(F.col("item_size")).alias("words"))
     return _verified(around_hits.join(items, "item_key"), rule).distinct()
 
 
@@ -150,7 +150,7 @@ def _filed_by_rare_words(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
     return ranked.select("item_key", "place", F.explode(filed).alias("seed"))
 
 
-def _words_from_shift(count: int) -> Column:
+def _words_from_shift(count: Column) -> Column:
     """The document's words that face an item's, with an empty word for each place before the document's start."""
     missing = F.greatest(-F.col("shift"), F.lit(0))
     return F.concat(F.array_repeat(F.lit(""), missing), F.slice("words", F.col("shift") + missing + 1, count))

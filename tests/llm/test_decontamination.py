@@ -78,6 +78,13 @@ def test_twelve_shared_words_are_too_few(spark):
     assert bag(find_overlaps(docs, benchmark(spark, (7, ITEM)))) == {(13, 7, 0, 17, 13, 0): 1}
 
 
+def test_items_of_very_different_lengths_are_each_compared_in_full(spark):
+    book = prose(4, 5_000)
+    docs = documents(spark, (1, f"{ITEM} {prose(5, 6_000)}"), (2, f"one more {book} {ITEM}"))
+    found = find_overlaps(docs, benchmark(spark, (7, ITEM), (8, book)))
+    assert bag(found) == {(1, 7, 0, 0, 30, 0): 1, (2, 8, 2, 0, 5_000, 0): 1, (2, 7, 5_002, 0, 30, 0): 1}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("111111",))
