@@ -22,8 +22,8 @@ from tenantsync.runtime import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop texts that aren't clearly in one of them.
 
-    Null texts and texts without a letter go. A document needs no label of its own to stay, but if none has one, no
-    language is known and all go.
+    Null texts, texts without a letter and texts in a script foreign to those languages go. A document needs no label
+    of its own to stay, but if none has one, no language is known and all go.
     """
     return keep_identified(docs, train_language_model(docs))
 
