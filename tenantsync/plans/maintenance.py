@@ -130,10 +130,10 @@ def offboard(warehouse: Warehouse, assignments: Iterable[Assignment], tenant: st
 
     Its landing tables go last, as they tell which consolidated rows to remove. All these tables then give up their
     earlier versions, so no rollback can bring the tenant back. No file is deleted here; the returned paths cover
-    every file with its rows, and may be purged at once.
+    every file with its rows or marks, and may be purged at once.
     """
     warehouse.status.forget(tenant)
-    outcome = Offboarding({}, [])
+    outcome = Offboarding({}, warehouse.status.unused_paths())
     for assignment in assignments:
         table = assignment.table
         landing, shared = warehouse.landing(table), [warehouse.stage(table), warehouse.tombstones(table)]

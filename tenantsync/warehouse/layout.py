@@ -20,7 +20,7 @@ from tenantsync.warehouse.table import StoredTable
 
 STATUS_VERSION = "status_version"
 
-# The status table is not among these: it is tiny, and a rollback needs its earlier versions.
+# The status table is not among these, because a rollback needs more than its latest versions.
 _PURGEABLE_AREAS = ("landing", "stage", "tombstones", "load_log", "consolidated", "quarantine", "changes", "derived")
 
 
@@ -99,7 +99,7 @@ class Warehouse:
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """What the latest versions of all tables under the root don't need; see ``StoredTable.unused_paths``."""
-        root, unused, folders = Folder(self.spark, self.root), [], list(_PURGEABLE_AREAS)
+        root, unused, folders = Folder(self.spark, self.root), self.status.unused_paths(), list(_PURGEABLE_AREAS)
         while folders:
             folder = folders.pop()
             table = StoredTable(self.spark, f"{self.root}/{folder}")

@@ -74,8 +74,14 @@ class StatusTable:
             self.stored.overwrite(self.read().where(~own).unionByName(self.read(version).where(own)))
 
     def forget(self, tenant: str) -> None:
+        """Remove a tenant's marks, and give up the earlier versions from which they could be restored."""
         with self._lock:
             self.stored.overwrite(self.read().where(F.col(TENANT) != tenant))
+            self.stored.forget_history()
+
+    def unused_paths(self) -> list[str]:
+        """What only versions that have been given up need. A rollback may ask for any other version."""
+        return self.stored.unused_paths(keep_versions=self.stored.version) if self.stored.exists else []
 
     def _rows(self, table: TableSpec, marks: Mapping[str, datetime | None]) -> DataFrame:
         records = [(tenant, table.schema, table.name, mark) for tenant, mark in marks.items()]

@@ -130,3 +130,17 @@ def test_an_offboarded_tenant_cannot_return_and_every_file_with_its_rows_is_list
     with pytest.raises(LookupError, match="given up"):
         warehouse.landing(ORDERS).read(version=1)
     assert (warehouse.landing(ORDERS).partitions(), warehouse.status.marks(ORDERS)) == (["b"], {"b": day(1)})
+
+
+def test_an_offboarded_tenants_marks_are_listed_for_purging_and_no_rollback_restores_them(spark, warehouse):
+    for number in (1, 2):
+        sync_table(warehouse, CLICKS, frame(spark, CLICK_ROW, ("a", number, day(number)), ("b", number, day(number))))
+    assert warehouse.status.unused_paths() == []
+    paths = tuple(maintenance.offboard(warehouse, [], "a").paths_to_purge)
+
+    files = [file for file in Path(warehouse.status.stored.path).rglob("*.parquet") if not str(file).startswith(paths)]
+    assert {row["tenant"] for file in files for row in pq.ParquetFile(file).read().to_pylist()} == {"b"}
+    with pytest.raises(LookupError, match="given up"):
+        maintenance.roll_back(warehouse, CLICKS)
+    assert warehouse.status.marks(CLICKS) == {"b": day(2)}
+    assert values(warehouse.landing(CLICKS).read(["b"]), "id") == ["1", "2"]
