@@ -18,7 +18,7 @@ from tenantsync.llm.license_scan import scan_licenses
 from tenantsync.llm.maxent import score_texts, train_maxent
 from tenantsync.llm.pieces import PieceModel, load_piece_model, sample_segmentations
 from tenantsync.llm.quality import classify_quality, trusted_sample
-from tenantsync.llm.secret_scan import LITERAL, PATTERNS, find_secrets
+from tenantsync.llm.secret_scan import KINDS, LITERAL, PATTERNS, find_secrets
 from tenantsync.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from tenantsync.llm.vector_search import quantize, top_inner_products
 from tenantsync.operators.joins import join_by_key
@@ -129,4 +129,11 @@ def _secrets_of(*kinds: str) -> Column:
 
 
 def _listed(secrets: Column) -> Column:
-    return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+    """The whole matches as ``kind:start:end``, by start and then as in KINDS."""
+
+    def entry(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        rank = F.array_position(F.lit(list(KINDS)), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("span"))
+
+    return F.array_join(F.sort_array(F.transform(secrets, entry))["span"], ",")

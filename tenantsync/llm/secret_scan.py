@@ -30,29 +30,40 @@ KINDS = (*PATTERNS, LITERAL)
 
 _SIGN_OF_ANY_SECRET = r"[:=]|</|#define|ENV|AKIA|[0-9a-f]{32}"
 _SECRET_TYPE = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "name": pa.string(), "score": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "name": pa.string(),
+        "score": pa.float64(),
+        "match_start": pa.int32(),
+    }
 )
 
 
 class Secret(NamedTuple):
-    """Places count code points from 0, and ``end`` is exclusive. Only literals have a ``name``."""
+    """Places count code points from 0, and ``end`` is exclusive. Only literals have a ``name``.
+
+    The secret itself begins at ``start``, and the whole match at ``match_start``: for ``assign``, at its keyword.
+    """
 
     kind: str
     start: int
     end: int
-    name: str | None = None
-    score: float = 1.0
+    name: str | None
+    score: float
+    match_start: int
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add ``secrets``, an array of (kind, start, end, name, score), ordered by start and then as in KINDS.
+    """Add ``secrets``, an array of (kind, start, end, name, score, match_start), by start and then as in KINDS.
 
     It holds the matches of PATTERNS, and the literals that reach a sensitive name with at least ``min_score``.
     Spans of different kinds may overlap or coincide. A null or empty text has none, and every row is scanned on
     its own and in full, repeated or not. Other columns stay, unless named ``secrets``; an empty table stays empty.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int, name: string, score: double>>")
+    @F.arrow_udf("array<struct<kind: string, start: int, end: int, name: string, score: double, match_start: int>>")
     def scan(texts: pa.Array) -> pa.Array:
         found = _for_suspects(texts, lambda text: secrets_in(text, min_score), [])
         return pa.array(found, pa.list_(_SECRET_TYPE))
@@ -72,16 +83,18 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[REDACT
 
 
 def secrets_in(text: str, min_score: float = 0.5) -> list[Secret]:
-    found = [Secret(LITERAL, *literal) for literal in scored_literals(text) if literal.score >= min_score]
+    literals = (literal for literal in scored_literals(text) if literal.score >= min_score)
+    found = [Secret(LITERAL, *literal, literal.start) for literal in literals]
     for kind, (pattern, group, least) in PATTERNS.items():
-        found += [Secret(kind, *match.span(group)) for match in pattern.finditer(text) if len(match[group]) >= least]
+        matches = (match for match in pattern.finditer(text) if len(match[group]) >= least)
+        found += [Secret(kind, *match.span(group), None, 1.0, match.start()) for match in matches]
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
 def _for_suspects(texts: pa.Array, examine: Callable[[str], object], otherwise: object) -> list:
     """Most prose can't hold a secret of any kind, and never has to become a Python string."""
-    suspects = pc.if_else(pc.match_substring_regex(texts, _SIGN_OF_ANY_SECRET), texts, None)
-    return [otherwise if text is None else examine(text) for text in suspects.to_pylist()]
+    suspects = pc.match_substring_regex(texts, _SIGN_OF_ANY_SECRET).to_pylist()
+    return [examine(texts[row].as_py()) if suspect else otherwise for row, suspect in enumerate(suspects)]
 
 
 def _masked(text: str, secrets: Iterable[Secret], mask: str) -> str:

@@ -1,9 +1,13 @@
 # Every credential in this file is made up for the test.
 
+from hashlib import sha256
+
+import pyarrow as pa
 import pytest
 
 from tenantsync.llm.assignments import name_sensitivity, scored_literals
-from tenantsync.llm.secret_scan import LITERAL, find_secrets, redact_secrets, secrets_in
+from tenantsync.llm.queries import secret_spans
+from tenantsync.llm.secret_scan import LITERAL, _for_suspects, find_secrets, redact_secrets, secrets_in
 from tests.helpers import bag
 from tests.llm.corpus import documents
 
@@ -116,6 +120,24 @@ def test_patterns_count_code_points_and_drop_short_matches():
     assert [found[:3] for found in secrets_in(text)] == expected
 
 
+def test_listed_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    texts = [f'🙂 TOKEN = "{HEX}" {ACCESS}', f"{HEX}apikey:{ACCESS}", "my_passwd=abcdefgh secret=abcdefg", None]
+    documents(spark, *enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 1, 1, "assign:2:43,hex:11:43,access:45:61", "assign:2:43,hex:11:43,literal:11:43,access:45:61"),
+        (1, 1, 1, 1, "hex:0:33,assign:32:55,access:39:55", "hex:0:33,assign:32:55,access:39:55"),
+        (2, 1, 0, 0, "assign:3:18", "assign:3:18"),
+        (3, 0, 0, 0, "", ""),
+    ]
+    found = bag(secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    assert found == {(*counts, sha256(base.encode()).hexdigest(), spans): 1 for *counts, base, spans in expected}
+
+
+def test_texts_in_a_slice_of_a_batch_are_examined_whole():
+    texts = pa.array(["left out", HEX, "prose", None, ACCESS]).slice(1)
+    assert _for_suspects(texts, str, "skipped") == [HEX, "skipped", "skipped", ACCESS]
+
+
 def test_odd_rows(spark):
     long = "word " * 400_000 + ACCESS
     docs = documents(spark, (1, None), (2, ""), (None, HEX), (3, long), (4, ACCESS), (4, ACCESS))
