@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantsync import TENANT
+from tenantsync.functions.text import identifier_sql
 from tenantsync.operators.extract import between, landing_rows
 from tenantsync.operators.joins import join_by_key
-from tenantsync.runtime import materialize, run_concurrently
+from tenantsync.runtime import materialize_lookup, own_session, run_concurrently, scratch_folder
 from tenantsync.sources.catalog import UPDATED_AT, TableSpec
 from tenantsync.sources.tenants import Source
 from tenantsync.warehouse import StoredTable, Warehouse
@@ -22,6 +23,10 @@ STATE = "state"
 LANDED = "landed"
 HELD_BACK = "held_back"
 CHANGED_SINCE = "changed_since"
+STATES = (LANDED, HELD_BACK, CHANGED_SINCE)
+
+# A reference that more rows than this share is hot: those rows are never brought together in one task.
+HOT_REFERENCE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,16 @@ def extract_snapshot(
         if not earlier.issuperset(member.parents.values()):
             raise ValueError(f"The parents of {member.table} must come before it")
 
+    # Unless it may keep more files open than there are states, Spark sorts each task's rows before writing them.
+    session = own_session(warehouse.spark)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(STATES) + 1)
+
     def read_once(frozen: Source, member: SnapshotTable) -> DataFrame:
         rows = frozen.read(member.table, tenants)
         visible = rows.where(F.isnull(member.visible_at) | between(rows, member.visible_at, None, instant))
-        return materialize(landing_rows(visible, member.table), "snapshot")
+        extract, folder = landing_rows(visible, member.table), scratch_folder(warehouse.spark, "snapshot")
+        extract.write.parquet(folder)
+        return session.read.schema(extract.schema).parquet(folder)
 
     with source.frozen(tenants) as frozen:
         extracts = run_concurrently(warehouse.spark, [partial(read_once, frozen, member) for member in members])
@@ -71,11 +82,40 @@ def extract_snapshot(
         changed = between(extract, UPDATED_AT, instant, None) if UPDATED_AT in extract.columns else F.lit(False)
         rows = extract.withColumn(STATE, F.when(changed, CHANGED_SINCE).otherwise(LANDED))
         for column, parent in member.parents.items():
-            keys = snapshot[parent].read([LANDED]).select(*parent.row_key).distinct().toDF(TENANT, column)
-            probed = join_by_key(rows, keys.withColumn("_found", F.lit(True)), [TENANT, column])
-            orphaned = F.isnotnull(column) & F.isnull("_found") & (F.col(STATE) == LANDED)
-            rows = probed.withColumn(STATE, F.when(orphaned, HELD_BACK).otherwise(F.col(STATE))).drop("_found")
+            keys = snapshot[parent].read([LANDED]).select(*parent.row_key).toDF(TENANT, column)
+            rows = _hold_back_orphans(rows, column, _hot_or_missing_references(extract, column, keys))
         stored = warehouse.derived(f"snapshot_{member.table.schema}_{member.table.name}", STATE)
         stored.overwrite(rows)
         snapshot[member.table] = stored
     return snapshot
+
+
+def _hot_or_missing_references(children: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """The distinct references that are ``_hot``, or whose parent is ``_missing``. A null misses no parent.
+
+    Only keys are shuffled, and each task counts its own first.
+    """
+    references = children.select(TENANT, column, F.lit(True).alias("_is_child"))
+    both = references.unionByName(parent_keys.withColumn("_is_child", F.lit(False)))
+    judged = both.groupBy(TENANT, column).agg(
+        (F.count_if("_is_child") > HOT_REFERENCE_ROWS).alias("_hot"),
+        (F.isnotnull(column) & F.every("_is_child")).alias("_missing"),
+    )
+    return materialize_lookup(judged.where("_hot OR _missing"), "snapshot-references")
+
+
+def _hold_back_orphans(rows: DataFrame, column: str, references: DataFrame) -> DataFrame:
+    """Hold back the rows that would land although their parent is missing.
+
+    Hot references are few by their definition, and are broadcast. Only if the others are too many for that are the
+    rows shuffled; those of hot references have their answer by then, and are scattered.
+    """
+    key = [TENANT, column]
+    hot = references.where("_hot").select(*key, F.col("_missing").alias("_hot_missing"))
+    others = references.where("NOT _hot").select(*key, F.lit(0).cast("long").alias("_salt"), "_missing")
+    salt = F.when(F.isnotnull("_hot_missing"), F.xxhash64(*map(identifier_sql, rows.columns))).otherwise(0)
+    salted = join_by_key(rows, F.broadcast(hot), key).withColumn("_salt", salt)
+    probed = join_by_key(salted, others, [*key, "_salt"])
+    orphaned = F.coalesce("_hot_missing", "_missing") & (F.col(STATE) == LANDED)
+    judged = probed.withColumn(STATE, F.when(orphaned, HELD_BACK).otherwise(F.col(STATE)))
+    return judged.drop("_hot_missing", "_salt", "_missing")
