@@ -1,7 +1,7 @@
 """Building small DataFrames, and comparing results as multisets."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -59,6 +59,17 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the tables of a folder; return column names and rows."""
     with duckdb.connect() as connection:

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql.types import StringType
 
 from tenantsync.operators.consolidate import has_usable_uuids, union_tenants
 from tenantsync.sources.catalog import ColumnSpec, TableSpec
 from tenantsync.sources.mapping import Target
-from tests.helpers import bag, frame, values
+from tests.helpers import bag, frame, rows_read, values
 
 ROW = "tenant string, id string, note string"
 CODES = TableSpec("ref", "codes", (ColumnSpec("id", StringType(), is_uuid=True), ColumnSpec("note", StringType())))
@@ -42,6 +44,25 @@ def test_repeats_survive_only_for_a_list_of_one_tenant(spark, consolidated, tena
     assert bag(consolidated.read_as_text()) == expected
 
 
+@pytest.mark.parametrize(("second_id", "quarantined", "reads"), [(TWO, [], 102), ("short", ["short"], 104)])
+def test_only_tenants_with_malformed_uuids_are_read_twice(spark, warehouse, second_id, quarantined, reads):
+    landing, consolidated = warehouse.landing(CODES), warehouse.consolidated(Target("insight", "lookup"), CODES)
+    landing.append(frame(spark, ROW, *[("a", ONE, "x")] * 100, ("b", ONE, "x"), ("b", second_id, "x")))
+    assert rows_read(spark, lambda: consolidated.follow(landing)) == reads
+    assert values(consolidated.quarantine.read(), "id") == quarantined
+
+
+@pytest.mark.parametrize(
+    ("usable", "malformed"),
+    [([], []), ([], [("a", "short", "x")] * 2), ([("a", None, None)], [(None, "short", "x"), ("", "", None)])],
+    ids=["no rows", "only malformed rows", "no tenant"],
+)
+def test_a_refresh_from_odd_rows_replaces_the_quarantine(spark, consolidated, usable, malformed):
+    consolidated.refresh(frame(spark, ROW, *usable, *malformed))
+    assert bag(consolidated.quarantine.read()) == Counter(malformed)
+    assert consolidated.read().count() == len(usable)
+
+
 def test_the_bare_union_refuses_malformed_uuids_and_an_empty_list(spark):
     with pytest.raises(Exception, match="malformed UUID"):
         union_tenants(frame(spark, ROW, *LANDED), ["id"]).collect()

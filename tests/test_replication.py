@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tenantsync.plans import replication
+from tenantsync.plans import loading, replication
 from tenantsync.sources.mapping import Assignment, Target, assign_tables, enabled_lines, read_mapping_csv
 from tenantsync.sources.tenants import StackedSource
+from tenantsync.warehouse.updates import supersede
 from tests.helpers import bag, day, frame, values
 from tests.shop import CLICK_ROW, CLICKS, COLOUR_ROW, COLOURS, ORDER_ROW, ORDERS
 
@@ -59,6 +60,31 @@ def test_a_mapping_lands_consolidates_and_reports_idle_lines(warehouse, tables,
     assert caplog.messages == ["Mapping line 7 (sales.colors) covers no base table"]
 
 
+def test_the_report_does_not_read_the_batches_that_the_run_has_counted(warehouse, tables, mapping_csv):
+    report = replication.replicate(StackedSource(tables.get), warehouse, list(tables), mapping_csv)
+    assert values(report, "rows_landed") == [0, 1, 1, 1, 1]
+    assert not [path for path in report.inputFiles() if "/landing/" in path]
+
+
+def test_the_report_counts_earlier_repeated_withdrawn_and_rolled_back_rows_rightly(spark, warehouse):
+    earlier = [("a", 1, day(1)), ("a", 1, day(1)), ("a", None, None), ("b", 1, day(1))]
+    loading.load_data(warehouse, CLICKS, frame(spark, CLICK_ROW, *earlier))
+    source = StackedSource(lambda _: frame(spark, CLICK_ROW, *earlier[:3], ("a", 2, day(2)), ("b", 2, day(2))))
+    assignments, landing = [Assignment(CLICKS, ["a", "b", "quiet"])], warehouse.landing(CLICKS)
+    run_id = replication.run_assignments(source, warehouse, assignments)
+
+    def rows_landed():
+        report = replication.landing_report(warehouse, assignments, run_id)
+        return dict(report.select("tenant", "rows_landed").collect())
+
+    assert rows_landed() == {"a": 4, "b": 2, "quiet": 0}
+    supersede(landing, frame(spark, "tenant string, id string", ("b", "2")), landing.read().limit(0))
+    assert rows_landed() == {"a": 4, "b": 1, "quiet": 0}
+    for _ in range(2):
+        landing.roll_back()
+    assert rows_landed() == {"a": 3, "b": 1, "quiet": 0}
+
+
 @pytest.mark.parametrize(
     ("second", "message"),
     [(replace(COLOURS, schema="stock"), "both be consolidated"), (replace(ORDERS, keys=()), "has no keys")],
