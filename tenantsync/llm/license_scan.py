license_scan: cut texts into words without a regex match per word

Symptom: Scanning for licenses took 220 CPU seconds per GB of documents.
Evidence: The one pass over the texts took 106 JVM seconds on 0.51 GB, and no other stage over 2. It ran a regex match for every word and tried both kinds of block end at every character.
Fix: Tokenize more cheaply: turn uneven gaps into one space and split at spaces, and start the block pattern with a single character class. Words, blocks and matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 488 -> 265 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4062 -> 1242 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.31 GB, longest task 90 -> 31 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 208 -> 200 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,8 +24,13 @@ from tenantsync.runtime import MAX_CONTROL_ROWS, collect_control, control_frame,
 
 # Runs of lower-case ASCII letters, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Any other character. Java looks listed characters up in a table, but tries ranges one after another.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code))) + "]"
+# A run of separators, unless it is a single space.
+_UNEVEN_GAP = rf"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))"
 # A block ends with a line that ends a sentence, or at a line without words. A wrapped sentence stays whole.
-BLOCK_END = r"(?:[.!?][ \t\r]*+|\n[ \t\r#*/;-]*+)\n"
+# The pattern starts with one character class, so that most positions are ruled out in one step.
+BLOCK_END = r"[.!?\n](?:(?<!\n)[ \t\r]*+|(?<=\n)[ \t\r#*/;-]*+)\n"
 
 
 class _Template(NamedTuple):
@@ -94,7 +99,8 @@ def _vocabulary(templates: Iterable[_Template]) -> list[str]:
 
 
 def _words(lowered: Column) -> Column:
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """The matches of WORD. Splitting at a space needs no regular expression, so it spares a match for every word."""
+    return F.array_remove(F.split(F.regexp_replace(lowered, _UNEVEN_GAP, " "), " "), "")
 
 
 def _read_texts(docs: DataFrame, templates: Sequence[_Template], phrases: Mapping[str, str]) -> DataFrame:

@@ -3,7 +3,8 @@ from random import Random
 
 import pytest
 
-from tenantsync.llm.license_scan import match_templates, scan_licenses
+from tenantsync.llm import license_scan
+from tenantsync.llm.license_scan import WORD, match_templates, scan_licenses
 from tests.helpers import bag, plan_text
 from tests.llm.corpus import documents, prose
 
@@ -54,6 +55,32 @@ def test_odd_rows(spark):
     assert scan_licenses(documents(spark)).isEmpty()
 
 
+def test_words_and_blocks_are_cut_rightly_among_any_characters(spark):
+    # Made-up noise: every ASCII character, spaces and letters beyond ASCII, and many line ends.
+    random = Random(5)
+    pieces = [*map(chr, range(128)), *"\x85\xa0  Éß漢😀", *[*"\n\n\n\r\t  .!?#*/;-", "Free", " free"] * 15]
+    texts = ["".join(random.choices(pieces, k=random.randint(0, 60))) for _ in range(400)]
+    docs = documents(spark, *enumerate(texts))
+    words = [re.findall(WORD, text.lower()) for text in texts]
+    found = scan_licenses(docs, {"free": "phrase"}, [("template", "free")]).select("doc_id", "n_words", "places.word")
+    assert sorted(map(tuple, found.collect())) == [
+        (doc, len(own), [at for at, word in enumerate(own) if word == "free"]) for doc, own in enumerate(words)
+    ]
+    assert bag(match_templates(docs, [("template", "free")]), "doc_id", "block") == {
+        (doc, at): 1
+        for doc, text in enumerate(texts)
+        for at, block in enumerate(re.split(r"(?:[.!?][ \t\r]*|\n[ \t\r#*/;-]*)\n", text.lower()))
+        if "free" in re.findall(WORD, block)
+    }
+
+
+def test_texts_are_not_matched_word_by_word(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(license_scan, "materialize", lambda rows, _: plans.append(plan_text(rows)) or rows)
+    scan_licenses(documents(spark, (1, "free to use")), {"to use": "phrase"}, [("template", "free")])
+    assert len(plans) == 1 and "regexp_extract_all" not in plans[0]
+
+
 def test_templates_that_tie_both_count(spark):
     found = scan_licenses(documents(spark, (1, "free to use")), templates=[("a", "free to use"), ("b", "use to free")])
     assert found.first().labels == ["a", "b"]
