stream_append_landing: read a large micro-batch only once

Symptom: Once the landing table was large enough to be searched, every micro-batch was read and converted to JSON three times.
Evidence: The event log of a large run shows a pass over the batch for key ranges, one for a semi join and one for the append, and all landed keys were still read and shuffled.
Fix: Search the landing for a batch's keys only if it is many times the batch's estimated size. Small batches, and those of unknown size, are handled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 811 -> 596 s, shuffle 1.88 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.51 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3047 -> 2337 s, shuffle 11.20 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 15.85 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 830 -> 690 s, shuffle 1.82 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.41 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tenantsync.warehouse import BatchId
 
+# Spark gives a source of unknown size exabytes, less what projections take off.
+_UNKNOWN_FROM_BYTES = 2**50
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, max_files: int = 10_000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder or below it, at most ``max_files`` per micro-batch."""
@@ -32,3 +35,9 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle).start()
+
+
+def estimated_bytes(batch: DataFrame) -> int:
+    """Spark's estimate of a micro-batch's size, which reads no row; 0 if its source reports none."""
+    size = int(batch._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_FROM_BYTES else 0

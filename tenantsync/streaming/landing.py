@@ -11,7 +11,7 @@ from tenantsync.operators.physicians import KEYED_FLAT_MAPPING, with_facility
 from tenantsync.plans.loading import load_append, merge_batch
 from tenantsync.runtime import run_concurrently
 from tenantsync.sources.catalog import TableSpec
-from tenantsync.streaming.feeds import for_each_batch
+from tenantsync.streaming.feeds import estimated_bytes, for_each_batch
 from tenantsync.warehouse import BatchId, ConsolidatedTable, StoredTable, Warehouse
 from tenantsync.warehouse.updates import not_yet_stored
 
@@ -22,7 +22,8 @@ def start_appending(warehouse: Warehouse, table: TableSpec, feed: DataFrame) ->
     landing.create(rows.schema)
 
     def write(batch: DataFrame, batch_id: BatchId) -> None:
-        load_append(not_yet_stored(landing, batch, table.row_key), landing, table, batch_id)
+        fresh = not_yet_stored(landing, batch, table.row_key, batch_bytes=estimated_bytes(batch))
+        load_append(fresh, landing, table, batch_id)
 
     return for_each_batch(rows, warehouse.checkpoint(f"append_{table.schema}_{table.name}"), write)
 

@@ -15,6 +15,9 @@ from tenantsync.warehouse.versions import BatchId, Part
 
 # Below this size, searching a table for the rows that matter costs more than it saves.
 SEARCH_FROM_BYTES = 256 * 1024 * 1024
+# A search reads the arriving rows twice more and spares only stored keys, which are a fraction of the table's bytes.
+# So the table must also be this many times the size of those rows.
+SEARCH_FROM_RATIO = 8
 
 _MAX_KEY_RANGES = 256
 
@@ -61,27 +64,29 @@ def supersede(table: StoredTable, keys: DataFrame, inserts: DataFrame, notes: di
 
 
 def not_yet_stored(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str] = (), find_by: Sequence[str] = ()
+    table: StoredTable, rows: DataFrame, keys: Sequence[str] = (), find_by: Sequence[str] = (), batch_bytes: int = 0
 ) -> DataFrame:
     """One row for each key that the table lacks; without ``keys``, whole rows are compared.
 
     A large table is first narrowed to the keys in question. When those are few enough to be broadcast it is
     only scanned, where the anti join would shuffle it. ``find_by`` may name a few selective columns; only those are
     then read from the files that can't hold any of the rows.
+
+    Narrowing computes ``rows`` again. Given their size as ``batch_bytes``, only a table many times that is narrowed.
     """
     if find_by:
         stored = table.read_parts(parts_holding(table, having_keys(rows.select(*find_by).distinct())))
     else:
-        stored = read_around(table, rows, keys)
+        stored = read_around(table, rows, keys, batch_bytes)
     if not keys:
         rows, stored = (frame.select(F.struct(*rows.columns).alias("_row")) for frame in (rows, stored))
     compared = list(keys) or ["_row"]
-    if _is_large(table):
+    if _is_large(table, batch_bytes=batch_bytes):
         stored = stored.join(rows.select(*compared).distinct(), compared, "left_semi")
     return not_yet_in(rows, stored, compared).select("*" if keys else "_row.*")
 
 
-def read_around(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def read_around(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch_bytes: int = 0) -> DataFrame:
     """Stored rows that include all with one of the ``keys`` of ``rows``, which must not be null.
 
     For a large table, the range of the last key column under each value of the others is pushed to the scan.
@@ -89,7 +94,7 @@ def read_around(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> Dat
     """
     stored = table.read()
     comparable = all(isinstance(rows.schema[name].dataType, (IntegralType, StringType)) for name in keys)
-    if not (keys and comparable and _is_large(table)):
+    if not (keys and comparable and _is_large(table, batch_bytes=batch_bytes)):
         return stored
     *leading, last = map(identifier_sql, keys)
     ranges = rows.groupBy(*leading).agg(F.min(last), F.max(last)).take(_MAX_KEY_RANGES + 1)
@@ -100,5 +105,5 @@ def read_around(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> Dat
     return stored.where(" OR ".join(" AND ".join(map(" ".join, zip(tests, own))) for own in literals) or "false")
 
 
-def _is_large(table: StoredTable, partitions: Collection[str] | None = None) -> bool:
-    return sum(part.size for part in table.parts(partitions)) >= SEARCH_FROM_BYTES
+def _is_large(table: StoredTable, partitions: Collection[str] | None = None, batch_bytes: int = 0) -> bool:
+    return sum(part.size for part in table.parts(partitions)) >= max(SEARCH_FROM_BYTES, SEARCH_FROM_RATIO * batch_bytes)

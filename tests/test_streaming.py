@@ -9,7 +9,8 @@ from tenantsync.sources.catalog import TableSpec
 from tenantsync.sources.mapping import Target
 from tenantsync.streaming import feeds, landing, monitors, parent_wait
 from tenantsync.streaming.replay import replay
-from tests.helpers import bag, day, frame, values
+from tests.helpers import as_if_large, bag, day, frame, values
+from tests.shop import CLICK_ROW, CLICKS
 
 EVENT = "tenant string, id int, parent int, created_at timestamp_ntz, committed_at timestamp_ntz"
 
@@ -54,6 +55,29 @@ def test_a_row_delivered_again_much_later_lands_once(spark, warehouse, deliver):
     assert values(warehouse.landing(table).read(), "id") == ["1", "2", "3"]
 
 
+def test_a_batch_is_read_once_unless_the_landing_is_far_larger(spark, warehouse, tmp_path):
+    def reads_of_each_row(ids):
+        clicks = frame(spark, CLICK_ROW, *(("a", number, None) for number in ids))
+        clicks.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        query = landing.start_appending(warehouse, CLICKS, feeds.read_feed(spark, str(tmp_path / "feed"), CLICK_ROW))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return sum(progress.numInputRows for progress in query.recentProgress) / len(ids)
+
+    with as_if_large():
+        assert reads_of_each_row([None, *range(10_000)]) == 1
+        assert reads_of_each_row([None, None, 5, 5, *range(9_000, 20_000)]) == 1
+        assert reads_of_each_row([None, 5, 20_000, 20_000]) > 1
+    landed = bag(warehouse.landing(CLICKS).read(), "id")
+    assert landed == {(str(number),): 1 for number in range(20_001)} | {(None,): 3}
+
+
+def test_a_batch_of_unknown_size_is_not_taken_for_a_huge_one(spark):
+    assert feeds.estimated_bytes(spark.createDataFrame(spark.sparkContext.emptyRDD(), EVENT).select("id")) == 0
+
+
 def test_hourly_counts_continue_after_a_restart(warehouse, deliver):
     counts = warehouse.derived("counts")
     start = partial(monitors.start_load_monitor, counts, warehouse.checkpoint("counts"), timedelta(days=1))
